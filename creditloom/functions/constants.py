@@ -1,0 +1,17 @@
+"""Arrays, maps and structs of fitted values as literals of a plan."""
+
+import json
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant(value: list | tuple | dict, data_type: str) -> Column:
+    """A nested literal. It reaches the JVM in one call, and Catalyst folds the parsing away."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def number_for(key: Column, numbers: Mapping[str, float]) -> Column:
+    """The entry of a few named ``numbers`` that ``key`` selects, or null."""
+    return constant(dict(numbers), "map<string, double>")[key]
