@@ -37,11 +37,10 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly ``columns`` so that later filters read them instead of computing them again.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it. It
-    cannot push one below a generator, so the columns are emitted by a one-row generator.
+    cannot push one below a generator, so the columns are passed through a one-row generator.
     """
-    fields = [column.alias(name) for name, column in columns.items()]
     kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(F.struct(*fields))))
+    return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

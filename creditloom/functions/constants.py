@@ -1,7 +1,7 @@
-"""Arrays, maps and structs of fitted values as literals of a plan."""
+"""Fitted values as literals of a plan: arrays, maps and rows."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,3 +15,13 @@ def constant(value: list | tuple | dict, data_type: str) -> Column:
 def number_for(key: Column, numbers: Mapping[str, float]) -> Column:
     """The entry of a few named ``numbers`` that ``key`` selects, or null."""
     return constant(dict(numbers), "map<string, double>")[key]
+
+
+def inline_rows(rows: Iterable[Sequence], fields: str) -> Column:
+    """A generator of one row per entry of ``rows``, each a mix of columns and plain values.
+
+    ``fields`` names and types the output as in ``"name string, size bigint"``.
+    """
+    row_type = f"struct<{fields}>"
+    structs = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
+    return F.inline(F.array(*structs).cast(f"array<{row_type}>"))

@@ -1,5 +1,7 @@
 """Strict readings of CSV lines and JSON bodies, where Spark's own parsers are lenient."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,11 +11,12 @@ from creditloom.functions.numbers import parse_number
 # matching linear and off the stack, however long a cell is.
 _CSV_CELL = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 
-JSON_ERROR_FIELD = "_unreadable"
+# What follows the opening quote of a JSON string, up to its closing quote or the end of the text.
+_JSON_STRING_REST = r'(?s)([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": JSON_ERROR_FIELD,
+    "columnNameOfCorruptRecord": "unreadable",
 }
 
 
@@ -31,27 +34,50 @@ def unquote_cell(cell: Column) -> Column:
     return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), inner).otherwise(cell)
 
 
-def parse_json_object(text: Column, fields: str) -> Column:
-    """The declared ``fields`` of a JSON object; null if ``text`` is anything else.
+def tag_json_strings(text: Column) -> Column:
+    """Put a space at the start of every string in JSON text, which stays as valid as it was.
 
-    Text that is only JSON in a lenient dialect has ``JSON_ERROR_FIELD`` set.
+    Spark reads a JSON value of any type into a string field, but loses the type on the way. Read
+    from tagged text, such a *token* starts with a space exactly if the value was a string.
     """
+    return F.regexp_replace(text, '"' + _JSON_STRING_REST, '" $1')
 
-    def length_as_array(closing: str) -> Column:
-        return F.json_array_length(F.concat(F.lit("["), text, F.lit(closing)))
 
-    # from_json ignores whatever follows the first value. Only a lone value gives both lengths.
-    is_lone_object = (
-        text.rlike(r"\A[ \t\r\n]*\{") & (length_as_array("]") == 1) & (length_as_array(",0]") == 2)
-    )
-    schema = f"{fields}, {JSON_ERROR_FIELD} string"
-    return F.when(is_lone_object, F.from_json(text, schema, _STANDARD_JSON))
+def json_members(tagged: Column, names: Sequence[str]) -> Column:
+    """The tokens of the named members of a tagged JSON object, or null if it is anything else.
+
+    Absent and null members give null, and of a repeated name the last counts.
+    """
+    # from_json ignores whatever follows the first value, so the text is read as the first element
+    # of an array that ends in a marker. Tagged text cannot imitate the marker's untagged name.
+    wrapped = F.concat(F.lit('{"values":['), tagged, F.lit(',{"end":true}]}'))
+    fields = "".join(f"` {name}` string, " for name in names)
+    schema = f"values array<struct<{fields}end boolean>>, unreadable string"
+
+    def tokens(parsed: Column) -> Column:
+        members, marker = F.get(parsed["values"], 0), F.get(parsed["values"], 1)
+        is_object = parsed["unreadable"].isNull() & members.isNotNull() & marker["end"]
+        return F.when(is_object, F.array(*(members[f" {name}"] for name in names)))
+
+    # As a lambda's argument the parsed value is computed once, however often it is used.
+    return F.transform(F.array(F.from_json(wrapped, schema, _STANDARD_JSON)), tokens)[0]
+
+
+def json_elements(token: Column) -> Column:
+    """The tokens of an array's elements, or null if the token is no array."""
+    return F.when(token.startswith("["), F.from_json(token, "array<string>"))
+
+
+def json_string(token: Column) -> Column:
+    """The decoded string, or null if the token is no string."""
+    return F.when(token.startswith(" "), F.substr(token, F.lit(2)))
 
 
 def json_number(token: Column) -> Column:
-    """The number in a JSON value's text: a finite number, a string spelling one, or a boolean."""
-    return (
-        F.when(token == "true", 1.0)
-        .when(token == "false", 0.0)
-        .otherwise(parse_number(F.btrim(token, F.lit('"'))))
-    )
+    """The token's value if it is a finite number, a string that spells one, or a boolean."""
+    return F.when(token == "true", 1.0).when(token == "false", 0.0).otherwise(parse_number(token))
+
+
+def json_text(token: Column) -> Column:
+    """The token without tags, for people to read."""
+    return F.coalesce(json_string(token), F.regexp_replace(token, '" ?' + _JSON_STRING_REST, '"$1'))

@@ -25,8 +25,7 @@ def histograms(rows: DataFrame, wanted: Sequence[tuple[str, int]]) -> DataFrame:
     wanted = [(name, bins) for name, bins in wanted if name in ranges]
     positions = [equal_width_bin(finite(name), *ranges[name], bins) for name, bins in wanted]
     binned = rows.select(F.posexplode(F.array(*positions)).alias("chart_no", "bin_no"))
-    counted = binned.groupBy("chart_no", "bin_no").count().collect()
-    counts = {(chart_no, bin_no): count for chart_no, bin_no, count in counted}
+    counts = binned.groupBy("chart_no", "bin_no").agg(F.count("*").alias("row_count"))
 
     bars = []
     for chart_no, (name, bins) in enumerate(wanted):
@@ -34,16 +33,15 @@ def histograms(rows: DataFrame, wanted: Sequence[tuple[str, int]]) -> DataFrame:
         if low == high:
             low, high = low - 0.5, high + 0.5
         edges = [low + (high - low) * step / bins for step in range(bins)] + [high]
-        bars += [
-            (name, bins, bin_no, *edges[bin_no : bin_no + 2], counts.get((chart_no, bin_no), 0))
-            for bin_no in range(bins)
-        ]
-    return small_table(
+        bars += [(chart_no, name, bins, no, *edges[no : no + 2]) for no in range(bins)]
+    every_bar = small_table(
         rows.sparkSession,
         bars,
-        "column_name string, bin_count int, bin_no int, lower_edge double, upper_edge double, "
-        "row_count bigint",
+        "chart_no int, column_name string, bin_count int, bin_no int, lower_edge double, "
+        "upper_edge double",
     )
+    filled = every_bar.join(counts, ["chart_no", "bin_no"], "left").fillna(0, ["row_count"])
+    return filled.select(*every_bar.columns[1:], "row_count")
 
 
 def density_curves(rows: DataFrame, columns: Sequence[str], points: int = 200) -> DataFrame:

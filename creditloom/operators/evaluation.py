@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.execution import materialize
-from creditloom.functions.constants import constant
+from creditloom.functions.constants import constant, inline_rows
 from creditloom.functions.credit import HIGH_RISK_FROM
 from creditloom.functions.numbers import finite, ratio_or_zero
 from creditloom.operators.lookups import lookup_join
@@ -38,15 +38,9 @@ def confusion_matrix(
 
 def outcomes_as_matrix(outcomes: DataFrame, groups: Sequence[str] = BY_MODEL) -> DataFrame:
     """Lay out the four ``OUTCOMES`` of each group as :func:`confusion_matrix` does."""
-    lines = [
-        F.struct(
-            F.lit(actual).alias("actual"),
-            F.col(low).alias("predicted_low"),
-            F.col(high).alias("predicted_high"),
-        )
-        for actual, low, high in ((0, "tn", "fp"), (1, "fn", "tp"))
-    ]
-    return outcomes.select(*groups, F.inline(F.array(*lines)))
+    tp, fp, fn, tn = map(F.col, OUTCOMES)
+    fields = "actual int, predicted_low bigint, predicted_high bigint"
+    return outcomes.select(*groups, inline_rows([(0, tn, fp), (1, fn, tp)], fields))
 
 
 def evaluate(

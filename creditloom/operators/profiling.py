@@ -3,17 +3,18 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from creditloom.execution import small_table
-from creditloom.functions.constants import constant, number_for
+from creditloom.functions.constants import constant, inline_rows
 from creditloom.functions.numbers import clamp, finite
 from creditloom.operators import columns as cols
 from creditloom.operators.ordering import rank_report, top_rows
 from creditloom.operators.quantiles import Distribution, exact_quantiles
 
-QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+QUARTILES = (0.25, 0.5, 0.75)
 FENCE_WIDTH = 1.5
 STRONG_CORRELATION = 0.5
 # A text column with fewer distinct values than this is taken for a category.
@@ -24,86 +25,71 @@ _SKETCH_BITS = 14
 
 def column_overview(rows: DataFrame) -> DataFrame:
     """Each column's type and kind, and how many of its values are null, NaN or infinite."""
-    present = [
-        F.count(finite(field.name) if cols.column_kind(field) == cols.NUMERIC else field.name)
-        for field in rows.schema
-    ]
-    total, *counts = rows.agg(F.count("*"), *present).first()
-    lines = [
-        (
-            field.name,
-            field.dataType.simpleString(),
-            cols.column_kind(field),
-            cols.is_date_like(field),
-            total,
-            total - count,
-            100 * (total - count) / total if total else None,
-        )
-        for field, count in zip(rows.schema, counts)
-    ]
-    overview = small_table(
-        rows.sparkSession,
-        lines,
+    total = F.count("*")
+
+    def line(field: StructField) -> tuple:
+        kind = cols.column_kind(field)
+        missing = total - F.count(finite(field.name) if kind == cols.NUMERIC else field.name)
+        described = (field.name, field.dataType.simpleString(), kind, cols.is_date_like(field))
+        return *described, total, missing, F.try_divide(100 * missing, total)
+
+    fields = (
         "column_name string, data_type string, kind string, is_date_like boolean, "
-        "row_count bigint, missing_count bigint, missing_percent double",
+        "row_count bigint, missing_count bigint, missing_percent double"
     )
+    overview = rows.select(inline_rows(map(line, rows.schema), fields))
     return rank_report(overview, "missing_rank", F.desc("missing_count"), "column_name")
 
 
 def quartiles_of(rows: DataFrame, columns: Sequence[str]) -> dict[str, Distribution]:
     """The exact quartiles that the numeric summaries below share."""
-    return exact_quantiles(rows, columns, list(QUARTILES.values()))
+    return exact_quantiles(rows, columns, QUARTILES)
 
 
 def describe_numbers(rows: DataFrame, quartiles: Mapping[str, Distribution]) -> DataFrame:
     """Count, mean, sample standard deviation, range and quartiles of each measured column."""
-    moments = [
-        F.array(F.avg(name), F.stddev_samp(name), F.min(name), F.max(name)) for name in quartiles
-    ]
-    _, *measured = cols.coerce_numeric(rows, quartiles).agg(F.count("*"), *moments).first()
-    return small_table(
-        rows.sparkSession,
-        [
-            (name, cols.NUMERIC, known.count, mean, std, low, *known.quantiles.values(), high)
-            for (name, known), (mean, std, low, high) in zip(quartiles.items(), measured)
-        ],
+
+    def line(name: str, known: Distribution) -> tuple:
+        spread = (F.stddev_samp(name), F.min(name), *known.quantiles.values(), F.max(name))
+        return name, cols.NUMERIC, F.count(name), F.avg(name), *spread
+
+    fields = (
         "column_name string, kind string, value_count bigint, mean_value double, std_value double, "
-        "min_value double, p25 double, p50 double, p75 double, max_value double",
+        "min_value double, p25 double, p50 double, p75 double, max_value double"
     )
+    lines = [line(name, known) for name, known in quartiles.items()]
+    return cols.coerce_numeric(rows, quartiles).select(inline_rows(lines, fields))
 
 
 def describe_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, exact distinct count and most frequent value of each text column."""
-    figures = dict.fromkeys(columns, (0, 0, None, None))
-    if columns:
-        summary = (
-            cols.text_frequencies(rows, columns)
-            .groupBy("column_name")
-            .agg(F.sum("row_count"), F.count("*"), cols.most_frequent(), F.max("row_count"))
+    summary = (
+        cols.text_frequencies(rows, columns)
+        .groupBy("column_name")
+        .agg(
+            F.sum("row_count").alias("value_count"),
+            F.count("*").alias("distinct_count"),
+            cols.most_frequent().alias("top_value"),
+            F.max("row_count").alias("top_count"),
         )
-        figures.update({name: measured for name, *measured in summary.collect()})
-    return small_table(
-        rows.sparkSession,
-        [(name, cols.TEXT, *measured) for name, measured in figures.items()],
-        "column_name string, kind string, value_count bigint, distinct_count bigint, "
-        "top_value string, top_count bigint",
     )
+    names = [(name, cols.TEXT) for name in columns]
+    every_column = small_table(rows.sparkSession, names, "column_name string, kind string")
+    described = every_column.join(summary, "column_name", "left")
+    return described.fillna(0, ["value_count", "distinct_count"])
 
 
 def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's ``value_count`` and a HyperLogLog ``distinct_estimate``, in one pass."""
 
-    def line(name: str) -> Column:
+    def line(name: str) -> tuple:
         # The sketch skips empty strings, but not their hashes.
         hashed = F.when(F.isnotnull(name), F.xxhash64(name))
         estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.least(estimate, F.count(name)).alias("distinct_estimate"),
-        )
+        return name, F.count(name), F.least(estimate, F.count(name))
 
-    return rows.agg(F.array(*map(line, columns)).alias("lines")).select(F.inline("lines"))
+    fields = "column_name string, value_count bigint, distinct_estimate bigint"
+    return rows.select(inline_rows(map(line, columns), fields))
 
 
 def category_counts(rows: DataFrame, limit: int = CATEGORY_LIMIT) -> DataFrame:
@@ -185,56 +171,46 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def box_summary(rows: DataFrame, quartiles: Mapping[str, Distribution]) -> DataFrame:
     """Quartiles, fences, whiskers and outlier counts of each measured column that has values."""
-    value, box = F.col("value"), _box_of_column(quartiles)
-    is_low, is_high = value < box["lower_fence"], value > box["upper_fence"]
-    extremes = (
-        cols.stack_numbers(rows, quartiles)
-        .groupBy("column_name")
-        .agg(
-            F.min(F.when(~is_low, value)).alias("lowest"),
-            F.max(F.when(~is_high, value)).alias("highest"),
-            F.count_if(is_low | is_high).alias("outlier_count"),
-        )
-    )
-    return extremes.select(
-        "column_name",
-        *(box[name].alias(name) for name in (*QUARTILES, "lower_fence", "upper_fence")),
-        F.least("lowest", box["p25"]).alias("lower_whisker"),
-        F.greatest("highest", box["p75"]).alias("upper_whisker"),
-        "outlier_count",
-        (100 * F.col("outlier_count") / box["table_rows"]).alias("outlier_percent"),
+
+    def line(name: str, known: Distribution) -> tuple:
+        value, (lower, upper) = F.col(name), _fences(known)
+        p25, p50, p75 = (F.lit(known.quantiles[level]) for level in QUARTILES)
+        lower_whisker = F.least(F.min(F.when(value >= lower, value)), p25)
+        upper_whisker = F.greatest(F.max(F.when(value <= upper, value)), p75)
+        outliers = F.count_if(~value.between(lower, upper))
+        percent = 100 * outliers / F.count("*")
+        return name, p25, p50, p75, lower, upper, lower_whisker, upper_whisker, outliers, percent
+
+    fields = (
+        "column_name string, p25 double, p50 double, p75 double, lower_fence double, "
+        "upper_fence double, lower_whisker double, upper_whisker double, outlier_count bigint, "
+        "outlier_percent double"
     )
+    lines = [line(name, known) for name, known in quartiles.items() if known.count]
+    return cols.coerce_numeric(rows, quartiles).select(inline_rows(lines, fields))
 
 
 def outlier_rows(
     rows: DataFrame, quartiles: Mapping[str, Distribution], keep: Sequence[str]
 ) -> DataFrame:
     """One row per value that lies strictly outside its column's fences."""
-    value, box = F.col("value"), _box_of_column(quartiles)
-    lower, upper = box["lower_fence"], box["upper_fence"]
-    outside = cols.stack_numbers(rows, quartiles, keep).where(~value.between(lower, upper))
-    return outside.select(
-        *keep,
-        "column_name",
-        value.alias("outlier_value"),
-        F.when(value < lower, "low").otherwise("high").alias("side"),
-        lower.alias("lower_fence"),
-        upper.alias("upper_fence"),
+
+    def line(name: str, known: Distribution) -> tuple:
+        value, (lower, upper) = finite(name), _fences(known)
+        return name, value, F.when(value < lower, "low").when(value > upper, "high"), lower, upper
+
+    fields = (
+        "column_name string, outlier_value double, side string, lower_fence double, "
+        "upper_fence double"
     )
+    lines = [line(name, known) for name, known in quartiles.items() if known.count]
+    return rows.select(*keep, inline_rows(lines, fields)).where(F.isnotnull("side"))
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("row_count"))
 
 
-def _box_of_column(quartiles: Mapping[str, Distribution]) -> dict[str, Column]:
-    """The quartiles and fences that belong to a row's ``column_name``, and the table's size."""
-    figures = {name: {} for name in (*QUARTILES, "lower_fence", "upper_fence", "table_rows")}
-    for column, known in quartiles.items():
-        if known.count:
-            p25, p50, p75 = (known.quantiles[level] for level in QUARTILES.values())
-            reach = FENCE_WIDTH * (p75 - p25)
-            own = (p25, p50, p75, p25 - reach, p75 + reach, known.count + known.missing)
-            for by_column, figure in zip(figures.values(), own):
-                by_column[column] = figure
-    return {name: number_for(F.col("column_name"), values) for name, values in figures.items()}
+def _fences(known: Distribution) -> tuple[float, float]:
+    p25, _, p75 = (known.quantiles[level] for level in QUARTILES)
+    return p25 - FENCE_WIDTH * (p75 - p25), p75 + FENCE_WIDTH * (p75 - p25)

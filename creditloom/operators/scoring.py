@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.execution import evaluate_once
-from creditloom.functions.constants import constant
+from creditloom.functions.constants import constant, inline_rows
 from creditloom.functions.credit import (
     DISPLAY_POLICY,
     STANDARD_POLICY,
@@ -32,24 +32,26 @@ def with_probability(rows: DataFrame, model: RiskModel) -> DataFrame:
 
 def score_with_each(rows: DataFrame, models: Sequence[RiskModel], keep: Sequence[str]) -> DataFrame:
     """One row of ``keep``, ``model_name`` and ``score`` per input row and model, in one pass."""
-    scores = [F.struct(F.lit(model.name), model.probability(rows)) for model in models]
-    return rows.select(*keep, _inline(scores, "model_name: string, score: double"))
+    scores = {f"_score_{no}": model.probability(rows) for no, model in enumerate(models)}
+    lines = [(model.name, F.col(score)) for model, score in zip(models, scores)]
+    scored = rows.withColumns(scores)
+    return scored.select(*keep, inline_rows(lines, "model_name string, score double"))
 
 
 def model_inputs(rows: DataFrame, models: Sequence[RiskModel], keep: Sequence[str]) -> DataFrame:
     """One row per input row, model and model input, with its value before and after scaling."""
     layouts = [
-        F.struct(
-            F.lit(model.name),
+        (
+            model.name,
             constant(model.feature_names, "array<string>"),
             model.raw_inputs(rows),
             model.inputs(rows),
         )
         for model in models
     ]
-    fields = "model_name: string, names: array<string>, raw: array<double>, scaled: array<double>"
+    fields = "model_name string, names array<string>, raw array<double>, scaled array<double>"
     return (
-        rows.select(*keep, _inline(layouts, fields))
+        rows.select(*keep, inline_rows(layouts, fields))
         .select("*", F.posexplode("names").alias("input_no", "feature"))
         .select(
             *keep,
@@ -162,9 +164,3 @@ def display_text(
         money_text(F.col("credit_limit")).alias("limit_text"),
         money_text(F.col("expected_loss")).alias("loss_text"),
     )
-
-
-def _inline(structs: Sequence[Column], fields: str) -> Column:
-    """One row per struct. The cast names the fields, and types them even if there is no struct."""
-    typed = [struct.cast(f"struct<{fields}>") for struct in structs]
-    return F.inline(F.array(*typed).cast(f"array<struct<{fields}>>"))

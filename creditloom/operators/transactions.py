@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.execution import small_table
@@ -105,18 +105,13 @@ def time_validity(transactions: DataFrame) -> DataFrame:
         .when(times.parse_padded_time(text).isNotNull(), zero_padded)
         .otherwise(invalid)
     )
-    by_status = transactions.groupBy(status).agg(
-        F.count("*"), F.count_distinct("customer_id"), F.sum(finite("amount"))
-    )
-    figures = dict.fromkeys(TIME_STATUSES, (0, 0, 0.0))
-    figures.update({name: measured for name, *measured in by_status.collect()})
-    total = sum(count for count, _, _ in figures.values())
-    return small_table(
-        transactions.sparkSession,
-        [
-            (name, count, 100 * count / total if total else None, customers, amount or 0.0)
-            for name, (count, customers, amount) in figures.items()
-        ],
-        "time_status string, row_count bigint, row_percent double, customer_count bigint, "
-        "amount_sum double",
+    by_status = transactions.groupBy(status.alias("time_status")).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("customer_id").alias("customer_count"),
+        F.sum(finite("amount")).alias("amount_sum"),
     )
+    statuses = small_table(transactions.sparkSession, zip(TIME_STATUSES), "time_status string")
+    all_rows = F.sum("row_count").over(Window.partitionBy())
+    percent = F.try_divide(100 * F.col("row_count"), all_rows).alias("row_percent")
+    report = statuses.join(by_status, "time_status", "left").fillna(0)
+    return report.select("time_status", "row_count", percent, "customer_count", "amount_sum")

@@ -61,9 +61,8 @@ def score_batch_requests(
     """Score every record of each JSON batch and total the batches; bad records spoil no others."""
     model = load_model_in_service(spark, data_dir, champion_dir)
     keys = ("batch_id", "item_no")
-    # Batches differ in size by orders of magnitude, so their records are dealt out anew.
-    items = requests.split_batches(read_table(spark, data_dir, BATCH_REQUESTS)).repartition(*keys)
-    scored = scoring.predict_records(requests.parse_batch_items(items), model)
+    records = requests.parse_batches(read_table(spark, data_dir, BATCH_REQUESTS))
+    scored = scoring.predict_records(records, model)
     status = F.coalesce("batch_problem", "status")
     outcomes = _materialize_outcomes(scored.withColumn("status", status), *keys)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.execution import run_together, small_table
+from creditloom.execution import materialize, run_together, small_table
 from creditloom.operators import charts, profiling
 from creditloom.operators.columns import TEXT, available_columns, columns_of_kind
 from creditloom.operators.quantiles import approximate_quantiles
@@ -29,20 +29,19 @@ def explore_transactions(
     """Publish the whole report as CSV tables, and return the summary statistics per column."""
     rows = read_transactions(spark, data_dir, required=())
     measures = available_columns(rows, MEASURES)
-    quartiles, text_summary, overview, histograms, categories = run_together(
+    quartiles, histograms, categories = run_together(
         spark,
         [
             lambda: profiling.quartiles_of(rows, measures),
-            lambda: profiling.describe_text(rows, columns_of_kind(rows, TEXT)),
-            lambda: profiling.column_overview(rows),
             lambda: charts.histograms(rows, [each for each in HISTOGRAMS if each[0] in measures]),
             lambda: profiling.category_counts(rows),
         ],
     )
-    number_summary = profiling.describe_numbers(rows, quartiles)
+    numbers = profiling.describe_numbers(rows, quartiles)
+    texts = profiling.describe_text(rows, columns_of_kind(rows, TEXT))
     tables = {
-        "summary_statistics": number_summary.unionByName(text_summary, allowMissingColumns=True),
-        "column_overview": overview,
+        "summary_statistics": materialize(numbers.unionByName(texts, allowMissingColumns=True)),
+        "column_overview": profiling.column_overview(rows),
         "histograms": histograms,
         "category_counts": categories,
         "correlation_matrix": profiling.correlation_matrix(rows, measures),

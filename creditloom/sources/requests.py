@@ -4,45 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.execution import evaluate_once
+from creditloom.functions import text_formats as formats
 from creditloom.functions.constants import constant
 from creditloom.functions.features import BASE_FEATURES, MODEL_FEATURES, WHOLE_FEATURES
-from creditloom.functions.text_formats import JSON_ERROR_FIELD, json_number, parse_json_object
 
 ID_FIELD = "CustomerId"
 EMPTY, UNREADABLE = "empty", "unreadable"
-
-# As variants the fields keep their JSON type, so the string "12" differs from the number 12.
-_RECORD_FIELDS = ", ".join(f"{name} variant" for name in (ID_FIELD, *MODEL_FEATURES))
-_BATCH_FIELDS = "customers array<string>"
 _FAULTS = "array<struct<field_name: string, problem: string>>"
-# A quote followed by a brace, plain or escaped: the start of a string that resembles an object.
-_OBJECT_IN_STRING = r'"(?=\{|\\u007[bB])'
 
 
-def parse_records(requests: DataFrame, body: Column | None = None) -> DataFrame:
-    """Read the JSON record in ``body``, by default the column of that name.
+def parse_records(requests: DataFrame) -> DataFrame:
+    """Read the JSON record in column ``body``.
 
     Adds ``customer_id``, the 15 model features as sent (null if not), and ``faults``: an array of
     field_name and problem that is empty for a valid record.
     """
-    body = F.col("body") if body is None else body
-    record, tokens, numbers = F.col("_record"), F.col("_tokens"), F.col("_numbers")
-    sent = F.array(*(F.to_json(f"_record.{name}") for name in MODEL_FEATURES))
-    parsed = (
-        requests.withColumn("_record", parse_json_object(body, _RECORD_FIELDS))
-        .withColumns({"_tokens": sent, "_id_type": F.schema_of_variant(record[ID_FIELD])})
-        .withColumn("_numbers", F.transform(tokens, json_number))
-    )
-    malformed = constant([{"field_name": "body", "problem": "malformed"}], _FAULTS)
-    checks = F.array_prepend(_check_features(tokens, numbers), _check_id(F.col("_id_type")))
-    faults = F.when(record.isNull() | record[JSON_ERROR_FIELD].isNotNull(), malformed).otherwise(
-        F.filter(checks, lambda check: check["problem"].isNotNull())
-    )
-    checked = evaluate_once(
-        parsed, customer_id=record[ID_FIELD].try_cast("string"), _values=numbers, faults=faults
-    )
-    features = [f"_values[{position}] AS {name}" for position, name in enumerate(MODEL_FEATURES)]
-    return checked.select(*requests.columns, "customer_id", *map(F.expr, features), "faults")
+    return _with_record(requests, formats.tag_json_strings(F.col("body")))
 
 
 def valid_records(requests: DataFrame) -> DataFrame:
@@ -50,54 +27,51 @@ def valid_records(requests: DataFrame) -> DataFrame:
     return parse_records(requests).where(F.size("faults") == 0)
 
 
-def split_batches(batches: DataFrame) -> DataFrame:
-    """One row of batch_id, item_no and ``body`` per element of each batch's ``customers``.
+def parse_batches(batches: DataFrame) -> DataFrame:
+    """Read each element of each batch's ``customers`` as :func:`parse_records` does.
 
-    A batch that is empty or unreadable gives one row with ``item_no`` 0, its whole body and that
-    ``batch_problem``.
+    A row has the ``batch_id``, its ``item_no`` from 1 and the element as ``body``. A batch that is
+    empty or unreadable gives one row with item 0, the whole body and that ``batch_problem``.
     """
-    body = F.col("body")
-
-    def elements_of(batch: Column) -> Column:
-        return F.when(batch[JSON_ERROR_FIELD].isNull(), batch["customers"])
-
-    # Elements arrive as text, where an object and a string that spells one look the same. In the
-    # rare batch that could hold such a string, a second reading with strings marked tells which.
-    marked_body = F.when(
-        body.rlike(_OBJECT_IN_STRING), F.regexp_replace(body, _OBJECT_IN_STRING, '"#')
+    members = formats.json_members(formats.tag_json_strings(F.col("body")), ["customers"])
+    elements, token, problem = F.col("elements"), F.col("token"), F.col("batch_problem")
+    listed = evaluate_once(
+        batches.withColumn("listed", members[0]), elements=formats.json_elements(F.col("listed"))
+    ).withColumn(
+        "batch_problem", F.when(elements.isNull(), UNREADABLE).when(F.size(elements) == 0, EMPTY)
     )
-    read = evaluate_once(
-        batches,
-        _batch=parse_json_object(body, _BATCH_FIELDS),
-        _marked=parse_json_object(marked_body, _BATCH_FIELDS),
+    items = listed.withColumn("body", F.when(problem.isNotNull(), F.col("body"))).select(
+        "batch_id", "body", problem, F.posexplode_outer(elements).alias("item_no", "token")
     )
-    elements = elements_of(F.col("_batch"))
-    as_json = F.zip_with(
-        elements,
-        F.coalesce(elements_of(F.col("_marked")), elements),
-        lambda text, marked: F.when(marked.startswith("{"), text).otherwise(
-            F.to_json(text.cast("variant"))
-        ),
+    # Batches differ in size by orders of magnitude, so their records are dealt out anew.
+    dealt = items.repartition("batch_id", "item_no").withColumns(
+        {
+            "item_no": F.zeroifnull(F.col("item_no") + 1),
+            "body": F.coalesce("body", formats.json_text(token)),
+        }
     )
-    problem = F.when(elements.isNull(), UNREADABLE).when(F.size(elements) == 0, EMPTY)
-    items = read.select(
-        "batch_id",
-        problem.alias("batch_problem"),
-        F.when(problem.isNull(), as_json).otherwise(F.array(body)).alias("bodies"),
-    ).select("batch_id", "batch_problem", F.posexplode_outer("bodies").alias("position", "body"))
-    item_no = F.when(F.isnull("batch_problem"), F.col("position") + 1).otherwise(0)
-    return items.select("batch_id", item_no.alias("item_no"), "body", "batch_problem")
+    return _with_record(dealt, F.when(token.startswith("{"), token)).drop("token")
 
 
-def parse_batch_items(items: DataFrame) -> DataFrame:
-    """Parse the rows of :func:`split_batches`. A whole batch's body never passes as a record."""
-    return parse_records(items, F.when(F.isnull("batch_problem"), F.col("body")))
+def _with_record(rows: DataFrame, tagged: Column) -> DataFrame:
+    tokens, numbers = F.col("_tokens"), F.col("_numbers")
+    read = rows.withColumn("_tokens", formats.json_members(tagged, [*MODEL_FEATURES, ID_FIELD]))
+    id_token = tokens[len(MODEL_FEATURES)]
+    checks = F.array_prepend(_check_features(tokens, numbers), _check_id(id_token))
+    malformed = constant([{"field_name": "body", "problem": "malformed"}], _FAULTS)
+    faults = F.filter(checks, lambda check: check["problem"].isNotNull())
+    checked = evaluate_once(
+        read.withColumn("_numbers", F.transform(tokens, formats.json_number)),
+        customer_id=formats.json_string(id_token),
+        faults=F.when(tokens.isNull(), malformed).otherwise(faults),
+    )
+    features = [F.expr(f"_numbers[{no}] AS {name}") for no, name in enumerate(MODEL_FEATURES)]
+    return checked.select(*rows.columns, "customer_id", *features, "faults")
 
 
-def _check_id(json_type: Column) -> Column:
-    problem = F.when(json_type.isNull() | (json_type == "VOID"), "missing").when(
-        json_type != "STRING", "wrong_type"
-    )
+def _check_id(token: Column) -> Column:
+    is_string = formats.json_string(token).isNotNull()
+    problem = F.when(token.isNull(), "missing").when(~is_string, "wrong_type")
     return F.struct(F.lit(ID_FIELD).alias("field_name"), problem.alias("problem"))
 
 
@@ -111,10 +85,10 @@ def _check_features(tokens: Column, numbers: Column) -> Column:
     )
 
     def check(rule: Column, position: Column) -> Column:
-        token, number = tokens[position], numbers[position]
-        problem = F.when(
-            token.isNull() | (token == "null"), F.when(rule["required"], "missing")
-        ).when(number.isNull() | (rule["whole"] & (number != F.rint(number))), "wrong_type")
+        number = numbers[position]
+        is_mistyped = number.isNull() | (rule["whole"] & (number != F.rint(number)))
+        if_absent = F.when(rule["required"], "missing")
+        problem = F.when(tokens[position].isNull(), if_absent).when(is_mistyped, "wrong_type")
         return F.struct(rule["name"].alias("field_name"), problem.alias("problem"))
 
     return F.transform(rules, check)

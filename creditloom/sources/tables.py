@@ -1,5 +1,6 @@
 """Reading and writing tables as Parquet or headered CSV."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -16,8 +17,8 @@ _CSV_READING = {
     **_CSV_DIALECT,
     # Refuse a file whose header differs from its siblings' instead of misreading its columns.
     "enforceSchema": "false",
-    # A bare empty cell is null anyway; with the default marker a quoted "" would be null too.
-    "nullValue": "\0",
+    # A bare empty cell is null anyway. A marker that no cell holds keeps a quoted "" from it.
+    "nullValue": uuid.uuid4().hex,
 }
 _CSV_WRITING = {
     **_CSV_DIALECT,
