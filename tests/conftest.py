@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from creditloom.session import create_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +18,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            # Fail if generated code does not compile, instead of quietly running it interpreted.
+            "spark.sql.codegen.fallback": "false",
             # Far from UTC and with daylight saving, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -36,3 +37,25 @@ def small_data():
 @pytest.fixture(scope="session")
 def medium_data():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory, small_data):
+    return _made_up_folder(tmp_path_factory, small_data, odd_tables.write_odd_tables)
+
+
+@pytest.fixture(scope="session")
+def blank_data(tmp_path_factory, small_data):
+    return _made_up_folder(tmp_path_factory, small_data, odd_tables.write_blank_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory, small_data):
+    return _made_up_folder(tmp_path_factory, small_data, odd_tables.write_empty_tables)
+
+
+def _made_up_folder(tmp_path_factory, models_from, write_tables):
+    folder = tmp_path_factory.mktemp("data")
+    odd_tables.copy_models(models_from, folder)
+    write_tables(folder)
+    return str(folder)

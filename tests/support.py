@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -8,7 +9,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from creditloom.execution import small_table
 from creditloom.sources.schemas import Table
 
 _ARROW_TYPES = {
@@ -20,10 +23,10 @@ _ARROW_TYPES = {
 }
 
 
-def write_rows(folder, table: Table, rows, file_name=None):
-    """Write dictionaries as a table of a data folder, or as one more file of such a table."""
+def write_rows(folder, table: Table, rows):
+    """Write dictionaries as a table of a data folder."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
-    path = Path(folder, f"{table.name}.parquet", file_name or "")
+    path = Path(folder, f"{table.name}.parquet")
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 
@@ -60,6 +63,25 @@ def assert_same_table(actual, expected):
         assert _close(got, wanted), f"{got} != {wanted} in {actual.column_names}"
 
 
+def evaluate(spark, function, values, data_type="string") -> list:
+    """Apply a function of one column to each of ``values``."""
+    result = small_table(spark, zip(values), f"x {data_type}").select(function(F.col("x")))
+    return [_without_zone(value) for value in result.toArrow().column(0).to_pylist()]
+
+
+@contextmanager
+def session_settings(spark, settings):
+    """Change settings of the shared session for one block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def physical_plan(rows: DataFrame, capsys) -> str:
     """The text that ``explain`` prints."""
     capsys.readouterr()
