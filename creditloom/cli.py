@@ -81,7 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--save-result",
             metavar="PATH",
-            help="write the returned table here, as CSV if PATH ends in .csv, instead of showing it",
+            help="write the result here, as CSV if PATH ends in .csv, instead of showing it",
         )
         for option, (convert, text) in _OPTIONS.items():
             if option in inspect.signature(job).parameters:

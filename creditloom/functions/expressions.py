@@ -1,7 +1,7 @@
-"""Fitted values as literals of a plan: arrays, maps and rows."""
+"""Building blocks for compact expressions: nested literals, generated rows and local names."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,3 +25,8 @@ def inline_rows(rows: Iterable[Sequence], fields: str) -> Column:
     row_type = f"struct<{fields}>"
     structs = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
     return F.inline(F.array(*structs).cast(f"array<{row_type}>"))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once and the body kept out of generated code."""
+    return F.transform(F.array(value), body)[0]

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from creditloom.functions.expressions import let
+
 # Sign, digits, optional fraction and optional exponent; the groups capture the last three.
 NUMBER_TEXT = r"\A *[+-]?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))? *\z"
 
@@ -26,13 +28,16 @@ def parse_whole_number(text: Column, data_type: str) -> Column:
 
     A fraction is recognised from the digits, because a double cannot hold every 64-bit id.
     """
-    whole, fraction, exponent = (F.regexp_extract(text, NUMBER_TEXT, part) for part in (1, 2, 3))
-    last_digit = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
-    point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0.0))
-    spelled_out = F.when(last_digit == 0, 0).when(
-        last_digit <= point, text.try_cast("decimal(20,0)").try_cast(data_type)
-    )
-    return F.when(text.rlike(NUMBER_TEXT), F.coalesce(text.try_cast(data_type), spelled_out))
+
+    def with_point_or_exponent(number: Column) -> Column:
+        whole, fraction, exponent = (F.regexp_extract(number, NUMBER_TEXT, no) for no in (1, 2, 3))
+        last_digit = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+        point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0.0))
+        value = number.try_cast("decimal(20,0)").try_cast(data_type)
+        return F.when(last_digit == 0, 0).when(last_digit <= point, value)
+
+    value = F.coalesce(text.try_cast(data_type), let(text, with_point_or_exponent))
+    return F.when(text.rlike(NUMBER_TEXT), value)
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:

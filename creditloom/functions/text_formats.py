@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from creditloom.functions.expressions import let
 from creditloom.functions.numbers import parse_number
 
 # One cell and its comma, starting where the last one ended. Possessive quantifiers keep the
@@ -21,17 +22,17 @@ _STANDARD_JSON = {
 
 
 def csv_cells(line: Column) -> Column:
-    """The line's cells with their quotes still on, or null if the line misuses a quote."""
-    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_CELL), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        F.array_join(matched, ",") == line, matched
-    )
+    """The contents of a line's cells, or null if the line misuses a quote."""
+
+    def unquote(cell: Column) -> Column:
+        inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), inner).otherwise(cell)
 
+    def if_whole_line(cells: Column) -> Column:
+        return F.when(F.array_join(cells, ",") == line, F.transform(cells, unquote))
 
-def unquote_cell(cell: Column) -> Column:
-    """The content of one of :func:`csv_cells`; null if it is empty, quoted or not."""
-    inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), inner).otherwise(cell)
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_CELL), 1)
+    return F.when(line.contains('"'), let(matched, if_whole_line)).otherwise(F.split(line, ","))
 
 
 def tag_json_strings(text: Column) -> Column:
@@ -40,7 +41,10 @@ def tag_json_strings(text: Column) -> Column:
     Spark reads a JSON value of any type into a string field, but loses the type on the way. Read
     from tagged text, such a *token* starts with a space exactly if the value was a string.
     """
-    return F.regexp_replace(text, '"' + _JSON_STRING_REST, '" $1')
+    by_pattern = F.regexp_replace(text, '"' + _JSON_STRING_REST, '" $1')
+    # Without escapes every quote opens or closes a string, and a space after the latter is idle.
+    after_every_quote = F.replace(text, F.lit('"'), F.lit('" '))
+    return F.when(text.contains("\\"), by_pattern).otherwise(after_every_quote)
 
 
 def json_members(tagged: Column, names: Sequence[str]) -> Column:
@@ -59,8 +63,7 @@ def json_members(tagged: Column, names: Sequence[str]) -> Column:
         is_object = parsed["unreadable"].isNull() & members.isNotNull() & marker["end"]
         return F.when(is_object, F.array(*(members[f" {name}"] for name in names)))
 
-    # As a lambda's argument the parsed value is computed once, however often it is used.
-    return F.transform(F.array(F.from_json(wrapped, schema, _STANDARD_JSON)), tokens)[0]
+    return let(F.from_json(wrapped, schema, _STANDARD_JSON), tokens)
 
 
 def json_elements(token: Column) -> Column:
@@ -75,7 +78,8 @@ def json_string(token: Column) -> Column:
 
 def json_number(token: Column) -> Column:
     """The token's value if it is a finite number, a string that spells one, or a boolean."""
-    return F.when(token == "true", 1.0).when(token == "false", 0.0).otherwise(parse_number(token))
+    value = F.when(token == "true", 1.0).when(token == "false", 0.0).otherwise(parse_number(token))
+    return F.when(token.isNotNull(), value)
 
 
 def json_text(token: Column) -> Column:

@@ -19,12 +19,12 @@ def parse_time(text: Column) -> Column:
     """The instant that ``text`` names, or null. Text without a zone means UTC."""
     readable = (text >= str(FIRST_YEAR)) & (text < str(LAST_YEAR + 1)) & text.rlike(TIME_TEXT)
     length = F.octet_length(text)
-    zone = (
-        F.when(length == len("2024-01-31"), "T00:00:00Z")
-        .when(length == len("2024-01-31T23:59:59"), "Z")
-        .otherwise("")
+    zoned = (
+        F.when(length == len("2024-01-31"), F.concat(text, F.lit("T00:00:00Z")))
+        .when(length == len("2024-01-31T23:59:59"), F.concat(text, F.lit("Z")))
+        .otherwise(text)
     )
-    return F.when(readable, F.concat(text, zone).try_cast("timestamp"))
+    return F.when(readable, zoned.try_cast("timestamp"))
 
 
 def parse_padded_time(text: Column) -> Column:

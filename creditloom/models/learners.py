@@ -7,7 +7,6 @@ A learner is a set of hyperparameters with a ``fit`` method. It takes materializ
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple, Protocol
 
-import numpy as np
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -19,11 +18,11 @@ from pyspark.ml.linalg import Vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.constants import constant
+from creditloom.functions.expressions import constant
 from creditloom.models.kernels import Tree
 from creditloom.models.risk_model import BOOSTING, FOREST, LOGISTIC, RiskModel
 from creditloom.models.store import check_tree_nodes
-from creditloom.sources.storage import child_path, new_shared_folder
+from creditloom.sources.storage import child_path, scratch_folder
 
 
 class Fit(NamedTuple):
@@ -134,22 +133,21 @@ def _export_trees(
 ) -> tuple[Tree, ...]:
     """Read an ensemble's nodes from its saved form, the only place where Python can see them."""
     check_tree_nodes(fitted.totalNumNodes)
-    folder = new_shared_folder(spark, "ensemble")
-    fitted.save(folder)
     is_leaf = F.col("leftChild") < 0
     threshold = F.get("split.leftCategoriesOrThreshold", 0)
-    saved = spark.read.parquet(child_path(folder, "data")).select("treeID", "nodeData.*")
-    nodes = saved.select(
-        "treeID",
-        "id",
+    fields = [
         F.col("split.featureIndex").cast("bigint").alias("split_feature"),
         F.when(is_leaf, 0.0).otherwise(threshold).alias("threshold"),
         F.col("leftChild").cast("bigint").alias("left_child"),
         F.col("rightChild").cast("bigint").alias("right_child"),
         F.when(is_leaf, leaf_value).otherwise(0.0).alias("leaf_value"),
         cover.alias("cover"),
-    )
-    ordered = nodes.toArrow().to_pandas().sort_values(["treeID", "id"])
+    ]
+    with scratch_folder(spark, "ensemble") as folder:
+        fitted.save(child_path(folder, "model"))
+        saved = spark.read.parquet(child_path(folder, "model", "data"))
+        nodes = saved.select("treeID", "nodeData.*").select("treeID", "id", *fields).toArrow()
+    ordered = nodes.to_pandas().sort_values(["treeID", "id"])
     return tuple(
         Tree(*(own[field].to_numpy() for field in Tree._fields))
         for _, own in ordered.groupby("treeID")

@@ -1,7 +1,9 @@
 """A fitted classifier together with its feature order and scaler."""
 
+import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +12,6 @@ from creditloom.functions.features import MODEL_FEATURES
 from creditloom.models.kernels import Tree, apply_kernel, sum_of_trees
 
 FOREST, BOOSTING, LOGISTIC = "forest", "boosting", "logistic"
-# Terms of a margin are limited to this size, because opposite infinities would add up to NaN.
-_LARGEST_TERM = 1e300
 _SMALLEST_PROBABILITY = 1e-300
 
 
@@ -87,9 +87,16 @@ class RiskModel:
         ]
 
     def _linear_sum(self, rows: DataFrame) -> Column:
-        terms = [f"{x} * {_sql(c)}" for x, c in zip(self._scaled_terms(rows), self.coefficients)]
-        limited = [f"sign({term}) * least(abs({term}), {_sql(_LARGEST_TERM)})" for term in terms]
-        return F.expr(" + ".join(limited))
+        """Scales are folded into the weights, which keeps the code small enough for the JIT."""
+        means = self.scaler_mean or repeat(0.0)
+        scales = self.scaler_scale or repeat(1.0)
+        weights = [coefficient / scale for coefficient, scale in zip(self.coefficients, scales)]
+        terms = [
+            f"({x} - {_sql(mean)}) * {_sql(weight)}"
+            for x, mean, weight in zip(self._raw_terms(rows), means, weights)
+        ]
+        # Terms that overflow in both directions have no sum; such a row counts as riskiest.
+        return F.nanvl(F.expr(" + ".join(terms)), F.lit(math.inf))
 
 
 def _sql(number: float) -> str:

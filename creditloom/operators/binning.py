@@ -1,14 +1,16 @@
 """Bins for Weight of Evidence and drift: intervals for numbers, the value itself for categories."""
 
+import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.constants import constant
+from creditloom.functions.expressions import constant
 from creditloom.functions.numbers import finite, right_closed_bin
-from creditloom.operators.columns import NUMERIC, columns_of_kind, stack_columns
+from creditloom.operators.columns import NUMERIC, columns_of_kind
 from creditloom.operators.quantiles import Distribution, exact_quantiles, value_ranges
 
 MISSING_BIN = "MISSING"
@@ -20,6 +22,11 @@ def quantile_levels(bins: int = DEFAULT_BINS) -> list[float]:
     return [step / bins for step in range(bins + 1)]
 
 
+def category_bin(name: str) -> Column:
+    """The bin of a categorical feature: its text, or ``MISSING_BIN`` for null."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(MISSING_BIN))
+
+
 @dataclass(frozen=True)
 class Binning:
     """The binned features, and for the numeric ones their distinct edges in rising order.
@@ -65,29 +72,64 @@ class Binning:
         """Cut each numeric range into equal steps, for features whose quantiles coincide."""
         edges = {name: [] for name in _numeric_features(rows, features, categorical)}
         for name, (low, high) in value_ranges(rows, list(edges)).items():
-            edges[name] = sorted({high, *(low + (high - low) * step / bins for step in range(bins))})
+            lower_edges = {low + (high - low) * step / bins for step in range(bins)}
+            edges[name] = sorted(lower_edges | {high})
         return cls(list(features), edges)
 
-    def bins(self) -> dict[str, Column]:
-        """Each feature's bin as text: an interval's number, a category, or ``MISSING_BIN``."""
-        return {name: F.coalesce(self._bin(name), F.lit(MISSING_BIN)) for name in self.features}
-
-    def stack(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """One row of ``feature`` and ``bin`` per input row and feature."""
-        return stack_columns(rows, self.bins(), "feature", "bin", keep)
-
-    def bounds(self) -> tuple[Column, Column]:
-        """The lower and upper edge for the rows of :meth:`stack`; null outside intervals."""
-        edges = constant(self.edges, "map<string, array<double>>")[F.col("feature")]
-        bin_no = F.when(edges.isNotNull(), F.col("bin").try_cast("int"))
-        lower = F.get(edges, bin_no)
-        return lower, F.coalesce(F.get(edges, bin_no + 1), lower)
-
-    def _bin(self, name: str) -> Column:
-        if name not in self.edges:
-            return F.col(name).cast("string")
+    def by_interval(self, name: str, values: Mapping[str, float]) -> Column:
+        """The entry of ``values`` for a numeric feature's bin, found by comparisons alone."""
         inner = self.edges[name][1:-1]
-        return right_closed_bin(finite(name), inner, [str(no) for no in range(len(inner) + 1)])
+        per_interval = [values.get(str(no)) for no in range(len(inner) + 1)]
+        within = right_closed_bin(F.col(name), inner, per_interval)
+        return F.when(finite(name).isNull(), values.get(MISSING_BIN)).otherwise(within)
+
+    def aggregate(self, rows: DataFrame, *figures: Column, by: Sequence[str] = ()) -> DataFrame:
+        """The aggregates ``figures`` for all bins of all features, and per value of ``by``.
+
+        A row names its ``feature`` and its ``bin``: an interval's number as text, a category or
+        ``MISSING_BIN``. Only intervals have a ``lower_edge`` and an ``upper_edge``.
+        """
+        keys = ("_feature_no", "_interval", "_category")
+        feature_no, interval, category = map(F.col, keys)
+        totals = self._stack(rows).groupBy(*keys, *by).agg(*figures)
+        all_edges = [self.edges.get(name, []) for name in self.features]
+        edges = constant(all_edges, "array<array<double>>")[feature_no]
+        lower_edge = F.get(edges, interval)
+        upper_edge = F.when(interval >= 0, F.coalesce(F.get(edges, interval + 1), lower_edge))
+        return totals.select(
+            constant(self.features, "array<string>")[feature_no].alias("feature"),
+            F.when(interval >= 0, interval.cast("string")).otherwise(category).alias("bin"),
+            lower_edge.alias("lower_edge"),
+            upper_edge.alias("upper_edge"),
+            *totals.columns[len(keys) :],
+        )
+
+    def _stack(self, rows: DataFrame) -> DataFrame:
+        """One row per input row and feature, in an interval or else (-1) in a category.
+
+        Values are binned after they are stacked, so the generated code stays small however many
+        edges there are, and the keys are cheap to hash.
+        """
+        numbers, categories = [], []
+        for name in self.features:
+            numbers.append(finite(name) if name in self.edges else F.lit(None).cast("double"))
+            categories.append(F.lit(MISSING_BIN) if name in self.edges else category_bin(name))
+        stacked = rows.withColumn("_categories", F.array(*categories)).select(
+            "*", F.posexplode(F.array(*numbers)).alias("_feature_no", "_number")
+        )
+        feature_no, number = F.col("_feature_no"), F.col("_number")
+        inner_edges = [self.edges.get(name, [])[1:-1] for name in self.features]
+        edges_below = [
+            (number > constant(nth_edges, "array<double>")[feature_no]).cast("int")
+            for nth_edges in zip_longest(*inner_edges, fillvalue=math.inf)
+        ]
+        category = F.col("_categories")[feature_no]
+        return stacked.withColumns(
+            {
+                "_interval": F.when(number.isNull(), -1).otherwise(sum(edges_below)),
+                "_category": F.when(number.isNull(), category).otherwise(""),
+            }
+        )
 
 
 def _numeric_features(

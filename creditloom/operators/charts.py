@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.execution import small_table
-from creditloom.functions.constants import number_for
+from creditloom.functions.expressions import number_for
 from creditloom.functions.numbers import equal_width_bin, finite
 from creditloom.operators.columns import coerce_numeric, stack_numbers
 from creditloom.operators.quantiles import value_ranges

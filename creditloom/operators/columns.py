@@ -1,11 +1,12 @@
 """Choosing and reshaping columns by name and type."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from creditloom.functions.expressions import inline_rows
 from creditloom.functions.numbers import finite
 
 NUMERIC, TEXT, TIME, OTHER = "numeric", "text", "time", "other"
@@ -45,33 +46,17 @@ def coerce_numeric(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in columns})
 
 
-def stack_columns(
-    rows: DataFrame,
-    values: Mapping[str, Column],
-    name_column: str,
-    value_column: str,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """One row per input row and entry of ``values``, so that one aggregation serves them all."""
-    if not values:
-        name, value = F.lit("").alias(name_column), F.lit(None).alias(value_column)
-        return rows.select(*keep, name, value).limit(0)
-    wide = rows.select(*keep, *(value.alias(name) for name, value in values.items()))
-    return wide.unpivot(list(keep), None, name_column, value_column)
-
-
-def stack_numbers(rows: DataFrame, columns: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
+def stack_numbers(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The non-missing values of ``columns`` as rows of ``column_name`` and ``value``."""
-    values = {name: finite(name) for name in columns}
-    return stack_columns(rows, values, "column_name", "value", keep).dropna(subset="value")
+    cells = [(name, finite(name)) for name in columns]
+    return rows.select(inline_rows(cells, "column_name string, value double")).dropna()
 
 
 def text_frequencies(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The ``row_count`` of every non-null ``category`` of each ``column_name``."""
-    values = {name: F.col(name).cast("string") for name in columns}
-    stacked = stack_columns(rows, values, "column_name", "category").dropna(subset="category")
-    category = F.col("category").cast("string").alias("category")
-    return stacked.groupBy("column_name", category).agg(F.count("*").alias("row_count"))
+    cells = [(name, F.col(name)) for name in columns]
+    stacked = rows.select(inline_rows(cells, "column_name string, category string")).dropna()
+    return stacked.groupBy("column_name", "category").agg(F.count("*").alias("row_count"))
 
 
 def most_frequent() -> Column:

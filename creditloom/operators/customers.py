@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from creditloom.execution import materialize
 from creditloom.functions import times
-from creditloom.functions.constants import constant
+from creditloom.functions.expressions import constant
 from creditloom.functions.features import (
     BASE_FEATURES,
     FIRST,
@@ -120,9 +120,7 @@ def rfm(activity: DataFrame, snapshot: Snapshot, keep: Sequence[str] = ()) -> Da
     )
 
 
-def model_features(
-    summaries: DataFrame, date_basis: Literal["age", "epoch"] = "age"
-) -> DataFrame:
+def model_features(summaries: DataFrame, date_basis: Literal["age", "epoch"] = "age") -> DataFrame:
     """The 15 model features from a materialized activity table or stored customer aggregates.
 
     Under ``age`` the two day features count calendar days back from the table's latest date, as
@@ -155,7 +153,8 @@ def complete_features(rows: DataFrame) -> DataFrame:
         name: F.coalesce(name, formula) if name in present else formula
         for name, formula in feature_formulas(base).items()
     }
-    return rows.withColumns({name: F.col(name).cast("double") for name in base}).withColumns(derived)
+    doubles = {name: F.col(name).cast("double") for name in base}
+    return rows.withColumns(doubles).withColumns(derived)
 
 
 def with_labels(customers: DataFrame, labels: DataFrame) -> DataFrame:

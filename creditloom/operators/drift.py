@@ -23,11 +23,12 @@ def population_drift(
     Both tables are binned at the baseline's quantiles. A drift of 0 means equal shares in all bins.
     """
     binning = Binning.by_quantiles(baseline, features, bins)
-    size = F.count("*")
-    shares = F.array(*(F.count_if(F.col("bin") == str(no)) / size for no in range(bins)))
-    expected = binning.stack(baseline).groupBy("feature").agg(shares.alias("expected"))
+    count, size = F.count("*").alias("count"), F.sum("count")
+    in_bins = [F.when(F.col("bin") == str(no), F.col("count")).otherwise(0) for no in range(bins)]
+    shares = F.array(*(F.sum(in_bin) / size for in_bin in in_bins))
+    expected = binning.aggregate(baseline, count).groupBy("feature").agg(shares.alias("expected"))
     observed = (
-        binning.stack(current, keep=[period])
+        binning.aggregate(current, count, by=[period])
         .groupBy("feature", period)
         .agg(size.alias("row_count"), shares.alias("observed"))
     )

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.execution import materialize
-from creditloom.functions.constants import constant, inline_rows
 from creditloom.functions.credit import HIGH_RISK_FROM
-from creditloom.functions.numbers import finite, ratio_or_zero
+from creditloom.functions.expressions import constant, inline_rows
+from creditloom.functions.numbers import equal_width_bin, finite, ratio_or_zero, sort_precision
 from creditloom.operators.lookups import lookup_join
 from creditloom.operators.ordering import rank_report, running_totals
 
@@ -103,6 +103,30 @@ def roc_curve(scored: DataFrame, groups: Sequence[str] = BY_MODEL) -> DataFrame:
     )
 
 
+def best_cutoffs(scored: DataFrame, groups: Sequence[str] = BY_MODEL) -> DataFrame:
+    """The threshold at which the rates of flagged bad and good rows lie furthest apart.
+
+    That distance is the ``ks_statistic`` of Kolmogorov and Smirnov. The highest threshold wins a
+    tie, and a group with one class has no row.
+    """
+    distance = F.col("tpr") - F.col("fpr")
+    point = F.struct(sort_precision(distance, 12), "threshold", "tpr", "fpr")
+    best = roc_curve(scored, groups).dropna().groupBy(*groups).agg(F.max(point).alias("point"))
+    return best.select(*groups, "point.threshold", "point.tpr", "point.fpr").withColumn(
+        "ks_statistic", distance
+    )
+
+
+def calibration(scored: DataFrame, groups: Sequence[str] = BY_MODEL, bins: int = 10) -> DataFrame:
+    """The ``mean_score`` beside the observed ``bad_rate``, in equal steps of probability."""
+    score_bin = equal_width_bin(F.col("score"), 0.0, 1.0, bins).alias("score_bin")
+    return scored.groupBy(*groups, score_bin).agg(
+        F.count("*").alias("row_count"),
+        F.avg("score").alias("mean_score"),
+        F.avg("is_high_risk").alias("bad_rate"),
+    )
+
+
 def approximate_auc(
     scored: DataFrame, groups: Sequence[str] = BY_MODEL, max_error: float = 0.001
 ) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.execution import evaluate_once, materialize, small_table
-from creditloom.functions.constants import constant
-from creditloom.functions.numbers import sort_precision
+from creditloom.functions.expressions import constant
+from creditloom.functions.numbers import clamp, sort_precision
 from creditloom.models import kernels
 from creditloom.models.risk_model import FOREST, LOGISTIC, RiskModel
 from creditloom.operators.ordering import rank_report
@@ -83,6 +83,24 @@ def summarize(explained: DataFrame) -> DataFrame:
     return rank_report(summary, "feature_rank", importance.desc(), "feature")
 
 
+def dependence(explained: DataFrame, step: float = 0.5, reach: float = 3.0) -> DataFrame:
+    """Each feature's contributions by level of its standardized input.
+
+    ``input_level`` is the input to the nearest ``step``; levels beyond ``reach`` join the last.
+    """
+    level = clamp(F.rint(F.col("input_value") / step) * step, -reach, reach)
+    return (
+        per_feature(explained, keep=[])
+        .groupBy("feature", level.alias("input_level"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg("shap_value").alias("mean_shap"),
+            F.min("shap_value").alias("min_shap"),
+            F.max("shap_value").alias("max_shap"),
+        )
+    )
+
+
 def waterfall(explained: DataFrame, keep: Sequence[str], steps: int = 10) -> DataFrame:
     """Each row's contributions by size, with a running total that starts at the base value.
 
@@ -94,19 +112,21 @@ def waterfall(explained: DataFrame, keep: Sequence[str], steps: int = 10) -> Dat
     last_included = F.when(is_pooled, features).otherwise(step_no)
 
     def total(first: Column, start: Column) -> Column:
-        included = F.slice(ranked["shap_value"], first, last_included - first + 1)
+        included = F.slice("values", first, last_included - first + 1)
         return F.aggregate(included, start, lambda so_far, value: so_far + value)
 
     own = F.element_at(ranked, step_no)
+    contribution = F.when(is_pooled, total(step_no, F.lit(0.0))).otherwise(own["shap_value"])
     return (
         evaluate_once(explained, ranked=_largest_first(F.col("contributions")))
+        .withColumn("values", ranked["shap_value"])
         .withColumn("step_no", F.explode(F.sequence(F.lit(1), F.least(features, F.lit(steps)))))
         .select(
             *keep,
             step_no,
             F.when(is_pooled, "other").otherwise(own["feature"]).alias("feature"),
             F.when(~is_pooled, own["input_value"]).alias("input_value"),
-            total(step_no, F.lit(0.0)).alias("contribution"),
+            contribution.alias("contribution"),
             total(F.lit(1), F.col("base_value")).alias("running_total"),
         )
     )

@@ -6,16 +6,17 @@ and cluster, whose result is a handful of rows.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 from operator import add
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from creditloom.functions.constants import constant
+from creditloom.functions.expressions import constant
 from creditloom.operators.quantiles import value_ranges
 from creditloom.operators.sampling import DEFAULT_SEED
 
@@ -44,7 +45,8 @@ class Clustering:
 def assign_clusters(points: DataFrame, axes: Sequence[str], centres: Sequence) -> DataFrame:
     """Add the nearest centre as ``cluster_no``, the lowest on a tie, and ``squared_distance``."""
     literal = constant(np.asarray(centres, float).tolist(), "array<array<double>>")
-    return _with_nearest(points, axes, literal, max(len(centres), 1))
+    distances = _squared_distances(axes, literal, max(len(centres), 1))
+    return points.withColumns(_nearest(distances))
 
 
 def run_lloyd(
@@ -59,6 +61,7 @@ def run_lloyd(
     A centre without points stays where it is. ``points`` should be materialized.
     """
     moving = {start_no: np.asarray(centres, float) for start_no, centres in enumerate(starts)}
+    measure = _cluster_measurer(points, axes, max(map(len, starts)))
     results = {}
     for iteration in range(1, max_iterations + 1):
         if not moving:
@@ -66,7 +69,7 @@ def run_lloyd(
         for start_no, centres in moving.items():
             sizes, errors = np.zeros(len(centres), int), np.zeros(len(centres))
             results[start_no] = Clustering(centres, centres.copy(), sizes, errors, iteration)
-        for start_no, no, size, error, *mean in _measure_clusters(points, axes, moving).collect():
+        for start_no, no, size, error, *mean in measure(moving):
             result = results[start_no]
             result.means[no], result.sizes[no], result.squared_errors[no] = mean, size, error
         moving = {
@@ -87,57 +90,64 @@ def fit_kmeans(
     """The best of ``starts`` for each k, with fewer clusters if distinct points run short.
 
     As in k-means||, the starts are chosen on a small weighted summary, here a grid of at most about
-    36,000 cells. They then converge on all points, which takes a few passes instead of dozens.
-    Without points the result is empty.
+    36,000 cells. One pass over all points measures every start's error, and the best for each k
+    goes on to converge there. Without points the result is empty.
     """
     cluster_counts = list(cluster_counts)
     cells, weights = _grid_summary(points, axes, max(cluster_counts))
     if not len(cells):
         return {}
-    trials = [(k, start_no) for k in cluster_counts for start_no in range(starts)]
-    initial = [
-        _choose_start(cells, weights, min(k, len(cells)), np.random.default_rng([seed, k, start_no]))
-        for k, start_no in trials
-    ]
+    trials = {}
+    for k, start_no in product(cluster_counts, range(starts)):
+        random = np.random.default_rng([seed, k, start_no])
+        centres = _choose_start(cells, weights, min(k, len(cells)), random)
+        # Starts that found the same optimum need measuring only once.
+        trials.setdefault((k, frozenset(map(tuple, centres.round(9)))), centres)
+
     best: dict[int, Clustering] = {}
-    for (k, _), result in zip(trials, run_lloyd(points, axes, initial)):
+    for (k, _), trial in zip(trials, run_lloyd(points, axes, [*trials.values()], max_iterations=1)):
         # A later start must win by more than the rounding noise of a distributed sum.
-        if k not in best or result.squared_errors.sum() < best[k].squared_errors.sum() * (1 - 1e-9):
-            best[k] = result
-    return {k: result.renumbered() for k, result in best.items()}
+        if k not in best or trial.squared_errors.sum() < best[k].squared_errors.sum() * (1 - 1e-9):
+            best[k] = trial
+    converged = run_lloyd(points, axes, [trial.means for trial in best.values()])
+    return {k: result.renumbered() for k, result in zip(best, converged)}
+
 
+def _squared_distances(axes: Sequence[str], centres: Column, most: int) -> Column:
+    """An array with a point's squared distance to each of up to ``most`` centres."""
 
-def _with_nearest(points: DataFrame, axes: Sequence[str], centres: Column, most: int) -> DataFrame:
-    def squared_distance(cluster_no: int) -> Column:
+    def to_centre(cluster_no: int) -> Column:
         centre = F.get(centres, cluster_no)
         gaps = [F.col(axis) - centre[position] for position, axis in enumerate(axes)]
         return reduce(add, (gap * gap for gap in gaps))
 
-    nearest = F.array_min("_distances")
-    return (
-        points.withColumn("_distances", F.array(*map(squared_distance, range(most))))
-        .withColumns(
-            {
-                "cluster_no": (F.array_position("_distances", nearest) - 1).cast("int"),
-                "squared_distance": nearest,
-            }
+    return F.array(*map(to_centre, range(most)))
+
+
+def _nearest(distances: Column) -> dict[str, Column]:
+    smallest = F.array_min(distances)
+    position = F.array_position(distances, smallest)
+    return {"cluster_no": (position - 1).cast("int"), "squared_distance": smallest}
+
+
+def _cluster_measurer(
+    points: DataFrame, axes: Sequence[str], most: int
+) -> Callable[[dict[int, np.ndarray]], list[Row]]:
+    """A function that gives the size, squared error and mean of each cluster of each start."""
+    distances = _squared_distances(axes, F.col("centres"), most)
+    nearest = _nearest(F.col("distances"))
+    figures = [F.count("*"), F.sum("squared_distance"), *map(F.avg, axes)]
+
+    def measure(starts: dict[int, np.ndarray]) -> list[Row]:
+        described = constant(
+            [{"start_no": no, "centres": centres.tolist()} for no, centres in starts.items()],
+            "array<struct<start_no: int, centres: array<array<double>>>>",
         )
-        .drop("_distances")
-    )
-
-
-def _measure_clusters(
-    points: DataFrame, axes: Sequence[str], starts: dict[int, np.ndarray]
-) -> DataFrame:
-    described = constant(
-        [{"start_no": no, "centres": centres.tolist()} for no, centres in starts.items()],
-        "array<struct<start_no: int, centres: array<array<double>>>>",
-    )
-    per_start = points.select(*axes, F.inline(described))
-    assigned = _with_nearest(per_start, axes, F.col("centres"), max(map(len, starts.values())))
-    return assigned.groupBy("start_no", "cluster_no").agg(
-        F.count("*"), F.sum("squared_distance"), *map(F.avg, axes)
-    )
+        per_start = points.select(*axes, F.inline(described))
+        assigned = per_start.withColumn("distances", distances).withColumns(nearest)
+        return assigned.groupBy("start_no", "cluster_no").agg(*figures).collect()
+
+    return measure
 
 
 def _grid_summary(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.execution import materialize
-from creditloom.functions.constants import constant
+from creditloom.functions.expressions import constant
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEYS = 10_000

@@ -30,31 +30,30 @@ def running_totals(
 
     ``rows`` should be materialized, with one row per group and finite value of ``descending``. A
     window per group would sort a whole group in one task. Instead the values are cut into ranges of
-    about equal size, each range is summed by its own window, and the totals of the ranges before it
-    are added.
+    about equal size, and each range is summed by its own window, starting from an opening row that
+    carries the totals of the ranges before it.
     """
     ranged = _with_value_range(rows, descending, "_range")
     keys = [*groups, "_range"]
     group = Window.partitionBy(*groups)
     earlier_ranges = group.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
     range_totals = ranged.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
-    offsets = range_totals.select(
-        *(F.col(key).alias(f"_of_{key}") for key in keys),
-        *(F.sum(name).over(earlier_ranges).alias(f"_{name}_before") for name in amounts),
+    openings = range_totals.select(
+        *keys,
+        *(F.sum(name).over(earlier_ranges).alias(name) for name in amounts),
         *(F.sum(name).over(group).alias(f"{name}_overall") for name in amounts),
     )
-    within_range = (
+    since_opening = (
         Window.partitionBy(*keys)
-        .orderBy(F.desc(descending))
+        .orderBy(F.desc_nulls_first(descending))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    summed = ranged.withColumns({f"_{name}_own": F.sum(name).over(within_range) for name in amounts})
-    joined = summed.join(offsets, [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys])
-    so_far = [
-        (F.col(f"_{name}_own") + F.zeroifnull(f"_{name}_before")).alias(f"{name}_so_far")
-        for name in amounts
-    ]
-    return joined.select(*rows.columns, *so_far, *(f"{name}_overall" for name in amounts))
+    totals = {f"{name}_so_far": F.sum(name) for name in amounts}
+    totals |= {f"{name}_overall": F.first(f"{name}_overall") for name in amounts}
+    summed = ranged.unionByName(openings, allowMissingColumns=True).select(
+        *rows.columns, *(total.over(since_opening).alias(name) for name, total in totals.items())
+    )
+    return summed.where(F.isnotnull(descending))
 
 
 def _with_value_range(rows: DataFrame, column: str, name: str) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from creditloom.functions.credit import STANDARD_POLICY, CreditPolicy
 from creditloom.functions.features import COUNT, FIRST, LAST, TOTAL
 from creditloom.functions.numbers import finite
-from creditloom.models.risk_model import RiskModel
 from creditloom.operators.customers import complete_features
-from creditloom.operators.scoring import decide
+from creditloom.operators.scoring import Scorer, decide
 
 # The inclusive range of each field. Volatility and weekend ratio are checked but not scored.
 PROFILE_RANGES = {
@@ -68,7 +67,7 @@ def expand_profiles(profiles: DataFrame) -> DataFrame:
 
 def assess(
     profiles: DataFrame,
-    model: RiskModel,
+    model: Scorer,
     policy: CreditPolicy = STANDARD_POLICY,
     keep: Sequence[str] = ("request_id",),
 ) -> DataFrame:

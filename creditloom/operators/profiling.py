@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from creditloom.execution import small_table
-from creditloom.functions.constants import constant, inline_rows
+from creditloom.functions.expressions import constant, inline_rows
 from creditloom.functions.numbers import clamp, finite
 from creditloom.operators import columns as cols
 from creditloom.operators.ordering import rank_report, top_rows
@@ -95,11 +95,17 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def category_counts(rows: DataFrame, limit: int = CATEGORY_LIMIT) -> DataFrame:
     """Ranked value counts of every text column that has fewer than ``limit`` distinct values.
 
-    A sketch first rules out ids and free text, so that their values are never shuffled. It cannot
-    take so few values for twice as many, and the remaining columns are counted exactly.
+    Ids and free text are ruled out first, so that their values are never shuffled: every value sets
+    one of 64 bits by its hash, and a column has at least as many values as bits are set.
     """
-    estimates = estimate_distinct(rows, cols.columns_of_kind(rows, cols.TEXT)).collect()
-    plausible = [name for name, _, estimate in estimates if estimate < 2 * limit]
+    texts = cols.columns_of_kind(rows, cols.TEXT)
+
+    def bits_set(name: str) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(name))
+        return F.bit_count(F.bit_or(F.when(F.isnotnull(name), bit)))
+
+    (bounds,) = rows.agg(F.array(*map(bits_set, texts))).first()
+    plausible = [name for name, at_least in zip(texts, bounds) if at_least and at_least < limit]
     column = Window.partitionBy("column_name")
     ranked = cols.text_frequencies(rows, plausible).withColumns(
         {

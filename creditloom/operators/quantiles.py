@@ -39,7 +39,7 @@ class Distribution:
 class _Cell(NamedTuple):
     """The values of one column from ``low`` to ``high``, and the ranks that they occupy."""
 
-    column_no: int
+    column: str
     low: float
     high: float
     first_rank: int
@@ -57,29 +57,30 @@ def exact_quantiles(
     """Linearly interpolated quantiles of each column's non-missing values."""
     if not columns:
         return {}
-    values = rows.select(F.posexplode(F.array(*map(finite, columns))).alias("column_no", "value"))
     magnitude = F.rint((F.log(F.abs("value")) + _LOG_OFFSET) * _CELLS_PER_LOG_UNIT)
-    histogram = _histogram(values, "column_no", F.signum("value") * magnitude)
+    # Zeros and missing values share a cell, because null keys miss Spark's fast aggregation path.
+    cell = F.zeroifnull(F.signum("value") * magnitude)
+    histogram = _histogram(_stacked(rows, columns), "column_no", cell)
 
-    sizes, cells = [], {}
-    for column_no in range(len(columns)):
+    sizes, cells = {}, {}
+    for column_no, name in enumerate(columns):
         own = histogram[histogram["part"] == column_no]
         count = int(own["present"].sum())
-        sizes.append((count, int(own["rows"].sum()) - count))
+        sizes[name] = count, int(own["rows"].sum()) - count
         ranks = {rank for level in levels if count for rank in _neighbours(level, count)[:2]}
-        cells.update(_locate(own, column_no, 0, ranks))
-    found = _narrow(values, cells)
+        cells.update(_locate(own, name, 0, ranks))
+    found = _narrow(rows, cells)
 
-    def interpolate(column_no: int, level: float, count: int) -> float | None:
+    def interpolate(name: str, level: float, count: int) -> float | None:
         if not count:
             return None
         below, above, weight = _neighbours(level, count)
-        low, high = Fraction(found[column_no, below]), Fraction(found[column_no, above])
+        low, high = Fraction(found[name, below]), Fraction(found[name, above])
         return float(low + weight * (high - low))
 
     return {
-        name: Distribution(count, missing, {q: interpolate(column_no, q, count) for q in levels})
-        for column_no, (name, (count, missing)) in enumerate(zip(columns, sizes))
+        name: Distribution(count, missing, {q: interpolate(name, q, count) for q in levels})
+        for name, (count, missing) in sizes.items()
     }
 
 
@@ -122,6 +123,10 @@ def _neighbours(level: float, count: int) -> tuple[int, int, Fraction]:
     return math.floor(position), math.ceil(position), position % 1
 
 
+def _stacked(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select(F.posexplode(F.array(*map(finite, columns))).alias("column_no", "value"))
+
+
 def _histogram(values: DataFrame, part: str, cell: Column) -> pd.DataFrame:
     counts = values.groupBy(F.col(part).alias("part"), cell.alias("cell")).agg(
         F.count("*").alias("rows"),
@@ -133,8 +138,8 @@ def _histogram(values: DataFrame, part: str, cell: Column) -> pd.DataFrame:
 
 
 def _locate(
-    histogram: pd.DataFrame, column_no: int, first_rank: int, ranks: Iterable[int]
-) -> Iterator[tuple[tuple[int, int], _Cell]]:
+    histogram: pd.DataFrame, column: str, first_rank: int, ranks: Iterable[int]
+) -> Iterator[tuple[tuple[str, int], _Cell]]:
     """Pair each rank with its cell in a histogram whose smallest value has ``first_rank``."""
     cells = histogram[histogram["present"] > 0].sort_values("low")
     low, high, sizes = (cells[name].to_numpy() for name in ("low", "high", "present"))
@@ -142,10 +147,10 @@ def _locate(
     for rank in ranks:
         at = ends.searchsorted(rank, side="right")
         start, end = int(ends[at] - sizes[at]), int(ends[at])
-        yield (column_no, rank), _Cell(column_no, float(low[at]), float(high[at]), start, end - 1)
+        yield (column, rank), _Cell(column, float(low[at]), float(high[at]), start, end - 1)
 
 
-def _narrow(values: DataFrame, cells: dict[tuple[int, int], _Cell]) -> dict[tuple[int, int], float]:
+def _narrow(rows: DataFrame, cells: dict[tuple[str, int], _Cell]) -> dict[tuple[str, int], float]:
     """Split cells until the value at every wanted (column, rank) is known."""
     cells = dict(cells)
     while True:
@@ -155,16 +160,21 @@ def _narrow(values: DataFrame, cells: dict[tuple[int, int], _Cell]) -> dict[tupl
                 open_ranks.setdefault(cell, []).append(rank)
         if not open_ranks:
             return {key: cell.value_at(key[1]) for key, cell in cells.items()}
-
-        # At most two cells per column and level, whatever the size of the table.
-        bounds = small_table(
-            values.sparkSession,
-            [(part, cell.column_no, cell.low, cell.high) for part, cell in enumerate(open_ranks)],
-            "part int, column_no int, low double, high double",
-        )
-        value, low, high = F.col("value"), F.col("low"), F.col("high")
-        inside = values.join(F.broadcast(bounds), "column_no").where(value.between(low, high))
-        finer = _histogram(inside, "part", F.floor((value - low) / (high - low) * _CELLS_PER_SPLIT))
+        finer = _split_cells(rows, list(open_ranks))
         for part, (cell, ranks) in enumerate(open_ranks.items()):
-            own = finer[finer["part"] == part]
-            cells.update(_locate(own, cell.column_no, cell.first_rank, ranks))
+            cells.update(_locate(finer[finer["part"] == part], cell.column, cell.first_rank, ranks))
+
+
+def _split_cells(rows: DataFrame, cells: Sequence[_Cell]) -> pd.DataFrame:
+    """A finer histogram within each of ``cells``, reading only the columns that they belong to."""
+    columns = sorted({cell.column for cell in cells})
+    # At most two cells per column and level, whatever the size of the table.
+    bounds = small_table(
+        rows.sparkSession,
+        [(no, columns.index(cell.column), cell.low, cell.high) for no, cell in enumerate(cells)],
+        "part int, column_no int, low double, high double",
+    )
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    candidates = _stacked(rows, columns).join(F.broadcast(bounds), "column_no")
+    step = F.floor((value - low) / (high - low) * _CELLS_PER_SPLIT)
+    return _histogram(candidates.where(value.between(low, high)), "part", step)

@@ -47,10 +47,10 @@ class Scorecard:
         return cls(encoder, train_rows, model.intercept, dict(zip(columns, model.coefficients)))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Encode ``rows`` and add their ``risk_probability``."""
+        """Encode ``rows`` and add their ``score``: the class-balanced probability of being bad."""
         terms = (F.col(name) * weight for name, weight in self.coefficients.items())
         margin = sum(terms, F.lit(self.intercept))
-        return self.encoder.transform(rows).withColumn("risk_probability", 1 / (1 + F.exp(-margin)))
+        return self.encoder.transform(rows).withColumn("score", 1 / (1 + F.exp(-margin)))
 
     def save(self, folder: str) -> None:
         """Store the model with its bins in ``folder``."""

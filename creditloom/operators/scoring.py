@@ -5,11 +5,12 @@ Scoring and pricing are projections, so they serve batch tables and streams alik
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Transformer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.execution import evaluate_once
-from creditloom.functions.constants import constant, inline_rows
 from creditloom.functions.credit import (
     DISPLAY_POLICY,
     STANDARD_POLICY,
@@ -17,17 +18,31 @@ from creditloom.functions.credit import (
     money_text,
     percent_text,
 )
+from creditloom.functions.expressions import constant, inline_rows
+from creditloom.functions.features import MODEL_FEATURES
 from creditloom.models.risk_model import RiskModel
 from creditloom.operators.customers import complete_features
 
+Scorer = RiskModel | Transformer
+
 SCORED, REJECTED = "scored", "rejected"
 PREDICTION_COLUMNS = ("status", "customer_id", "risk_probability", "is_high_risk", "risk_category")
 OFFER_COLUMNS = ("category", "credit_limit", "interest_rate", "expected_loss")
 
 
-def with_probability(rows: DataFrame, model: RiskModel) -> DataFrame:
-    """Add the model's ``risk_probability`` to rows that hold model features."""
-    return evaluate_once(rows, risk_probability=model.probability(rows))
+def with_probability(rows: DataFrame, model: Scorer) -> DataFrame:
+    """Add the model's ``risk_probability`` to rows that hold model features.
+
+    A Spark ML model receives the unscaled features, in default order, as the vector ``features``.
+    If it gives no probabilities, its prediction serves as one.
+    """
+    if isinstance(model, RiskModel):
+        return evaluate_once(rows, risk_probability=model.probability(rows))
+    vector = array_to_vector(F.array(*map(F.zeroifnull, MODEL_FEATURES)))
+    predicted = model.transform(rows.withColumn("features", vector))
+    has_classes = "probability" in predicted.columns
+    probability = vector_to_array("probability")[1] if has_classes else F.col("prediction")
+    return predicted.select(*rows.columns, probability.alias("risk_probability"))
 
 
 def score_with_each(rows: DataFrame, models: Sequence[RiskModel], keep: Sequence[str]) -> DataFrame:
@@ -65,17 +80,16 @@ def model_inputs(rows: DataFrame, models: Sequence[RiskModel], keep: Sequence[st
 
 
 def predict_records(
-    records: DataFrame, model: RiskModel, policy: CreditPolicy = STANDARD_POLICY
+    records: DataFrame, model: Scorer, policy: CreditPolicy = STANDARD_POLICY
 ) -> DataFrame:
     """Add the ``PREDICTION_COLUMNS`` to parsed records; those with faults get nulls."""
-    complete = complete_features(records)
     is_valid = F.size("faults") == 0
-    probability = F.col("risk_probability")
-    scored = evaluate_once(complete, risk_probability=F.when(is_valid, model.probability(complete)))
-    return scored.withColumns(
+    probability = F.when(is_valid, F.col("risk_probability"))
+    return with_probability(complete_features(records), model).withColumns(
         {
             "status": F.when(is_valid, SCORED).otherwise(REJECTED),
             "customer_id": F.when(is_valid, F.col("customer_id")),
+            "risk_probability": probability,
             "is_high_risk": policy.is_high_risk(probability),
             "risk_category": policy.band(probability),
         }
@@ -91,9 +105,7 @@ def batch_totals(predictions: DataFrame) -> DataFrame:
     )
 
 
-def decide(
-    rows: DataFrame, model: RiskModel, policy: CreditPolicy = STANDARD_POLICY
-) -> DataFrame:
+def decide(rows: DataFrame, model: Scorer, policy: CreditPolicy = STANDARD_POLICY) -> DataFrame:
     """Add ``risk_probability``, ``is_high_risk`` and the ``OFFER_COLUMNS`` to model features."""
     probability = F.col("risk_probability")
     limit = policy.credit_limit(probability, F.col("avg_amount"))

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.execution import materialize
-from creditloom.functions.numbers import at_least, finite, ratio_or_zero
+from creditloom.functions.numbers import at_least, finite
 from creditloom.operators.kmeans import assign_clusters, fit_kmeans
-from creditloom.operators.preprocessing import Imputer, Standardizer, cap_long_tails
+from creditloom.operators.preprocessing import Imputer, Standardizer, cap_long_tails, min_max_scale
 from creditloom.operators.sampling import DEFAULT_SEED
 
 RFM_COLUMNS = ("recency", "frequency", "monetary")
@@ -59,39 +59,34 @@ def with_cluster_axes(tamed: DataFrame) -> DataFrame:
 
 def rank_clusters(assigned: DataFrame) -> DataFrame:
     """Profile each cluster and flag the one that paid least recently, least often and least."""
-    profiles = assigned.groupBy("cluster_no").agg(
-        F.count("*").alias("customer_count"),
-        *(F.avg(name).alias(f"mean_{name}") for name in ENGAGEMENT_COLUMNS),
+    means = [f"mean_{name}" for name in ENGAGEMENT_COLUMNS]
+    norms = [f"{name}_norm" for name in RFM_COLUMNS]
+    profiles = materialize(
+        assigned.groupBy("cluster_no").agg(
+            F.count("*").alias("customer_count"),
+            *(F.avg(name).alias(mean) for name, mean in zip(ENGAGEMENT_COLUMNS, means)),
+        )
     )
-    all_clusters = Window.partitionBy()
-    norms = {}
-    for name in ENGAGEMENT_COLUMNS:
-        mean = F.col(f"mean_{name}")
-        low, high = F.min(mean).over(all_clusters), F.max(mean).over(all_clusters)
-        norms[f"{name}_norm"] = ratio_or_zero(mean - low, high - low)
+    scaled = min_max_scale(profiles.withColumns(dict(zip(norms, map(F.col, means)))), norms)
     recency, frequency, monetary = map(F.col, norms)
-    count = F.col("customer_count")
-    riskiest_first = all_clusters.orderBy(F.desc("risk_score"), "cluster_no")
-    return (
-        profiles.withColumns(norms)
-        .select(
-            "cluster_no",
-            count,
-            (100 * count / F.sum(count).over(all_clusters)).alias("customer_percent"),
-            *(f"mean_{name}" for name in ENGAGEMENT_COLUMNS),
-            recency,
-            frequency,
-            monetary.alias("monetary_norm"),
-            ((recency + (1 - frequency) + (1 - monetary)) / 3).alias("risk_score"),
-        )
-        .withColumn("is_high_risk", (F.row_number().over(riskiest_first) == 1).cast("int"))
+    risk_score = (recency + (1 - frequency) + (1 - monetary)) / 3
+    count, all_clusters = F.col("customer_count"), Window.partitionBy()
+    place = F.row_number().over(all_clusters.orderBy(risk_score.desc(), "cluster_no"))
+    return scaled.select(
+        "cluster_no",
+        count,
+        (100 * count / F.sum(count).over(all_clusters)).alias("customer_percent"),
+        *means,
+        *norms,
+        risk_score.alias("risk_score"),
+        (place == 1).cast("int").alias("is_high_risk"),
     )
 
 
 def segment_by_centres(points: DataFrame, centres: Sequence) -> Segmentation:
     """Label the customers of :func:`with_cluster_axes` under given centres."""
     assigned = assign_clusters(points, AXES, centres)
-    clusters = materialize(rank_clusters(assigned))
+    clusters = rank_clusters(assigned)
     # One row per centre, however many customers there are.
     verdicts = F.broadcast(clusters.select("cluster_no", "risk_score", "is_high_risk"))
     return Segmentation(assigned.join(verdicts, "cluster_no", "left"), clusters)

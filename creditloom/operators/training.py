@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.execution import materialize, run_together, small_table
-from creditloom.functions.constants import number_for
+from creditloom.functions.expressions import number_for
 from creditloom.functions.features import MODEL_FEATURES
 from creditloom.models.learners import STANDARD_LEARNERS, Learner
 from creditloom.models.risk_model import RiskModel

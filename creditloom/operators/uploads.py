@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.execution import evaluate_once, materialize
-from creditloom.functions.constants import constant
+from creditloom.functions.expressions import constant
 from creditloom.functions.numbers import parse_number
-from creditloom.functions.text_formats import csv_cells, unquote_cell
+from creditloom.functions.text_formats import csv_cells
 from creditloom.operators.lookups import lookup_join
 from creditloom.operators.woe import TARGET, TARGET_SOURCES, target_from
 from creditloom.sources.schemas import CORE_COLUMNS, TRANSACTIONS
@@ -24,7 +24,7 @@ _KNOWN_COLUMNS = (*UPLOAD_COLUMNS, TARGET)
 
 @dataclass(frozen=True)
 class Uploads:
-    """One row per file with its header's layout, and one per record with its known cells."""
+    """One row per file with its header's layout, and one per record with its cells."""
 
     files: DataFrame
     records: DataFrame
@@ -35,13 +35,9 @@ class Uploads:
         text = F.col("line_text")
         files = materialize(_header_layouts(lines))
         bodies = lines.where((F.col("line_no") > 1) & (text != ""))
-        joined = lookup_join(bodies, files, "file_id").withColumn("_cells", csv_cells(text))
-        records = evaluate_once(
-            joined,
-            well_formed=F.array_size("_cells").eqNullSafe(F.col("header_cells")),
-            cells=F.transform("positions", lambda at: unquote_cell(F.get("_cells", at))),
-        )
-        return cls(files, records)
+        records = evaluate_once(lookup_join(bodies, files, "file_id"), cells=csv_cells(text))
+        well_formed = F.array_size("cells").eqNullSafe(F.col("header_cells"))
+        return cls(files, records.withColumn("well_formed", well_formed))
 
     def transactions(self) -> DataFrame:
         """The well-formed records of accepted files, typed; an unreadable number becomes null."""
@@ -53,8 +49,8 @@ class Uploads:
         """All other records as they came, with the ``reason`` why they cannot be loaded."""
         reason = (
             F.when(~F.col("accepted"), F.concat(F.lit("file lacks "), "missing_columns"))
-            .when(F.isnull("_cells"), "misplaced quote")
-            .otherwise(F.format_string("%d cells, not %d", F.array_size("_cells"), "header_cells"))
+            .when(F.isnull("cells"), "misplaced quote")
+            .otherwise(F.format_string("%d cells, not %d", F.array_size("cells"), "header_cells"))
         )
         unreadable = self.records.where(~F.col("accepted") | ~F.col("well_formed"))
         return unreadable.select("file_id", "line_no", reason.alias("reason"), "line_text")
@@ -100,7 +96,7 @@ def _header_layouts(lines: DataFrame) -> DataFrame:
     """Per file, the header's width and each known column's position, or -1 if it is absent."""
     header = F.col("line_text")
     first_lines = lines.where((F.col("line_no") == 1) & (header != ""))
-    names = F.coalesce(F.transform(csv_cells(header), unquote_cell), F.array())
+    names = F.coalesce(csv_cells(header), F.array())
     positions = F.transform(
         constant(_KNOWN_COLUMNS, "array<string>"),
         lambda name: (F.array_position("names", name) - 1).cast("int"),
@@ -116,9 +112,15 @@ def _header_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
+def _position(name: str) -> Column:
+    return F.col("positions")[_KNOWN_COLUMNS.index(name)]
+
+
 def _has_column(name: str) -> Column:
-    return F.col("positions")[_KNOWN_COLUMNS.index(name)] >= 0
+    return _position(name) >= 0
 
 
 def _cell(name: str) -> Column:
-    return F.col("cells")[_KNOWN_COLUMNS.index(name)]
+    """A record's cell under a known header name; null if it is empty or the file lacks it."""
+    cell = F.get("cells", _position(name))
+    return F.when(cell != "", cell)

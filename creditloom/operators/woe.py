@@ -4,6 +4,7 @@ A bin's WoE is the log of its share of all good rows over its share of all bad r
 means safer. A feature's IV sums up how far the two classes' shares differ over its bins.
 """
 
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 from creditloom.errors import MissingInputError
 from creditloom.execution import materialize, small_table
 from creditloom.functions.numbers import finite, sort_precision
-from creditloom.operators.binning import Binning
+from creditloom.operators.binning import Binning, category_bin
+from creditloom.operators.columns import available_columns
 from creditloom.operators.lookups import translate
 from creditloom.operators.ordering import rank_report
 from creditloom.operators.sampling import DEFAULT_SEED
+from creditloom.operators.transactions import with_transaction_features
 from creditloom.sources import storage
 from creditloom.sources.tables import write_parquet
 
@@ -95,11 +98,8 @@ class WoeEncoder:
     def fit(cls, rows: DataFrame, binning: Binning, target: str = TARGET) -> "WoeEncoder":
         """Count the classes in all features' bins in one pass; other targets are ignored."""
         label = F.col(target)
-        counts = materialize(
-            binning.stack(rows.where(label.isin(0, 1)), keep=[target])
-            .groupBy("feature", "bin")
-            .agg(F.count_if(label == 0).alias("good"), F.count_if(label == 1).alias("bad"))
-        )
+        classes = F.count_if(label == 0).alias("good"), F.count_if(label == 1).alias("bad")
+        counts = materialize(binning.aggregate(rows.where(label.isin(0, 1)), *classes))
         # Every row lies in one bin of each feature, so any one feature gives the class sizes.
         one_feature = counts.where(F.col("feature") == binning.features[0])
         sizes = one_feature.agg(F.sum("good"), F.sum("bad")).first()
@@ -107,12 +107,11 @@ class WoeEncoder:
         good, bad = F.col("good"), F.col("bad")
         pct_good, pct_bad = good / good_rows, bad / bad_rows
         woe = log_ratio(pct_good, pct_bad)
-        lower_edge, upper_edge = binning.bounds()
         table = counts.select(
             "feature",
             "bin",
-            lower_edge.alias("lower_edge"),
-            upper_edge.alias("upper_edge"),
+            "lower_edge",
+            "upper_edge",
             (good + bad).alias("total"),
             good,
             bad,
@@ -152,12 +151,27 @@ class WoeEncoder:
         selected = F.when(iv >= PREDICTIVE_IV, F.concat("feature", F.lit("_woe")))
         return ranked.withColumn("selected_name", selected)
 
+    def selected_columns(self) -> dict[str, float]:
+        """The encoded columns that are worth modelling, with their IV, strongest first."""
+        selected = self.information_values().dropna(subset="selected_name").orderBy("iv_rank")
+        return dict(selected.select("selected_name", "iv").collect())
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``FEATURE_woe`` for every feature; a bin without a fitted WoE gives a neutral 0."""
-        known = self.evidence().select("feature", "bin", "woe")
-        encoded = translate(rows, known, self.binning.bins())
-        kept = [name for name in rows.columns if name not in self.encoded_columns]
-        return encoded.select(*kept, *self.encoded_columns).fillna(0.0, self.encoded_columns)
+        binning, known = self.binning, self.evidence().select("feature", "bin", "woe")
+        # A numeric feature has a handful of bins; only categories can be many.
+        intervals = known.where(F.col("feature").isin(*binning.edges)).collect()
+        codes = {}
+        for name in binning.features:
+            if name in binning.edges:
+                own = {line.bin: line.woe for line in intervals if line.feature == name}
+                code = binning.by_interval(name, own)
+            else:
+                code = F.col(f"{name}_woe")
+            codes[f"{name}_woe"] = F.coalesce(code, F.lit(0.0))
+        keys = {name: category_bin(name) for name in binning.features if name not in binning.edges}
+        kept = [name for name in rows.columns if name not in codes]
+        return translate(rows, known, keys).withColumns(codes).select(*kept, *codes)
 
     def save(self, folder: str) -> None:
         """Store the encoder in ``folder``."""
@@ -170,3 +184,19 @@ class WoeEncoder:
         """Read an encoder stored by :meth:`save`."""
         binning = Binning(**storage.read_json(spark, storage.child_path(folder, "binning.json")))
         return cls(binning, spark.read.parquet(storage.child_path(folder, "table.parquet")))
+
+
+def fit_candidates(rows: DataFrame, categorical: Collection[str] = ()) -> WoeEncoder:
+    """Fit quantile bins and WoE for those of the ``CANDIDATE_FEATURES`` that ``rows`` has."""
+    features = available_columns(rows, CANDIDATE_FEATURES)
+    if not features:
+        raise MissingInputError(f"None of the features {', '.join(CANDIDATE_FEATURES)} is there.")
+    return WoeEncoder.fit(rows, Binning.by_quantiles(rows, features, categorical=categorical))
+
+
+def encode_if_labelled(transactions: DataFrame) -> DataFrame:
+    """Add derived and WoE features to transactions that carry a risk label; pass others through."""
+    if TARGET not in transactions.columns:
+        return transactions
+    rows = with_transaction_features(transactions)
+    return fit_candidates(rows).transform(rows)

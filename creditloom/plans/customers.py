@@ -10,14 +10,16 @@ from creditloom.functions import times
 from creditloom.functions.features import MODEL_FEATURES, band_names
 from creditloom.operators import customers
 from creditloom.operators.profiling import correlations
-from creditloom.operators.transactions import log_dropped_rows
-from creditloom.plans.inputs import customer_activity, customer_features, loaded_from
+from creditloom.plans.inputs import customer_activity, customer_features, loaded_from, rfm_of
 from creditloom.sources import storage
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.schemas import ACTIVITY, CORE_COLUMNS, RISK_LABELS
 from creditloom.sources.summary_table import SummaryTable
 from creditloom.sources.tables import read_table, read_transactions, write_parquet
 
+# The stored summaries are rewritten twice a year; other loads only add their own customers.
+REWRITE_EVERY = 6
+
 
 def build_customer_aggregates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -40,7 +42,7 @@ def merge_customer_aggregates(
     """
     transactions = read_transactions(spark, data_dir, (*CORE_COLUMNS, "loaded_at"))
     output = OutputFolder.for_job(spark, "merge_customer_aggregates", output_dir)
-    table = SummaryTable(spark, output.root, ACTIVITY, customers.combine_activity)
+    table = SummaryTable(spark, output.root, ACTIVITY, customers.combine_activity, REWRITE_EVERY)
 
     if (last_merged := table.last_load()) is not None:
         year, month = divmod(last_merged, 100)
@@ -49,13 +51,11 @@ def merge_customer_aggregates(
         transactions = transactions.where(~loaded_from(until.replace(day=1)))
     loaded_on = times.utc_date(F.col("loaded_at"))
     pending = transactions.withColumn("load_no", F.year(loaded_on) * 100 + F.month(loaded_on))
-    loads = write_parquet(
-        customers.summarize_activity(pending, by=["load_no"]),
-        storage.new_shared_folder(spark, "monthly_loads"),
-        partition_by=["load_no"],
-    )
-    for (load_no,) in sorted(loads.select("load_no").distinct().collect()):
-        table.merge(load_no, loads.where(F.col("load_no") == load_no).drop("load_no"))
+    summaries = customers.summarize_activity(pending, by=["load_no"])
+    with storage.scratch_folder(spark, "monthly_loads") as folder:
+        loads = write_parquet(summaries, folder, partition_by=["load_no"])
+        for (load_no,) in sorted(loads.select("load_no").distinct().collect()):
+            table.merge(load_no, loads.where(F.col("load_no") == load_no).drop("load_no"))
     return customers.customer_aggregates(table.read(), keep=["load_count"])
 
 
@@ -70,12 +70,10 @@ def modeling_dataset(
     return dataset
 
 
-def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each customer's recency, frequency and spend, logging the rows without a valid time."""
-    activity = customer_activity(spark, data_dir)
-    snapshot = customers.take_snapshot(activity)
-    log_dropped_rows(snapshot.untimed_rows)
-    return customers.rfm(activity, snapshot)
+def customer_rfm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give each customer's recency, frequency and spend, reporting the rows without a time."""
+    output = OutputFolder.for_job(spark, "customer_rfm", output_dir)
+    return rfm_of(customer_activity(spark, data_dir), output)
 
 
 def rfm_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

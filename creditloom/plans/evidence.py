@@ -1,20 +1,30 @@
 """Screening and encoding features by Weight of Evidence (WoE) and Information Value (IV)."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditloom.execution import materialize, small_table
 from creditloom.functions.features import MODEL_FEATURES
+from creditloom.functions.times import utc_month
 from creditloom.operators.binning import Binning, quantile_levels
 from creditloom.operators.columns import NUMERIC, available_columns, columns_of_kind
 from creditloom.operators.customers import labelled_only
+from creditloom.operators.evaluation import evaluate
 from creditloom.operators.lookups import lookup_join
 from creditloom.operators.quantiles import approximate_quantiles
 from creditloom.operators.scorecard import Scorecard
 from creditloom.operators.transactions import with_transaction_features
-from creditloom.operators.woe import CANDIDATE_FEATURES, STRONG_IV, TARGET, WoeEncoder, with_target
+from creditloom.operators.woe import (
+    CANDIDATE_FEATURES,
+    STRONG_IV,
+    TARGET,
+    WoeEncoder,
+    fit_candidates,
+    with_target,
+)
 from creditloom.plans.inputs import HISTORY_END, customer_features, loaded_from
 from creditloom.sources import storage
 from creditloom.sources.outputs import OutputFolder
@@ -27,7 +37,7 @@ FLAGS_AND_CODES = ("is_weekend", "is_credit", "country_code", "pricing_strategy"
 
 def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the WoE of every quantile bin and category of the transaction features."""
-    return _fit_encoder(_targeted_transactions(spark, data_dir)).evidence()
+    return fit_candidates(_targeted_transactions(spark, data_dir)).evidence()
 
 
 def woe_equal_width_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,18 +52,16 @@ def woe_by_customer_label(spark: SparkSession, data_dir: str) -> DataFrame:
     transactions = read_transactions(spark, data_dir, ["customer_id"]).drop(TARGET)
     joined = lookup_join(with_transaction_features(transactions), labels, "customer_id")
     # The fit takes several passes over a few columns each, and none should repeat the join.
-    labelled = write_parquet(
-        joined.select(TARGET, *available_columns(joined, CANDIDATE_FEATURES)),
-        storage.new_shared_folder(spark, "labelled_transactions"),
-    )
-    return _fit_encoder(labelled, categorical=FLAGS_AND_CODES).evidence()
+    with storage.scratch_folder(spark, "labelled_transactions") as folder:
+        narrow = joined.select(TARGET, *available_columns(joined, CANDIDATE_FEATURES))
+        return fit_candidates(write_parquet(narrow, folder), categorical=FLAGS_AND_CODES).evidence()
 
 
 def information_value_ranking(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rank and grade the transaction features by IV, and publish the list worth modelling."""
-    encoder = _fit_encoder(_targeted_transactions(spark, data_dir))
+    encoder = fit_candidates(_targeted_transactions(spark, data_dir))
     output = OutputFolder.for_job(spark, "information_value_ranking", output_dir)
     return _publish_ranking(encoder, output)
 
@@ -64,7 +72,7 @@ def build_woe_dataset(
     """Encode all transactions by WoE, and publish them with the bins and the feature ranking."""
     rows = _targeted_transactions(spark, data_dir, ["customer_id"])
     output = OutputFolder.for_job(spark, "build_woe_dataset", output_dir)
-    encoder = _fit_encoder(rows)
+    encoder = fit_candidates(rows)
     encoder.save(output.path("bins"))
     _publish_ranking(encoder, output)
     wide = output.parquet("encoded_transactions", encoder.transform(rows))
@@ -82,7 +90,7 @@ def woe_encode_new_transactions(
     rows = _targeted_transactions(spark, data_dir, ["transaction_id", "loaded_at"])
     folder = OutputFolder.for_job(spark, "woe_encode_new_transactions", output_dir).path("bins")
     is_new = loaded_from(history_end)
-    _fit_encoder(rows.where(~is_new)).save(folder)
+    fit_candidates(rows.where(~is_new)).save(folder)
     encoder = WoeEncoder.load(spark, folder)
     return encoder.transform(rows.where(is_new)).select("transaction_id", *encoder.encoded_columns)
 
@@ -92,9 +100,8 @@ def train_woe_logistic(
 ) -> DataFrame:
     """Fit and save a logistic scorecard on the selected WoE features, and list its terms."""
     rows = _targeted_transactions(spark, data_dir)
-    encoder = _fit_encoder(rows)
-    ranking = encoder.information_values().orderBy("iv_rank").collect()
-    selected = {line.selected_name: line.iv for line in ranking if line.selected_name}
+    encoder = fit_candidates(rows)
+    selected = encoder.selected_columns()
     terms = []
     if scorecard := Scorecard.fit(rows, encoder, list(selected)):
         scorecard.save(OutputFolder.for_job(spark, "train_woe_logistic", output_dir).path("model"))
@@ -103,7 +110,33 @@ def train_woe_logistic(
             (term, selected.get(term), scorecard.train_rows, weight)
             for term, weight in weights.items()
         ]
-    return small_table(spark, terms, "term string, iv double, train_rows bigint, coefficient double")
+    schema = "term string, iv double, train_rows bigint, coefficient double"
+    return small_table(spark, terms, schema)
+
+
+def scorecard_out_of_time(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    history_end: date = HISTORY_END,
+) -> DataFrame:
+    """Fit bins and scorecard on the loads before ``history_end``, and measure them month by month.
+
+    Later months show how the saved model does on transactions that it has never seen.
+    """
+    rows = _targeted_transactions(spark, data_dir, ["loaded_at"]).withColumns(
+        {"month_start": utc_month(F.col("loaded_at")), "in_history": ~loaded_from(history_end)}
+    )
+    history = rows.where("in_history")
+    encoder = fit_candidates(history)
+    scored = rows.withColumn("score", F.lit(0.0)).limit(0)
+    if scorecard := Scorecard.fit(history, encoder, list(encoder.selected_columns())):
+        folder = OutputFolder.for_job(spark, "scorecard_out_of_time", output_dir).path("model")
+        scorecard.save(folder)
+        scored = Scorecard.load(spark, folder).transform(rows.dropna(subset=TARGET))
+    groups = ("month_start", "in_history")
+    metrics = evaluate(scored, groups)
+    return metrics.select(*groups, "row_count", "bad_rate", "mean_score", "roc_auc")
 
 
 def customer_feature_iv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,11 +176,6 @@ def _numeric_candidates(rows: DataFrame) -> list[str]:
     return [name for name in CANDIDATE_FEATURES if name in numeric]
 
 
-def _fit_encoder(rows: DataFrame, categorical: Collection[str] = ()) -> WoeEncoder:
-    features = available_columns(rows, CANDIDATE_FEATURES)
-    return WoeEncoder.fit(rows, Binning.by_quantiles(rows, features, categorical=categorical))
-
-
 def _publish_ranking(encoder: WoeEncoder, output: OutputFolder) -> DataFrame:
     ranking = materialize(encoder.information_values().drop("bin_count").orderBy("iv_rank"))
     lines = ranking.collect()

@@ -54,8 +54,9 @@ def _evidence(
     cuts AS (SELECT feature, {edges} AS edges FROM cells WHERE fitted GROUP BY feature),
     binned AS MATERIALIZED (
         SELECT *, coalesce(category, bin_no::TEXT, 'MISSING') AS bin
-        FROM (SELECT *, CASE WHEN x IS NOT NULL THEN
-                            coalesce(len([edge FOR edge IN edges[2:-2] IF edge < x]), 0) END AS bin_no
+        FROM (SELECT *, CASE WHEN x IS NOT NULL
+                        THEN coalesce(len([edge FOR edge IN edges[2:-2] IF edge < x]), 0)
+                        END AS bin_no
               FROM cells LEFT JOIN cuts USING (feature))),
     shares AS (
         SELECT feature, bin, any_value(edges[bin_no + 1]) AS lower_edge,

@@ -61,6 +61,14 @@ def shap_summary(spark: SparkSession, data_dir: str, champion_dir: str | None =
     return explanations.summarize(_explained_book(spark, data_dir, model))
 
 
+def shap_dependence(
+    spark: SparkSession, data_dir: str, champion_dir: str | None = None
+) -> DataFrame:
+    """Show how each feature's effect changes with its value, over the whole book."""
+    model = load_model_in_service(spark, data_dir, champion_dir)
+    return explanations.dependence(_explained_book(spark, data_dir, model))
+
+
 def shap_waterfall(
     spark: SparkSession, data_dir: str, champion_dir: str | None = None
 ) -> DataFrame:

@@ -6,11 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.execution import materialize, spread
-from creditloom.operators.customers import complete_features, model_features, summarize_activity
+from creditloom.operators import customers
 from creditloom.operators.training import TrainingSet, prepare_training_set
+from creditloom.operators.transactions import log_dropped_rows
+from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.requests import valid_records
-from creditloom.sources.schemas import RISK_LABELS, SCORE_REQUESTS
-from creditloom.sources.tables import read_table, read_transactions
+from creditloom.sources.schemas import (
+    CUSTOMER_AGGREGATES,
+    RISK_LABELS,
+    SCORE_REQUESTS,
+    TRANSACTIONS,
+)
+from creditloom.sources.tables import find_table, read_table, read_transactions
 
 # Encoders are fitted on the transactions that were loaded before this day.
 HISTORY_END = date(2024, 10, 1)
@@ -18,12 +25,26 @@ HISTORY_END = date(2024, 10, 1)
 
 def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan the transactions once into a materialized per-customer summary."""
-    return materialize(summarize_activity(read_transactions(spark, data_dir)))
+    return materialize(customers.summarize_activity(read_transactions(spark, data_dir)))
+
+
+def rfm_of(activity: DataFrame, output: OutputFolder | None = None) -> DataFrame:
+    """The RFM table. The number of rows left out is logged, and published in any ``output``."""
+    snapshot = customers.take_snapshot(activity)
+    log_dropped_rows(snapshot.untimed_rows)
+    if output:
+        output.report("dropped_rows", invalid_time=snapshot.untimed_rows)
+    return customers.rfm(activity, snapshot)
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's 15 model features."""
-    return model_features(customer_activity(spark, data_dir))
+    """Every customer's 15 model features, from transactions or else from stored aggregates."""
+    has_transactions = find_table(spark, data_dir, TRANSACTIONS) is not None
+    if not has_transactions and find_table(spark, data_dir, CUSTOMER_AGGREGATES):
+        summaries = materialize(read_table(spark, data_dir, CUSTOMER_AGGREGATES))
+    else:
+        summaries = customer_activity(spark, data_dir)
+    return customers.model_features(summaries)
 
 
 def training_set(spark: SparkSession, data_dir: str, labels_dir: str | None = None) -> TrainingSet:
@@ -39,7 +60,7 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid JSON application with its 15 model features."""
-    return complete_features(valid_records(score_requests(spark, data_dir)))
+    return customers.complete_features(valid_records(score_requests(spark, data_dir)))
 
 
 def loaded_from(day: date) -> Column:

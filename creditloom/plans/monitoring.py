@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.execution import materialize
-from creditloom.functions.constants import constant
+from creditloom.functions.expressions import constant
 from creditloom.functions.features import MODEL_FEATURES
 from creditloom.functions.times import utc_month
 from creditloom.models.store import MODEL_IN_SERVICE, load_models, pick_model
@@ -27,6 +27,16 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_curve(_labelled_log(spark, data_dir))
 
 
+def best_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the cut-off at which each logged model best separates bad customers from good ones."""
+    return evaluation.best_cutoffs(_labelled_log(spark, data_dir))
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether logged scores can be read as probabilities, which pricing takes them for."""
+    return evaluation.calibration(_labelled_log(spark, data_dir))
+
+
 def model_leaderboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -55,6 +55,20 @@ SELECT *, tp / nullif(max(tp) OVER (PARTITION BY model_name), 0) AS tpr,
 FROM points
 """
 
+BEST_CUTOFFS = f"""
+SELECT model_name, threshold, tpr, fpr, tpr - fpr AS ks_statistic
+FROM ({ROC_CURVE}) WHERE point_no > 0 AND ks_statistic IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY model_name ORDER BY round(ks_statistic, 12) DESC, point_no) = 1
+"""
+
+SCORE_CALIBRATION = f"""
+WITH {_LABELLED_LOG}
+SELECT model_name, least(greatest(floor(10 * score), 0), 9)::INT AS score_bin,
+       count(*) AS row_count, avg(score) AS mean_score, avg(y) AS bad_rate
+FROM scored GROUP BY ALL
+"""
+
 MODEL_LEADERBOARD = f"""
 WITH {_LABELLED_LOG}, {_metrics("model_name")}
 SELECT model_name, row_count, {_METRIC_NAMES}, {_MODEL_RANK}, model_rank = 1 AS is_champion

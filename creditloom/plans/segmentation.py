@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from creditloom.execution import materialize, small_table
 from creditloom.operators import charts, customers, kmeans, segments
 from creditloom.operators.segments import AXES, STANDARD_CENTRES
-from creditloom.operators.transactions import log_dropped_rows
-from creditloom.plans.customers import customer_rfm
-from creditloom.plans.inputs import customer_activity
+from creditloom.plans.inputs import customer_activity, rfm_of
 from creditloom.sources import storage
 from creditloom.sources.outputs import OutputFolder
+from creditloom.sources.schemas import RISK_LABELS
+from creditloom.sources.tables import read_table
 
 SWEPT_SEGMENT_COUNTS = (2, 3, 4, 5, 6)
 _TAMED_COLUMNS = ("customer_id", "recency", "frequency", "monetary", "monetary_abs")
+_GRID_CELLS = {"recency_bin": "recency", "frequency_bin": "frequency"}
 
 
 def clean_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each customer's recency, frequency and spend with very long tails capped."""
-    return segments.tame_rfm(customer_rfm(spark, data_dir))
+    return segments.tame_rfm(rfm_of(customer_activity(spark, data_dir)))
 
 
 def rfm_cluster_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +40,7 @@ def build_proxy_labels(
 
 def publish_proxy_labels(activity: DataFrame, output: OutputFolder) -> DataFrame:
     """Label the customers of a materialized activity table, and publish the results as CSV."""
-    snapshot = customers.take_snapshot(activity)
-    log_dropped_rows(snapshot.untimed_rows)
-    found = segments.segment_customers(customers.rfm(activity, snapshot))
+    found = segments.segment_customers(rfm_of(activity, output))
     clustered = found.customers.select(*_TAMED_COLUMNS, "cluster_no", "risk_score", "is_high_risk")
     labels = clustered.select("customer_id", "is_high_risk")
     output.csv(
@@ -50,12 +49,14 @@ def publish_proxy_labels(activity: DataFrame, output: OutputFolder) -> DataFrame
         cluster_statistics=found.clusters,
         modeling_dataset=customers.with_labels(customers.customer_aggregates(activity), labels),
     )
-    output.report("labelling", rows_dropped_for_invalid_time=snapshot.untimed_rows)
     return clustered
 
 
 def refit_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, centres_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    centres_dir: str | None = None,
 ) -> DataFrame:
     """Let known centres settle on today's customers, so that segment numbers keep their meaning.
 
@@ -71,19 +72,23 @@ def refit_segments(
 
 
 def rank_frozen_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, centres_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    centres_dir: str | None = None,
 ) -> DataFrame:
     """Profile and rank the segments around fixed centres, and publish every customer's label."""
     centres = _centres(spark, centres_dir)
     points = segments.with_cluster_axes(clean_rfm(spark, data_dir))
     found = segments.segment_by_centres(points, centres)
     output = OutputFolder.for_job(spark, "rank_frozen_segments", output_dir)
-    output.parquet("risk_labels", found.customers.select("customer_id", "cluster_no", "is_high_risk"))
+    labels = found.customers.select("customer_id", "cluster_no", "is_high_risk")
+    output.parquet("risk_labels", labels)
     return found.clusters
 
 
 def segment_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit two to six segments and give their sizes and errors, to see where more stop paying off."""
+    """Fit two to six segments and give their sizes and errors, to judge how many are needed."""
     points = materialize(rfm_cluster_inputs(spark, data_dir).select(*AXES))
     return small_table(
         spark,
@@ -107,14 +112,40 @@ def rfm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the scatter plot of recency against frequency, shaded by spend, into grid cells."""
-    cells = {"recency_bin": "recency", "frequency_bin": "frequency"}
     return (
-        charts.with_grid_cells(_with_log_spend(spark, data_dir), cells)
-        .groupBy(*cells)
+        charts.with_grid_cells(_with_log_spend(spark, data_dir), _GRID_CELLS)
+        .groupBy(*_GRID_CELLS)
         .agg(F.count("*").alias("customer_count"), F.avg("log_monetary").alias("mean_log_monetary"))
     )
 
 
+def proxy_risk_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where on the grid of recency against frequency the proxy label flags customers."""
+    found = segments.segment_customers(rfm_of(customer_activity(spark, data_dir)))
+    return (
+        charts.with_grid_cells(found.customers, _GRID_CELLS)
+        .groupBy(*_GRID_CELLS)
+        .agg(F.count("*").alias("customer_count"), F.avg("is_high_risk").alias("high_risk_share"))
+    )
+
+
+def proxy_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the proxy: give each segment's rate of bad customers under the known labels."""
+    known = read_table(spark, data_dir, RISK_LABELS).select(
+        "customer_id", F.col("is_high_risk").alias("known_label")
+    )
+    found = segments.segment_customers(rfm_of(customer_activity(spark, data_dir)))
+    return (
+        found.customers.join(known, "customer_id", "left")
+        .groupBy("cluster_no", "risk_score", F.col("is_high_risk").alias("proxy_label"))
+        .agg(
+            F.count("*").alias("customer_count"),
+            F.count("known_label").alias("labelled_count"),
+            F.avg("known_label").alias("bad_rate"),
+        )
+    )
+
+
 def _with_log_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_rfm(spark, data_dir).withColumn("log_monetary", F.log1p("monetary_abs"))
 

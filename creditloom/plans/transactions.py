@@ -39,7 +39,7 @@ def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_dates_to_epoch_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each start time into a day number, repairing zero padding and filling with the median."""
+    """Turn each start time into a day number, repairing padding and filling with the median."""
     needed = ("transaction_id", "start_time")
     transactions = read_transactions(spark, data_dir, needed).select(*needed)
     repaired = dates_to_epoch_days(transactions, ["start_time"])

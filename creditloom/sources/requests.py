@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from creditloom.execution import evaluate_once
 from creditloom.functions import text_formats as formats
-from creditloom.functions.constants import constant
+from creditloom.functions.expressions import constant
 from creditloom.functions.features import BASE_FEATURES, MODEL_FEATURES, WHOLE_FEATURES
 
 ID_FIELD = "CustomerId"
 EMPTY, UNREADABLE = "empty", "unreadable"
+_FIELDS = (ID_FIELD, *MODEL_FEATURES)
 _FAULTS = "array<struct<field_name: string, problem: string>>"
 
 
@@ -55,40 +56,28 @@ def parse_batches(batches: DataFrame) -> DataFrame:
 
 def _with_record(rows: DataFrame, tagged: Column) -> DataFrame:
     tokens, numbers = F.col("_tokens"), F.col("_numbers")
-    read = rows.withColumn("_tokens", formats.json_members(tagged, [*MODEL_FEATURES, ID_FIELD]))
-    id_token = tokens[len(MODEL_FEATURES)]
-    checks = F.array_prepend(_check_features(tokens, numbers), _check_id(id_token))
-    malformed = constant([{"field_name": "body", "problem": "malformed"}], _FAULTS)
-    faults = F.filter(checks, lambda check: check["problem"].isNotNull())
-    checked = evaluate_once(
-        read.withColumn("_numbers", F.transform(tokens, formats.json_number)),
-        customer_id=formats.json_string(id_token),
-        faults=F.when(tokens.isNull(), malformed).otherwise(faults),
+    read = rows.withColumn("_tokens", formats.json_members(tagged, _FIELDS))
+    converted = read.withColumn("_numbers", F.transform(tokens, formats.json_number))
+    problems = [_problem(name, tokens[no], numbers[no]) for no, name in enumerate(_FIELDS)]
+    checks = F.arrays_zip(constant(_FIELDS, "array<string>"), F.array(*problems)).cast(_FAULTS)
+    faults = (
+        F.when(tokens.isNull(), constant([{"field_name": "body", "problem": "malformed"}], _FAULTS))
+        # Most records are valid, and building their list of checks would double the cost.
+        .when(F.coalesce(*problems).isNull(), constant([], _FAULTS))
+        .otherwise(F.filter(checks, lambda check: check["problem"].isNotNull()))
     )
-    features = [F.expr(f"_numbers[{no}] AS {name}") for no, name in enumerate(MODEL_FEATURES)]
+    checked = evaluate_once(converted, customer_id=formats.json_string(tokens[0]), faults=faults)
+    features = [F.expr(f"_numbers[{_FIELDS.index(name)}] AS {name}") for name in MODEL_FEATURES]
     return checked.select(*rows.columns, "customer_id", *features, "faults")
 
 
-def _check_id(token: Column) -> Column:
-    is_string = formats.json_string(token).isNotNull()
-    problem = F.when(token.isNull(), "missing").when(~is_string, "wrong_type")
-    return F.struct(F.lit(ID_FIELD).alias("field_name"), problem.alias("problem"))
-
-
-def _check_features(tokens: Column, numbers: Column) -> Column:
-    rules = constant(
-        [
-            {"name": name, "required": name in BASE_FEATURES, "whole": name in WHOLE_FEATURES}
-            for name in MODEL_FEATURES
-        ],
-        "array<struct<name: string, required: boolean, whole: boolean>>",
-    )
-
-    def check(rule: Column, position: Column) -> Column:
-        number = numbers[position]
-        is_mistyped = number.isNull() | (rule["whole"] & (number != F.rint(number)))
-        if_absent = F.when(rule["required"], "missing")
-        problem = F.when(tokens[position].isNull(), if_absent).when(is_mistyped, "wrong_type")
-        return F.struct(rule["name"].alias("field_name"), problem.alias("problem"))
-
-    return F.transform(rules, check)
+def _problem(name: str, token: Column, number: Column) -> Column:
+    """What is wrong with one field of a record, or null."""
+    if name == ID_FIELD:
+        fits = formats.json_string(token).isNotNull()
+    elif name in WHOLE_FEATURES:
+        fits = number == F.rint(number)
+    else:
+        fits = number.isNotNull()
+    if_absent = "missing" if name in (ID_FIELD, *BASE_FEATURES) else None
+    return F.when(token.isNull(), if_absent).when(fits, None).otherwise("wrong_type")

@@ -3,6 +3,8 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -35,6 +37,19 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     return child_path(shared_folder(spark), "creditloom", f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Create a uniquely named shared folder for one block, and remove just that folder after it."""
+    folder = new_shared_folder(spark, purpose)
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location) or not file_system.mkdirs(location):
+        raise StorageError(f"Could not create {folder}.")
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)

@@ -36,13 +36,18 @@ def require_columns(rows: DataFrame, required: Iterable[str], source: str) -> Da
     return rows
 
 
-def locate_table(spark: SparkSession, data_dir: str, table: Table) -> str:
+def find_table(spark: SparkSession, data_dir: str, table: Table) -> str | None:
     """The first of ``NAME.parquet``, ``NAME.csv`` and the Parquet folder ``NAME`` that exists."""
-    for suffix in (".parquet", ".csv", ""):
-        path = storage.child_path(data_dir, table.name + suffix)
-        if storage.exists(spark, path):
-            return path
-    raise MissingInputError(f"There is no table {table.name} in {data_dir}.")
+    paths = (storage.child_path(data_dir, table.name + end) for end in (".parquet", ".csv", ""))
+    return next((path for path in paths if storage.exists(spark, path)), None)
+
+
+def locate_table(spark: SparkSession, data_dir: str, table: Table) -> str:
+    """Like :func:`find_table`, but stopping if there is no such table."""
+    path = find_table(spark, data_dir, table)
+    if path is None:
+        raise MissingInputError(f"There is no table {table.name} in {data_dir}.")
+    return path
 
 
 def read_table(

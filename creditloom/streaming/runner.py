@@ -4,12 +4,12 @@ Spark replays an interrupted micro-batch under the same number and with the same
 here writes to a place that this number determines, so a replay cannot add anything twice.
 """
 
-import re
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from creditloom.errors import MissingInputError
 from creditloom.sources import storage, tables
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.schemas import Table
@@ -24,12 +24,14 @@ def read_stream(
 ) -> DataFrame:
     """Stream the Parquet files of a table as they arrive, at most ``max_files`` per micro-batch."""
     path = tables.locate_table(spark, data_dir, table)
+    if path.endswith(".csv"):
+        raise MissingInputError(f"A stream needs {table.name} as Parquet, but found {path}.")
     schema = ", ".join(f"{name} {table.columns[name]}" for name in columns or table.columns)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # A file source takes a folder or a pattern; as a pattern, the table may be a single file too.
-    folder, name = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path).rsplit("/", 1)
+    folder, name = path.rsplit("/", 1)
     return reader.parquet(f"{folder}/{{{name}}}")
 
 

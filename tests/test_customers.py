@@ -56,7 +56,8 @@ def test_business_hours_last_until_six(spark):
     times = [f"2024-01-06 {clock}:00" for clock in ("08:59", "09:00", "17:59", "18:00")]
     featured = frame(with_transaction_features(payments(spark, [("a", -1, t) for t in times])))
     assert featured["is_business_hours"].tolist() == [0, 1, 1, 0]
-    assert featured.loc[0, ["transaction_dayofweek", "is_weekend", "is_credit"]].tolist() == [5, 1, 1]
+    first = featured.iloc[0]
+    assert (first.transaction_dayofweek, first.is_weekend, first.is_credit) == (5, 1, 1)
 
 
 def test_three_policies_for_an_unreadable_time(spark, caplog):

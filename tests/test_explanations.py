@@ -64,7 +64,8 @@ def test_deep_shallow_and_leaf_only_trees_match_the_definition(spark):
 
 def test_forest_values_are_exact(spark, data_dir, forest_values, probabilities):
     values, base = wide(forest_values), forest_values["base_value"].unique().item()
-    assert (base + values.sum(axis=1)).to_numpy() == pytest.approx(probabilities["forest"], abs=1e-12)
+    totals = base + values.sum(axis=1).to_numpy()
+    assert totals == pytest.approx(probabilities["forest"], abs=1e-12)
     trees = load_model(spark, data_dir, "forest").trees
     row = wide(forest_values, "input_value").to_numpy()[0]
     worths = np.mean([brute_force.tree_worths(tree, row, SUBSETS) for tree in trees], axis=0)
@@ -104,11 +105,19 @@ def test_summary_ranks_by_mean_absolute_value(spark, data_dir, forest_values):
     assert summary.to_numpy() == pytest.approx(np.column_stack(expected))
 
 
+def test_dependence_groups_by_half_deviations(spark, data_dir, forest_values):
+    level = (np.rint(2 * forest_values["input_value"]) / 2).clip(-3, 3)
+    grouped = forest_values.groupby(["feature", level])["shap_value"]
+    expected = grouped.agg(["size", "mean", "min", "max"]).reset_index().itertuples(index=False)
+    found = records(jobs.shap_dependence(spark, data_dir))
+    assert found == [pytest.approx(tuple(line)) for line in expected]
+
+
 def test_waterfall_pools_the_smallest_six(spark, data_dir, forest_values):
-    steps = frame(jobs.shap_waterfall(spark, data_dir)).sort_values("step_no").groupby("customer_id")
+    steps = frame(jobs.shap_waterfall(spark, data_dir)).sort_values("step_no")
     ranked = forest_values.assign(order=-forest_values["shap_value"].abs().round(12))
     for customer, own in ranked.sort_values(["order", "feature"]).groupby("customer_id"):
-        found, values = steps.get_group(customer), own["shap_value"].to_numpy()
+        found, values = steps[steps["customer_id"] == customer], own["shap_value"].to_numpy()
         contributions = np.append(values[:9], values[9:].sum())
         assert found["feature"].tolist() == [*own["feature"][:9], "other"]
         assert found["input_value"].dropna().tolist() == own["input_value"][:9].tolist()
@@ -131,7 +140,7 @@ def test_reasons_are_the_largest_positive_values_of_flagged_requests(spark, smal
     ]
     reasons = jobs.request_risk_reasons(spark, small_data)
     assert expected
-    assert records(reasons.select("request_id", "reason_no", "feature", "feature_value")) == expected
+    assert records(reasons.drop("customer_id", "risk_probability", "shap_value")) == expected
 
 
 def test_holdout_sample_is_drawn_from_the_test_side(spark, medium_data, tmp_path):
@@ -141,7 +150,8 @@ def test_holdout_sample_is_drawn_from_the_test_side(spark, medium_data, tmp_path
     assert sorted(sample["draw_no"]) == list(range(1, 201)) and len(values) == 200 * 15
     assert sample.index.is_unique and set(sample.index) < set(holdout["customer_id"])
     probability = sample["risk_probability"]
-    assert (sample["base_value"] + wide(values).sum(axis=1)).to_numpy() == pytest.approx(probability)
+    totals = sample["base_value"] + wide(values).sum(axis=1)
+    assert totals.to_numpy() == pytest.approx(probability)
     assert list(sample.index[sample["is_highest"]]) == [probability.idxmax()]
     assert list(sample.index[sample["is_lowest"]]) == [probability.idxmin()]
     assert spark.read.csv(f"{tmp_path}/waterfalls.csv", header=True).count() == 20

@@ -77,12 +77,8 @@ def test_padded_dates_are_repaired(spark):
 
 def test_csv_cells_follow_quotes_only(spark):
     lines = ['a,"b,""c""",,"",\\', "plain,", 'a,b"c', '"open', '"a"b']
-
-    def cells(line):
-        return F.transform(text_formats.csv_cells(line), text_formats.unquote_cell)
-
-    expected = [["a", 'b,"c"', None, None, "\\"], ["plain", None], None, None, None]
-    assert evaluate(spark, cells, lines) == expected
+    expected = [["a", 'b,"c"', "", "", "\\"], ["plain", ""], None, None, None]
+    assert evaluate(spark, text_formats.csv_cells, lines) == expected
 
 
 def test_json_tokens_keep_their_type(spark):

@@ -9,6 +9,7 @@ from creditloom.cli import available_jobs
 from tests.support import assert_same_table, run_sql
 
 JOBS = available_jobs()
+FIXED_SIZES = {"approx_quantiles": 40, "approx_distinct_counts": 9, "approx_information_value": 9}
 
 
 def statement_of(name):
@@ -26,9 +27,8 @@ def test_job_matches_its_statement(spark, request, name, data):
 
 @pytest.mark.parametrize("name", [name for name in JOBS if not statement_of(name)])
 def test_other_jobs_cope_with_tables_that_hold_next_to_nothing(spark, empty_data, blank_data, name):
-    fixed_sizes = {"approx_quantiles": 40, "approx_distinct_counts": 9, "approx_information_value": 9}
     from_nothing = JOBS[name](spark, empty_data)
-    assert len(from_nothing.collect()) == fixed_sizes.get(name, 0)
+    assert len(from_nothing.collect()) == FIXED_SIZES.get(name, 0)
     from_blanks = JOBS[name](spark, blank_data)
     assert from_blanks.dtypes == from_nothing.dtypes
-    assert len(from_blanks.collect()) >= fixed_sizes.get(name, 0)
+    assert len(from_blanks.collect()) >= FIXED_SIZES.get(name, 0)

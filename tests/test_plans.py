@@ -16,7 +16,7 @@ def steps(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
-def test_activity_reads_three_columns_and_combines_before_its_one_shuffle(spark, small_data, capsys):
+def test_activity_reads_three_columns_and_combines_before_one_shuffle(spark, small_data, capsys):
     plan = physical_plan(customers.summarize_activity(read_transactions(spark, small_data)), capsys)
     assert "ReadSchema: struct<customer_id:string,amount:double,start_time:string>" in plan
     assert (steps(plan, "Exchange"), steps(plan, "HashAggregate")) == (1, 2)

@@ -17,7 +17,7 @@ from creditloom.operators.preprocessing import (
     cap_long_tails,
     min_max_scale,
 )
-from creditloom.operators.woe import WoeEncoder, with_target
+from creditloom.operators.woe import WoeEncoder, encode_if_labelled, with_target
 from creditloom.plans.evidence import build_woe_dataset, information_value_ranking
 from tests.support import frame, records
 
@@ -69,7 +69,8 @@ def test_min_max_scaling(spark):
 
 def test_unseen_category_is_all_zeros(spark):
     frequencies = text_frequencies(column(spark, ["web", "", "app"], "string"), ["x"])
-    encoded = OneHotEncoder.fit(frequencies, ["x"]).transform(column(spark, ["app", "App"], "string"))
+    encoder = OneHotEncoder.fit(frequencies, ["x"])
+    encoded = encoder.transform(column(spark, ["app", "App"], "string"))
     assert values_of(encoded) == [[0, 1, 0], [0, 0, 0]]
 
 
@@ -103,6 +104,12 @@ def test_random_target_needs_an_opt_in(spark):
     assert placeholder["is_high_risk"].mean() == pytest.approx(0.1, abs=0.01)
 
 
+def test_only_labelled_transactions_are_encoded_on_the_way(spark):
+    rows = small_table(spark, [("web", 0), ("app", 1)], "channel_id string, is_high_risk int")
+    assert encode_if_labelled(rows).columns == [*rows.columns, "channel_id_woe"]
+    assert encode_if_labelled(rows.drop("is_high_risk")).columns == ["channel_id"]
+
+
 def test_woe_dataset_publishes_its_bins_and_selection(spark, odd_data, tmp_path):
     narrow = build_woe_dataset(spark, odd_data, tmp_path)
     wide = spark.read.parquet(f"{tmp_path}/encoded_transactions.parquet")

@@ -4,6 +4,8 @@ import json
 import math
 
 import pytest
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.linalg import Vectors
 
 from creditloom.errors import MissingInputError, ModelTooLargeError
 from creditloom.execution import small_table
@@ -53,13 +55,13 @@ def test_forms_stand_for_six_months_of_payments(spark):
     assert records(expand_profiles(rows).select(*implied)) == expected
 
 
-def test_extreme_inputs_give_a_probability(spark):
+def test_extreme_inputs_give_0_or_1(spark):
     names = ("total_amount", "avg_amount")
     model = RiskModel("steep", "logistic", names, coefficients=(10.0, -10.0))
     inputs = [(1e308, 0), (0, 1e308), (0, 70), (math.inf, math.inf), (None, 0)]
     rows = small_table(spark, inputs, "total_amount double, avg_amount double")
     scored = with_probability(rows, model).collect()
-    assert [row.risk_probability for row in scored] == [1, 0, 0, 0.5, None]
+    assert [row.risk_probability for row in scored] == [1, 0, 0, 1, None]
 
 
 def test_model_with_the_wrong_number_of_weights_is_refused():
@@ -107,3 +109,11 @@ def test_examples_fall_back_to_the_first_two_customers(spark):
     scored = small_table(spark, rows, "customer_id string, risk_probability double")
     expected = [("high_risk", "a", 0.2, 0, True), ("low_risk", "b", 0.8, 0, True)]
     assert records(confident_examples(scored)) == expected
+
+
+@pytest.mark.parametrize("estimator, expected", [(LogisticRegression, 0.75), (LinearSVC, 1.0)])
+def test_spark_ml_model_gives_its_probability_or_else_its_prediction(spark, estimator, expected):
+    examples = [(Vectors.dense([0.0] * 15), label) for label in (0.0, 1.0, 1.0, 1.0)]
+    model = estimator().fit(spark.createDataFrame(examples, ["features", "label"]).coalesce(1))
+    outcomes = predict_records(parsed(spark, body(), "{}"), model).collect()
+    assert [each.risk_probability for each in outcomes] == pytest.approx([expected, None])

@@ -30,7 +30,7 @@ def points(spark, medium_data):
 
 def test_planted_clusters_are_recovered_in_any_row_order(spark):
     planted = np.array([[-10, 0], [0, 10], [10, 0]])
-    cloud = np.repeat(planted, [900, 60, 40], axis=0) + np.random.default_rng(0).normal(size=(1000, 2))
+    cloud = np.random.default_rng(0).normal(np.repeat(planted, [900, 60, 40], axis=0))
     fit = fit_kmeans(plane(spark, cloud), XY, [3])[3]
     again = fit_kmeans(plane(spark, cloud[::-1]).repartition(3), XY, [3])[3]
     assert fit.sizes.tolist() == [900, 60, 40]
@@ -80,7 +80,7 @@ def test_proxy_labels_come_from_a_good_clustering(spark, medium_data, points, tm
 
     published = read_table(spark, tmp_path, RISK_LABELS)
     assert records(published) == records(labelled.select(*published.columns))
-    assert json.loads((tmp_path / "labelling.json").read_text())["rows_dropped_for_invalid_time"]
+    assert json.loads((tmp_path / "dropped_rows.json").read_text())["invalid_time"] > 0
 
 
 def test_refit_equals_plain_lloyd_and_can_start_from_itself(spark, medium_data, points, tmp_path):
@@ -109,3 +109,20 @@ def test_sweep_reports_converged_clusterings(spark, medium_data, points):
         assert clusters["squared_error"].to_numpy() == pytest.approx(errors)
         assert centres == pytest.approx(means, abs=0.01)
         assert errors.sum() <= 1.02 * brute_force.best_kmeans_error(points, k)
+
+
+def test_grid_and_agreement_describe_the_same_labels(spark, odd_data):
+    labelled = frame(segmentation.build_proxy_labels(spark, odd_data))
+    axes = labelled[["recency", "frequency"]]
+    cells = np.floor(50 * (axes - axes.min()) / np.ptp(axes, axis=0)).clip(upper=49)
+    in_cells = labelled.groupby([cells["recency"], cells["frequency"]])["is_high_risk"]
+    expected = in_cells.agg(["size", "mean"]).reset_index().to_numpy()
+    assert records(segmentation.proxy_risk_grid(spark, odd_data)) == pytest.approx(expected)
+
+    known = dict(records(read_table(spark, odd_data, RISK_LABELS)))
+    in_segments = labelled.assign(known=labelled["customer_id"].map(known)).groupby(
+        ["cluster_no", "risk_score", "is_high_risk"]
+    )
+    expected = in_segments["known"].agg(["size", "count", "mean"]).reset_index().to_numpy()
+    found = np.array(records(segmentation.proxy_label_agreement(spark, odd_data)), float)
+    assert found == pytest.approx(expected, nan_ok=True)

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import dataclass
+from datetime import date
 from typing import ClassVar
 
 import numpy as np
@@ -185,7 +186,21 @@ def test_scorecard_reaches_the_minimum_over_all_rows(spark, request, data, tmp_p
     rows = with_transaction_features(read_transactions(spark, data_dir))
     scored = frame(Scorecard.load(spark, f"{tmp_path}/model").transform(rows))
     expected = brute_force.sigmoid(fitted[0] + encoded[fitted[1].index] @ fitted[1])
-    assert np.sort(scored["risk_probability"]) == pytest.approx(np.sort(expected))
+    assert np.sort(scored["score"]) == pytest.approx(np.sort(expected))
+
+
+def test_scorecard_is_fitted_on_history_and_measured_on_every_month(spark, medium_data, tmp_path):
+    months = frame(evidence.scorecard_out_of_time(spark, medium_data, tmp_path))
+    scorecard = Scorecard.load(spark, f"{tmp_path}/model")
+    assert scorecard.train_rows == months[months["in_history"]]["row_count"].sum()
+
+    rows = with_transaction_features(read_transactions(spark, medium_data))
+    scored = frame(scorecard.transform(rows)).dropna(subset="fraud_result")
+    assert months["row_count"].sum() == len(scored) > scorecard.train_rows
+    november = scored[scored["loaded_at"].dt.strftime("%Y-%m") == "2024-11"]
+    expected = brute_force.roc_auc(november["fraud_result"], november["score"])
+    measured = months.set_index("month_start").loc[date(2024, 11, 1)]
+    assert measured["roc_auc"] == pytest.approx(expected) and expected > 0.6
 
 
 def test_whole_chain_learns_the_proxy_label(spark, medium_data):
