@@ -100,7 +100,7 @@ class RiskModel:
 
 
 def _sql(number: float) -> str:
-    return f"{float(number)!r}D"
+    return f"double('{float(number)!r}')"
 
 
 def _array(terms: list[str]) -> Column:

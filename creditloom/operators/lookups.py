@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.execution import materialize
 from creditloom.functions.expressions import constant
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEYS = 10_000
 # A literal map is searched entry by entry, so beyond this size a join is faster.
 MAX_INLINE_ENTRIES = 128

@@ -6,6 +6,7 @@ Each step is fitted on one table and can then be applied to any other, batch or
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,11 +65,9 @@ class Standardizer:
             F.array(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
             for name in columns
         ]
-        measured = dict(zip(columns, coerce_numeric(rows, columns).agg(*moments).first()))
-        return cls(
-            {name: mean or 0.0 for name, (mean, _) in measured.items()},
-            {name: deviation or 0.0 for name, (_, deviation) in measured.items()},
-        )
+        measured = np.array(coerce_numeric(rows, columns).agg(*moments).first(), float)
+        means, deviations = np.where(np.isfinite(measured), measured, 0.0).T.tolist()
+        return cls(dict(zip(columns, means)), dict(zip(columns, deviations)))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace each column by its z-score. Missing values and constant columns give 0."""

@@ -53,7 +53,7 @@ def merge_customer_aggregates(
     pending = transactions.withColumn("load_no", F.year(loaded_on) * 100 + F.month(loaded_on))
     summaries = customers.summarize_activity(pending, by=["load_no"])
     with storage.scratch_folder(spark, "monthly_loads") as folder:
-        loads = write_parquet(summaries, folder, partition_by=["load_no"])
+        loads = write_parquet(summaries, storage.child_path(folder, "rows"), ["load_no"])
         for (load_no,) in sorted(loads.select("load_no").distinct().collect()):
             table.merge(load_no, loads.where(F.col("load_no") == load_no).drop("load_no"))
     return customers.customer_aggregates(table.read(), keep=["load_count"])

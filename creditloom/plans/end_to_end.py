@@ -122,11 +122,13 @@ def _decide(output: OutputFolder, features_dir: str, labels_dir: str, training_d
     spark = output.spark
     features = read_table(spark, features_dir, FEATURES)
     labels = read_table(spark, labels_dir, RISK_LABELS)
-    decisions = small_table(spark, [], DECISIONS.ddl)
-    for champion in load_models(spark, storage.child_path(training_dir, CHAMPION_FOLDER)):
+    champions = load_models(spark, storage.child_path(training_dir, CHAMPION_FOLDER))
+    if champions:
         decisions = (
-            scoring.decide(features, champion)
+            scoring.decide(features, champions[0])
             .join(labels.withColumnRenamed("is_high_risk", "proxy_label"), "customer_id", "left")
-            .withColumn("model_name", F.lit(champion.name))
+            .withColumn("model_name", F.lit(champions[0].name))
         )
+    else:
+        decisions = small_table(spark, [], DECISIONS.ddl)
     output.parquet(DECISIONS.name, decisions.select(*DECISIONS.columns))

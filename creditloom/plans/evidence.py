@@ -54,7 +54,8 @@ def woe_by_customer_label(spark: SparkSession, data_dir: str) -> DataFrame:
     # The fit takes several passes over a few columns each, and none should repeat the join.
     with storage.scratch_folder(spark, "labelled_transactions") as folder:
         narrow = joined.select(TARGET, *available_columns(joined, CANDIDATE_FEATURES))
-        return fit_candidates(write_parquet(narrow, folder), categorical=FLAGS_AND_CODES).evidence()
+        labelled = write_parquet(narrow, storage.child_path(folder, "rows"))
+        return fit_candidates(labelled, categorical=FLAGS_AND_CODES).evidence()
 
 
 def information_value_ranking(

@@ -123,12 +123,14 @@ def _publish_preparation(data: TrainingSet, output: OutputFolder) -> None:
 def _train_and_score(data: TrainingSet, learner: Learner, output: OutputFolder) -> DataFrame:
     """Scores come from the model as read back from storage; they are null if none was fitted."""
     spark, folder = output.spark, output.path("model")
-    scored = data.split.rows.withColumn("risk_probability", F.lit(None).cast("double"))
-    for trained in training.train_models(data, [learner]):
-        save_models(spark, folder, [trained.model])
-        if trained.importances:
-            output.csv(feature_importances=training.feature_importances(spark, [trained]))
+    trained = training.train_models(data, [learner])
+    if trained:
+        save_models(spark, folder, [trained[0].model])
+        if trained[0].importances:
+            output.csv(feature_importances=training.feature_importances(spark, trained))
         scored = with_probability(data.split.rows, load_champion(spark, folder))
+    else:
+        scored = data.split.rows.withColumn("risk_probability", F.lit(None).cast("double"))
     predicted = STANDARD_POLICY.is_high_risk(F.col("risk_probability")).cast("int")
     return scored.select(
         "customer_id", LABEL, "data_split", "risk_probability", predicted.alias("predicted")

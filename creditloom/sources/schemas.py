@@ -11,12 +11,19 @@ class Table:
     name: str
     columns: Mapping[str, str]
     aliases: Mapping[str, str] = field(default_factory=dict)
+    text_aliases: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
         """The schema as Spark's readers take it."""
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
+    def type_under(self, header: str) -> str:
+        """The type of the cells under a CSV header; text unless it is declared otherwise."""
+        if header in self.text_aliases:
+            return "string"
+        return self.columns.get(self.aliases.get(header, header), "string")
+
 
 TRANSACTIONS = Table(
     "raw_transactions",
@@ -55,6 +62,8 @@ TRANSACTIONS = Table(
         "PricingStrategy": "pricing_strategy",
         "FraudResult": "fraud_result",
     },
+    # Those exports identify a payment by text, not by a number.
+    text_aliases=("TransactionId",),
 )
 # Who paid, how much and when: all that the per-customer jobs need.
 CORE_COLUMNS = ("customer_id", "amount", "start_time")

@@ -1,17 +1,27 @@
 """Reading and writing tables as Parquet or headered CSV."""
 
+import posixpath
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from creditloom.errors import MissingInputError, StorageError
 from creditloom.functions.numbers import parse_number, parse_whole_number
 from creditloom.sources import storage
 from creditloom.sources.schemas import CORE_COLUMNS, TRANSACTIONS, Table
 
+_NUMBER_TYPES = ("double", "int", "bigint")
 _CSV_DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
 _CSV_READING = {
     **_CSV_DIALECT,
@@ -89,14 +99,15 @@ def read_csv(spark: SparkSession, path: str, table: Table, multiline: bool = Tru
     """
     reader = spark.read.options(**_CSV_READING, multiLine=multiline)
     header = reader.csv(path).columns
-    types = [table.columns.get(table.aliases.get(name, name), "string") for name in header]
-    read_as = ["string" if kind in ("double", "int", "bigint") else kind for kind in types]
-    schema = ", ".join(f"{_quoted(name)} {kind}" for name, kind in zip(header, read_as))
-    cells = reader.schema(schema).csv(path)
-    typed = [
-        parse_cell(F.col(_quoted(name)), kind).alias(name) for name, kind in zip(header, types)
+    types = [table.type_under(name) for name in header]
+    fields = [
+        StructField(name, StringType() if kind in _NUMBER_TYPES else DataType.fromDDL(kind))
+        for name, kind in zip(header, types)
     ]
-    return _with_declared_names(cells.select(*typed), table)
+    cells = _with_declared_names(reader.schema(StructType(fields)).csv(path), table)
+    return cells.withColumns(
+        {name: parse_cell(F.col(name), kind) for name, kind in zip(cells.columns, types)}
+    )
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -112,27 +123,31 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def parse_cell(text: Column, data_type: str) -> Column:
     """A text cell as a value of a declared numeric type; cells of other types pass unchanged."""
-    if data_type == "double":
-        return parse_number(text)
-    if data_type in ("int", "bigint"):
-        return parse_whole_number(text, data_type)
-    return text
+    if data_type not in _NUMBER_TYPES:
+        return text
+    return parse_number(text) if data_type == "double" else parse_whole_number(text, data_type)
 
 
 def _replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that may replace an earlier Spark output, but nothing else that lies at ``path``."""
-    for name in storage.list_names(rows.sparkSession, path):
-        if not name.startswith(("part-", "_", ".")):
-            raise StorageError(f"{path} holds {name}, which no job wrote; it is left untouched.")
+    """A writer that may replace an earlier output of a job, but nothing else at ``path``.
+
+    A hidden marker beside the table tells an output from an input table of the same name.
+    """
+    spark = rows.sparkSession
+    folder, name = posixpath.split(str(path).rstrip("/"))
+    marker = posixpath.join(folder, f".{name}.output")
+    is_output = storage.exists(spark, marker)
+    for entry in storage.list_names(spark, path):
+        if not (is_output and entry.startswith(("part-", "_", "."))):
+            raise StorageError(f"{path} holds {entry}, which no job wrote; it is left untouched.")
+    if not is_output:
+        storage.write_text(spark, marker, "")
     return rows.write.mode("overwrite").option(
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
     )
 
 
 def _with_declared_names(rows: DataFrame, table: Table) -> DataFrame:
-    names = [table.aliases.get(name, name) for name in rows.columns]
+    """Resolve aliases, and replace the characters that Spark reads as syntax in a column name."""
+    names = [re.sub(r"[.`]", "_", table.aliases.get(name, name)) for name in rows.columns]
     return rows if names == rows.columns else rows.toDF(*names)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -69,6 +70,23 @@ def evaluate(spark, function, values, data_type="string") -> list:
     return [_without_zone(value) for value in result.toArrow().column(0).to_pylist()]
 
 
+@contextmanager
+def side_by_side(spark, calls):
+    """Start jobs, given as key: (job, *arguments), and yield futures of their Arrow tables.
+
+    On small tables a job mostly waits for Spark's scheduler, so several overlap well.
+    """
+
+    def run(job, *arguments):
+        return job(spark, *arguments).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {key: pool.submit(run, *call) for key, call in calls.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change settings of the shared session for one block."""

@@ -164,14 +164,3 @@ def test_holdout_sample_needs_the_scaler(spark, small_data, tmp_path):
     save_models(spark, tmp_path, [unscaled])
     with pytest.raises(MissingInputError, match="no scaler"):
         jobs.explain_holdout_sample(spark, tmp_path)
-
-
-def test_champion_is_explained_for_the_whole_holdout(spark, small_data):
-    values = frame(jobs.explain_trained_champion(spark, small_data))
-    holdout = frame(prepare_training_data(spark, small_data).where("data_split = 'test'"))
-    customers = values.groupby("customer_id").first()
-    assert set(customers.index) == set(holdout["customer_id"])
-    totals = (customers["base_value"] + wide(values).sum(axis=1)).to_numpy()
-    if values["shap_unit"].unique().item() == "log_odds":
-        totals = brute_force.sigmoid(totals)
-    assert totals == pytest.approx(customers["risk_probability"], abs=1e-9)

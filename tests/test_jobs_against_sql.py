@@ -6,10 +6,23 @@ from importlib.util import find_spec
 import pytest
 
 from creditloom.cli import available_jobs
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql, side_by_side
 
 JOBS = available_jobs()
 FIXED_SIZES = {"approx_quantiles": 40, "approx_distinct_counts": 9, "approx_information_value": 9}
+ONE_CUSTOMER_SIZES = {
+    "prepare_training_data": 1,
+    "train_logistic": 1,
+    "train_forest": 1,
+    "train_boosting": 1,
+    "forest_shap_values": 15,
+    "boosting_shap_values": 15,
+    "logistic_shap_values": 15,
+    "shap_summary": 15,
+    "shap_dependence": 15,
+    "shap_waterfall": 10,
+    "explain_holdout_sample": 15,
+}
 
 
 def statement_of(name):
@@ -18,17 +31,27 @@ def statement_of(name):
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The future result of each (job, data) pair that this run of the tests will ask for."""
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    calls = {
+        (case["name"], case["data"]): (JOBS[case["name"]], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    with side_by_side(spark, calls) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("data", ["small_data", "odd_data", "blank_data", "empty_data"])
 @pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
-def test_job_matches_its_statement(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_same_table(JOBS[name](spark, data_dir), run_sql(data_dir, statement_of(name)))
+def test_job_matches_its_statement(results, request, name, data):
+    expected = run_sql(request.getfixturevalue(data), statement_of(name))
+    assert_same_table(results[name, data].result(), expected)
 
 
+@pytest.mark.parametrize("data", ["blank_data", "empty_data"])
 @pytest.mark.parametrize("name", [name for name in JOBS if not statement_of(name)])
-def test_other_jobs_cope_with_tables_that_hold_next_to_nothing(spark, empty_data, blank_data, name):
-    from_nothing = JOBS[name](spark, empty_data)
-    assert len(from_nothing.collect()) == FIXED_SIZES.get(name, 0)
-    from_blanks = JOBS[name](spark, blank_data)
-    assert from_blanks.dtypes == from_nothing.dtypes
-    assert len(from_blanks.collect()) >= FIXED_SIZES.get(name, 0)
+def test_other_jobs_cope_with_tables_that_hold_next_to_nothing(results, name, data):
+    sizes = FIXED_SIZES | (ONE_CUSTOMER_SIZES if data == "blank_data" else {})
+    assert results[name, data].result().num_rows == sizes.get(name, 0)

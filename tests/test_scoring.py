@@ -8,7 +8,7 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.linalg import Vectors
 
 from creditloom.errors import MissingInputError, ModelTooLargeError
-from creditloom.execution import small_table
+from creditloom.execution import materialize, small_table
 from creditloom.models import store
 from creditloom.models.risk_model import RiskModel
 from creditloom.operators.customers import complete_features
@@ -114,6 +114,7 @@ def test_examples_fall_back_to_the_first_two_customers(spark):
 @pytest.mark.parametrize("estimator, expected", [(LogisticRegression, 0.75), (LinearSVC, 1.0)])
 def test_spark_ml_model_gives_its_probability_or_else_its_prediction(spark, estimator, expected):
     examples = [(Vectors.dense([0.0] * 15), label) for label in (0.0, 1.0, 1.0, 1.0)]
-    model = estimator().fit(spark.createDataFrame(examples, ["features", "label"]).coalesce(1))
+    rows = materialize(spark.createDataFrame(examples, ["features", "label"]).coalesce(1))
+    model = estimator(maxIter=5).fit(rows)
     outcomes = predict_records(parsed(spark, body(), "{}"), model).collect()
     assert [each.risk_probability for each in outcomes] == pytest.approx([expected, None])

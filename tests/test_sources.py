@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from creditloom.errors import MissingInputError, StorageError
 from creditloom.execution import small_table
 from creditloom.plans.customers import build_customer_aggregates, customer_rfm
+from creditloom.plans.exploration import explore_transactions
 from creditloom.plans.ingestion import ingest_transaction_files
+from creditloom.plans.inputs import customer_features
 from creditloom.sources import storage, tables
 from creditloom.sources.schemas import CUSTOMER_AGGREGATES, TRANSACTIONS, Table
 from creditloom.sources.summary_table import SummaryTable
@@ -38,13 +40,19 @@ def test_transactions_give_the_same_result_as_csv(spark, odd_data, tmp_path):
 
 def test_platform_export_is_read_by_its_own_headers(spark, tmp_path):
     (tmp_path / "raw_transactions.csv").write_text(
-        "TransactionStartTime,Batch.Id,Amount,CustomerId,FraudResult\n"
-        "2018-11-15T02:18:49Z,b1,1000.0,c1,1.0\n"
-        "2018-11-15T02:19:08Z,b2,n/a,c2,0\n"
+        "TransactionStartTime,Batch.Id,Amount,TransactionId,CustomerId,FraudResult\n"
+        "2024-03-01T09:00:00Z,b1,1000.0,t1,c1,1.0\n"
+        "2024-03-01T09:30:00Z,b2,n/a,t2,c2,0\n"
     )
     rows = tables.read_transactions(spark, tmp_path)
-    assert rows.columns == ["start_time", "Batch.Id", "amount", "customer_id", "fraud_result"]
-    assert [row[2:] for row in records(rows)] == [(1000.0, "c1", 1), (None, "c2", 0)]
+    assert rows.columns[:4] == ["start_time", "Batch_Id", "amount", "transaction_id"]
+    assert [row[2:] for row in records(rows)] == [(1000.0, "t1", "c1", 1), (None, "t2", "c2", 0)]
+    assert set(frame(explore_transactions(spark, tmp_path))["column_name"]) == set(rows.columns)
+
+
+def test_stored_aggregates_stand_in_for_the_transactions(spark, small_data, tmp_path):
+    build_customer_aggregates(spark, small_data, tmp_path)
+    assert_same_table(customer_features(spark, tmp_path), customer_features(spark, small_data))
 
 
 def test_timestamps_without_a_zone_are_read_as_utc(spark, blank_data):
@@ -76,6 +84,22 @@ def test_files_that_no_job_wrote_are_never_replaced(spark, tmp_path):
     assert notes.read_text() == "keep"
 
 
+def test_input_table_is_not_replaced_by_an_output_of_the_same_name(spark, odd_data, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/raw_transactions.parquet")
+    with pytest.raises(StorageError):
+        ingest_transaction_files(spark, odd_data, tmp_path)
+    assert spark.read.parquet(f"{tmp_path}/raw_transactions.parquet").count() == 3
+
+
+def test_scratch_folder_goes_even_after_an_error_and_takes_nothing_else(spark):
+    kept = storage.new_shared_folder(spark, "kept")
+    storage.write_text(spark, kept, "")
+    with pytest.raises(RuntimeError), storage.scratch_folder(spark, "kept") as folder:
+        tables.write_parquet(spark.range(1), f"{folder}/rows")
+        raise RuntimeError
+    assert (storage.exists(spark, folder), storage.exists(spark, kept)) == (False, True)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -22,11 +22,12 @@ from creditloom.operators.transactions import with_transaction_features
 from creditloom.plans import evidence
 from creditloom.plans import training as jobs
 from creditloom.plans.end_to_end import RECEIPT, transactions_to_decisions
+from creditloom.plans.explanations import explain_trained_champion
 from creditloom.plans.inputs import customer_features, training_set
 from creditloom.plans.portfolio import score_customer_book
 from creditloom.sources.tables import read_transactions
 from tests import brute_force
-from tests.support import assert_same_table, frame
+from tests.support import assert_same_table, frame, side_by_side
 
 FEATURES = list(MODEL_FEATURES)
 
@@ -40,7 +41,7 @@ class BrokenLearner:
 
 
 def by_customer(rows):
-    return frame(rows).set_index("customer_id").sort_index()
+    return rows.set_index("customer_id").sort_index()
 
 
 def holdout_auc(scored):
@@ -49,17 +50,40 @@ def holdout_auc(scored):
 
 
 @pytest.fixture(scope="module")
-def prepared(spark, medium_data):
-    return by_customer(jobs.prepare_training_data(spark, medium_data))
+def selection_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("selection")
 
 
 @pytest.fixture(scope="module")
-def logistic_scores(spark, medium_data):
-    return by_customer(jobs.train_logistic(spark, medium_data))
+def result_of(spark, medium_data, selection_dir):
+    """The result of each job that trains at full size, as a pandas frame."""
+    slow_jobs = (
+        jobs.prepare_training_data,
+        jobs.train_logistic,
+        jobs.train_forest,
+        jobs.train_boosting,
+        jobs.trained_feature_importance,
+        transactions_to_decisions,
+        explain_trained_champion,
+    )
+    calls = {job: (job, medium_data) for job in slow_jobs}
+    calls[jobs.train_and_select_model] = (jobs.train_and_select_model, medium_data, selection_dir)
+    with side_by_side(spark, calls) as futures:
+        yield lambda job: futures[job].result().to_pandas()
+
+
+@pytest.fixture(scope="module")
+def prepared(result_of):
+    return by_customer(result_of(jobs.prepare_training_data))
+
+
+@pytest.fixture(scope="module")
+def logistic_scores(result_of):
+    return by_customer(result_of(jobs.train_logistic))
 
 
 def test_scaling_and_weights_come_from_the_training_side(spark, medium_data, prepared):
-    raw = by_customer(customer_features(spark, medium_data)).loc[prepared.index]
+    raw = by_customer(frame(customer_features(spark, medium_data))).loc[prepared.index]
     is_train = prepared["data_split"] == "train"
     expected = (raw - raw[is_train].mean()) / raw[is_train].std(ddof=0)
     assert prepared[FEATURES].to_numpy() == pytest.approx(expected.to_numpy())
@@ -78,14 +102,14 @@ def test_logistic_regression_reaches_the_exact_minimum(prepared, logistic_scores
     assert logistic_scores["data_split"].equals(prepared["data_split"])
 
 
-def test_forest_holds_up_on_the_holdout(spark, medium_data, logistic_scores):
-    scored = by_customer(jobs.train_forest(spark, medium_data))
+def test_forest_holds_up_on_the_holdout(result_of, logistic_scores):
+    scored = by_customer(result_of(jobs.train_forest))
     assert holdout_auc(scored) >= holdout_auc(logistic_scores) - 0.1
     assert (scored["predicted"] == (scored["risk_probability"] >= 0.5)).all()
 
 
-def test_boosting_holds_up_and_is_calibrated(spark, medium_data, logistic_scores):
-    scored = by_customer(jobs.train_boosting(spark, medium_data))
+def test_boosting_holds_up_and_is_calibrated(result_of, logistic_scores):
+    scored = by_customer(result_of(jobs.train_boosting))
     train = scored[scored["data_split"] == "train"]
     assert holdout_auc(scored) >= holdout_auc(logistic_scores) - 0.1
     assert train["risk_probability"].mean() == pytest.approx(train["is_high_risk"].mean(), abs=0.05)
@@ -145,23 +169,39 @@ def test_failed_learner_does_not_stop_the_others(spark, odd_data):
         training.train_models(data, [BrokenLearner()])
 
 
-def test_saved_champion_reproduces_its_holdout_metrics(spark, medium_data, prepared, tmp_path):
-    comparison = frame(jobs.train_and_select_model(spark, medium_data, tmp_path))
+def test_saved_champion_reproduces_its_holdout_metrics(
+    spark, medium_data, result_of, prepared, selection_dir
+):
+    comparison = result_of(jobs.train_and_select_model)
     best = comparison[comparison["is_champion"]].squeeze()
     assert best["roc_auc"] == comparison["roc_auc"].max()
-    parameters = json.loads((tmp_path / "parameters.json").read_text())
+    parameters = json.loads((selection_dir / "parameters.json").read_text())
     assert sorted(parameters) == sorted(comparison["model_name"]) and len(parameters) == 3
-    assert (tmp_path / "model_features.txt").read_text().split() == FEATURES
+    assert (selection_dir / "model_features.txt").read_text().split() == FEATURES
 
-    book = score_customer_book(spark, medium_data, champion_dir=f"{tmp_path}/champion")
-    scored = prepared.join(by_customer(book)["risk_probability"])
+    book = score_customer_book(spark, medium_data, champion_dir=f"{selection_dir}/champion")
+    scored = prepared.join(by_customer(frame(book))["risk_probability"])
     flagged = scored.query("data_split == 'test' and risk_probability >= 0.5")
     assert best["roc_auc"] == pytest.approx(holdout_auc(scored))
     assert (best["fp"], best["tp"]) == tuple(np.bincount(flagged["is_high_risk"]))
 
 
-def test_importances_rank_all_features_of_both_tree_models(spark, small_data):
-    importances = frame(jobs.trained_feature_importance(spark, small_data))
+def test_champion_is_explained_for_the_whole_holdout(result_of, prepared):
+    values = result_of(explain_trained_champion)
+    best = result_of(jobs.train_and_select_model).query("is_champion").squeeze()
+    assert set(values["model_name"]) == {best["model_name"]}
+    customers = values.groupby("customer_id").first()
+    assert customers.index.equals(prepared.query("data_split == 'test'").index)
+    auc = brute_force.roc_auc(customers["is_high_risk"], customers["risk_probability"])
+    assert auc == pytest.approx(best["roc_auc"])
+    totals = customers["base_value"] + values.groupby("customer_id")["shap_value"].sum()
+    if values["shap_unit"].unique().item() == "log_odds":
+        totals = brute_force.sigmoid(totals)
+    assert totals.to_numpy() == pytest.approx(customers["risk_probability"], abs=1e-9)
+
+
+def test_importances_rank_all_features_of_both_tree_models(result_of):
+    importances = result_of(jobs.trained_feature_importance)
     assert set(importances["model_name"]) == {"Random Forest", "Gradient Boosting"}
     for _, own in importances.sort_values("importance_rank").groupby("model_name"):
         assert own["importance"].sum() == pytest.approx(1)
@@ -203,8 +243,8 @@ def test_scorecard_is_fitted_on_history_and_measured_on_every_month(spark, mediu
     assert measured["roc_auc"] == pytest.approx(expected) and expected > 0.6
 
 
-def test_whole_chain_learns_the_proxy_label(spark, medium_data):
-    decisions = frame(transactions_to_decisions(spark, medium_data))
+def test_whole_chain_learns_the_proxy_label(spark, medium_data, result_of):
+    decisions = result_of(transactions_to_decisions)
     labelled = decisions.dropna(subset="proxy_label")
     assert len(labelled) < len(decisions) == customer_features(spark, medium_data).count()
     assert decisions["model_name"].nunique() == 1
