@@ -3,13 +3,15 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from creditloom.functions.expressions import let
 
 # Sign, digits, optional fraction and optional exponent; the groups capture the last three.
 NUMBER_TEXT = r"\A *[+-]?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))? *\z"
+# Beyond this amount a double cannot tell one cent from the next.
+_LARGEST_IN_CENTS = 2**53 / 100
 
 
 def finite(value: Column | str) -> Column:
@@ -40,6 +42,21 @@ def parse_whole_number(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(NUMBER_TEXT), value)
 
 
+def money_sum(amount: Column | str, window: WindowSpec | None = None) -> Column:
+    """The sum of amounts, 0 if there are none, as an aggregate or over ``window``.
+
+    A plain sum of doubles varies in its last digits with row order, enough to move a total across
+    a band or bin edge. Whole cents add up exactly, so they are summed apart from any finer rest.
+    """
+
+    def add_up(part: Column) -> Column:
+        return F.sum(part) if window is None else F.sum(part).over(window)
+
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    cents = F.when(F.abs(amount) < _LARGEST_IN_CENTS, F.rint(amount * 100)).otherwise(0.0)
+    return F.coalesce(add_up(cents) / 100 + add_up(amount - cents / 100), F.lit(0.0))
+
+
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """The quotient, or 0 where it is undefined."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

@@ -19,6 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Intermediate arrays of this many doubles stay within a core's cache.
 _BLOCK_SIZE = 2**15
+_LARGEST_INPUT = 1e300
 
 
 class Tree(NamedTuple):
@@ -48,7 +49,7 @@ def apply_kernel(
     def model_kernel(batch: pa.Array) -> pa.Array:
         matrix = batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
         has_gap = np.isnan(matrix).any(axis=1)
-        result = kernel(np.nan_to_num(matrix))
+        result = kernel(limited(matrix))
         if result.ndim == 1:
             return pa.array(result, mask=has_gap)
         offsets = np.arange(0, result.size + 1, result.shape[1], dtype=np.int32)
@@ -57,6 +58,11 @@ def apply_kernel(
     return model_kernel(inputs)
 
 
+def limited(inputs: np.ndarray) -> np.ndarray:
+    """Finite inputs, small enough for their weighted sum to be finite too."""
+    return np.nan_to_num(inputs).clip(-_LARGEST_INPUT, _LARGEST_INPUT)
+
+
 def sum_of_trees(trees: Sequence[Tree], inputs: np.ndarray) -> np.ndarray:
     """Each row's sum of leaf values. All rows descend a tree together, one level at a time."""
     flat, row_starts = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]

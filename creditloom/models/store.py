@@ -88,7 +88,7 @@ def save_models(spark: SparkSession, folder: str, models: Sequence[RiskModel]) -
         (SAVED_TREES, [(tree_id, *tree) for tree_id, tree in enumerate(trees)]),
         (SAVED_MODELS, descriptions),
     ):
-        stored = small_table(spark, rows, table.ddl).coalesce(1)
+        stored = small_table(spark, rows, table.ddl)
         write_parquet(stored, child_path(folder, f"{table.name}.parquet"))
 
 

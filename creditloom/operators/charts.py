@@ -73,7 +73,8 @@ def density_curves(rows: DataFrame, columns: Sequence[str], points: int = 200) -
     )
     distance = (grid_value - value) / bandwidth
     masses = (
-        values.groupBy("column_name", "value")
+        values.where(F.col("column_name").isin(*curves))
+        .groupBy("column_name", "value")
         .count()
         .withColumn("point_no", F.explode(reached))
         .select(

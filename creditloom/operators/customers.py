@@ -23,19 +23,13 @@ from creditloom.functions.features import (
     MODEL_FEATURES,
     feature_formulas,
 )
-from creditloom.functions.numbers import finite, ratio_or_zero
+from creditloom.functions.numbers import finite, money_sum, ratio_or_zero
 from creditloom.operators.columns import available_columns
 from creditloom.operators.preprocessing import Imputer
 from creditloom.operators.transactions import instant
 
-_ADDITIVE = (
-    "transaction_count",
-    "total_amount",
-    "timed_count",
-    "timed_total",
-    "untimed_rows",
-    "load_count",
-)
+_COUNTS = ("transaction_count", "timed_count", "untimed_rows", "load_count")
+_TOTALS = ("total_amount", "timed_total")
 
 
 class Snapshot(NamedTuple):
@@ -53,9 +47,9 @@ def summarize_activity(transactions: DataFrame, by: Sequence[str] = ()) -> DataF
         .groupBy("customer_id", *by)
         .agg(
             F.count("amount").alias("transaction_count"),
-            _sum_or_zero("amount").alias("total_amount"),
+            money_sum("amount").alias("total_amount"),
             F.count(timed_amount).alias("timed_count"),
-            _sum_or_zero(timed_amount).alias("timed_total"),
+            money_sum(timed_amount).alias("timed_total"),
             F.count_if(F.isnull("started_at")).alias("untimed_rows"),
             F.lit(1).cast("bigint").alias("load_count"),
             F.regr_sxx("amount", "amount").alias("squared_deviations"),
@@ -81,7 +75,8 @@ def combine_activity(summaries: DataFrame) -> DataFrame:
         summaries.withColumn("squared_deviations", moved)
         .groupBy("customer_id")
         .agg(
-            *(F.sum(name).alias(name) for name in (*_ADDITIVE, "squared_deviations")),
+            *(F.sum(name).alias(name) for name in (*_COUNTS, "squared_deviations")),
+            *(money_sum(name).alias(name) for name in _TOTALS),
             F.min("first_transaction").alias("first_transaction"),
             F.max("last_transaction").alias("last_transaction"),
         )
@@ -209,7 +204,7 @@ def monthly_rfm(transactions: DataFrame) -> DataFrame:
         .groupBy("customer_id", (F.year(date) * 12 + F.month(date) - 1).alias("month_no"))
         .agg(
             F.count("amount").alias("frequency"),
-            _sum_or_zero("amount").alias("monetary"),
+            money_sum("amount").alias("monetary"),
             F.max("started_at").alias("last_transaction"),
         )
         .dropna(subset="last_transaction")
@@ -225,7 +220,7 @@ def monthly_rfm(transactions: DataFrame) -> DataFrame:
     so_far = active_months.dropna(subset="customer_id").withColumns(
         {
             "frequency": F.sum("frequency").over(history),
-            "monetary": F.sum("monetary").over(history),
+            "monetary": money_sum("monetary", history),
             "holds_until": F.lead(month, default=last_month + 1).over(history) - 1,
         }
     )
@@ -248,10 +243,6 @@ def _payments(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _sum_or_zero(amount: Column | str) -> Column:
-    return F.coalesce(F.sum(amount), F.lit(0.0))
-
-
 def _latest_micros() -> Column:
     """The latest time as a number, which Python cannot shift into its local zone."""
     return F.unix_micros(F.max("last_transaction"))

@@ -198,7 +198,7 @@ def _logistic_explainer(
     model: RiskModel, background_inputs: Sequence[Sequence[float]], seed: int
 ) -> tuple[partial, float]:
     coefficients = np.array(model.coefficients)
-    background = np.array(background_inputs, float).reshape(-1, len(coefficients))
+    background = kernels.limited(np.array(background_inputs, float).reshape(-1, len(coefficients)))
     positions = np.tile(
         np.arange(len(coefficients)), (len(background), ORDERS_PER_BACKGROUND_ROW, 1)
     )

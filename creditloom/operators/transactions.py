@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creditloom.execution import small_table
 from creditloom.functions import times
-from creditloom.functions.numbers import finite
+from creditloom.functions.numbers import finite, money_sum
 from creditloom.operators.columns import is_date_like
 from creditloom.operators.preprocessing import Imputer
 
@@ -108,7 +108,7 @@ def time_validity(transactions: DataFrame) -> DataFrame:
     by_status = transactions.groupBy(status.alias("time_status")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("customer_id").alias("customer_count"),
-        F.sum(finite("amount")).alias("amount_sum"),
+        money_sum(finite("amount")).alias("amount_sum"),
     )
     statuses = small_table(transactions.sparkSession, zip(TIME_STATUSES), "time_status string")
     all_rows = F.sum("row_count").over(Window.partitionBy())

@@ -1,6 +1,7 @@
 """The per-customer tables in DuckDB SQL."""
 
 from creditloom.plans.inputs_sql import (
+    AMOUNT_SUM,
     CUSTOMER_FEATURES,
     FEATURE_FORMULAS,
     FEATURE_NAMES,
@@ -8,8 +9,8 @@ from creditloom.plans.inputs_sql import (
     whole_days,
 )
 
-_AGGREGATES = """
-    customer_id, coalesce(fsum(amount), 0) AS total_amount, favg(amount) AS avg_amount,
+_AGGREGATES = f"""
+    customer_id, {AMOUNT_SUM} AS total_amount, favg(amount) AS avg_amount,
     stddev_samp(amount) AS std_amount, count(amount) AS transaction_count,
     min(started_at) AS first_transaction, max(started_at) AS last_transaction"""
 
@@ -17,7 +18,7 @@ RFM_TABLE = f"""{PAYMENTS},
     rfm AS (
         SELECT customer_id, max(started_at) AS last_transaction,
                {whole_days("max(started_at)", "(SELECT max(started_at) FROM payments)")} AS recency,
-               count(amount) AS frequency, coalesce(fsum(amount), 0) AS monetary
+               count(amount) AS frequency, {AMOUNT_SUM} AS monetary
         FROM payments WHERE customer_id IS NOT NULL AND started_at IS NOT NULL
         GROUP BY customer_id)"""
 
@@ -51,7 +52,7 @@ WITH {PAYMENTS},
                max(started_at) OVER (PARTITION BY month_start) AS as_of
         FROM payments JOIN months ON started_at < month_start + INTERVAL 1 MONTH)
 SELECT customer_id, month_start, {whole_days("max(started_at)", "max(as_of)")} AS recency,
-       count(amount) AS frequency, coalesce(fsum(amount), 0) AS monetary
+       count(amount) AS frequency, {AMOUNT_SUM} AS monetary
 FROM seen WHERE customer_id IS NOT NULL GROUP BY customer_id, month_start
 """
 

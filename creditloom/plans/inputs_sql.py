@@ -116,6 +116,10 @@ def probabilities(source: str, key: str, models: str = "model_name = 'forest'")
               LEFT JOIN tree_sums USING (id, model_name)))"""
 
 
+# Whole cents are added as decimals, so that equal totals are equal to the last digit.
+AMOUNT_SUM = """
+    coalesce(sum(round(amount, 2)::DECIMAL(38, 2))::DOUBLE + fsum(amount - round(amount, 2)), 0)"""
+
 PAYMENTS = f"""
     payments AS MATERIALIZED (
         SELECT * REPLACE ({finite("amount")} AS amount, {finite("txn_value")} AS txn_value),
@@ -134,7 +138,7 @@ FEATURED_PAYMENTS = f"""{PAYMENTS},
 
 CUSTOMER_FEATURES = f"""{PAYMENTS},
     ages AS (
-        SELECT customer_id, coalesce(fsum(amount), 0) AS total, count(amount) AS n,
+        SELECT customer_id, {AMOUNT_SUM} AS total, count(amount) AS n,
                (SELECT max(started_at)::DATE FROM payments) - max(started_at)::DATE AS last_age,
                (SELECT max(started_at)::DATE FROM payments) - min(started_at)::DATE AS first_age
         FROM payments WHERE customer_id IS NOT NULL GROUP BY customer_id),

@@ -44,6 +44,11 @@ def odd_data(tmp_path_factory, small_data):
     return _made_up_folder(tmp_path_factory, small_data, odd_tables.write_odd_tables)
 
 
+@pytest.fixture(scope="session")
+def uniform_data(tmp_path_factory, small_data):
+    return _made_up_folder(tmp_path_factory, small_data, odd_tables.write_uniform_tables)
+
+
 @pytest.fixture(scope="session")
 def blank_data(tmp_path_factory, small_data):
     return _made_up_folder(tmp_path_factory, small_data, odd_tables.write_blank_tables)

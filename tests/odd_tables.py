@@ -163,6 +163,21 @@ def write_blank_tables(folder):
         write_rows(folder, table, own)
 
 
+def write_uniform_tables(folder):
+    """Transactions and labels of customers who all behave alike, so that nothing varies."""
+    names = [f"c{no}" for no in range(12)]
+    payment = {"transaction_id": 1, "amount": 0.1, "txn_value": 0.1, "start_time": "2024-01-01"}
+    payment |= {"channel_id": "web", "country_code": 256, "fraud_result": 0}
+    transactions = [
+        payment | {"customer_id": name, "loaded_at": datetime(2024, month, 1)}
+        for name in names
+        for month in (1, 1, 12)
+    ]
+    write_empty_tables(folder)
+    write_rows(folder, schemas.TRANSACTIONS, transactions)
+    write_rows(folder, schemas.RISK_LABELS, [{"customer_id": n, "is_high_risk": 0} for n in names])
+
+
 def write_odd_tables(folder):
     """Every table that grows, with ordinary rows and awkward ones mixed."""
     chance = random.Random(7)

@@ -37,6 +37,14 @@ def test_extreme_amounts_keep_their_sign(spark):
     assert rfm_of(payments(spark, rows)) == [("C1", 0, 1, 1e12), ("C2", 0, 1, -1e12)]
 
 
+def test_totals_are_exact_in_any_row_order(spark):
+    amounts = [0.1] * 1000 + [1e9 + 0.07, -1e9, -0.07]
+    rows = [("edge", amount, "2024-01-01") for amount in amounts]
+    rows += [("fine", 1e-9, "2024-01-01"), ("vast", 1e308, "2024-01-01")]
+    for transactions in (payments(spark, rows), payments(spark, rows[::-1]).repartition(3)):
+        assert [monetary for *_, monetary in rfm_of(transactions)] == [100, 1e-9, 1e308]
+
+
 @pytest.mark.parametrize("time_type", ["timestamp", "timestamp_ntz", "date"])
 def test_daily_payments_in_turn(spark, time_type):
     start = datetime(2023, 1, 1)

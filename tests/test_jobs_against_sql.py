@@ -9,6 +9,7 @@ from creditloom.cli import available_jobs
 from tests.support import assert_same_table, run_sql, side_by_side
 
 JOBS = available_jobs()
+DATA_SETS = ["small_data", "odd_data", "uniform_data", "blank_data", "empty_data"]
 FIXED_SIZES = {"approx_quantiles": 40, "approx_distinct_counts": 9, "approx_information_value": 9}
 ONE_CUSTOMER_SIZES = {
     "prepare_training_data": 1,
@@ -43,7 +44,7 @@ def results(spark, request):
         yield futures
 
 
-@pytest.mark.parametrize("data", ["small_data", "odd_data", "blank_data", "empty_data"])
+@pytest.mark.parametrize("data", DATA_SETS)
 @pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
 def test_job_matches_its_statement(results, request, name, data):
     expected = run_sql(request.getfixturevalue(data), statement_of(name))
