@@ -33,7 +33,7 @@ def parse_whole_number(text: Column, data_type: str) -> Column:
 
     def with_point_or_exponent(number: Column) -> Column:
         whole, fraction, exponent = (F.regexp_extract(number, NUMBER_TEXT, no) for no in (1, 2, 3))
-        last_digit = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+        last_digit = F.length(F.regexp_extract(F.concat(whole, fraction), r"\A.*[1-9]", 0))
         point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0.0))
         value = number.try_cast("decimal(20,0)").try_cast(data_type)
         return F.when(last_digit == 0, 0).when(last_digit <= point, value)

@@ -29,7 +29,8 @@ def parse_time(text: Column) -> Column:
 
 def parse_padded_time(text: Column) -> Column:
     """Like :func:`parse_time`, but repairing leading zeros as in ``002024-03-01``."""
-    return parse_time(F.ltrim(text, F.lit("0")))
+    repaired = parse_time(F.regexp_replace(text, r"\A0+", ""))
+    return F.when(text.startswith("0"), repaired).otherwise(parse_time(text))
 
 
 def epoch_day(instant: Column) -> Column:

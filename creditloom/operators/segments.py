@@ -6,7 +6,7 @@ Without loan outcomes, the least engaged segment stands in for the customers lik
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.execution import materialize
@@ -70,16 +70,17 @@ def rank_clusters(assigned: DataFrame) -> DataFrame:
     scaled = min_max_scale(profiles.withColumns(dict(zip(norms, map(F.col, means)))), norms)
     recency, frequency, monetary = map(F.col, norms)
     risk_score = (recency + (1 - frequency) + (1 - monetary)) / 3
-    count, all_clusters = F.col("customer_count"), Window.partitionBy()
-    place = F.row_number().over(all_clusters.orderBy(risk_score.desc(), "cluster_no"))
+    riskiest_first = F.struct(-risk_score, "cluster_no")
+    count = F.col("customer_count")
+    total, riskiest = scaled.agg(F.sum(count), F.min_by("cluster_no", riskiest_first)).first()
     return scaled.select(
         "cluster_no",
         count,
-        (100 * count / F.sum(count).over(all_clusters)).alias("customer_percent"),
+        (100 * count / total).alias("customer_percent"),
         *means,
         *norms,
         risk_score.alias("risk_score"),
-        (place == 1).cast("int").alias("is_high_risk"),
+        (F.col("cluster_no") == riskiest).cast("int").alias("is_high_risk"),
     )
 
 

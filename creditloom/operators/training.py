@@ -185,7 +185,7 @@ def feature_importances(
     schema = (
         "model_name string, feature string, importance double, importance_rank int, is_top boolean"
     )
-    return small_table(spark, lines, schema)
+    return small_table(spark, lines, schema).orderBy("model_name", "importance_rank")
 
 
 def _train(learner: Learner, examples: DataFrame, data: TrainingSet) -> TrainedModel:

@@ -18,11 +18,11 @@ class Table:
         """The schema as Spark's readers take it."""
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
-    def type_under(self, header: str) -> str:
-        """The type of the cells under a CSV header; text unless it is declared otherwise."""
+    def type_under(self, header: str) -> str | None:
+        """The declared type of the cells under a CSV header, if there is one."""
         if header in self.text_aliases:
             return "string"
-        return self.columns.get(self.aliases.get(header, header), "string")
+        return self.columns.get(self.aliases.get(header, header))
 
 
 TRANSACTIONS = Table(

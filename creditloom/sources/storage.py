@@ -69,6 +69,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def mean_file_size(spark: SparkSession, path: str) -> float:
+    """The size in bytes of the file at ``path``, or the mean size of the files under it."""
+    file_system, location = _locate(spark, path)
+    content = file_system.getContentSummary(location)
+    return content.getLength() / max(content.getFileCount(), 1)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -21,6 +21,7 @@ from creditloom.functions.numbers import parse_number, parse_whole_number
 from creditloom.sources import storage
 from creditloom.sources.schemas import CORE_COLUMNS, TRANSACTIONS, Table
 
+LARGE_CSV_BYTES = 256 * 1024 * 1024
 _NUMBER_TYPES = ("double", "int", "bigint")
 _CSV_DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
 _CSV_READING = {
@@ -91,15 +92,17 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(StructType(fields)).parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, table: Table, multiline: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, table: Table, infer_undeclared: bool = False
+) -> DataFrame:
     """Read headered CSV by column name, with the types that ``table`` declares.
 
-    Undeclared columns stay text and unreadable values become null. A file is one task if its
-    cells may hold line breaks; pass ``multiline=False`` to let Spark split very large files.
+    Unreadable values become null. Undeclared columns stay text, unless their types are inferred at
+    the cost of another scan.
     """
-    reader = spark.read.options(**_CSV_READING, multiLine=multiline)
-    header = reader.csv(path).columns
-    types = [table.type_under(name) for name in header]
+    reader = spark.read.options(**_CSV_READING, multiLine=not _should_split(spark, path))
+    found = dict(reader.csv(path, inferSchema=infer_undeclared).dtypes)
+    header, types = list(found), [table.type_under(name) or kind for name, kind in found.items()]
     fields = [
         StructField(name, StringType() if kind in _NUMBER_TYPES else DataType.fromDDL(kind))
         for name, kind in zip(header, types)
@@ -128,6 +131,14 @@ def parse_cell(text: Column, data_type: str) -> Column:
     return parse_number(text) if data_type == "double" else parse_whole_number(text, data_type)
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether CSV files are too large for one task each, and no quoted cell spans lines."""
+    if storage.mean_file_size(spark, path) <= LARGE_CSV_BYTES:
+        return False
+    ends_inside_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return spark.read.text(path).where(ends_inside_quotes).isEmpty()
+
+
 def _replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that may replace an earlier output of a job, but nothing else at ``path``.
 

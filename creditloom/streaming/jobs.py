@@ -6,8 +6,6 @@ Running totals live in stored tables rather than in watermarked state, so a row
 it comes and executors hold nothing between micro-batches.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,45 +14,10 @@ from creditloom.models.store import load_model_in_service
 from creditloom.operators import customers, profiles, scoring
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.requests import parse_records
-from creditloom.sources.schemas import (
-    ACTIVITY,
-    CORE_COLUMNS,
-    PROFILE_REQUESTS,
-    SCORE_REQUESTS,
-    TRANSACTIONS,
-    Table,
-)
-from creditloom.sources.summary_table import SummaryTable
+from creditloom.sources.schemas import CORE_COLUMNS, PROFILE_REQUESTS, SCORE_REQUESTS, TRANSACTIONS
+from creditloom.streaming import state
 from creditloom.streaming.runner import append_batch, read_appended, read_stream, run_stream
 
-# A stored table is rewritten in full once in this many micro-batches; the others only add changes.
-REWRITE_EVERY = 32
-
-LATEST_DECISIONS = Table(
-    "latest_decisions",
-    {
-        "customer_id": "string",
-        "request_id": "bigint",
-        "received_at": "timestamp",
-        "risk_score": "double",
-        "category": "string",
-        "credit_limit": "double",
-        "interest_rate": "double",
-        "expected_loss": "double",
-        "request_count": "bigint",
-    },
-)
-DAILY_TOTALS = Table(
-    "daily_totals",
-    {
-        "received_date": "date",
-        "category": "string",
-        "request_count": "bigint",
-        "total_limit": "double",
-        "total_expected_loss": "double",
-        "total_risk_score": "double",
-    },
-)
 _REQUEST_KEYS = ("request_id", "received_at")
 
 
@@ -122,7 +85,13 @@ def stream_latest_decisions(
     decisions = profiles.assess(forms.where(F.isnotnull("customer_id")), model, keep=_REQUEST_KEYS)
     counted = decisions.withColumn("request_count", F.lit(1))
     output = OutputFolder.for_job(spark, "stream_latest_decisions", output_dir)
-    return _keep_current(counted, _newest, _newest, LATEST_DECISIONS, output, every)
+    table = state.latest_decisions_table(spark, output.root)
+
+    def sink(batch: DataFrame, batch_no: int) -> None:
+        table.merge(batch_no, state.newest_decisions(batch))
+
+    run_stream(counted, sink, output, every)
+    return table.read()
 
 
 def stream_daily_decisions(
@@ -137,25 +106,24 @@ def stream_daily_decisions(
     model = load_model_in_service(spark, data_dir, champion_dir)
     forms = read_stream(spark, data_dir, PROFILE_REQUESTS, max_files=max_files)
     output = OutputFolder.for_job(spark, "stream_daily_decisions", output_dir)
+    table = state.daily_totals_table(spark, output.root)
 
-    def summarize(batch: DataFrame) -> DataFrame:
+    def sink(batch: DataFrame, batch_no: int) -> None:
         decided = profiles.assess(batch, model, keep=["received_at"])
         invalid = profiles.invalid_profiles(batch)
         rejected = invalid.select("received_at", F.lit("Rejected").alias("category"))
-        return (
-            decided.unionByName(rejected, allowMissingColumns=True)
-            .groupBy(utc_date(F.col("received_at")).alias("received_date"), "category")
-            .agg(
-                F.count("*").alias("request_count"),
-                F.sum("credit_limit").alias("total_limit"),
-                F.sum("expected_loss").alias("total_expected_loss"),
-                F.sum("risk_score").alias("total_risk_score"),
-            )
+        single_forms = decided.unionByName(rejected, allowMissingColumns=True).select(
+            utc_date(F.col("received_at")).alias("received_date"),
+            "category",
+            F.lit(1).alias("request_count"),
+            F.col("credit_limit").alias("total_limit"),
+            F.col("expected_loss").alias("total_expected_loss"),
+            F.col("risk_score").alias("total_risk_score"),
         )
+        table.merge(batch_no, state.add_up_days(single_forms))
 
-    totals = _keep_current(forms, summarize, _add_up_days, DAILY_TOTALS, output, every)
-    mean_risk = F.col("total_risk_score") / F.col("request_count")
-    return totals.withColumn("mean_risk_score", mean_risk).drop("total_risk_score")
+    run_stream(forms, sink, output, every)
+    return state.read_daily_decisions(spark, output.root)
 
 
 def stream_customer_rfm(
@@ -165,47 +133,13 @@ def stream_customer_rfm(
     every: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Keep every customer's recency, frequency and spend current as transactions arrive.
-
-    Recency is worked out when the table is read, so idle customers age without being rewritten.
-    """
+    """Keep every customer's recency, frequency and spend current as transactions arrive."""
     transactions = read_stream(spark, data_dir, TRANSACTIONS, CORE_COLUMNS, max_files)
     output = OutputFolder.for_job(spark, "stream_customer_rfm", output_dir)
-    summarize, combine = customers.summarize_activity, customers.combine_activity
-    activity = _keep_current(transactions, summarize, combine, ACTIVITY, output, every)
-    return customers.rfm(activity, customers.take_snapshot(activity), keep=["last_transaction"])
-
-
-def _keep_current(
-    stream: DataFrame,
-    summarize: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
-    table: Table,
-    output: OutputFolder,
-    every: str | None,
-) -> DataFrame:
-    """Reduce each micro-batch to one row per key and merge that into a stored table."""
-    stored = SummaryTable(output.spark, output.root, table, combine, REWRITE_EVERY)
+    table = state.activity_table(spark, output.root)
 
     def sink(batch: DataFrame, batch_no: int) -> None:
-        stored.merge(batch_no, summarize(batch))
-
-    run_stream(stream, sink, output, every)
-    return stored.read()
-
-
-def _newest(decisions: DataFrame) -> DataFrame:
-    """Per applicant, the decision received last; on a tie, that of the highest request id."""
-    decision = F.struct("received_at", "request_id", "risk_score", *scoring.OFFER_COLUMNS)
-    return (
-        decisions.groupBy("customer_id")
-        .agg(F.max(decision).alias("newest"), F.sum("request_count").alias("request_count"))
-        .select("customer_id", "newest.*", "request_count")
-        .select(*LATEST_DECISIONS.columns)
-    )
-
+        table.merge(batch_no, customers.summarize_activity(batch))
 
-def _add_up_days(totals: DataFrame) -> DataFrame:
-    keys = ("received_date", "category")
-    sums = [F.sum(name).alias(name) for name in DAILY_TOTALS.columns if name not in keys]
-    return totals.groupBy(*keys).agg(*sums)
+    run_stream(transactions, sink, output, every)
+    return state.read_current_rfm(spark, output.root)

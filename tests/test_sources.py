@@ -16,7 +16,7 @@ from creditloom.sources import storage, tables
 from creditloom.sources.schemas import CUSTOMER_AGGREGATES, TRANSACTIONS, Table
 from creditloom.sources.summary_table import SummaryTable
 from tests.odd_tables import UPLOADS
-from tests.support import assert_same_table, frame, records
+from tests.support import assert_same_table, frame, records, session_settings
 
 COUNTS = Table("counts", {"key": "string", "total": "bigint"})
 
@@ -33,6 +33,16 @@ def test_csv_keeps_null_empty_text_and_line_endings_apart(spark, tmp_path):
     assert records(tables.read_table(spark, tmp_path, COUNTS)) == records(rows)
 
 
+@pytest.mark.parametrize("cell, is_split", [("one line", True), ("two\nlines", False)])
+def test_large_csv_is_split_unless_a_cell_spans_lines(spark, tmp_path, monkeypatch, cell, is_split):
+    monkeypatch.setattr(tables, "LARGE_CSV_BYTES", 1000)
+    (tmp_path / "counts.csv").write_text("key,total,extra\n" + f'"{cell}",1,2.5\n' * 500)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = tables.read_csv(spark, f"{tmp_path}/counts.csv", COUNTS, infer_undeclared=True)
+        assert (rows.rdd.getNumPartitions() > 1) == is_split
+        assert records(rows) == [(cell, 1, 2.5)] * 500
+
+
 def test_transactions_give_the_same_result_as_csv(spark, odd_data, tmp_path):
     tables.write_csv(tables.read_transactions(spark, odd_data), f"{tmp_path}/raw_transactions.csv")
     assert_same_table(customer_rfm(spark, tmp_path), customer_rfm(spark, odd_data))

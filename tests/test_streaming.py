@@ -1,10 +1,13 @@
 """Streams must end where the batch statement does, whatever the order, batching and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from creditloom.streaming import jobs, jobs_sql
+from creditloom.streaming import jobs, jobs_sql, state
 from tests.odd_tables import copy_models
 from tests.support import assert_same_table, run_sql
 
@@ -42,3 +45,20 @@ def test_late_files_and_a_replayed_batch_count_once(spark, odd_data, tmp_path, n
     if (output_dir / "quarantine.parquet").exists():
         set_aside = spark.read.parquet(f"{output_dir}/quarantine.parquet")
         assert set_aside.count() + result.dropna().count() == len(rows)
+
+
+def test_table_can_be_read_while_its_stream_keeps_running(spark, odd_data, tmp_path):
+    table = state.activity_table(spark, str(tmp_path))
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(jobs.stream_customer_rfm, spark, odd_data, tmp_path, every="1 second")
+        try:
+            deadline = time.monotonic() + 120
+            while table.last_load() is None and not job.done() and time.monotonic() < deadline:
+                time.sleep(0.2)
+            so_far = state.read_current_rfm(spark, str(tmp_path)).toArrow()
+            assert not job.done()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert_same_table(job.result(), so_far)
+    assert_same_table(so_far, run_sql(odd_data, jobs_sql.STREAM_CUSTOMER_RFM))

@@ -160,6 +160,15 @@ def test_gaps_and_absent_features_are_handled_alike_after_reloading(spark, tmp_p
     assert frame(scored)["risk_probability"].between(0, 1).all()
 
 
+def test_forest_does_not_depend_on_row_order(spark, medium_data, result_of, tmp_path):
+    for table in ("raw_transactions", "risk_labels"):
+        rows = spark.read.parquet(f"{medium_data}/{table}.parquet")
+        rows.repartition(5).write.parquet(f"{tmp_path}/{table}.parquet")
+    again = by_customer(frame(jobs.train_forest(spark, tmp_path)))["risk_probability"]
+    first = by_customer(result_of(jobs.train_forest))["risk_probability"]
+    assert again.to_numpy() == pytest.approx(first, abs=1e-9)
+
+
 def test_failed_learner_does_not_stop_the_others(spark, odd_data):
     data = training_set(spark, odd_data)
     selection = training.select_model(data, [BrokenLearner(), LogisticLearner()])
