@@ -49,6 +49,7 @@ _OPTIONS = {
     "labels_dir": (str, "folder with the risk_labels to use instead of the data folder's"),
     "champion_dir": (str, "folder with a trained model to use instead of the one in service"),
     "centres_dir": (str, "output folder of an earlier refit_segments, to take centres from"),
+    "on_invalid": (str, "what to do with an unreadable time: fail, keep (as null) or drop"),
     "history_end": (date.fromisoformat, "first day whose loads count as new, as YYYY-MM-DD"),
     "until": (date.fromisoformat, "leave this day's month and later ones unmerged"),
     "every": (str, "keep running at this interval, such as '30 seconds'"),

@@ -20,6 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Intermediate arrays of this many doubles stay within a core's cache.
 _BLOCK_SIZE = 2**15
 _LARGEST_INPUT = 1e300
+# Up to this many nodes, testing every split beats following each row; node numbers fit a byte.
+_SMALL_TREE = 128
 
 
 class Tree(NamedTuple):
@@ -64,17 +66,12 @@ def limited(inputs: np.ndarray) -> np.ndarray:
 
 
 def sum_of_trees(trees: Sequence[Tree], inputs: np.ndarray) -> np.ndarray:
-    """Each row's sum of leaf values. All rows descend a tree together, one level at a time."""
-    flat, row_starts = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
+    """Each row's sum of leaf values, added in the same order for every row."""
+    columns = np.ascontiguousarray(inputs.T)
     total = np.zeros(len(inputs))
     for tree in trees:
-        children = np.column_stack([tree.left_child, tree.right_child])
-        onward = np.where(children < 0, np.arange(len(children))[:, None], children).ravel()
-        nodes = np.zeros(len(inputs), dtype=np.intp)
-        for _ in tree.levels():
-            goes_right = flat[row_starts + tree.split_feature[nodes]] > tree.threshold[nodes]
-            nodes = onward[2 * nodes + goes_right]
-        total += tree.leaf_value[nodes]
+        find_leaves = _test_every_split if len(tree.cover) <= _SMALL_TREE else _descend_by_level
+        total += tree.leaf_value.take(find_leaves(tree, columns))
     return total
 
 
@@ -135,6 +132,28 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margin)
 
 
+def _test_every_split(tree: Tree, columns: np.ndarray, node: int = 0) -> np.ndarray:
+    """The leaf that each row reaches in a small tree, by byte arithmetic without any lookups."""
+    if tree.left_child[node] < 0:
+        return np.array([node], dtype=np.uint8)
+    left = _test_every_split(tree, columns, tree.left_child[node])
+    right = _test_every_split(tree, columns, tree.right_child[node])
+    goes_right = columns[tree.split_feature[node]] > tree.threshold[node]
+    return left + goes_right.view(np.uint8) * (right - left)
+
+
+def _descend_by_level(tree: Tree, columns: np.ndarray) -> np.ndarray:
+    """The leaf that each row reaches in a large tree; rows that arrive early stay there."""
+    children = np.column_stack([tree.left_child, tree.right_child])
+    onward = np.where(children < 0, np.arange(len(children))[:, None], children).ravel()
+    rows = np.arange(columns.shape[1])
+    column_starts, nodes = tree.split_feature * len(rows), np.zeros_like(rows)
+    for _ in tree.levels():
+        goes_right = columns.take(column_starts[nodes] + rows) > tree.threshold[nodes]
+        nodes = onward[2 * nodes + goes_right]
+    return nodes
+
+
 def _leaf_conditions(tree: Tree, width: int) -> tuple[np.ndarray, ...]:
     """For each leaf, the inputs tested above it, their intervals and the share of cover kept.
 

@@ -15,6 +15,8 @@ from creditloom.operators.preprocessing import Imputer
 
 logger = logging.getLogger(__name__)
 
+TimePolicy = Literal["fail", "keep", "drop"]
+
 BUSINESS_HOURS = (9, 17)
 TIME_STATUSES = ("valid", "absent", "zero_padded", "invalid")
 
@@ -30,9 +32,7 @@ def instant(rows: DataFrame, column: str = "start_time") -> Column:
     return times.parse_time(text)
 
 
-def parse_start_times(
-    transactions: DataFrame, on_invalid: Literal["fail", "keep", "drop"] = "keep"
-) -> DataFrame:
+def parse_start_times(transactions: DataFrame, on_invalid: TimePolicy = "keep") -> DataFrame:
     """Add ``started_at``, handling an unreadable ``start_time`` by one of three policies.
 
     ``fail`` stops the job at the first such row, ``keep`` leaves its time null, and ``drop``
@@ -56,7 +56,9 @@ def log_dropped_rows(count: int) -> None:
         logger.warning("Dropped %d transactions without a valid time.", count)
 
 
-def with_transaction_features(transactions: DataFrame) -> DataFrame:
+def with_transaction_features(
+    transactions: DataFrame, on_invalid: TimePolicy = "keep"
+) -> DataFrame:
     """Add calendar features and amount flags, as far as their source columns exist."""
 
     def flag(condition: Column) -> Column:
@@ -64,7 +66,7 @@ def with_transaction_features(transactions: DataFrame) -> DataFrame:
 
     features = {}
     if "start_time" in transactions.columns:
-        transactions = parse_start_times(transactions)
+        transactions = parse_start_times(transactions, on_invalid)
         started_at = F.col("started_at")
         hour = times.utc_hour(started_at)
         features.update(
@@ -95,17 +97,18 @@ def dates_to_epoch_days(rows: DataFrame, columns: Sequence[str] | None = None) -
     return Imputer.fit_medians(days, columns).transform(marked)
 
 
-def time_validity(transactions: DataFrame) -> DataFrame:
-    """Rows, customers and money for each of the four ``TIME_STATUSES``."""
+def time_validity(transactions: DataFrame, on_invalid: TimePolicy = "keep") -> DataFrame:
+    """Rows, customers and money that the policy lets pass, for each of the ``TIME_STATUSES``."""
     valid, absent, zero_padded, invalid = TIME_STATUSES
     text = F.col("start_time").cast("string")
     status = (
-        F.when(instant(transactions).isNotNull(), valid)
+        F.when(F.isnotnull("started_at"), valid)
         .when(text.isNull() | (text == ""), absent)
         .when(times.parse_padded_time(text).isNotNull(), zero_padded)
         .otherwise(invalid)
     )
-    by_status = transactions.groupBy(status.alias("time_status")).agg(
+    parsed = parse_start_times(transactions, on_invalid)
+    by_status = parsed.groupBy(status.alias("time_status")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("customer_id").alias("customer_count"),
         money_sum(finite("amount")).alias("amount_sum"),

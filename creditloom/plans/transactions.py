@@ -10,6 +10,7 @@ from creditloom.operators.columns import coerce_numeric, text_frequencies
 from creditloom.operators.encoding import CATEGORY_ENCODINGS, ENCODED_COLUMNS, TransactionEncoder
 from creditloom.operators.preprocessing import Imputer
 from creditloom.operators.transactions import (
+    TimePolicy,
     dates_to_epoch_days,
     time_validity,
     with_transaction_features,
@@ -23,19 +24,23 @@ _FILLED = (*MONEY_COLUMNS, *CATEGORY_ENCODINGS)
 _ENCODER_INPUTS = ("transaction_id", "start_time", *_FILLED)
 
 
-def time_validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_validity_report(
+    spark: SparkSession, data_dir: str, on_invalid: TimePolicy = "keep"
+) -> DataFrame:
     """Count the rows, customers and money behind valid, absent, padded and unreadable times.
 
-    All but the valid rows are what ``parse_start_times`` would fail on, keep as null or drop.
+    Under the policy ``keep`` this shows what ``fail`` would stop on and what ``drop`` would lose.
     """
-    return time_validity(read_transactions(spark, data_dir))
+    return time_validity(read_transactions(spark, data_dir), on_invalid)
 
 
-def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_features(
+    spark: SparkSession, data_dir: str, on_invalid: TimePolicy = "keep"
+) -> DataFrame:
     """Give each transaction its instant, calendar features and amount flags."""
     needed = ("transaction_id", "start_time", "amount")
     transactions = read_transactions(spark, data_dir, needed).select(*needed)
-    return with_transaction_features(transactions).drop("start_time", "amount")
+    return with_transaction_features(transactions, on_invalid).drop("start_time", "amount")
 
 
 def repair_dates_to_epoch_days(spark: SparkSession, data_dir: str) -> DataFrame:

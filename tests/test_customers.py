@@ -11,6 +11,7 @@ from creditloom.operators import customers
 from creditloom.operators.transactions import (
     dates_to_epoch_days,
     parse_start_times,
+    time_validity,
     with_transaction_features,
 )
 from creditloom.plans.customers import merge_customer_aggregates
@@ -76,6 +77,8 @@ def test_three_policies_for_an_unreadable_time(spark, caplog):
     assert "Dropped 1 transactions" in caplog.text
     with pytest.raises(PySparkException, match="Unreadable start_time: soon"):
         parse_start_times(rows, "fail").collect()
+    with pytest.raises(PySparkException, match="Unreadable start_time: soon"):
+        time_validity(rows, "fail").collect()
     with pytest.raises(ValueError, match="on_invalid"):
         parse_start_times(rows, "guess")
 

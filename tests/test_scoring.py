@@ -3,12 +3,14 @@
 import json
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.linalg import Vectors
 
 from creditloom.errors import MissingInputError, ModelTooLargeError
 from creditloom.execution import materialize, small_table
+from creditloom.functions.features import MODEL_FEATURES
 from creditloom.models import store
 from creditloom.models.risk_model import RiskModel
 from creditloom.operators.customers import complete_features
@@ -17,6 +19,7 @@ from creditloom.operators.profiles import expand_profiles
 from creditloom.operators.scoring import predict_records, with_probability
 from creditloom.plans import applications
 from creditloom.sources.requests import parse_records
+from tests import brute_force
 from tests.odd_tables import ODD_RECORDS, body
 from tests.support import frame, records
 
@@ -55,6 +58,17 @@ def test_forms_stand_for_six_months_of_payments(spark):
     assert records(expand_profiles(rows).select(*implied)) == expected
 
 
+def test_trees_of_any_size_send_ties_to_the_left(spark):
+    random, names = np.random.default_rng(0), MODEL_FEATURES[:5]
+    trees = tuple(brute_force.random_tree(random, 5, depth) for depth in (0, 1, 5, 10))
+    assert len(trees[2].cover) < 64 and len(trees[3].cover) > 256
+    inputs, all_known = random.integers(-3, 4, (60, 5)) / 2, np.ones((1, 5), bool)
+    rows = small_table(spark, inputs, ", ".join(f"{name} double" for name in names))
+    scored = frame(with_probability(rows, RiskModel("made up", "forest", names, trees=trees)))
+    expected = [np.mean([brute_force.tree_worths(t, x, all_known) for t in trees]) for x in inputs]
+    assert scored["risk_probability"].tolist() == pytest.approx(expected)
+
+
 def test_extreme_inputs_give_0_or_1(spark):
     names = ("total_amount", "avg_amount")
     model = RiskModel("steep", "logistic", names, coefficients=(10.0, -10.0))
