@@ -1,7 +1,7 @@
 """The tables behind histograms, density curves and scatter plots: small for inputs of any size."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +16,18 @@ from creditloom.operators.quantiles import value_ranges
 _KERNEL_REACH = 39
 
 
-def histograms(rows: DataFrame, wanted: Sequence[tuple[str, int]]) -> DataFrame:
+def histograms(
+    rows: DataFrame,
+    wanted: Sequence[tuple[str, int]],
+    ranges: Mapping[str, tuple[float, float]] | None = None,
+) -> DataFrame:
     """Equal-width histograms for (column, number of bins) pairs, empty bins included.
 
-    A constant column spans half a unit to either side; one without values gives no rows.
+    A constant column spans half a unit to either side; one without values gives no rows. Passing
+    the columns' ``ranges`` saves a scan.
     """
-    ranges = value_ranges(rows, sorted({name for name, _ in wanted}))
+    if ranges is None:
+        ranges = value_ranges(rows, sorted({name for name, _ in wanted}))
     wanted = [(name, bins) for name, bins in wanted if name in ranges]
     positions = [equal_width_bin(finite(name), *ranges[name], bins) for name, bins in wanted]
     binned = rows.select(F.posexplode(F.array(*positions)).alias("chart_no", "bin_no"))

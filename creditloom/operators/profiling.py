@@ -23,13 +23,17 @@ CATEGORY_LIMIT = 20
 _SKETCH_BITS = 14
 
 
-def column_overview(rows: DataFrame) -> DataFrame:
-    """Each column's type and kind, and how many of its values are null, NaN or infinite."""
+def column_overview(rows: DataFrame, value_counts: Mapping[str, int] | None = None) -> DataFrame:
+    """Each column's type and kind, and how many of its values are null, NaN or infinite.
+
+    Columns whose ``value_counts`` are already known are not read again.
+    """
     total = F.count("*")
 
     def line(field: StructField) -> tuple:
         kind = cols.column_kind(field)
-        missing = total - F.count(finite(field.name) if kind == cols.NUMERIC else field.name)
+        counted = F.count(finite(field.name) if kind == cols.NUMERIC else field.name)
+        missing = total - (value_counts or {}).get(field.name, counted)
         described = (field.name, field.dataType.simpleString(), kind, cols.is_date_like(field))
         return *described, total, missing, F.try_divide(100 * missing, total)
 
@@ -92,11 +96,11 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(inline_rows(map(line, columns), fields))
 
 
-def category_counts(rows: DataFrame, limit: int = CATEGORY_LIMIT) -> DataFrame:
-    """Ranked value counts of every text column that has fewer than ``limit`` distinct values.
+def possible_categories(rows: DataFrame, limit: int = CATEGORY_LIMIT) -> list[str]:
+    """The text columns that may have fewer than ``limit`` distinct values, without a shuffle.
 
-    Ids and free text are ruled out first, so that their values are never shuffled: every value sets
-    one of 64 bits by its hash, and a column has at least as many values as bits are set.
+    Every value sets one of 64 bits by its hash, and a column has at least as many values as bits
+    are set. That rules out ids and free text, but never a category.
     """
     texts = cols.columns_of_kind(rows, cols.TEXT)
 
@@ -105,9 +109,15 @@ def category_counts(rows: DataFrame, limit: int = CATEGORY_LIMIT) -> DataFrame:
         return F.bit_count(F.bit_or(F.when(F.isnotnull(name), bit)))
 
     (bounds,) = rows.agg(F.array(*map(bits_set, texts))).first()
-    plausible = [name for name, at_least in zip(texts, bounds) if at_least and at_least < limit]
+    return [name for name, at_least in zip(texts, bounds) if at_least and at_least < limit]
+
+
+def category_counts(
+    rows: DataFrame, candidates: Sequence[str], limit: int = CATEGORY_LIMIT
+) -> DataFrame:
+    """Ranked value counts of those :func:`possible_categories` that do stay below ``limit``."""
     column = Window.partitionBy("column_name")
-    ranked = cols.text_frequencies(rows, plausible).withColumns(
+    ranked = cols.text_frequencies(rows, candidates).withColumns(
         {
             "category_rank": F.row_number().over(column.orderBy(F.desc("row_count"), "category")),
             "_categories": F.count("*").over(column),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.execution import materialize, run_together, small_table
+from creditloom.execution import materialize, small_table
 from creditloom.operators import charts, profiling
 from creditloom.operators.columns import TEXT, available_columns, columns_of_kind
 from creditloom.operators.quantiles import approximate_quantiles
@@ -29,21 +29,25 @@ def explore_transactions(
     """Publish the whole report as CSV tables, and return the summary statistics per column."""
     rows = read_transactions(spark, data_dir, required=())
     measures = available_columns(rows, MEASURES)
-    quartiles, histograms, categories = run_together(
-        spark,
-        [
-            lambda: profiling.quartiles_of(rows, measures),
-            lambda: charts.histograms(rows, [each for each in HISTOGRAMS if each[0] in measures]),
-            lambda: profiling.category_counts(rows),
-        ],
-    )
+    quartiles = profiling.quartiles_of(rows, measures)
     numbers = profiling.describe_numbers(rows, quartiles)
     texts = profiling.describe_text(rows, columns_of_kind(rows, TEXT))
+    summary = materialize(numbers.unionByName(texts, allowMissingColumns=True))
+
+    # The other tables build on the summary, which saves them scans of the wide text columns.
+    lines = summary.collect()
+    counts = {line.column_name: line.value_count for line in lines}
+    ranges, categories = {}, []
+    for line in lines:
+        if line.min_value is not None:
+            ranges[line.column_name] = line.min_value, line.max_value
+        elif line.kind == TEXT and line.distinct_count < profiling.CATEGORY_LIMIT:
+            categories.append(line.column_name)
     tables = {
-        "summary_statistics": materialize(numbers.unionByName(texts, allowMissingColumns=True)),
-        "column_overview": profiling.column_overview(rows),
-        "histograms": histograms,
-        "category_counts": categories,
+        "summary_statistics": summary,
+        "column_overview": profiling.column_overview(rows, counts),
+        "histograms": charts.histograms(rows, HISTOGRAMS, ranges),
+        "category_counts": profiling.category_counts(rows, categories),
         "correlation_matrix": profiling.correlation_matrix(rows, measures),
         "box_and_outlier_summary": profiling.box_summary(rows, quartiles),
     }
@@ -72,7 +76,8 @@ def amount_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the values of the text columns that turn out to be categories."""
-    return profiling.category_counts(read_transactions(spark, data_dir, required=()))
+    rows = read_transactions(spark, data_dir, required=())
+    return profiling.category_counts(rows, profiling.possible_categories(rows))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
