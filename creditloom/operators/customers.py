@@ -152,15 +152,20 @@ def complete_features(rows: DataFrame) -> DataFrame:
     return rows.withColumns(doubles).withColumns(derived)
 
 
+def usable_labels(labels: DataFrame) -> DataFrame:
+    """The ids whose ``is_high_risk`` is 0 or 1, with that label."""
+    return labels.select("customer_id", "is_high_risk").where(F.col("is_high_risk").isin(0, 1))
+
+
 def with_labels(customers: DataFrame, labels: DataFrame) -> DataFrame:
     """Attach ``is_high_risk``, 0 for customers without a label, and ``has_label``."""
-    joined = customers.join(labels.select("customer_id", "is_high_risk"), "customer_id", "left")
+    joined = customers.join(usable_labels(labels), "customer_id", "left")
     return joined.withColumn("has_label", F.isnotnull("is_high_risk")).fillna(0, ["is_high_risk"])
 
 
 def labelled_only(customers: DataFrame, labels: DataFrame) -> DataFrame:
     """The customers that have a label, with ``is_high_risk``. Both sides hold an id once."""
-    return customers.join(labels.select("customer_id", "is_high_risk").dropna(), "customer_id")
+    return customers.join(usable_labels(labels), "customer_id")
 
 
 def behaviour_profiles(transactions: DataFrame, month_days: int = 30) -> DataFrame:

@@ -14,6 +14,7 @@ from creditloom.execution import materialize
 from creditloom.functions.credit import HIGH_RISK_FROM
 from creditloom.functions.expressions import constant, inline_rows
 from creditloom.functions.numbers import equal_width_bin, finite, ratio_or_zero, sort_precision
+from creditloom.operators.customers import usable_labels
 from creditloom.operators.lookups import lookup_join
 from creditloom.operators.ordering import rank_report, running_totals
 
@@ -25,7 +26,7 @@ METRICS = ("accuracy", "precision_score", "recall_score", "f1_score", "roc_auc")
 def label_scores(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """The entries of a score log that have a usable score and a labelled customer."""
     usable = scores.where(finite("score").isNotNull())
-    return lookup_join(usable, labels.select("customer_id", "is_high_risk").dropna(), "customer_id")
+    return lookup_join(usable, usable_labels(labels), "customer_id")
 
 
 def confusion_matrix(

@@ -37,6 +37,7 @@ def lookup_join(
 
     frequencies = facts.select(key).sample(_KEY_SAMPLE_FRACTION, seed=0).groupBy(key).count()
     most_frequent = frequencies.orderBy(F.desc("count")).limit(HOT_KEYS)
+    # Both broadcasts hold at most HOT_KEYS rows; no other key has over 1 / HOT_KEYS of the sample.
     hot_keys = F.broadcast(materialize(most_frequent.select(F.col(key).alias("_hot_key"))))
     is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
     hot_dimension = F.broadcast(dimension.join(hot_keys, is_hot, "left_semi"))

@@ -123,15 +123,14 @@ def decide(rows: DataFrame, model: Scorer, policy: CreditPolicy = STANDARD_POLIC
 def portfolio_totals(decisions: DataFrame) -> DataFrame:
     """Exposure and expected loss per band, and over ``All``; the rate is weighted by limit."""
     limit = F.col("credit_limit")
+    mean_rate = F.try_divide(F.sum(limit * F.col("interest_rate")), F.sum(limit))
     totals = decisions.rollup("category").agg(
         F.count("*").alias("customer_count"),
         F.count_if("is_high_risk").alias("high_risk_count"),
         F.avg("risk_probability").alias("mean_pd"),
         F.sum(limit).alias("total_limit"),
         F.sum("expected_loss").alias("total_expected_loss"),
-        F.try_divide(F.sum(limit * F.col("interest_rate")), F.sum(limit)).alias(
-            "mean_interest_rate"
-        ),
+        mean_rate.alias("mean_interest_rate"),
     )
     return totals.fillna("All", ["category"])
 

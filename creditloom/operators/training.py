@@ -25,8 +25,8 @@ from creditloom.operators.scoring import score_with_each
 logger = logging.getLogger(__name__)
 
 LABEL = "is_high_risk"
-# Fits run hundreds of small jobs, so a task should neither idle nor outgrow its executor's cache.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 2_000, 1_000_000
+# Fits run hundreds of short jobs, so small tables get few tasks and large ones grow by the task.
+_SMALL_TASK_ROWS, _MOST_SMALL_TASKS, _FULL_TASK_ROWS = 2_000, 8, 500_000
 
 
 @dataclass(frozen=True)
@@ -120,10 +120,10 @@ def as_examples(
     """Materialize ``size`` labelled rows in the form that learners take.
 
     MLlib draws its samples by position. Laying the rows out by their unique ``key`` makes a fit
-    independent of the input's order, and the same again after the loss of an executor.
+    independent of the input's order, of the cluster's size and of the loss of an executor.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, size // _MIN_ROWS_PER_TASK), math.ceil(size / _MAX_ROWS_PER_TASK), 1)
+    small_tasks = min(size // _SMALL_TASK_ROWS, _MOST_SMALL_TASKS)
+    tasks = max(small_tasks, math.ceil(size / _FULL_TASK_ROWS), 1)
     ordered = rows.repartition(tasks, *key).sortWithinPartitions(*key)
     assembler = VectorAssembler(inputCols=list(feature_names), outputCol="features")
     examples = assembler.transform(ordered).select(

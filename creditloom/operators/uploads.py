@@ -69,14 +69,18 @@ class Uploads:
 
     def targets(self) -> DataFrame:
         """Per file: the best column to take a target from, and the size of each class under it."""
-        source, target = F.lit("none"), F.lit(None)
+        source, position = F.lit("none"), F.lit(-1)
         for name in reversed(TARGET_SOURCES):
-            own_target = target_from(name, parse_number(_cell(name)))
             source = F.when(_has_column(name), name).otherwise(source)
-            target = F.when(_has_column(name), own_target).otherwise(target)
+            position = F.when(_has_column(name), _position(name)).otherwise(position)
+        targets = [
+            F.when(F.col("source") == name, target_from(name, F.col("value")))
+            for name in TARGET_SOURCES
+        ]
         counts = (
             self.records.where("well_formed")
-            .select("file_id", target.alias("target"))
+            .withColumns({"source": source, "value": parse_number(F.get("cells", position))})
+            .select("file_id", F.coalesce(*targets).alias("target"))
             .groupBy("file_id")
             .agg(
                 F.count_if(F.col("target") == 1).alias("bad_count"),

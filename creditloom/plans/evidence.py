@@ -11,7 +11,7 @@ from creditloom.functions.features import MODEL_FEATURES
 from creditloom.functions.times import utc_month
 from creditloom.operators.binning import Binning, quantile_levels
 from creditloom.operators.columns import NUMERIC, available_columns, columns_of_kind
-from creditloom.operators.customers import labelled_only
+from creditloom.operators.customers import labelled_only, usable_labels
 from creditloom.operators.evaluation import evaluate
 from creditloom.operators.lookups import lookup_join
 from creditloom.operators.quantiles import approximate_quantiles
@@ -33,6 +33,10 @@ from creditloom.sources.tables import read_table, read_transactions, write_parqu
 
 # Numbers that stand for a class, which quantile bins would lump together.
 FLAGS_AND_CODES = ("is_weekend", "is_credit", "country_code", "pricing_strategy")
+_MONTHLY_QUALITY = (
+    "month_start date, in_history boolean, row_count bigint, bad_rate double, mean_score double, "
+    "roc_auc double"
+)
 
 
 def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +52,7 @@ def woe_equal_width_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def woe_by_customer_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the transaction features' WoE against the payer's risk label instead of fraud."""
-    labels = read_table(spark, data_dir, RISK_LABELS).select("customer_id", TARGET)
+    labels = usable_labels(read_table(spark, data_dir, RISK_LABELS))
     transactions = read_transactions(spark, data_dir, ["customer_id"]).drop(TARGET)
     joined = lookup_join(with_transaction_features(transactions), labels, "customer_id")
     # The fit takes several passes over a few columns each, and none should repeat the join.
@@ -123,18 +127,20 @@ def scorecard_out_of_time(
 ) -> DataFrame:
     """Fit bins and scorecard on the loads before ``history_end``, and measure them month by month.
 
-    Later months show how the saved model does on transactions that it has never seen.
+    Later months show how the saved model does on transactions that it has never seen. There are no
+    rows if the history lacks a class.
     """
     rows = _targeted_transactions(spark, data_dir, ["loaded_at"]).withColumns(
         {"month_start": utc_month(F.col("loaded_at")), "in_history": ~loaded_from(history_end)}
     )
     history = rows.where("in_history")
     encoder = fit_candidates(history)
-    scored = rows.withColumn("score", F.lit(0.0)).limit(0)
-    if scorecard := Scorecard.fit(history, encoder, list(encoder.selected_columns())):
-        folder = OutputFolder.for_job(spark, "scorecard_out_of_time", output_dir).path("model")
-        scorecard.save(folder)
-        scored = Scorecard.load(spark, folder).transform(rows.dropna(subset=TARGET))
+    scorecard = Scorecard.fit(history, encoder, list(encoder.selected_columns()))
+    if scorecard is None:
+        return small_table(spark, [], _MONTHLY_QUALITY)
+    folder = OutputFolder.for_job(spark, "scorecard_out_of_time", output_dir).path("model")
+    scorecard.save(folder)
+    scored = Scorecard.load(spark, folder).transform(rows.dropna(subset=TARGET))
     groups = ("month_start", "in_history")
     metrics = evaluate(scored, groups)
     return metrics.select(*groups, "row_count", "bad_rate", "mean_score", "roc_auc")

@@ -82,8 +82,7 @@ def rank_frozen_segments(
     points = segments.with_cluster_axes(clean_rfm(spark, data_dir))
     found = segments.segment_by_centres(points, centres)
     output = OutputFolder.for_job(spark, "rank_frozen_segments", output_dir)
-    labels = found.customers.select("customer_id", "cluster_no", "is_high_risk")
-    output.parquet("risk_labels", labels)
+    output.csv(risk_labels=found.customers.select("customer_id", "cluster_no", "is_high_risk"))
     return found.clusters
 
 
