@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditloom.functions.expressions import inline_rows
+from creditloom.functions.expressions import constant, inline_rows
 from creditloom.functions.numbers import finite
 
 NUMERIC, TEXT, TIME, OTHER = "numeric", "text", "time", "other"
@@ -54,9 +54,11 @@ def stack_numbers(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def text_frequencies(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The ``row_count`` of every non-null ``category`` of each ``column_name``."""
-    cells = [(name, F.col(name)) for name in columns]
-    stacked = rows.select(inline_rows(cells, "column_name string, category string")).dropna()
-    return stacked.groupBy("column_name", "category").agg(F.count("*").alias("row_count"))
+    columns = list(columns)
+    cells = F.posexplode(F.array(*columns).cast("array<string>")).alias("column_no", "category")
+    counts = rows.select(cells).dropna().groupBy("column_no", "category").count()
+    name = constant(columns, "array<string>")[F.col("column_no")]
+    return counts.select(name.alias("column_name"), "category", F.col("count").alias("row_count"))
 
 
 def most_frequent() -> Column:

@@ -31,8 +31,8 @@ def valid_records(requests: DataFrame) -> DataFrame:
 def parse_batches(batches: DataFrame) -> DataFrame:
     """Read each element of each batch's ``customers`` as :func:`parse_records` does.
 
-    A row has the ``batch_id``, its ``item_no`` from 1 and the element as ``body``. A batch that is
-    empty or unreadable gives one row with item 0, the whole body and that ``batch_problem``.
+    A row has the ``batch_id``, its ``item_no`` from 1 and, if it has faults, its ``body``. An empty
+    or unreadable batch gives one row with item 0, the whole body and that ``batch_problem``.
     """
     members = formats.json_members(formats.tag_json_strings(F.col("body")), ["customers"])
     elements, token, problem = F.col("elements"), F.col("token"), F.col("batch_problem")
@@ -45,13 +45,11 @@ def parse_batches(batches: DataFrame) -> DataFrame:
         "batch_id", "body", problem, F.posexplode_outer(elements).alias("item_no", "token")
     )
     # Batches differ in size by orders of magnitude, so their records are dealt out anew.
-    dealt = items.repartition("batch_id", "item_no").withColumns(
-        {
-            "item_no": F.zeroifnull(F.col("item_no") + 1),
-            "body": F.coalesce("body", formats.json_text(token)),
-        }
-    )
-    return _with_record(dealt, F.when(token.startswith("{"), token)).drop("token")
+    dealt = items.repartition("batch_id", "item_no")
+    records = _with_record(dealt, F.when(token.startswith("{"), token))
+    body = F.coalesce("body", F.when(F.size("faults") > 0, formats.json_text(token)))
+    item_no = F.zeroifnull(F.col("item_no") + 1)
+    return records.withColumns({"item_no": item_no, "body": body}).drop("token")
 
 
 def _with_record(rows: DataFrame, tagged: Column) -> DataFrame:
