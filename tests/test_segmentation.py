@@ -126,3 +126,11 @@ def test_grid_and_agreement_describe_the_same_labels(spark, odd_data):
     expected = in_segments["known"].agg(["size", "count", "mean"]).reset_index().to_numpy()
     found = np.array(records(segmentation.proxy_label_agreement(spark, odd_data)), float)
     assert found == pytest.approx(expected, nan_ok=True)
+
+
+def test_frozen_segments_publish_every_customer_under_their_cluster(spark, odd_data, tmp_path):
+    clusters = segmentation.rank_frozen_segments(spark, odd_data, tmp_path)
+    published = read_table(spark, tmp_path, RISK_LABELS)
+    counted = published.groupBy(published["cluster_no"].cast("int"), "is_high_risk").count()
+    expected = clusters.select("cluster_no", "is_high_risk", "customer_count")
+    assert records(counted) == records(expected)

@@ -1,6 +1,7 @@
 """Reading, writing and the stored summary table. The odd cell values are made up."""
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -117,6 +118,13 @@ def test_cluster_without_a_shared_folder_is_refused(master):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_own_shared_folder_is_made_only_on_one_machine_without_the_setting():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///a"})
+    assert storage.shared_folder(configured) == "hdfs:///a"
+    assert Path(storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))).is_dir()
+
+
 def test_every_uploaded_record_is_loaded_or_quarantined(spark, odd_data, tmp_path):
     loaded = ingest_transaction_files(spark, odd_data, tmp_path)
     quarantine = frame(spark.read.parquet(f"{tmp_path}/quarantine.parquet"))
