@@ -2,15 +2,45 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.errors import MissingInputError
 from creditloom.execution import spread
-from creditloom.llm import chat, html_text, token_counts, vector_search
+from creditloom.llm import (
+    chat,
+    fingerprints,
+    html_text,
+    jaccard_join,
+    mixing,
+    quality,
+    sentence_pieces,
+    substring_dedup,
+    token_counts,
+    vector_search,
+)
+from creditloom.llm.arrays import WORD_PATTERN
 from creditloom.sources.storage import child_path
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+
+# The production mixture: the domain of each source, and the weights on the three levels.
+DOMAIN_SOURCES = {
+    "books": ("src1", "src2", "src3", "src4"),
+    "news": ("src5", "src6", "src7", "src8", "src9"),
+    "science": ("src10", "src11"),
+}
+OTHER_DOMAIN = "web"
+MIXTURE = mixing.Recipe(
+    weights={
+        "domain": {"web": 0.40, "books": 0.25, "news": 0.15, "science": 0.20},
+        "lang": {"en": 5.0, "de": 2.0, "fr": 2.0, "es": 1.5},
+        "source": {"src0": 3.0},
+    },
+    corpus_share=0.8,
+    max_epochs=3,
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,6 +56,13 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def mixture_levels() -> dict[str, Column]:
+    """A document's domain, language and source."""
+    listed = (F.when(F.col("source").isin(*names), name) for name, names in DOMAIN_SOURCES.items())
+    domain = F.coalesce(*listed, F.lit(OTHER_DOMAIN))
+    return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
+
+
 def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every conversation that no other one continues or repeats, with its trained spans."""
     return chat.format_chats(read_corpus_table(spark, data_dir, "conversations"))
@@ -45,6 +82,20 @@ def nearest_embeddings(
     return vector_search.search_index(vector_search.build_index(vectors), queries, k)
 
 
+def deduplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every passage of 50 words that an earlier document has, and report what is left."""
+    docs = spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kept_words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN), 0)
+    return substring_dedup.remove_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.array_join(kept_words, " "), 256).alias("kept_sha256")
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard index of 0.75 or more."""
+    return jaccard_join.similarity_classes(spread(read_corpus_table(spark, data_dir, "documents")))
+
+
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     pages = spread(read_corpus_table(spark, data_dir, "pages"))
@@ -62,3 +113,35 @@ def count_document_tokens(
         "n_tokens",
         (F.col("n_tokens") > context_tokens).alias("over_limit"),
     )
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the production mixture, with one row for each time that a document is read."""
+    levels = mixture_levels()
+    mixed = mixing.mix_sources(read_corpus_table(spark, data_dir, "documents"), levels, MIXTURE)
+    nodes = (node.alias(name) for name, node in levels.items())
+    return mixed.select("doc_id", *nodes, "epoch", "n_tokens")
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document."""
+    docs = spread(read_corpus_table(spark, data_dir, "documents"))
+    return fingerprints.with_fingerprints(docs).select("doc_id", "fingerprint")
+
+
+def select_quality_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document against those labelled as good, and decide whether to keep it."""
+    docs = spread(read_corpus_table(spark, data_dir, "documents"))
+    return quality.fit_selection(docs, read_corpus_table(spark, data_dir, "labels")).decisions()
+
+
+def encode_document_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document to SentencePiece ids, and check that they decode to its text."""
+    model = tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir)
+    docs = spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    decoded = sentence_pieces.decode(F.col("ids"), model)
+    return sentence_pieces.encode_documents(docs, model).select(
+        "doc_id", "n_tokens", "ids", (decoded == F.coalesce("text", F.lit(""))).alias("round_trip")
+    )
