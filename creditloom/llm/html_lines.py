@@ -22,11 +22,11 @@ UNSEEN_TAGS = frozenset(
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words by which class, id and role attributes mark the furniture around an article.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog foot footer header "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
+    "comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
+    "discussion foot footer gdpr header login masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo recommended related replies reply respond share sharing "
+    "side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # An element that starts closes these open ones, whose end tags are optional.
 _IMPLIED_ENDS = {
@@ -55,11 +55,18 @@ class Element:
     parent: "Element | None" = None
     container: "Element | None" = None
     article: "Element | None" = None
+    furniture: "Element | None" = None
+    is_main: bool = False
     is_unseen: bool = False
-    is_furniture: bool = False
+    wraps_page: bool = False
     first: int = 0
     stop: int = 0
 
+    @property
+    def is_furniture(self) -> bool:
+        """Whether it lies in a menu, an advert, a comment or the like."""
+        return self.furniture is not None and not self.furniture.wraps_page
+
 
 @dataclass(slots=True)
 class Line:
@@ -129,20 +136,22 @@ class _LineReader(HTMLParser):
         return self._stack[-1].is_unseen and not self._blocks[-1].is_unseen
 
     def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
-        parent = self._stack[-1]
+        parent, is_block = self._stack[-1], tag in _BLOCK_TAGS and not self._in_unseen_inline()
         element = Element(tag, attributes.get("class") or "", parent, first=len(self.lines))
-        is_main = tag == "main" or attributes.get("role") == "main"
-        is_marked = tag in FURNITURE_TAGS or _is_named_furniture(tag, attributes)
-        is_headline = tag in HEADING_TAGS and _heads_article(parent.container)
         element.container = element if tag in CONTAINER_TAGS else parent.container
         element.article = element if tag == "article" else parent.article
-        element.is_furniture = (parent.is_furniture or is_marked) and not (is_main or is_headline)
-        element.is_unseen = (
-            parent.is_unseen or _is_hidden(tag, attributes) or (is_marked and tag not in _BLOCK_TAGS)
-        )
+        element.furniture, element.is_main = parent.furniture, parent.is_main
+        if tag == "main" or attributes.get("role") == "main":
+            element.furniture, element.is_main = None, True
+        elif tag in FURNITURE_TAGS or _is_named_furniture(tag, attributes):
+            element.furniture = element
+        elif tag in HEADING_TAGS and parent.is_furniture and not parent.furniture.parent.is_furniture:
+            _rescue_heading(element)
+        is_inline_furniture = element.furniture is element and not is_block
+        element.is_unseen = parent.is_unseen or is_inline_furniture or _is_hidden(tag, attributes)
         self._stack.append(element)
         self._open_tags[tag] += 1
-        if tag in _BLOCK_TAGS and not (parent.is_unseen and not self._blocks[-1].is_unseen):
+        if is_block:
             self._blocks.append(element)
 
     def _close(self, tag: str) -> None:
@@ -178,7 +187,10 @@ def _is_named_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
     return not FURNITURE_WORDS.isdisjoint(map(str.lower, words))
 
 
-def _heads_article(container: Element) -> bool:
-    """Whether this is an article's own header, whose headline belongs to the text."""
-    is_header = container.tag == "header" or "header" in container.classes
-    return is_header and container.article is not None and not container.parent.is_furniture
+def _rescue_heading(heading: Element) -> None:
+    """A headline shows that a form wraps the whole page, and stays if it is in an article's header."""
+    around = heading.furniture
+    if around.tag == "form" and heading.tag == "h1":
+        around.wraps_page = True
+    elif around.article and (around.tag == "header" or "header" in around.classes):
+        heading.furniture = None

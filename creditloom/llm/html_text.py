@@ -7,6 +7,7 @@ to the bounds of its element, so that headings and short paragraphs stay with th
 """
 
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,11 @@ from creditloom.llm.html_lines import HEADING_TAGS, Element, Line, read_lines
 
 SMOOTHING_LINES = 1.0
 _MAX_LINK_SHARE = 0.6
+# How much more a line says about where the content is if it is dense, or marked as content.
+_DENSE_WEIGHT, _MARKED_WEIGHT = 4, 8
+# With fewer characters per tag than this, a line outside the core ends the region.
+_MIN_TRAILING_RATIO = 2
+_PAGE_TAGS = ("", "html", "body")
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> DataFrame:
@@ -39,13 +45,12 @@ def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> D
 def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     """The main text of one page."""
     lines = read_lines(html)
-    ratios = np.array([_own_chars(line) / max(line.tags, 1) for line in lines])
+    ratios = np.array([_ratio(line) for line in lines])
     if not ratios.any():
         return ""
     density = gaussian_smooth(np.log1p(ratios), smoothing) * (ratios > 0)
-    dense = [lines[number] for number in np.flatnonzero(density >= split_threshold(density))]
-    region = lines[_content_region(lines, dense)]
-    return " ".join(line.text for line in region if _is_prose(line))
+    core = _densest_holder(lines, density >= split_threshold(density))
+    return " ".join(line.text for line in lines[_region_around(core, lines)] if _is_prose(line))
 
 
 def gaussian_smooth(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -72,6 +77,10 @@ def _own_chars(line: Line) -> int:
     return 0 if line.block.is_furniture else len(line.text) - line.link_chars
 
 
+def _ratio(line: Line) -> float:
+    return _own_chars(line) / max(line.tags, 1)
+
+
 def _is_prose(line: Line) -> bool:
     is_links = line.link_chars > _MAX_LINK_SHARE * len(line.text)
     is_sentence = line.block.tag == "p" and line.link_chars < len(line.text)
@@ -79,39 +88,67 @@ def _is_prose(line: Line) -> bool:
     return not line.block.is_furniture and (may_link or not is_links)
 
 
-def _content_region(lines: list[Line], dense: list[Line]) -> slice:
-    """The lines of the article, or of the run of like containers, with the most dense text."""
-    weights = Counter()
-    for line in dense:
-        weights[_family(line.block)] += _own_chars(line)
-    heaviest = max(weights, key=weights.get)
-    members = [_holder(line.block) for line in lines if _family(line.block) == heaviest]
-    if not members[0].classes and members[0].tag != "section":
-        # Nameless siblings need not be alike: only those from the first to the last dense one count.
-        members = [_holder(line.block) for line in dense if _family(line.block) == heaviest]
-    first, stop = members[0].first, members[-1].stop
-    while first and _continues(lines[first - 1], lines[first], heaviest, may_head=True):
-        first -= 1
-    while stop < len(lines) and _continues(lines[stop], lines[stop - 1], heaviest, may_head=False):
-        stop += 1
-    return slice(first, stop)
-
-
-def _continues(line: Line, edge: Line, family: tuple, may_head: bool) -> bool:
-    """Whether ``line`` is the region's headline, or one more paragraph written as a container."""
-    if not _is_prose(line):
-        return False
-    if line.block.tag in HEADING_TAGS:
-        return may_head and line.block.container.stop > edge.block.first and not edge.block.article
-    blocks = (line.block, edge.block)
-    return all(block is _holder(block) and _family(block) == family for block in blocks)
-
-
-def _holder(block: Element) -> Element:
-    return block.article or block.container
-
-
-def _family(block: Element) -> tuple:
-    """An article stands alone; other containers go with their siblings of one tag and class."""
-    holder = _holder(block)
-    return (holder,) if block.article else (holder.parent, holder.tag, holder.classes)
+def _densest_holder(lines: list[Line], is_dense: np.ndarray) -> Element:
+    """The article or container with the most dense text; a headline or main element adds weight."""
+    weights, headed, follows_headline = Counter(), set(), False
+    for line, dense in zip(lines, is_dense.tolist()):
+        if line.block.is_furniture:
+            continue
+        holder = _holder(line)
+        weights[holder] += _own_chars(line) * _DENSE_WEIGHT**dense
+        if follows_headline and _is_prose(line):
+            headed.add(holder)
+        follows_headline = line.block.tag == "h1"
+
+    def weight(holder: Element) -> int:
+        marks = (holder in headed) + (holder.tag == "article") + holder.is_main
+        return weights[holder] * _MARKED_WEIGHT**marks
+
+    return max(weights, key=weight)
+
+
+def _region_around(core: Element, lines: list[Line]) -> slice:
+    """An article is a region as it stands. A container takes in like siblings and its headline."""
+    if core.tag in _PAGE_TAGS:
+        own = [number for number, line in enumerate(lines) if _holder(line) is core]
+        return slice(own[0], own[-1] + 1)
+    if core.tag == "article":
+        return slice(core.first, core.stop)
+
+    def reach(start: int, step: int, belongs: Callable[[Line], bool]) -> int:
+        """The last line from ``start`` on that is reached over furniture and lines that belong."""
+        for number in range(start + step, len(lines) if step > 0 else -1, step):
+            if not lines[number].block.is_furniture:
+                if not (_is_prose(lines[number]) and belongs(lines[number])):
+                    break
+                start = number
+        return start
+
+    has_headline = any(line.block.tag == "h1" for line in lines[core.first : core.stop])
+    is_part = core.tag == "section" or not has_headline
+
+    def is_alike(line: Line) -> bool:
+        other = _holder(line)
+        return is_part and (other.parent, other.tag, other.classes) == (core.parent, core.tag, core.classes)
+
+    first, last = reach(core.first, -1, is_alike), reach(core.stop - 1, 1, is_alike)
+    frame = core.parent.container
+    while frame.first >= first and frame.tag not in _PAGE_TAGS:
+        frame = frame.parent.container
+    above = range(first - 1, max(reach(first, -1, _is_prose), frame.first) - 1, -1)
+    headline = next((number for number in above if _is_headline(lines[number], number + 1 == first)), None)
+    if has_headline or headline is None:
+        return slice(first, last + 1)
+    if frame.tag not in _PAGE_TAGS:
+        # The element that holds both headline and core is the article, as far as it reads as text.
+        end = min(reach(last, 1, lambda line: _ratio(line) >= _MIN_TRAILING_RATIO), frame.stop - 1)
+        last = end - (end > last and lines[end].block.tag in HEADING_TAGS)
+    return slice(headline, last + 1)
+
+
+def _is_headline(line: Line, is_adjacent: bool) -> bool:
+    return line.block.tag in (HEADING_TAGS if is_adjacent else ("h1",)) and _is_prose(line)
+
+
+def _holder(line: Line) -> Element:
+    return line.block.article or line.block.container
