@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 # HTML elements by what they mean for reading a page.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT_BLOCK_TAGS = HEADING_TAGS | frozenset(
     "address blockquote caption dd dl dt figcaption figure hgroup hr li ol p pre summary ul".split()
@@ -48,7 +50,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element: where it lies, what it inherits, and the lines from first to stop that it spans."""
+    """Where an element lies, what it inherits, and the lines from first to stop that it spans."""
 
     tag: str
     classes: str = ""
@@ -145,7 +147,7 @@ class _LineReader(HTMLParser):
             element.furniture, element.is_main = None, True
         elif tag in FURNITURE_TAGS or _is_named_furniture(tag, attributes):
             element.furniture = element
-        elif tag in HEADING_TAGS and parent.is_furniture and not parent.furniture.parent.is_furniture:
+        elif tag in HEADING_TAGS and parent.is_furniture:
             _rescue_heading(element)
         is_inline_furniture = element.furniture is element and not is_block
         element.is_unseen = parent.is_unseen or is_inline_furniture or _is_hidden(tag, attributes)
@@ -188,8 +190,10 @@ def _is_named_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
 
 
 def _rescue_heading(heading: Element) -> None:
-    """A headline shows that a form wraps the whole page, and stays if it is in an article's header."""
+    """A headline in a form shows that it wraps the page; one in an article's header stays."""
     around = heading.furniture
+    if around.parent.is_furniture:
+        return
     if around.tag == "form" and heading.tag == "h1":
         around.wraps_page = True
     elif around.article and (around.tag == "header" or "header" in around.classes):

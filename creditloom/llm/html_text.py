@@ -28,17 +28,17 @@ _PAGE_TAGS = ("", "html", "body")
 def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> DataFrame:
     """Add text, the article in each whole ``html``, and n_chars, its length in code points.
 
-    ``smoothing`` is the kernel's standard deviation in lines. Blocks are joined by one space. A page
-    that is null, empty or all furniture gives an empty text, and broken markup is read as far as it
-    goes. Every row is read on its own, repeated or not, without a shuffle. Columns named text or
-    n_chars are replaced, and all others pass through.
+    ``smoothing`` is the kernel's standard deviation in lines. Blocks are joined by one space. A
+    page that is null, empty or all furniture gives an empty text, and broken markup is read as far
+    as it goes. Every row is read on its own, repeated or not, without a shuffle. Columns named text
+    or n_chars are replaced, and all others pass through.
     """
 
     @F.arrow_udf("string")
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array((main_text(html.as_py() or "", smoothing) for html in htmls), pa.string())
 
-    extracted = pages.withColumn("text", extract(F.col("html").cast("string")))
+    extracted = pages.withColumn("text", extract(F.make_valid_utf8(F.col("html").cast("string"))))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -108,46 +108,49 @@ def _densest_holder(lines: list[Line], is_dense: np.ndarray) -> Element:
 
 
 def _region_around(core: Element, lines: list[Line]) -> slice:
-    """An article is a region as it stands. A container takes in like siblings and its headline."""
+    """The core's lines. Without a headline of its own, it is taken for a part of the article."""
     if core.tag in _PAGE_TAGS:
         own = [number for number, line in enumerate(lines) if _holder(line) is core]
         return slice(own[0], own[-1] + 1)
-    if core.tag == "article":
-        return slice(core.first, core.stop)
-
-    def reach(start: int, step: int, belongs: Callable[[Line], bool]) -> int:
-        """The last line from ``start`` on that is reached over furniture and lines that belong."""
-        for number in range(start + step, len(lines) if step > 0 else -1, step):
-            if not lines[number].block.is_furniture:
-                if not (_is_prose(lines[number]) and belongs(lines[number])):
-                    break
-                start = number
-        return start
-
-    has_headline = any(line.block.tag == "h1" for line in lines[core.first : core.stop])
-    is_part = core.tag == "section" or not has_headline
+    first, last = core.first, core.stop - 1
+    has_headline = any(line.block.tag == "h1" for line in lines[first : last + 1])
 
     def is_alike(line: Line) -> bool:
         other = _holder(line)
-        return is_part and (other.parent, other.tag, other.classes) == (core.parent, core.tag, core.classes)
+        return (other.parent, other.tag, other.classes) == (core.parent, core.tag, core.classes)
 
-    first, last = reach(core.first, -1, is_alike), reach(core.stop - 1, 1, is_alike)
+    if core.tag == "section" or not has_headline:
+        first, last = _reach(lines, first, -1, is_alike), _reach(lines, last, 1, is_alike)
     frame = core.parent.container
     while frame.first >= first and frame.tag not in _PAGE_TAGS:
         frame = frame.parent.container
-    above = range(first - 1, max(reach(first, -1, _is_prose), frame.first) - 1, -1)
-    headline = next((number for number in above if _is_headline(lines[number], number + 1 == first)), None)
-    if has_headline or headline is None:
+    if has_headline or (headline := _headline_above(lines, first, frame)) is None:
         return slice(first, last + 1)
-    if frame.tag not in _PAGE_TAGS:
+    if frame.tag not in _PAGE_TAGS and core.tag != "article":
         # The element that holds both headline and core is the article, as far as it reads as text.
-        end = min(reach(last, 1, lambda line: _ratio(line) >= _MIN_TRAILING_RATIO), frame.stop - 1)
+        end = _reach(lines[: frame.stop], last, 1, lambda line: _ratio(line) >= _MIN_TRAILING_RATIO)
         last = end - (end > last and lines[end].block.tag in HEADING_TAGS)
     return slice(headline, last + 1)
 
 
-def _is_headline(line: Line, is_adjacent: bool) -> bool:
-    return line.block.tag in (HEADING_TAGS if is_adjacent else ("h1",)) and _is_prose(line)
+def _reach(lines: list[Line], start: int, step: int, belongs: Callable[[Line], bool]) -> int:
+    """The furthest line from ``start`` that is reached over furniture and prose that belongs."""
+    for number in range(start + step, len(lines) if step > 0 else -1, step):
+        if not lines[number].block.is_furniture:
+            if not (_is_prose(lines[number]) and belongs(lines[number])):
+                break
+            start = number
+    return start
+
+
+def _headline_above(lines: list[Line], first: int, frame: Element) -> int | None:
+    """The nearest top heading in the frame with no menu after it, or else an adjacent heading."""
+    above = range(first - 1, max(_reach(lines, first, -1, _is_prose), frame.first) - 1, -1)
+    for numbers, tags in ((above, {"h1"}), (above[:1], HEADING_TAGS)):
+        for number in numbers:
+            if lines[number].block.tag in tags and _is_prose(lines[number]):
+                return number
+    return None
 
 
 def _holder(line: Line) -> Element:

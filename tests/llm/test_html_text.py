@@ -19,7 +19,7 @@ PARAGRAPHS = f"<p>{LONG}</p><p>{SHORT}</p><p>{LAST}</p>"
 BODY = f"<h1>{TITLE}</h1>{PARAGRAPHS}"
 MENU = "<ul>" + '<li><a href="/">Some section</a></li>' * 6 + "</ul>"
 NOTICE, COMMENT = " ".join(prose(2, 25)), " ".join(prose(3, 45))
-COMMENTS = f'<div class="c"><div><a href="/u">ann</a> <span>today</span></div><p>{COMMENT}</p></div>'
+COMMENTS = f"<div class=c><div><a href=/u>ann</a> <span>today</span></div><p>{COMMENT}</p></div>"
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article>{BODY}</article>"
     f"<aside><p>{NOTICE}</p></aside></main><footer>{NOTICE}</footer>",
@@ -36,19 +36,21 @@ LAYOUTS = {
     "own header": f"<article><header><h1>{TITLE}</h1><p>By someone</p></header>{PARAGRAPHS}"
     f"<footer>Tags</footer></article>",
     "headline apart": f'{MENU}<div><h1>{TITLE}</h1><div class="text">{PARAGRAPHS}</div></div>',
+    "headline above": f"<div><h1>{TITLE}</h1><article>{PARAGRAPHS}</article><p>{NOTICE}</p></div>",
     "containers as paragraphs": f"{MENU}<div><h1>{TITLE}</h1><div>{LONG}</div><div>{SHORT}</div>"
     f"<div>{LAST}</div></div><div>Imprint</div>",
-    "sections": f"{MENU}<div><section><h2>{TITLE}</h2><p>{LONG}</p></section><section><p>{SHORT}</p>"
-    f"</section><section><p>{LAST}</p></section></div>",
-    "line breaks": f"<div>{MENU}</div><div><b>{TITLE}</b><br>{LONG}<br><br>{SHORT}<br/>{LAST}</div>",
+    "sections": f"{MENU}<div><section><h2>{TITLE}</h2><p>{LONG}</p></section><section>"
+    f"<p>{SHORT}</p></section><section><p>{LAST}</p></section></div>",
+    "line breaks": f"{MENU}<div><b>{TITLE}</b><br>{LONG}<br><br>{SHORT}<br/>{LAST}</div>",
     "nested": f"{MENU}<div><h1>{TITLE}</h1><div><blockquote>{LONG}</blockquote></div><p>{SHORT}</p>"
     f"<table><tr><td>{LAST}</table></div>",
     "main": f"<p>{NOTICE}</p><main><div><h1>{TITLE}</h1></div><div class=a><p>{LONG}</div>"
     f"<div class=b><p>{SHORT}<p>{LAST}</div></main>",
-    "wrapped in a form": f"<form><nav>{MENU}</nav><div>{BODY}</div><footer>{NOTICE}</footer></form>",
+    "wrapped in a form": f"<form>{MENU}<div>{BODY}</div><footer>{NOTICE}</footer></form>",
     "hidden": f'<div>{BODY}<p hidden>{NOTICE}</p><div style="display: none">{NOTICE}</div>'
     f"<noscript><p>{NOTICE}</p></noscript><!-- <p>{NOTICE}</p> --></div>",
 }
+TAGS = sorted(set(re.findall("<[^>]*>", "".join(LAYOUTS.values()))))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -58,11 +60,11 @@ def test_only_the_article_is_left(layout):
 
 
 def test_references_are_decoded_once_and_inline_markup_adds_no_space():
-    page = "<p> Fish &amp;amp;\n\t ch<b>ip</b>s &#233;&#x1F600; &lt;p&gt; <a href=x>here</a>.<p>Next"
+    page = "<p> Fish &amp;amp;\n\t ch<b>ip</b>s &#233;&#x1F600; &lt;p&gt; <a>here</a>.<p>Next"
     assert main_text(page) == "Fish &amp; chips é\U0001f600 <p> here. Next"
 
 
-@given(st.lists(st.sampled_from(re.findall("<[^>]*>", "".join(LAYOUTS.values())) + ["x y", "<![", "<", "&#"])))
+@given(st.lists(st.sampled_from(TAGS) | st.sampled_from(["x y", "<![", "<", "&#"])))
 def test_any_tag_soup_gives_trimmed_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
@@ -70,7 +72,9 @@ def test_any_tag_soup_gives_trimmed_text(parts):
 
 def test_odd_rows(spark):
     huge, deep = "<p>some words" * 20_000, "<div>" * 5000 + "deep"
-    rows = [(0, None), (1, ""), (2, f"<nav>{MENU}</nav>"), *[(None, "bare")] * 2, (3, huge), (4, deep)]
+    rows = [
+        (0, None), (1, ""), (2, f"<nav>{MENU}</nav>"), *[(None, "bare")] * 2, (3, huge), (4, deep)
+    ]
     pages = with_clashing_columns(small_table(spark, rows, "page_id long, html string"))
     found = extract_main_text(pages.withColumn("text", pages["page_id"]))
     assert records(found.select("page_id", "text", "n_chars")) == [
