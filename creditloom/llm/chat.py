@@ -40,8 +40,8 @@ def format_chats(
     Conversations are compared by their roles and texts in turn order; of equal ones the smallest
     conv_id stays. A repeated row counts once. Different rows with one turn number all stay, in an
     order fixed by their content, and a null turn comes first. A null text is empty, and a null role
-    is the template's ``missing_role``. Rows without a conv_id belong to no conversation and are left
-    out. Other columns are ignored, and an empty log gives no rows.
+    is the template's ``missing_role``. Rows without a conv_id belong to no conversation and are
+    left out. Other columns are ignored, and an empty log gives no rows.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(template.missing_role))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -103,7 +103,7 @@ def _continued(carry: str, local: Column) -> Column:
 
 
 def _maximal_parts(parts: DataFrame) -> DataFrame:
-    """Both sides of the anti-join have one row per hash, however common a chat or its opening is."""
+    """Both sides of the anti-join have one row per hash, however common a chat or an opening is."""
     chats = parts.groupBy("chat", "part").agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
     )
@@ -131,4 +131,5 @@ def _trained_spans(turns: Column, template: ChatTemplate) -> Column:
         return F.struct(end.alias("end"), spans.alias("spans"))
 
     no_spans = F.array().cast("array<struct<start: int, end: int>>")
-    return F.aggregate(turns, F.struct(F.lit(0).alias("end"), no_spans.alias("spans")), advance).spans
+    opening = F.struct(F.lit(0).alias("end"), no_spans.alias("spans"))
+    return F.aggregate(turns, opening, advance)["spans"]

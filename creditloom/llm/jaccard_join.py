@@ -63,7 +63,8 @@ def similarity_links(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Data
     """Verified (doc_id, other_id, similarity) that connect each class, without all of its pairs."""
     ends = ("doc_id", "other_id")
     links = _join(docs, join)[1].where(F.col("doc_id") != F.col("other_id"))
-    return links.select(F.least(*ends), F.greatest(*ends), "similarity").toDF(*links.columns).distinct()
+    ordered = links.select(F.least(*ends), F.greatest(*ends), "similarity")
+    return ordered.toDF(*links.columns).distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:

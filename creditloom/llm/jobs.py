@@ -43,13 +43,13 @@ MIXTURE = mixing.Recipe(
 )
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``NAME.parquet`` of a data folder."""
-    return spark.read.parquet(child_path(data_dir, f"{name}.parquet"))
+    return spark.read.parquet(child_path(folder, f"{name}.parquet"))
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
-    """The path of a vocabulary file in ``tokenizer_dir``, by default the folder in TOKENIZER_DIR."""
+    """The path of a vocabulary file in ``tokenizer_dir``, or else in the folder TOKENIZER_DIR."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise MissingInputError(f"Pass the folder that holds {name}, or name it in TOKENIZER_DIR.")
@@ -86,8 +86,9 @@ def deduplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every passage of 50 words that an earlier document has, and report what is left."""
     docs = spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
     kept_words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN), 0)
+    digest = F.sha2(F.array_join(kept_words, " "), 256)
     return substring_dedup.remove_repeated_passages(docs).select(
-        "doc_id", "n_words", "n_removed", F.sha2(F.array_join(kept_words, " "), 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", digest.alias("kept_sha256")
     )
 
 
@@ -107,7 +108,8 @@ def count_document_tokens(
 ) -> DataFrame:
     """Count every document's bytes and tokens, and flag those too long for the model's context."""
     docs = spread(read_corpus_table(spark, data_dir, "documents"))
-    return token_counts.with_token_counts(docs, tokenizer_file(BYTE_BPE_FILE, tokenizer_dir)).select(
+    counted = token_counts.with_token_counts(docs, tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
+    return counted.select(
         "doc_id",
         F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
         "n_tokens",

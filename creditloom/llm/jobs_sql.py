@@ -13,10 +13,9 @@ WITH vectors AS (
         list_inner_product(q.components, c.components)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id % 20 = 0 AND c.vec_id <> q.vec_id
 )
-SELECT query_id,
-    (row_number() OVER (PARTITION BY query_id, components ORDER BY score DESC, vec_id))::INT AS rank,
-    vec_id, score
+SELECT query_id, (row_number() OVER best_first)::INT AS rank, vec_id, score
 FROM scored
+WINDOW best_first AS (PARTITION BY query_id, components ORDER BY score DESC, vec_id)
 QUALIFY rank <= 20
 """
 
@@ -30,7 +29,8 @@ WITH docs AS MATERIALIZED (
     FROM docs
 ), windows AS (
     SELECT *, CASE WHEN place + 49 <= n_words THEN md5(string_agg(word, ' ') OVER (
-        PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)) END AS content
+        PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING))
+        END AS content
     FROM placed
 ), judged AS (
     SELECT *, content IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY content) AS repeats

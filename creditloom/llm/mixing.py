@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.functions.expressions import number_for
 from creditloom.llm.arrays import WORD_PATTERN
 from creditloom.llm.staging import settle
 from creditloom.operators.lookups import lookup_join
@@ -24,8 +25,8 @@ class Recipe:
 
     ``weights`` gives, per level, the weight of a node among its siblings, by its path ("web/en") or
     else by its name ("en"); any other node has ``default_weight``. Weight 0 leaves a node out. The
-    budget is ``total_tokens``, or without that ``corpus_share`` of the tokens there are. No document
-    is read more than ``max_epochs`` times, even if the budget is then not met.
+    budget is ``total_tokens``, or without that ``corpus_share`` of the tokens there are. No
+    document is read more than ``max_epochs`` times, even if the budget is then not met.
     """
 
     weights: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
@@ -39,7 +40,7 @@ class Recipe:
         named = (weight for level in self.weights.values() for weight in level.values())
         numbers = (*named, self.default_weight, self.total_tokens or 0, self.corpus_share)
         if self.max_epochs < 1 or not all(0 <= number < math.inf for number in numbers):
-            raise ValueError("Weights and budgets must be finite and not negative, epochs positive.")
+            raise ValueError("Weights and budgets must be finite and 0 or more; epochs 1 or more.")
 
 
 def mix_sources(
@@ -47,10 +48,10 @@ def mix_sources(
 ) -> DataFrame:
     """The mixture: each chosen row once per epoch that reads it, with epoch (from 0) and n_tokens.
 
-    ``levels`` names the tree's levels from the top, with a row's node on each. ``tokens`` is a row's
-    size, by default the words of its ``text``. A leaf's last epoch is the shortest prefix that meets
-    its budget, in an order drawn from the seed, the epoch, doc_id and text. The documents are only
-    filtered where they lie; no leaf is sorted or gathered.
+    ``levels`` names the tree's levels from the top, with a row's node on each. ``tokens`` is a
+    row's size, by default the words of its ``text``. A leaf's last epoch is the shortest prefix
+    that meets its budget, in an order drawn from the seed, the epoch, doc_id and text. The
+    documents are only filtered where they lie; no leaf is sorted or gathered.
 
     Null is a node like any other, with the default weight. Rows without tokens are never chosen.
     Repeated rows each count, and as they tie in the order they are chosen together. Columns named
@@ -86,7 +87,9 @@ def _description(levels: Mapping[str, Column], tokens: Column | None) -> list[Co
 
 
 def _leaf_budgets(sizes: DataFrame, levels: list[str], recipe: Recipe) -> DataFrame:
-    supplies = sizes.groupBy("leaf").agg(F.sum("tokens").alias("supply"), F.count("*").alias("rows"))
+    supplies = sizes.groupBy("leaf").agg(
+        F.sum("tokens").alias("supply"), F.count("*").alias("rows")
+    )
     weights = F.array(*(_weight(recipe, level, depth) for depth, level in enumerate(levels)))
     leaves = settle(
         supplies.where(F.col("supply") > 0)
@@ -102,7 +105,7 @@ def _leaf_budgets(sizes: DataFrame, levels: list[str], recipe: Recipe) -> DataFr
         nodes = leaves.groupBy(F.slice("path", 1, depth + 1).alias("path")).agg(
             F.sum(capacity).alias("capacity"), F.max(F.col("weights")[depth]).alias("weight")
         )
-        children = nodes.where(F.col("capacity") > 0).withColumn("parent", F.slice("path", 1, depth))
+        children = nodes.where("capacity > 0").withColumn("parent", F.slice("path", 1, depth))
         budgets = _share_out(children.join(budgets.toDF("parent", "budget"), "parent"))
     whole_tokens = F.zeroifnull(F.round("budget").cast("long"))
     return leaves.join(budgets, "path", "left").withColumn("budget", whole_tokens)
@@ -110,9 +113,8 @@ def _leaf_budgets(sizes: DataFrame, levels: list[str], recipe: Recipe) -> DataFr
 
 def _weight(recipe: Recipe, level: str, depth: int) -> Column:
     named = recipe.weights.get(level, {})
-    table = F.create_map(*(F.lit(x) for name, weight in named.items() for x in (name, float(weight))))
     keys = (F.array_join(F.slice("path", 1, depth + 1), "/", ""), F.col("path")[depth])
-    found = (F.try_element_at(table.cast("map<string, double>"), key) for key in keys)
+    found = (number_for(key, named) for key in keys)
     return F.coalesce(*found, F.lit(float(recipe.default_weight)))
 
 
@@ -120,21 +122,22 @@ def _share_out(children: DataFrame) -> DataFrame:
     """Water-filling: each child gets its weight times a common rate, up to its capacity.
 
     Children run dry in the order of capacity per weight. If just those before some child are dry,
-    the rate is the remaining budget over the remaining weight; the true rate is the largest of these.
+    the rate is the remaining budget over the remaining weight; the true rate is the largest of
+    these.
     """
     siblings = Window.partitionBy("parent")
     driest_first = siblings.orderBy(F.col("capacity") / F.col("weight"), "path")
     driest_last = siblings.orderBy(F.desc(F.col("capacity") / F.col("weight")), F.desc("path"))
     spent = F.sum("capacity").over(driest_first) - F.col("capacity")
-    rated = children.withColumn("rate", (F.col("budget") - spent) / F.sum("weight").over(driest_last))
+    rate = (F.col("budget") - spent) / F.sum("weight").over(driest_last)
     share = F.least(F.col("weight") * F.max("rate").over(siblings), "capacity")
-    return rated.select("path", share.alias("budget"))
+    return children.withColumn("rate", rate).select("path", share.alias("budget"))
 
 
 def _with_last_lots(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     """Each leaf's whole epochs, and the lot of the last document read in the epoch after them.
 
-    The lots of a leaf of n rows are counted in about √n ranges, and only the range in which the
+    The lots of a leaf of n rows are counted in about sqrt(n) ranges, and only the range in which the
     budget runs out is looked into.
     """
     plan = settle(
@@ -154,11 +157,11 @@ def _with_last_lots(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFram
 
 
 def _where_budget_ends(rows: DataFrame, step: str) -> DataFrame:
-    """Per leaf, the value of ``step`` at which the wanted tokens are reached, and how many it adds."""
+    """Per leaf, the ``step`` at which the wanted tokens are reached, and how many it must add."""
     steps = rows.groupBy("leaf", "wanted", step).agg(F.sum("tokens").alias("tokens"))
     before = F.sum("tokens").over(Window.partitionBy("leaf").orderBy(step)) - F.col("tokens")
     remaining = steps.withColumn("wanted", F.col("wanted") - before)
-    return remaining.where(F.col("wanted").between(1, F.col("tokens"))).select("leaf", step, "wanted")
+    return remaining.where("wanted BETWEEN 1 AND tokens").select("leaf", step, "wanted")
 
 
 def _lot(seed: int) -> Column:

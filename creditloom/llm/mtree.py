@@ -39,7 +39,7 @@ class Neighbours(NamedTuple):
 
 
 def bulk_load(ids: np.ndarray, vectors: np.ndarray, capacity: int) -> tuple[list[Page], float]:
-    """Pages of at most ``capacity`` entries, with the root first, and the sphere's squared radius."""
+    """Pages of at most ``capacity`` entries, the root first, and the sphere's squared radius."""
     squares = _squared_norms(vectors)
     sphere = float(squares.max())
     lifted = np.column_stack([vectors, np.sqrt(sphere - squares)])

@@ -119,7 +119,9 @@ def _anchors(pieces: pa.RecordBatch, window: int, anchor_words: int) -> pa.Recor
     first = positions[runs] - words.offsets[owners[runs]]
     last = first + np.diff(runs, append=len(anchors)) - 1
     keys = {name: pieces[name].take(owners[runs]) for name in PIECE_KEY}
-    found = {"anchor": anchors[runs], "first": first.astype(np.int32), "last": last.astype(np.int32)}
+    found = {
+        "anchor": anchors[runs], "first": first.astype(np.int32), "last": last.astype(np.int32)
+    }
     return pa.record_batch(keys | found)
 
 

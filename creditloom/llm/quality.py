@@ -66,7 +66,9 @@ class Selection:
         return F.coalesce(F.col("gumbel_key") >= self.least_key, F.lit(False))
 
 
-def fit_selection(docs: DataFrame, labels: DataFrame, settings: Resampling = Resampling()) -> Selection:
+def fit_selection(
+    docs: DataFrame, labels: DataFrame, settings: Resampling = Resampling()
+) -> Selection:
     """Fit both models on (doc_id, text) and labels of (doc_id, quality 0 or 1), and draw the top k.
 
     A text that is null or has no words has a null weight and is never drawn. Repeated rows count
@@ -84,7 +86,8 @@ def fit_selection(docs: DataFrame, labels: DataFrame, settings: Resampling = Res
     weighed = settle(_weigh(docs, log_ratios, settings))
     examples = weighed.join(labelled, "doc_id").select("log_weight", "is_good").dropna().toArrow()
     boundary = _best_boundary(examples["log_weight"].to_numpy(), examples["is_good"].to_numpy())
-    total, k = weighed.agg(F.count("log_weight"), F.count_if(F.col("log_weight") > boundary)).first()
+    looks_good = F.col("log_weight") > boundary
+    total, k = weighed.agg(F.count("log_weight"), F.count_if(looks_good)).first()
     if settings.keep_share is not None:
         k = round(settings.keep_share * total)
     return Selection(settings, log_ratios, _least_of_top(weighed, k, total), weighed)
@@ -101,8 +104,9 @@ def _fit_log_ratios(marked: DataFrame, bits: int, prior_count: float) -> np.ndar
                 half = np.repeat(np.asarray(batch["is_good"][rows]) << bits, np.diff(offsets))
                 counts += np.bincount((np.stack(grams) + half).ravel(), minlength=len(counts))
         others, target = counts.reshape(2, -1)
-        used = np.flatnonzero(others + target)
-        yield pa.record_batch({"bucket": used, "raw": (others + target)[used], "target": target[used]})
+        raw = others + target
+        used = np.flatnonzero(raw)
+        yield pa.record_batch({"bucket": used, "raw": raw[used], "target": target[used]})
 
     inputs = marked.select(F.col("text").cast("string"), "is_good").fillna({"is_good": False})
     partial = inputs.mapInArrow(count_grams, "bucket long, raw long, target long")
@@ -115,7 +119,9 @@ def _fit_log_ratios(marked: DataFrame, bits: int, prior_count: float) -> np.ndar
     return log_ratios
 
 
-def _weigh(docs: DataFrame, log_ratios: np.ndarray, settings: Resampling, *kept: Column) -> DataFrame:
+def _weigh(
+    docs: DataFrame, log_ratios: np.ndarray, settings: Resampling, *kept: Column
+) -> DataFrame:
     units, bits = np.rint(log_ratios / _RATIO_UNIT).astype(np.int64), settings.bucket_bits
 
     @F.arrow_udf("n_words long, units long")
@@ -134,12 +140,14 @@ def _weigh(docs: DataFrame, log_ratios: np.ndarray, settings: Resampling, *kept:
     n_words = F.col("sums.n_words")
     passages = F.greatest(n_words / settings.passage_words, F.lit(1.0))
     log_weight = F.when(n_words > 0, F.col("sums.units") * _RATIO_UNIT / passages)
-    added = {"n_words": n_words, "log_weight": log_weight, "gumbel_key": log_weight + F.col("noise")}
+    added = {
+        "n_words": n_words, "log_weight": log_weight, "gumbel_key": log_weight + F.col("noise")
+    }
     return summed.withColumns(added).drop("sums", "noise")
 
 
 def _best_boundary(log_weights: np.ndarray, is_good: np.ndarray) -> float:
-    """The middle of the lowest gap between weights that puts the fewest labels on the wrong side."""
+    """The middle of the lowest gap between weights that misplaces the fewest labels."""
     levels, places = np.unique(log_weights, return_inverse=True)
     added_errors = np.bincount(places, np.where(is_good, 1, -1), len(levels))
     best = np.argmin(np.append(0, np.cumsum(added_errors)))

@@ -130,7 +130,9 @@ def _shared_shingles(texts: DataFrame, frequent: DataFrame, size: int, buckets:
         carried = _unpack(packs["classes"], np.int64).reshape(-1, len(_CLASS_COLUMNS))
         return pa.table(list(np.vstack([counted, carried]).T), _CLASS_COLUMNS)
 
-    packs = texts.mapInArrow(post_shingles, "bucket long, keys binary, doc_ids binary, classes binary")
+    packs = texts.mapInArrow(
+        post_shingles, "bucket long, keys binary, doc_ids binary, classes binary"
+    )
     fields = ", ".join(f"{name} long" for name in _CLASS_COLUMNS)
     return packs.groupBy("bucket").applyInArrow(count_holders, fields)
 
@@ -156,11 +158,14 @@ def _recurring(sets: ShingleSets) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _count_classes(*keys: np.ndarray | pa.ChunkedArray) -> np.ndarray:
     """A matrix of ``_CLASS_COLUMNS`` from the first three, given for every shingle."""
     names = _CLASS_COLUMNS[:-1]
-    counted = pa.table(keys, names).group_by(names, use_threads=False).aggregate([([], "count_all")])
+    classes = pa.table(keys, names).group_by(names, use_threads=False)
+    counted = classes.aggregate([([], "count_all")])
     return np.column_stack([counted[name].to_numpy() for name in (*names, "count_all")])
 
 
-def _packs(hashes: np.ndarray, doc_ids: np.ndarray, classes: np.ndarray, count: int) -> pa.RecordBatch:
+def _packs(
+    hashes: np.ndarray, doc_ids: np.ndarray, classes: np.ndarray, count: int
+) -> pa.RecordBatch:
     """One row per bucket in use. The classes of frequent shingles ride along, evenly dealt."""
     buckets = ((hashes >> 32) % count).astype(np.min_scalar_type(count))
     order = np.argsort(buckets, kind="stable")

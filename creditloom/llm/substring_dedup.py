@@ -65,18 +65,22 @@ def remove_repeated_passages(
 
     cut = F.arrow_udf(
         _cut_spans,
-        "text string, n_words long, n_removed long, removed_spans array<struct<start: int, end: int>>",
+        "text string, n_words long, n_removed long, "
+        "removed_spans array<struct<start: int, end: int>>",
     )
-    packed = docs.select(*keys, F.struct("*").alias("row")).join(spans, ["doc_id", "variant"], "left")
+    packed = docs.select(*keys, F.struct("*").alias("row"))
+    marked = packed.join(spans, ["doc_id", "variant"], "left")
     original = F.col("row.text").cast("string")
-    outcomes = packed.select("row", cut(original, "spans").alias("cut"))
+    outcomes = marked.select("row", cut(original, "spans").alias("cut"))
     row = F.col("row").withField("text", F.coalesce("cut.text", original))
     for name in ("n_words", "n_removed", "removed_spans"):
         row = row.withField(name, F.col("cut")[name])
     return outcomes.select(row.alias("row")).select("row.*")
 
 
-def _match(passages: DataFrame, min_words: int, shard_words: int, broadcast_words: int) -> DataFrame:
+def _match(
+    passages: DataFrame, min_words: int, shard_words: int, broadcast_words: int
+) -> DataFrame:
     """The spans of the readers that an earlier reference of their shard has too."""
     n_words = F.size(F.split(F.col("text").cast("string"), r"[\x20\x09-\x0D]+"))
     loads = [
@@ -92,7 +96,8 @@ def _match(passages: DataFrame, min_words: int, shard_words: int, broadcast_word
     busiest = most_read.take(2 * math.ceil(broadcast_words / shard_words))
     sizes = accumulate(row.reference_words for row in busiest)
     chosen = [row.shard for row, size in zip(busiest, sizes) if size <= broadcast_words]
-    sharded, is_chosen = passages.withColumn("shard", shard).drop("home"), F.col("shard").isin(chosen)
+    sharded = passages.withColumn("shard", shard).drop("home")
+    is_chosen = F.col("shard").isin(chosen)
     return _match_broadcast(sharded.where(is_chosen), min_words).unionByName(
         _match_shuffled(sharded.where(~is_chosen), shards, min_words, shard_words)
     )
@@ -161,7 +166,9 @@ def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     columns = {
         "text": pa.array(kept, pa.binary()).view(pa.string()),
         "n_words": pa.array(n_words, pa.int64()),
-        "n_removed": pa.array([sum(end - start for start, end in own) for own in removed], pa.int64()),
+        "n_removed": pa.array(
+            [sum(end - start for start, end in own) for own in removed], pa.int64()
+        ),
         "removed_spans": pa.array(removed, _SPAN_LIST),
     }
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
@@ -178,7 +185,7 @@ def _merged(spans: list[list[int]]) -> list[tuple[int, int]]:
 
 
 def _without(words: arrays.Words, first: int, stop: int, spans: list[tuple[int, int]]) -> bytes:
-    """The words from ``first`` to ``stop`` outside the spans, each with the white space after it."""
+    """The words from ``first`` to ``stop`` outside the spans, with the white space after them."""
     edges = [first, *(first + edge for span in spans for edge in span), stop]
     places = [words.starts[edge] if edge < stop else words.ends[stop - 1] for edge in edges]
     return b"".join(words.data[a:b].tobytes() for a, b in zip(places[::2], places[1::2])).rstrip()

@@ -17,7 +17,7 @@ class Automaton(NamedTuple):
 
 
 def build(passages: Iterable[tuple[int, Sequence[bytes]]]) -> Automaton:
-    """The automaton of all word sequences in (doc_id, words) passages, given by ascending doc_id."""
+    """The automaton of all word sequences in (doc_id, words) passages, by ascending doc_id."""
     automaton = moves, links, lengths, first_docs = Automaton([{}], [-1], [0], [0])
     last = 0
     for doc_id, words in passages:
@@ -47,7 +47,7 @@ def build(passages: Iterable[tuple[int, Sequence[bytes]]]) -> Automaton:
 
 
 def matching_statistics(automaton: Automaton, doc_id: int, words: Iterable[bytes]) -> Iterator[int]:
-    """For each word, the longest sequence ending there that a document before ``doc_id`` has too."""
+    """For each word, the longest sequence ending there that a document before ``doc_id`` has."""
     moves, links, lengths, first_docs = automaton
     state = matched = 0
     for word in words:

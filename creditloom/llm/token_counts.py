@@ -46,7 +46,7 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for texts in batches:
             yield pa.array([count(text.as_py() or "") for text in texts], pa.int64())
 
-    return docs.withColumn("n_tokens", count_tokens(F.col("text").cast("string")))
+    return docs.withColumn("n_tokens", count_tokens(F.make_valid_utf8(F.col("text").cast("string"))))
 
 
 def load_merges(tokenizer_path: str) -> tuple[MergeRanks, list[str]]:
@@ -85,7 +85,7 @@ def too_new_characters() -> str:
 
 
 def word_finder(too_new: str) -> Callable[[str], list[str]]:
-    """A function that cuts a text by ``SPLIT_PATTERN``, taking ``too_new`` characters for symbols."""
+    """A function that cuts by ``SPLIT_PATTERN``, taking ``too_new`` characters for symbols."""
     pattern = regex.compile(SPLIT_PATTERN)
     as_symbols = dict.fromkeys(map(ord, too_new), "!")
     may_be_too_new = re.compile(f"[{too_new[:1] or chr(sys.maxunicode)}-{chr(sys.maxunicode)}]")

@@ -96,7 +96,9 @@ def search_index(
         probes.withColumn("shard", _each_of(shards)).groupBy("shard", "block")
     ).applyInArrow(search_shard, f"query_id long, variant long, vec_id long, score {number}")
     best_first = Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+    ranked = hits.select(
+        "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
+    )
     return ranked.where(F.col("rank") <= k)
 
 

@@ -39,7 +39,9 @@ def test_exactly_the_maximal_conversations_stay(spark, turns_per_part):
 def test_trained_spans_cover_the_answers_with_their_closing_marker(spark):
     said = [("user", "Hi \U0001f600"), ("assistant", "Hello"), ("user", "Bye"), ("assistant", "")]
     chat = format_chats(log(spark, [(1, no, *turn) for no, turn in enumerate(said)])).first()
-    assert chat.text.startswith("<|im_start|>user\nHi \U0001f600<|im_end|>\n<|im_start|>assistant\n")
+    assert chat.text.startswith(
+        "<|im_start|>user\nHi \U0001f600<|im_end|>\n<|im_start|>assistant\n"
+    )
     answers = [chat.text[start:end] for start, end in chat.trained_spans]
     assert answers == ["Hello<|im_end|>\n", "<|im_end|>\n"]
 

@@ -54,7 +54,8 @@ def test_classes_are_those_of_all_pairs(spark, join):
     texts = tangled_corpus()
     sets = [shingles(words, join.shingle_words) for words in texts]
     pairs = combinations(range(len(sets)), 2)
-    root = roots(range(len(sets)), ((a, b) for a, b in pairs if jaccard(sets[a], sets[b]) >= join.ratio))
+    links = ((a, b) for a, b in pairs if jaccard(sets[a], sets[b]) >= join.ratio)
+    root = roots(range(len(sets)), links)
     found = jaccard_join.similarity_classes(documents(spark, enumerate(map(" ".join, texts))), join)
     assert records(found) == [(no, len(own), root[no]) for no, own in enumerate(sets)]
 

@@ -40,7 +40,10 @@ def test_shortages_go_to_siblings_before_ancestors(spark, recipe, budgets):
 
 def test_each_leaf_reads_the_shortest_prefix_that_meets_its_budget(spark):
     draw = random.Random(0)
-    rows = [(no, "w " * draw.randint(1, 40), "web", "en", draw.choice("aaaaaaaaabbc")) for no in range(900)]
+    rows = [
+        (no, "w " * draw.randint(1, 40), "web", "en", draw.choice("aaaaaaaaabbc"))
+        for no in range(900)
+    ]
     docs, recipe = small_table(spark, rows, SCHEMA), Recipe(total_tokens=12_000, seed=5)
     every_read = docs.withColumn("epoch", F.explode(F.lit([0, 1, 2, 3])))
     lot = F.xxhash64(F.lit(recipe.seed), "epoch", F.xxhash64("doc_id", "text"))
@@ -68,6 +71,7 @@ def test_odd_rows(spark):
 def test_job_meets_the_domain_weights_natively(spark, medium_data, capsys):
     mixed = jobs.mix_documents(spark, medium_data)
     tokens = frame(mixed).groupby("domain")["n_tokens"].sum()
-    assert (tokens / tokens.sum()).to_dict() == pytest.approx(jobs.MIXTURE.weights["domain"], abs=0.03)
+    shares = (tokens / tokens.sum()).to_dict()
+    assert shares == pytest.approx(jobs.MIXTURE.weights["domain"], abs=0.03)
     plan = physical_plan(mixed, capsys)
     assert "Python" not in plan and "hashpartitioning(doc_id" not in plan

@@ -17,7 +17,9 @@ def labels(spark, rows):
 
 
 def test_held_out_labels_are_predicted(spark, medium_data):
-    docs, known = (jobs.read_corpus_table(spark, medium_data, name) for name in ("documents", "labels"))
+    docs, known = (
+        jobs.read_corpus_table(spark, medium_data, name) for name in ("documents", "labels")
+    )
     decisions = fit_selection(docs, known.where("doc_id % 2 = 0")).decisions()
     kept = frame(decisions.join(known.where("doc_id % 2 = 1"), "doc_id")).groupby("quality")["keep"]
     assert kept.mean()[1] >= 0.98 and kept.mean()[0] <= 0.05

@@ -8,7 +8,9 @@ from creditloom.sources import storage
 
 def shuffle_files(spark):
     manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
-    return {file for folder in manager.localDirsString() for file in Path(folder).rglob("shuffle_*")}
+    return {
+        file for folder in manager.localDirsString() for file in Path(folder).rglob("shuffle_*")
+    }
 
 
 def test_no_shuffle_outlives_the_step_that_needed_it(spark):

@@ -40,17 +40,25 @@ def test_matching_statistics_see_only_earlier_documents(passages, doc_id, words)
 
 @pytest.mark.parametrize(
     "layout",
-    [{}, {"shard_words": 40, "broadcast_words": 0, "max_holders": 3}, {"shard_words": 500, "broadcast_words": 1500}],
+    [
+        {},
+        {"shard_words": 40, "broadcast_words": 0, "max_holders": 3},
+        {"shard_words": 500, "broadcast_words": 1500},
+    ],
     ids=["broadcast", "shuffled and salted", "both"],
 )
 def test_every_layout_removes_exactly_the_repeated_windows(spark, layout):
     draw, boilerplate, original = random.Random(0), prose(0, 30), prose(1, 90)
     texts = [prose(no, draw.randrange(70), vocabulary=2) for no in range(40)]
-    texts += [prose(no, no % 15) + boilerplate[no % 5 :] + prose(-no, no % 7) for no in range(100, 180)]
+    texts += [
+        prose(no, no % 15) + boilerplate[no % 5 :] + prose(-no, no % 7) for no in range(100, 180)
+    ]
     texts += [edited(original, no, no % 5) for no in range(60)]
     draw.shuffle(texts)
     rows = [(no // 2 if no < 20 else no, " ".join(words)) for no, words in enumerate(texts, -10)]
-    found = records(remove_repeated_passages(documents(spark, rows), 10, **layout).drop("removed_spans"))
+    found = records(
+        remove_repeated_passages(documents(spark, rows), 10, **layout).drop("removed_spans")
+    )
     assert sorted((doc_id, words_of(text)) for doc_id, text, *_ in found) == kept_words(rows, 10)
     assert all(len(words_of(text)) == n_words - n_removed for _, text, n_words, n_removed in found)
 

@@ -9,7 +9,9 @@ from creditloom.llm import jobs, token_counts
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import physical_plan, records
 
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", "'s", "'LL", "aaaa", "<|endoftext|>", "<|end", "12", "\x1c"])
+FRAGMENTS = st.sampled_from(
+    [" ", "  ", "\n", "'s", "'LL", "aaaa", "<|endoftext|>", "<|end", "12", "\x1c"]
+)
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +38,7 @@ def test_any_text_is_counted_as_the_library_does(own_count, library_count, parts
 
 
 def test_odd_rows(spark, path, library_count):
-    rows = [*[(None, "twice")] * 2, *enumerate([*ODD_TEXTS, "a՘'s ࢏1"])]
+    rows = [*[(None, "twice")] * 2, *enumerate([*ODD_TEXTS, "a\u0558's \u088f1"])]
     docs = with_clashing_columns(documents(spark, rows))
     found = token_counts.with_token_counts(docs, path).select("doc_id", "n_tokens")
     assert records(found) == [(doc_id, library_count(text)) for doc_id, text in rows]

@@ -23,7 +23,8 @@ def brute_force(vectors, query_ids, k):
 
 
 def clustered(random):
-    return np.repeat(random.integers(-500, 500, (30, 8)), 60, axis=0) + random.integers(-9, 9, (1800, 8))
+    centres = random.integers(-500, 500, (30, 8))
+    return np.repeat(centres, 60, axis=0) + random.integers(-9, 9, (1800, 8))
 
 
 @pytest.mark.parametrize(
