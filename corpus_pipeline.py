@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creditloom.execution import spread
 from creditloom.llm import jaccard_join, jobs, mixing, quality, sentence_pieces, substring_dedup
-from creditloom.sources.storage import child_path, new_shared_folder
+from creditloom.sources.storage import child_path, new_shared_folder, scratch_folder
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +56,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each through a table in the shared folder."""
+    """Apply the stages to the folder's documents, each through a table in the shared folder.
+
+    Only the last stage's table is left there.
+    """
     docs = jobs.read_corpus_table(spark, sf_dir, "documents")
-    folder = new_shared_folder(spark, "corpus-pipeline")
-    for name, stage in STAGES:
-        path = child_path(folder, name)
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    with scratch_folder(spark, "corpus_stages") as folder:
+        paths = [child_path(folder, name) for name, _ in STAGES[:-1]]
+        for (_, stage), path in zip(STAGES, [*paths, new_shared_folder(spark, "corpus_tokens")]):
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs
