@@ -5,6 +5,10 @@ class MissingInputError(LookupError):
     """A table, a required column or a stored model is absent."""
 
 
+class DamagedInputError(ValueError):
+    """An input file cannot be read without losing or misreading rows."""
+
+
 class ModelTooLargeError(ValueError):
     """A stored model exceeds the size that may be shipped to every executor."""
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from creditloom.functions.expressions import let
 from creditloom.functions.numbers import parse_number
 
-# One cell and its comma, starting where the last one ended. Possessive quantifiers keep the
-# matching linear and off the stack, however long a cell is.
-_CSV_CELL = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+# Possessive quantifiers keep the matching linear and off the stack, however long a cell is.
+_CELL_TEXT = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+# One cell and its comma, starting where the last one ended.
+_CSV_CELL = rf"\G({_CELL_TEXT}),"
 
 # What follows the opening quote of a JSON string, up to its closing quote or the end of the text.
 _JSON_STRING_REST = r'(?s)([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
@@ -35,6 +36,11 @@ def csv_cells(line: Column) -> Column:
     return F.when(line.contains('"'), let(matched, if_whole_line)).otherwise(F.split(line, ","))
 
 
+def is_csv_record(text: Column, cells: int) -> Column:
+    """Whether ``text`` has exactly so many cells and misuses no quote."""
+    return text.rlike(rf"\A(?>(?>{_CELL_TEXT}),){{{cells - 1}}}(?>{_CELL_TEXT})\z")
+
+
 def tag_json_strings(text: Column) -> Column:
     """Put a space at the start of every string in JSON text, which stays as valid as it was.
 

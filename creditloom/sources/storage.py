@@ -56,6 +56,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_path(spark: SparkSession, path: str) -> str:
+    """Return ``path`` as text, or stop if there is nothing there."""
+    if not exists(spark, path):
+        raise MissingInputError(f"{path} does not exist.")
+    return str(path)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` ran to its end."""
     return exists(spark, child_path(folder, SUCCESS_MARKER))
@@ -69,13 +76,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def mean_file_size(spark: SparkSession, path: str) -> float:
-    """The size in bytes of the file at ``path``, or the mean size of the files under it."""
-    file_system, location = _locate(spark, path)
-    content = file_system.getContentSummary(location)
-    return content.getLength() / max(content.getFileCount(), 1)
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
     file_system, location = _locate(spark, path)
@@ -93,9 +93,7 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a file written by :func:`write_json`."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        raise MissingInputError(f"{path} does not exist.")
+    file_system, location = _locate(spark, require_path(spark, path))
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())

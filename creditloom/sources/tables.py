@@ -1,5 +1,6 @@
 """Reading and writing tables as Parquet or headered CSV."""
 
+import csv
 import posixpath
 import re
 import uuid
@@ -7,30 +8,20 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-    TimestampType,
-)
-
-from creditloom.errors import MissingInputError, StorageError
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
+
+from creditloom.errors import DamagedInputError, MissingInputError, StorageError
+from creditloom.execution import materialize
 from creditloom.functions.numbers import parse_number, parse_whole_number
+from creditloom.functions.text_formats import is_csv_record
 from creditloom.sources import storage
+from creditloom.sources.csv_records import read_records
 from creditloom.sources.schemas import CORE_COLUMNS, TRANSACTIONS, Table
 
-LARGE_CSV_BYTES = 256 * 1024 * 1024
 _NUMBER_TYPES = ("double", "int", "bigint")
 _CSV_DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
-_CSV_READING = {
-    **_CSV_DIALECT,
-    # Refuse a file whose header differs from its siblings' instead of misreading its columns.
-    "enforceSchema": "false",
-    # A bare empty cell is null anyway. A marker that no cell holds keeps a quoted "" from it.
-    "nullValue": uuid.uuid4().hex,
-}
+# A bare empty cell is null anyway. A marker that no cell holds keeps a quoted "" from it.
+_CSV_READING = {**_CSV_DIALECT, "nullValue": uuid.uuid4().hex}
 _CSV_WRITING = {
     **_CSV_DIALECT,
     "ignoreLeadingWhiteSpace": "false",
@@ -73,6 +64,14 @@ def read_table(
     return require_columns(rows, table.columns if required is None else required, path)
 
 
+def table_version(spark: SparkSession, data_dir: str, table: Table) -> str:
+    """A digest of the names, sizes and times of a table's files, which changes with the table."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = listing.load(locate_table(spark, data_dir, table))
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
+
+
 def read_transactions(
     spark: SparkSession, data_dir: str, required: Iterable[str] = CORE_COLUMNS
 ) -> DataFrame:
@@ -97,20 +96,40 @@ def read_csv(
 ) -> DataFrame:
     """Read headered CSV by column name, with the types that ``table`` declares.
 
-    Unreadable values become null. Undeclared columns stay text, unless their types are inferred at
-    the cost of another scan.
+    A record that misuses a quote or has the wrong number of cells stops the job, so no row is lost
+    or shifted. Unreadable values become null. Undeclared columns stay text, unless their types are
+    inferred at the cost of another scan. The rows are parsed once, into shared storage.
     """
-    reader = spark.read.options(**_CSV_READING, multiLine=not _should_split(spark, path))
-    found = dict(reader.csv(path, inferSchema=infer_undeclared).dtypes)
-    header, types = list(found), [table.type_under(name) or kind for name, kind in found.items()]
-    fields = [
-        StructField(name, StringType() if kind in _NUMBER_TYPES else DataType.fromDDL(kind))
-        for name, kind in zip(header, types)
-    ]
-    cells = _with_declared_names(reader.schema(StructType(fields)).csv(path), table)
-    return cells.withColumns(
-        {name: parse_cell(F.col(name), kind) for name, kind in zip(cells.columns, types)}
+    header, headed_files, records = read_records(spark, path)
+    if header is None:
+        return records.select()
+    names = next(csv.reader([header]))
+    if len(set(names)) < len(names):
+        raise DamagedInputError(f"The header of {path} names a column twice.")
+    found = {}
+    if infer_undeclared:
+        inferring = spark.read.options(**_CSV_READING, multiLine=True, inferSchema=True)
+        found = dict(inferring.csv(path).dtypes)
+    types = [table.type_under(name) or found.get(name, "string") for name in names]
+    fields = (
+        f"c{no} {'string' if kind in _NUMBER_TYPES else kind}" for no, kind in enumerate(types)
+    )
+    record, cells = F.col("record"), F.col("cells")
+    parsed = materialize(
+        records.withColumn("cells", F.from_csv(record, ", ".join(fields), _CSV_READING)).select(
+            (record == header).alias("is_header"),
+            F.when(~is_csv_record(record, len(names)), F.left(record, F.lit(80))).alias("damage"),
+            *(parse_cell(cells[f"c{no}"], kind).alias(f"c{no}") for no, kind in enumerate(types)),
+        )
     )
+    figures = parsed.agg(F.count_if("is_header"), F.count("damage"), F.min("damage"))
+    headers, damaged, example = figures.first()
+    if damaged:
+        raise DamagedInputError(f"{path} has {damaged} damaged records, such as {example!r}.")
+    if headers != headed_files:
+        raise DamagedInputError(f"{path} repeats its header among the records.")
+    rows = parsed.where(~F.col("is_header")).drop("is_header", "damage")
+    return _with_declared_names(rows.toDF(*names), table)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -131,14 +150,6 @@ def parse_cell(text: Column, data_type: str) -> Column:
     return parse_number(text) if data_type == "double" else parse_whole_number(text, data_type)
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether CSV files are too large for one task each, and no quoted cell spans lines."""
-    if storage.mean_file_size(spark, path) <= LARGE_CSV_BYTES:
-        return False
-    ends_inside_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return spark.read.text(path).where(ends_inside_quotes).isEmpty()
-
-
 def _replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that may replace an earlier output of a job, but nothing else at ``path``.
 
