@@ -6,10 +6,11 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from creditloom.errors import MissingInputError, ModelTooLargeError, StorageError
+from creditloom.errors import DamagedInputError, MissingInputError, ModelTooLargeError, StorageError
 from creditloom.plans import (
     applications,
     customers,
@@ -17,9 +18,11 @@ from creditloom.plans import (
     evidence,
     explanations,
     exploration,
+    feature_tables,
     ingestion,
     monitoring,
     portfolio,
+    promotion,
     segmentation,
     training,
     transactions,
@@ -35,7 +38,9 @@ JOB_MODULES = (
     customers,
     segmentation,
     evidence,
+    feature_tables,
     training,
+    promotion,
     applications,
     portfolio,
     explanations,
@@ -43,25 +48,41 @@ JOB_MODULES = (
     end_to_end,
     streams,
 )
+
+
+def whole_numbers(text: str) -> list[int]:
+    """The numbers of a comma-separated list."""
+    return [int(number) for number in text.split(",")]
+
+
 # A job offers each of these options if its function has a parameter of that name.
 _OPTIONS = {
     "output_dir": (str, "folder for the job's files (default: a new one in spark.checkpoint.dir)"),
     "labels_dir": (str, "folder with the risk_labels to use instead of the data folder's"),
     "champion_dir": (str, "folder with a trained model to use instead of the one in service"),
     "centres_dir": (str, "output folder of an earlier refit_segments, to take centres from"),
+    "aggregates_dir": (str, "output of build_customer_aggregates, to read in place of payments"),
+    "clusters": (int, "number of customer segments"),
+    "cluster_counts": (whole_numbers, "numbers of customer segments to try, such as 3,4"),
+    "target": (str, "name of the 0/1 column that Weight of Evidence is measured against"),
+    "forms_dir": (str, "folder with files of one JSON form per line"),
+    "forest_depth": (int, "greatest depth of the forest's trees, up to 30"),
+    "rows_per_task": (int, "training rows per Spark task; it also fixes the forest's samples"),
     "on_invalid": (str, "what to do with an unreadable time: fail, keep (as null) or drop"),
     "history_end": (date.fromisoformat, "first day whose loads count as new, as YYYY-MM-DD"),
     "until": (date.fromisoformat, "leave this day's month and later ones unmerged"),
     "every": (str, "keep running at this interval, such as '30 seconds'"),
-    "max_files": (int, "most input files per micro-batch"),
+    "max_bytes": (int, "input bytes at which a micro-batch takes no further file"),
 }
 
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
+def available_jobs(
+    modules: Sequence[ModuleType] = JOB_MODULES
+) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and a data folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -70,11 +91,11 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, described by its docstring."""
     parser = argparse.ArgumentParser(prog="creditloom", description="Credit analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in available_jobs().items():
+    for name, job in available_jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -84,17 +105,23 @@ def build_parser() -> argparse.ArgumentParser:
             metavar="PATH",
             help="write the result here, as CSV if PATH ends in .csv, instead of showing it",
         )
-        for option, (convert, text) in _OPTIONS.items():
-            if option in inspect.signature(job).parameters:
-                flag = "--" + option.replace("_", "-")
-                command.add_argument(flag, type=convert, default=argparse.SUPPRESS, help=text)
+        for option, parameter in inspect.signature(job).parameters.items():
+            if option in _OPTIONS:
+                convert, text = _OPTIONS[option]
+                command.add_argument(
+                    "--" + option.replace("_", "-"),
+                    type=convert,
+                    default=argparse.SUPPRESS,
+                    required=parameter.default is parameter.empty,
+                    help=text,
+                )
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
     """Run one job and return the exit status."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, result_path = available_jobs()[arguments.pop("job")], arguments.pop("save_result")
+    arguments = vars(build_parser(modules).parse_args(argv))
+    job, result_path = available_jobs(modules)[arguments.pop("job")], arguments.pop("save_result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("creditloom").setLevel(logging.INFO)
     try:
@@ -105,7 +132,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             write_csv(result, result_path)
         else:
             write_parquet(result, result_path)
-    except (MissingInputError, ModelTooLargeError, StorageError) as error:
+    except (DamagedInputError, MissingInputError, ModelTooLargeError, StorageError) as error:
         print(f"creditloom: {error}", file=sys.stderr)
         return 1
     return 0

@@ -15,6 +15,8 @@ from creditloom.sources.storage import shared_folder
 
 T = TypeVar("T")
 
+MERGE_GROUPS = 128
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor."""
@@ -33,6 +35,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
+def merge_group() -> Column:
+    """One of a fixed number of groups for each input partition, for merging sketches in two levels.
+
+    A plain aggregate would merge the sketches of all partitions in one task.
+    """
+    return F.spark_partition_id() % MERGE_GROUPS
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly ``columns`` so that later filters read them instead of computing them again.
 

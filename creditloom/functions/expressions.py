@@ -22,9 +22,14 @@ def inline_rows(rows: Iterable[Sequence], fields: str) -> Column:
 
     ``fields`` names and types the output as in ``"name string, size bigint"``.
     """
+    return F.inline(row_array(rows, fields))
+
+
+def row_array(rows: Iterable[Sequence], fields: str) -> Column:
+    """The rows of :func:`inline_rows` as one array of structs."""
     row_type = f"struct<{fields}>"
     structs = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
-    return F.inline(F.array(*structs).cast(f"array<{row_type}>"))
+    return F.array(*structs).cast(f"array<{row_type}>")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

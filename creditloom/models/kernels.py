@@ -7,18 +7,24 @@ pickled by value, so executors need not have the package installed.
 
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from numpy.polynomial.legendre import leggauss
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Intermediate arrays of this many doubles stay within a core's cache.
-_BLOCK_SIZE = 2**15
+# So many pairs of a leaf and a row are explained at a time. A pair's key is a 64-bit number that
+# also holds a bit for each input.
+_BLOCK_SIZE = 2**17
+MAX_EXPLAINED_INPUTS = 45
+_QUADRATURES = [leggauss(nodes + 1) for nodes in range((MAX_EXPLAINED_INPUTS + 1) // 2)]
 _LARGEST_INPUT = 1e300
 # Up to this many nodes, testing every split beats following each row; node numbers fit a byte.
 _SMALL_TREE = 128
@@ -87,17 +93,10 @@ def tree_shapley_values(trees: Sequence[Tree], weight: float, inputs: np.ndarray
     This is the quantity of Lundberg, Erion and Lee, "Consistent Individualized Feature Attribution
     for Tree Ensembles" (2018).
     """
-    total = np.zeros(inputs.shape)
+    columns, total = np.ascontiguousarray(inputs.T), np.zeros(inputs.shape)
     for tree in trees:
-        splits = np.flatnonzero(tree.left_child >= 0)
-        if len(splits) >= 63:
-            total += _explain_tree(tree, inputs)
-        elif len(splits):
-            # Rows that take the same side at every split share their values.
-            sides = inputs[:, tree.split_feature[splits]] > tree.threshold[splits]
-            patterns = sides @ (1 << np.arange(len(splits)))
-            _, examples, pattern_no = np.unique(patterns, return_index=True, return_inverse=True)
-            total += _explain_tree(tree, inputs[examples])[pattern_no]
+        if len(tree.cover) > 1:
+            _add_tree_values(tree, columns, total)
     return weight * total
 
 
@@ -154,51 +153,71 @@ def _descend_by_level(tree: Tree, columns: np.ndarray) -> np.ndarray:
     return nodes
 
 
-def _leaf_conditions(tree: Tree, width: int) -> tuple[np.ndarray, ...]:
-    """For each leaf, the inputs tested above it, their intervals and the share of cover kept.
+def _leaf_conditions(tree: Tree, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each leaf, the inputs tested above it and the share of cover that each of them keeps.
 
-    The arrays are indexed [condition, leaf]. Short paths are padded with conditions that always
-    hold and keep all cover, which changes no Shapley value.
+    The arrays are indexed [condition, leaf]. Short paths are padded with inputs that are not
+    tested and keep all cover, which changes no Shapley value.
     """
-    lower, upper, share = (np.full((len(tree.cover), width), v) for v in (-np.inf, np.inf, 1.0))
+    share, on_path = np.ones((len(tree.cover), width)), np.zeros((len(tree.cover), width), bool)
     for splits in tree.levels():
-        tested, threshold = tree.split_feature[splits], tree.threshold[splits]
-        left, right = tree.left_child[splits], tree.right_child[splits]
-        for children in (left, right):
-            for inherited in (lower, upper, share):
-                inherited[children] = inherited[splits]
+        tested = tree.split_feature[splits]
+        for children in (tree.left_child[splits], tree.right_child[splits]):
+            share[children], on_path[children] = share[splits], on_path[splits]
             share[children, tested] *= tree.cover[children] / tree.cover[splits]
-        upper[left, tested] = np.minimum(upper[left, tested], threshold)
-        lower[right, tested] = np.maximum(lower[right, tested], threshold)
+            on_path[children, tested] = True
     leaves = np.flatnonzero(tree.left_child < 0)
-    on_path = np.isfinite(lower[leaves]) | np.isfinite(upper[leaves])
-    tested = np.argsort(~on_path, axis=1, kind="stable")[:, : on_path.sum(axis=1).max()].T
-    return tested, lower[leaves, tested], upper[leaves, tested], share[leaves, tested]
+    tested = np.argsort(~on_path[leaves], axis=1, kind="stable")[:, : on_path.sum(axis=1).max()].T
+    return tested, share[leaves, tested]
 
 
-def _explain_tree(tree: Tree, inputs: np.ndarray) -> np.ndarray:
-    """Shapley values of one tree, summed over its leaves.
+def _add_tree_values(tree: Tree, columns: np.ndarray, total: np.ndarray) -> None:
+    """Add the Shapley values of one tree to ``total``, leaf by leaf.
 
-    A leaf's weight is a product with one factor per input: the cover share z while the input is
+    A leaf's part depends only on which of its conditions a row breaks, so a path of d conditions
+    has at most 2^d patterns however many rows there are. Each that occurs is worked out once.
+    """
+    width, rows = columns.shape
+    tested, share = _leaf_conditions(tree, width)
+    leaf_numbers = np.cumsum(tree.left_child < 0) - 1
+    for block in batched(_broken_inputs(tree, columns), max(_BLOCK_SIZE // rows, 1)):
+        nodes, masks = map(np.array, zip(*block))
+        keys = masks * len(nodes) + np.arange(len(nodes))[:, None]
+        codes, patterns = pd.factorize(keys.ravel())
+        broken, leaves = patterns // len(nodes), nodes[patterns % len(nodes)]
+        inputs, shares = (each[:, leaf_numbers[leaves]] for each in (tested, share))
+        table = np.zeros((len(patterns), width))
+        effects = _condition_effects(1 - (broken >> inputs & 1), shares)
+        table[np.arange(len(patterns)), inputs] = effects * tree.leaf_value[leaves]
+        for own_codes in codes.reshape(len(nodes), rows):
+            total += table.take(own_codes, axis=0)
+
+
+def _broken_inputs(tree: Tree, columns: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each leaf, with a bit per input for every row: set if that input leads away from the leaf."""
+    pending = [(0, np.zeros(columns.shape[1], np.int64))]
+    while pending:
+        node, broken = pending.pop()
+        if tree.left_child[node] < 0:
+            yield node, broken
+            continue
+        bit = np.int64(1) << tree.split_feature[node]
+        goes_right = bit * (columns[tree.split_feature[node]] > tree.threshold[node])
+        pending.append((tree.right_child[node], broken | (goes_right ^ bit)))
+        pending.append((tree.left_child[node], broken | goes_right))
+
+
+def _condition_effects(holds: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """The Shapley values of a leaf's weight, indexed [condition, pattern].
+
+    The weight is a product with one factor per input: the cover share z while the input is
     unknown, and o, 1 or 0, once it is known. For such a product the Shapley value of input i is
     (o_i - z_i) times the integral over t in [0, 1] of the other factors z + t * (o - z). That is a
     polynomial, which a few Gauss-Legendre nodes integrate exactly.
     """
-    width = inputs.shape[1]
-    tested, *conditions = _leaf_conditions(tree, width)
-    lower, upper, share = (condition[..., None] for condition in conditions)
-    leaf_values = tree.leaf_value[tree.left_child < 0]
-    credit = ((tested == np.arange(width)[:, None, None]) * leaf_values).reshape(width, -1)
-    nodes, weights = np.polynomial.legendre.leggauss((len(tested) + 1) // 2)
-
-    values = np.empty(inputs.shape)
-    step = max(_BLOCK_SIZE // tested.size, 16)
-    for start in range(0, len(inputs), step):
-        block = inputs[start : start + step].T[tested]
-        gain = ((block > lower) & (block <= upper)) - share
-        integral = np.zeros(gain.shape)
-        for t, weight in zip((nodes + 1) / 2, weights / 2):
-            factors = share + t * gain
-            integral += weight * factors.prod(axis=0) / factors
-        values[start : start + step] = (credit @ (gain * integral).reshape(tested.size, -1)).T
-    return values
+    gain, integral = holds - share, np.zeros(share.shape)
+    nodes, weights = _QUADRATURES[(len(share) - 1) // 2]
+    for t, weight in zip((nodes + 1) / 2, weights / 2):
+        factors = share + t * gain
+        integral += weight * factors.prod(axis=0) / factors
+    return gain * integral

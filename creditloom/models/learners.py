@@ -24,6 +24,8 @@ from creditloom.models.risk_model import BOOSTING, FOREST, LOGISTIC, RiskModel
 from creditloom.models.store import check_tree_nodes
 from creditloom.sources.storage import child_path, scratch_folder
 
+FOREST_DEPTH = 8
+
 
 class Fit(NamedTuple):
     """A model over the inputs as given, and for trees each input's impurity importance."""
@@ -75,7 +77,7 @@ class ForestLearner:
 
     name: ClassVar[str] = "Random Forest"
     trees: int = 100
-    max_depth: int = 8
+    max_depth: int = FOREST_DEPTH
     features_per_split: int = 3
     seed: int = 42
 
@@ -118,7 +120,9 @@ class BoostingLearner:
         return Fit(model, _floats(fitted.featureImportances))
 
 
-STANDARD_LEARNERS = (LogisticLearner(), ForestLearner(), BoostingLearner())
+def standard_learners(forest_depth: int = FOREST_DEPTH) -> tuple[Learner, ...]:
+    """The three learners that compete for the place of champion."""
+    return LogisticLearner(), ForestLearner(max_depth=forest_depth), BoostingLearner()
 
 
 def _floats(vector: Vector) -> tuple[float, ...]:

@@ -55,7 +55,8 @@ def stack_numbers(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 def text_frequencies(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The ``row_count`` of every non-null ``category`` of each ``column_name``."""
     columns = list(columns)
-    cells = F.posexplode(F.array(*columns).cast("array<string>")).alias("column_no", "category")
+    texts = F.array(*(F.col(name).cast("string") for name in columns)).cast("array<string>")
+    cells = F.posexplode(texts).alias("column_no", "category")
     counts = rows.select(cells).dropna().groupBy("column_no", "category").count()
     name = constant(columns, "array<string>")[F.col("column_no")]
     return counts.select(name.alias("column_name"), "category", F.col("count").alias("row_count"))

@@ -18,9 +18,11 @@ from creditloom.functions import times
 from creditloom.functions.expressions import constant
 from creditloom.functions.features import (
     BASE_FEATURES,
+    COUNT,
     FIRST,
     LAST,
     MODEL_FEATURES,
+    TOTAL,
     feature_formulas,
 )
 from creditloom.functions.numbers import finite, money_sum, ratio_or_zero
@@ -39,11 +41,11 @@ class Snapshot(NamedTuple):
     untimed_rows: int
 
 
-def summarize_activity(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per ``customer_id`` and value of the columns ``by``."""
+def summarize_activity(transactions: DataFrame, by: Sequence[str] = (), *also: Column) -> DataFrame:
+    """One row per ``customer_id`` and value of the columns ``by``, with any aggregates ``also``."""
     timed_amount = F.when(F.isnotnull("started_at"), F.col("amount"))
     return (
-        _payments(transactions, by)
+        _payments(transactions)
         .groupBy("customer_id", *by)
         .agg(
             F.count("amount").alias("transaction_count"),
@@ -55,11 +57,12 @@ def summarize_activity(transactions: DataFrame, by: Sequence[str] = ()) -> DataF
             F.regr_sxx("amount", "amount").alias("squared_deviations"),
             F.min("started_at").alias("first_transaction"),
             F.max("started_at").alias("last_transaction"),
+            *also,
         )
     )
 
 
-def combine_activity(summaries: DataFrame) -> DataFrame:
+def combine_activity(summaries: DataFrame, *also: Column) -> DataFrame:
     """Merge the activity of a few loads into what one summary of all their rows would give.
 
     Squared deviations are moved to the common mean before they are added, which avoids the loss
@@ -79,10 +82,27 @@ def combine_activity(summaries: DataFrame) -> DataFrame:
             *(money_sum(name).alias(name) for name in _TOTALS),
             F.min("first_transaction").alias("first_transaction"),
             F.max("last_transaction").alias("last_transaction"),
+            *also,
         )
     )
 
 
+def combine_months(summaries: DataFrame) -> DataFrame:
+    """Like :func:`combine_activity`, but a month that came in several parts counts as one load."""
+    in_order = Window.partitionBy("customer_id").orderBy("first_month", "last_month")
+    continues = F.lag("last_month").over(in_order).eqNullSafe(F.col("first_month"))
+    return combine_activity(
+        summaries.withColumn("load_count", F.col("load_count") - continues.cast("int")),
+        F.min("first_month").alias("first_month"),
+        F.max("last_month").alias("last_month"),
+    )
+
+
+def latest_day(summaries: DataFrame) -> int | None:
+    """The latest UTC date of a materialized activity table, in days from 1970-01-01."""
+    return summaries.agg(F.max(times.epoch_day(F.col("last_transaction")))).first()[0]
+
+
 def take_snapshot(activity: DataFrame) -> Snapshot:
     """Measure a materialized activity table."""
     latest, untimed = activity.agg(_latest_micros(), F.sum("untimed_rows")).first()
@@ -115,19 +135,22 @@ def rfm(activity: DataFrame, snapshot: Snapshot, keep: Sequence[str] = ()) -> Da
     )
 
 
-def model_features(summaries: DataFrame, date_basis: Literal["age", "epoch"] = "age") -> DataFrame:
+def model_features(
+    summaries: DataFrame, date_basis: Literal["age", "epoch"] = "age", as_of_day: int | None = None
+) -> DataFrame:
     """The 15 model features from a materialized activity table or stored customer aggregates.
 
-    Under ``age`` the two day features count calendar days back from the table's latest date, as
-    applicants state them. Under ``epoch`` they count from 1970-01-01, for models trained that way.
-    A customer without a valid time takes the medians of the others.
+    Under ``age`` the two day features count calendar days back from ``as_of_day``, by default the
+    table's :func:`latest_day`, as applicants state them. Under ``epoch`` they count from
+    1970-01-01, for models trained that way. A customer without a valid time takes the medians of
+    the others.
     """
     days = {
         LAST: times.epoch_day(F.col("last_transaction")),
         FIRST: times.epoch_day(F.col("first_transaction")),
     }
     if date_basis == "age":
-        today = F.lit(summaries.agg(F.max(days[LAST])).first()[0])
+        today = F.lit(latest_day(summaries) if as_of_day is None else as_of_day)
         days = {name: today - day for name, day in days.items()}
     elif date_basis != "epoch":
         raise ValueError(f"date_basis must be 'age' or 'epoch', not {date_basis!r}.")
@@ -199,7 +222,29 @@ def behaviour_profiles(transactions: DataFrame, month_days: int = 30) -> DataFra
 
 
 def monthly_rfm(transactions: DataFrame) -> DataFrame:
-    """RFM as of each month's end, from a customer's first month to the table's last.
+    """RFM as of each month's end, from a customer's first month to the table's last."""
+    recency = times.whole_days_between(F.col("last_transaction"), F.col("snapshot"))
+    return _month_ends(transactions).select(
+        "customer_id", "month_start", recency.alias("recency"), "frequency", "monetary"
+    )
+
+
+def monthly_features(transactions: DataFrame) -> DataFrame:
+    """The 15 model features for each row of :func:`monthly_rfm`, from what was known by then."""
+    today = times.epoch_day(F.col("snapshot"))
+    base = _month_ends(transactions).select(
+        "customer_id",
+        "month_start",
+        F.col("monetary").alias(TOTAL),
+        F.col("frequency").alias(COUNT),
+        (today - times.epoch_day(F.col("last_transaction"))).alias(LAST),
+        (today - times.epoch_day(F.col("first_transaction"))).alias(FIRST),
+    )
+    return complete_features(base)
+
+
+def _month_ends(transactions: DataFrame) -> DataFrame:
+    """Each customer's timed payments up to each month's end, with the latest time of all by then.
 
     Transactions are reduced to customer-months first, so the windows hold one row per month.
     """
@@ -210,6 +255,7 @@ def monthly_rfm(transactions: DataFrame) -> DataFrame:
         .agg(
             F.count("amount").alias("frequency"),
             money_sum("amount").alias("monetary"),
+            F.min("started_at").alias("first_transaction"),
             F.max("started_at").alias("last_transaction"),
         )
         .dropna(subset="last_transaction")
@@ -226,6 +272,7 @@ def monthly_rfm(transactions: DataFrame) -> DataFrame:
         {
             "frequency": F.sum("frequency").over(history),
             "monetary": money_sum("monetary", history),
+            "first_transaction": F.min("first_transaction").over(history),
             "holds_until": F.lead(month, default=last_month + 1).over(history) - 1,
         }
     )
@@ -233,19 +280,17 @@ def monthly_rfm(transactions: DataFrame) -> DataFrame:
     return so_far.withColumn("month_no", F.explode(F.sequence(month, "holds_until"))).select(
         "customer_id",
         F.make_date((month / 12).cast("int"), month % 12 + 1, F.lit(1)).alias("month_start"),
-        times.whole_days_between(F.col("last_transaction"), snapshot).alias("recency"),
+        snapshot.alias("snapshot"),
+        "first_transaction",
+        "last_transaction",
         "frequency",
         "monetary",
     )
 
 
-def _payments(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return transactions.select(
-        "customer_id",
-        finite("amount").alias("amount"),
-        instant(transactions).alias("started_at"),
-        *keep,
-    )
+def _payments(transactions: DataFrame) -> DataFrame:
+    readings = {"amount": finite("amount"), "started_at": instant(transactions)}
+    return transactions.withColumns(readings)
 
 
 def _latest_micros() -> Column:

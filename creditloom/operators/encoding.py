@@ -3,6 +3,7 @@
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditloom.execution import materialize, run_together
 from creditloom.operators.columns import text_frequencies
@@ -45,10 +46,11 @@ class TransactionEncoder:
         return cls(Imputer(medians.fills | modes.fills), scaler, one_hot)
 
     def transform(self, transactions: DataFrame) -> DataFrame:
-        """Replace the five source columns by the ``ENCODED_COLUMNS``."""
-        filled = self.imputer.transform(with_transaction_features(transactions))
-        encoded = self.one_hot.transform(self.scaler.transform(filled))
-        return encoded.withColumnsRenamed(NUMERIC_ENCODINGS | CATEGORY_ENCODINGS)
+        """Add the derived features and the ``ENCODED_COLUMNS``."""
+        names = NUMERIC_ENCODINGS | CATEGORY_ENCODINGS
+        rows = with_transaction_features(transactions).withColumn("_sources", F.struct(*names))
+        encoded = self.one_hot.transform(self.scaler.transform(self.imputer.transform(rows)))
+        return encoded.withColumnsRenamed(names).select("*", "_sources.*").drop("_sources")
 
     def save(self, folder: str) -> None:
         """Store the encoder in ``folder``."""

@@ -10,10 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.execution import materialize
+from creditloom.execution import materialize, merge_group
 from creditloom.functions.credit import HIGH_RISK_FROM
 from creditloom.functions.expressions import constant, inline_rows
-from creditloom.functions.numbers import equal_width_bin, finite, ratio_or_zero, sort_precision
+from creditloom.functions.numbers import (
+    clamp,
+    equal_width_bin,
+    finite,
+    ratio_or_zero,
+    sort_precision,
+)
 from creditloom.operators.customers import usable_labels
 from creditloom.operators.lookups import lookup_join
 from creditloom.operators.ordering import rank_report, running_totals
@@ -108,13 +114,14 @@ def best_cutoffs(scored: DataFrame, groups: Sequence[str] = BY_MODEL) -> DataFra
     """The threshold at which the rates of flagged bad and good rows lie furthest apart.
 
     That distance is the ``ks_statistic`` of Kolmogorov and Smirnov. The highest threshold wins a
-    tie, and a group with one class has no row.
+    tie, and a group with one class has no row. ``is_inverted`` marks a model that flags the good
+    rows more often there.
     """
-    distance = F.col("tpr") - F.col("fpr")
+    distance = F.abs(F.col("tpr") - F.col("fpr"))
     point = F.struct(sort_precision(distance, 12), "threshold", "tpr", "fpr")
     best = roc_curve(scored, groups).dropna().groupBy(*groups).agg(F.max(point).alias("point"))
-    return best.select(*groups, "point.threshold", "point.tpr", "point.fpr").withColumn(
-        "ks_statistic", distance
+    return best.select(*groups, "point.threshold", "point.tpr", "point.fpr").withColumns(
+        {"ks_statistic": distance, "is_inverted": F.col("tpr") < F.col("fpr")}
     )
 
 
@@ -133,31 +140,31 @@ def approximate_auc(
 ) -> DataFrame:
     """``bad_count``, ``good_count`` and an ``auc_estimate`` within ``max_error``, in one pass.
 
-    Each class is replaced by m evenly spaced quantiles of a sketch with rank error e, so only
-    sketches are shuffled. That moves each class's distribution by at most 1/(2m) + e, and the area
-    by at most twice as much: 0.7 times ``max_error`` for the m and e used here.
+    Within each merge group, a class is replaced by m evenly spaced quantiles of a sketch with rank
+    error e, so only sketches are shuffled. That moves each class's distribution by at most
+    1/(2m) + e, and the area by at most twice as much: 0.7 times ``max_error`` for the m and e here.
     """
     steps = math.ceil(2 / max_error)
     levels = constant([(step + 0.5) / steps for step in range(steps)], "array<double>")
-    sketches = scored.groupBy(*groups, "is_high_risk").agg(
-        F.count("*").alias("class_size"),
+    counted = _with_class_counts(scored).withColumn("merge_group", merge_group())
+    sketches = counted.groupBy(*groups, "is_high_risk", "merge_group").agg(
+        F.sum("bad").alias("bad"),
+        F.sum("good").alias("good"),
         F.percentile_approx("score", levels, math.ceil(10 / max_error)).alias("scores"),
     )
-    stand_ins = _with_class_counts(
-        sketches.select(*groups, "is_high_risk", "class_size", F.explode("scores").alias("score"))
-    )
-    # Each window holds 2m rows. Its default frame takes in tied rows, which must count half.
+    # A stand-in counts for its whole part of the class, so all counts are m times too high.
+    stand_ins = sketches.select(*groups, "bad", "good", F.explode("scores").alias("score"))
+    # A window holds 2m rows per merge group. Its default frame takes in ties, which count half.
     goods_up_to = F.sum("good").over(Window.partitionBy(*groups).orderBy("score"))
     goods_tied = F.sum("good").over(Window.partitionBy(*groups, "score"))
-    bad, good, size = F.col("bad"), F.col("good"), F.col("class_size")
-    has_both_classes = F.max(bad) + F.max(good) == 2
+    bads, goods = F.sum("bad").cast("double"), F.sum("good").cast("double")
     return (
-        stand_ins.withColumn("wins", bad * (goods_up_to - goods_tied / 2))
+        stand_ins.withColumn("wins", F.col("bad") * (goods_up_to - goods_tied / 2))
         .groupBy(*groups)
         .agg(
-            F.max(bad * size).alias("bad_count"),
-            F.max(good * size).alias("good_count"),
-            F.when(has_both_classes, F.sum("wins") / steps**2).alias("auc_estimate"),
+            F.expr(f"sum(bad) div {steps}").alias("bad_count"),
+            F.expr(f"sum(good) div {steps}").alias("good_count"),
+            clamp(F.try_divide(F.sum("wins"), bads * goods), 0.0, 1.0).alias("auc_estimate"),
         )
     )
 

@@ -11,11 +11,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.errors import ModelTooLargeError
 from creditloom.execution import evaluate_once, materialize, small_table
 from creditloom.functions.expressions import constant
-from creditloom.functions.numbers import clamp, sort_precision
+from creditloom.functions.numbers import sort_precision
 from creditloom.models import kernels
 from creditloom.models.risk_model import FOREST, LOGISTIC, RiskModel
+from creditloom.operators.binning import Binning
 from creditloom.operators.ordering import rank_report
 from creditloom.operators.sampling import DEFAULT_SEED, sample_rows
 
@@ -83,20 +85,33 @@ def summarize(explained: DataFrame) -> DataFrame:
     return rank_report(summary, "feature_rank", importance.desc(), "feature")
 
 
-def dependence(explained: DataFrame, step: float = 0.5, reach: float = 3.0) -> DataFrame:
-    """Each feature's contributions by level of its standardized input.
+def dependence(rows: DataFrame, model: RiskModel, bins: int = 10) -> DataFrame:
+    """Each feature's contributions over ``rows``, by exact quantile bins of its unscaled value.
 
-    ``input_level`` is the input to the nearest ``step``; levels beyond ``reach`` join the last.
+    Bins are numbered from 0 and closed on the right; tied quantiles give fewer of them.
     """
-    level = clamp(F.rint(F.col("input_value") / step) * step, -reach, reach)
+    names = [f"input_{no}" for no in range(len(model.feature_names))]
+    raw = model.raw_inputs(rows)
+    unscaled = rows.select(*(raw[no].alias(name) for no, name in enumerate(names)))
+    binning = Binning.by_quantiles(unscaled, names, bins)
+    edges = constant(list(binning.edges.values()), "array<array<double>>")[F.col("input_no")]
+    edges_below = F.size(F.filter(edges, lambda edge: edge < F.col("value")))
+    bin_no, own = F.col("bin_no"), F.col("contributions")[F.col("input_no")]
     return (
-        per_feature(explained, keep=[])
-        .groupBy("feature", level.alias("input_level"))
+        explain(rows, model)
+        .select("contributions", F.posexplode(raw).alias("input_no", "value"))
+        .withColumn("bin_no", F.greatest(edges_below - 1, F.lit(0)))
+        .groupBy(
+            own["feature"].alias("feature"),
+            bin_no,
+            F.get(edges, bin_no).alias("lower_edge"),
+            F.coalesce(F.get(edges, bin_no + 1), F.get(edges, bin_no)).alias("upper_edge"),
+        )
         .agg(
             F.count("*").alias("row_count"),
-            F.avg("shap_value").alias("mean_shap"),
-            F.min("shap_value").alias("min_shap"),
-            F.max("shap_value").alias("max_shap"),
+            F.avg(own["shap_value"]).alias("mean_shap"),
+            F.min(own["shap_value"]).alias("min_shap"),
+            F.max(own["shap_value"]).alias("max_shap"),
         )
     )
 
@@ -189,6 +204,8 @@ def confident_examples(
 
 
 def _tree_explainer(model: RiskModel) -> tuple[partial, float]:
+    if len(model.feature_names) > kernels.MAX_EXPLAINED_INPUTS:
+        raise ModelTooLargeError(f"Model {model.name} has too many inputs to be explained.")
     weight, offset = (1 / len(model.trees), 0.0) if model.kind == FOREST else (1.0, model.intercept)
     base_value = offset + weight * sum(map(kernels.expected_tree_value, model.trees))
     return partial(kernels.tree_shapley_values, model.trees, weight), base_value

@@ -5,8 +5,7 @@ would read the points ten times per iteration. Here an iteration is one aggregat
 and cluster, whose result is a handful of rows.
 """
 
-import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -16,13 +15,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from creditloom.execution import materialize
 from creditloom.functions.expressions import constant
-from creditloom.operators.quantiles import value_ranges
+from creditloom.functions.numbers import sort_precision
 from creditloom.operators.sampling import DEFAULT_SEED
 
 TOLERANCE = 1e-4
 MAX_ITERATIONS = 300
-_GRID_CELLS = 32**3
 
 
 @dataclass(frozen=True)
@@ -89,28 +88,22 @@ def fit_kmeans(
 ) -> dict[int, Clustering]:
     """The best of ``starts`` for each k, with fewer clusters if distinct points run short.
 
-    As in k-means||, the starts are chosen on a small weighted summary, here a grid of at most about
-    36,000 cells. One pass over all points measures every start's error, and the best for each k
-    goes on to converge there. Without points the result is empty.
+    Every start is seeded from the points and converges on all of them, in passes that the starts
+    share. The result for one k does not depend on the others. Without points it is empty.
     """
     cluster_counts = list(cluster_counts)
-    cells, weights = _grid_summary(points, axes, max(cluster_counts))
-    if not len(cells):
+    if min(cluster_counts) < 1:
+        raise ValueError("The number of clusters must be at least 1.")
+    seeds = _draw_seeds(points, axes, max(cluster_counts), starts, seed)
+    if not seeds[0]:
         return {}
-    trials = {}
-    for k, start_no in product(cluster_counts, range(starts)):
-        random = np.random.default_rng([seed, k, start_no])
-        centres = _choose_start(cells, weights, min(k, len(cells)), random)
-        # Starts that found the same optimum need measuring only once.
-        trials.setdefault((k, frozenset(map(tuple, centres.round(9)))), centres)
-
+    trials = [(k, own[:k]) for k, own in product(cluster_counts, seeds)]
     best: dict[int, Clustering] = {}
-    for (k, _), trial in zip(trials, run_lloyd(points, axes, [*trials.values()], max_iterations=1)):
+    for (k, _), trial in zip(trials, run_lloyd(points, axes, [centres for _, centres in trials])):
         # A later start must win by more than the rounding noise of a distributed sum.
         if k not in best or trial.squared_errors.sum() < best[k].squared_errors.sum() * (1 - 1e-9):
             best[k] = trial
-    converged = run_lloyd(points, axes, [trial.means for trial in best.values()])
-    return {k: result.renumbered() for k, result in zip(best, converged)}
+    return {k: result.renumbered() for k, result in best.items()}
 
 
 def _squared_distances(axes: Sequence[str], centres: Column, most: int) -> Column:
@@ -139,59 +132,41 @@ def _cluster_measurer(
     figures = [F.count("*"), F.sum("squared_distance"), *map(F.avg, axes)]
 
     def measure(starts: dict[int, np.ndarray]) -> list[Row]:
-        described = constant(
-            [{"start_no": no, "centres": centres.tolist()} for no, centres in starts.items()],
-            "array<struct<start_no: int, centres: array<array<double>>>>",
-        )
-        per_start = points.select(*axes, F.inline(described))
+        per_start = points.select(*axes, _each_start(starts))
         assigned = per_start.withColumn("distances", distances).withColumns(nearest)
         return assigned.groupBy("start_no", "cluster_no").agg(*figures).collect()
 
     return measure
 
 
-def _grid_summary(
-    points: DataFrame, axes: Sequence[str], wanted_cells: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and size of every occupied grid cell, in grid order.
+def _each_start(starts: Mapping[int, Sequence]) -> Column:
+    """A generator of each start's ``start_no`` and ``centres``."""
+    described = [
+        {"start_no": no, "centres": np.asarray(own).tolist()} for no, own in starts.items()
+    ]
+    data_type = "array<struct<start_no: int, centres: array<array<double>>>>"
+    return F.inline(constant(described, data_type))
+
 
-    The grid is refined while fewer than ``wanted_cells`` are occupied and some still mix points.
+def _draw_seeds(
+    points: DataFrame, axes: Sequence[str], count: int, starts: int, seed: int
+) -> list[list[list[float]]]:
+    """For each start, up to ``count`` distinct points drawn as in k-means++, one per pass.
+
+    The point whose exponential lot is least, relative to its rows and its squared distance from
+    the earlier seeds, wins a draw. Lots are hashes of coordinates, so row order plays no part.
     """
-    ranges = value_ranges(points, axes)
-    if not ranges:
-        return np.empty((0, len(axes))), np.empty(0)
-    steps = max(math.floor(_GRID_CELLS ** (1 / len(axes)) + 0.5), 2)
-    width = max(high - low for low, high in ranges.values()) or 1.0
-    spans = [F.max(axis) - F.min(axis) for axis in axes]
-    while True:
-        width /= steps
-        cell = [F.rint((F.col(axis) - ranges[axis][0]) / width) for axis in axes]
-        grid = points.groupBy(*cell).agg(*map(F.avg, axes), F.count("*"), reduce(add, spans))
-        summary = np.array(sorted(grid.collect()))[:, len(axes) :]
-        means, sizes, extents = summary[:, :-2], summary[:, -2], summary[:, -1]
-        if len(summary) >= wanted_cells or not extents.any():
-            return means, sizes
-
-
-def _choose_start(
-    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Weighted k-means++ seeds, moved to a local optimum of the summary."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return sum(np.square(axis - at[:, None]) for axis, at in zip(cells.T, centres.T))
-
-    chosen, odds = [], weights
-    for _ in range(k):
-        chosen.append(random.choice(len(cells), p=odds / odds.sum() if odds.any() else None))
-        odds = weights * squared_distances(cells[chosen]).min(axis=0)
-
-    centres = cells[chosen]
-    for _ in range(MAX_ITERATIONS):
-        members = (squared_distances(centres).argmin(axis=0) == np.arange(k)[:, None]) * weights
-        sizes = members.sum(axis=1, keepdims=True)
-        previous = centres
-        centres = np.divide(members @ cells, sizes, out=previous.copy(), where=sizes > 0)
-        if np.array_equal(centres, previous):
-            break
-    return centres
+    distinct = materialize(points.groupBy(*axes).count())
+    identity = [sort_precision(F.col(axis), 6) for axis in axes]
+    seeds = {start_no: [] for start_no in range(starts)}
+    for draw in range(count):
+        hashed = F.xxhash64(constant([seed, draw], "array<bigint>"), "start_no", *identity)
+        lot = -F.log((F.shiftrightunsigned(hashed, 12) + 0.5) / 2.0**52)
+        distance = F.array_min(_squared_distances(axes, F.col("centres"), count))
+        odds = F.col("count") * F.coalesce(distance, F.lit(1.0))
+        per_start = distinct.select("*", _each_start(seeds)).groupBy("start_no")
+        winners = per_start.agg(*(F.min_by(axis, F.try_divide(lot, odds)) for axis in axes))
+        for start_no, *point in winners.collect():
+            if None not in point:
+                seeds[start_no].append(point)
+    return list(seeds.values())

@@ -3,6 +3,7 @@
 Each step is fitted on one table and can then be applied to any other, batch or streaming.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,9 @@ from creditloom.operators.columns import coerce_numeric, most_frequent
 from creditloom.operators.lookups import translate
 from creditloom.operators.quantiles import exact_quantiles, value_ranges
 
+# Values that agree to this share of their size differ by a few roundings at most.
+_ROUNDING_NOISE = 1e-14
+
 
 @dataclass(frozen=True)
 class Imputer:
@@ -120,13 +124,14 @@ def cap_long_tails(
 
 
 def min_max_scale(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Map each column's range onto 0 to 1; a constant column gives 0."""
-    return rows.withColumns(
-        {
-            name: (finite(name) - low) / (high - low) if low < high else F.lit(0.0)
-            for name, (low, high) in value_ranges(rows, columns).items()
-        }
-    )
+    """Map each column's range onto 0 to 1; a column that is constant but for rounding gives 0."""
+
+    def scaled(name: str, low: float, high: float) -> Column:
+        is_constant = math.isclose(low, high, rel_tol=_ROUNDING_NOISE)
+        return F.lit(0.0) if is_constant else (finite(name) - low) / (high - low)
+
+    ranges = value_ranges(rows, columns)
+    return rows.withColumns({name: scaled(name, *ends) for name, ends in ranges.items()})
 
 
 def _one_hot(position: Column, width: int) -> Column:

@@ -8,11 +8,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.execution import evaluate_once
+from creditloom.functions import text_formats as formats
 from creditloom.functions.credit import STANDARD_POLICY, CreditPolicy
+from creditloom.functions.expressions import let
 from creditloom.functions.features import COUNT, FIRST, LAST, TOTAL
-from creditloom.functions.numbers import finite
+from creditloom.functions.numbers import finite, parse_whole_number
 from creditloom.operators.customers import complete_features
-from creditloom.operators.scoring import Scorer, decide
+from creditloom.operators.scoring import REJECTED, Scorer, decide
 
 # The inclusive range of each field. Volatility and weekend ratio are checked but not scored.
 PROFILE_RANGES = {
@@ -23,6 +26,16 @@ PROFILE_RANGES = {
     "weekend_ratio": (0.0, 1.0),
 }
 ANONYMOUS_APPLICANT = "DASHBOARD_USER"
+ASSESSED = "assessed"
+DECISION_COLUMNS = (
+    "customer_id",
+    "risk_score",
+    "category",
+    "credit_limit",
+    "pd",
+    "interest_rate",
+    "expected_loss",
+)
 # A form is scored as if the stated behaviour had lasted this long.
 ASSUMED_MONTHS = 6
 ASSUMED_DAYS = 180
@@ -36,23 +49,44 @@ def valid_profiles(profiles: DataFrame) -> DataFrame:
 def invalid_profiles(profiles: DataFrame) -> DataFrame:
     """The other forms, with ``faults``: an array of field_name, problem and given_value."""
 
-    def check(name: str, low: float, high: float) -> Column:
-        value = finite(name)
-        problem = (
-            F.when(value.isNull(), "missing")
-            .when(value < low, "too_low")
-            .when(value > high, "too_high")
-        )
-        return F.struct(
-            F.lit(name).alias("field_name"), problem.alias("problem"), value.alias("given_value")
-        )
-
-    checks = F.array(*(check(name, *bounds) for name, bounds in PROFILE_RANGES.items()))
+    def check(name: str) -> Column:
+        fields = {"field_name": F.lit(name), "problem": _problem(name), "given_value": finite(name)}
+        return F.struct(*(value.alias(field) for field, value in fields.items()))
+
+    checks = F.array(*map(check, PROFILE_RANGES))
     faults = F.filter(checks, lambda outcome: outcome["problem"].isNotNull())
     invalid = profiles.where(~_all_in_range().eqNullSafe(True))
     return _with_applicant(invalid).withColumn("faults", faults)
 
 
+def parse_forms(lines: DataFrame) -> DataFrame:
+    """Read each ``line`` as a form in JSON, with ``faults``: a sorted array of "field:problem".
+
+    Names match exactly, unknown ones are ignored, and a string that spells a number is that number.
+    A line that is no JSON object has the one fault "line:malformed".
+    """
+    readers = {
+        "request_id": lambda token: parse_whole_number(token, "bigint"),
+        "customer_id": formats.json_string,
+        **dict.fromkeys(PROFILE_RANGES, formats.json_number),
+    }
+    members = formats.json_members(formats.tag_json_strings(F.col("line")), list(readers))
+    tokens = {name: F.col("tokens")[no] for no, name in enumerate(readers)}
+    forms = evaluate_once(
+        lines.select("line", members.alias("tokens")),
+        **{name: let(tokens[name], read) for name, read in readers.items()},
+    )
+
+    def fault(name: str) -> Column:
+        is_mistyped = tokens[name].isNotNull() & F.isnull(name)
+        otherwise = _problem(name) if name in PROFILE_RANGES else None
+        return F.concat(F.lit(f"{name}:"), F.when(is_mistyped, "wrong_type").otherwise(otherwise))
+
+    listed = F.sort_array(F.array_compact(F.array(*map(fault, readers))))
+    faults = F.when(F.isnull("tokens"), F.lit(["line:malformed"])).otherwise(listed)
+    return forms.select("line", *readers, faults.alias("faults"))
+
+
 def expand_profiles(profiles: DataFrame) -> DataFrame:
     """Add the 15 model features that valid forms imply. The stated average is kept as it is."""
     count = F.greatest(F.floor(F.col("frequency") * ASSUMED_MONTHS), F.lit(1))
@@ -72,20 +106,44 @@ def assess(
     keep: Sequence[str] = ("request_id",),
 ) -> DataFrame:
     """A credit decision for every valid form; ``pd`` is the probability of default."""
-    features = expand_profiles(_with_applicant(valid_profiles(profiles)))
-    probability = F.col("risk_probability")
-    return decide(features, model, policy).select(
-        *keep,
-        "customer_id",
-        probability.alias("risk_score"),
-        "category",
-        "credit_limit",
-        probability.alias("pd"),
-        "interest_rate",
-        "expected_loss",
+    return _decided(valid_profiles(profiles), model, policy).select(*keep, *DECISION_COLUMNS)
+
+
+def assess_lines(
+    lines: DataFrame, model: Scorer, policy: CreditPolicy = STANDARD_POLICY
+) -> DataFrame:
+    """For each ``line`` of JSON: request_id, status, faults, and the decision or else the line."""
+    is_valid = F.size("faults") == 0
+    figures = {name: F.when(is_valid, F.col(name)) for name in PROFILE_RANGES}
+    return _decided(parse_forms(lines).withColumns(figures), model, policy).select(
+        "request_id",
+        F.when(is_valid, ASSESSED).otherwise(REJECTED).alias("status"),
+        "faults",
+        *(F.when(is_valid, F.col(name)).alias(name) for name in DECISION_COLUMNS),
+        F.when(~is_valid, F.col("line")).alias("line"),
+    )
+
+
+def split_outcomes(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The decisions and the rejected lines of :func:`assess_lines`; each line is in one of them."""
+    is_assessed = F.col("status") == ASSESSED
+    return (
+        outcomes.where(is_assessed).select("request_id", *DECISION_COLUMNS),
+        outcomes.where(~is_assessed).select("request_id", "faults", "line"),
     )
 
 
+def _decided(profiles: DataFrame, model: Scorer, policy: CreditPolicy) -> DataFrame:
+    decided = decide(expand_profiles(_with_applicant(profiles)), model, policy)
+    return decided.withColumns(dict.fromkeys(("risk_score", "pd"), F.col("risk_probability")))
+
+
+def _problem(name: str) -> Column:
+    value, (low, high) = finite(name), PROFILE_RANGES[name]
+    out_of_range = F.when(value < low, "too_low").when(value > high, "too_high")
+    return out_of_range.when(value.isNull(), "missing")
+
+
 def _all_in_range() -> Column:
     """NaN and infinity fail too, since Spark orders both beyond every finite number."""
     return reduce(and_, (F.col(name).between(*bounds) for name, bounds in PROFILE_RANGES.items()))

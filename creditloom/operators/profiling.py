@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
-from creditloom.execution import small_table
-from creditloom.functions.expressions import constant, inline_rows
+from creditloom.execution import materialize, merge_group, small_table
+from creditloom.functions.expressions import constant, inline_rows, row_array
 from creditloom.functions.numbers import clamp, finite
 from creditloom.operators import columns as cols
 from creditloom.operators.ordering import rank_report, top_rows
@@ -23,26 +24,32 @@ CATEGORY_LIMIT = 20
 _SKETCH_BITS = 14
 
 
-def column_overview(rows: DataFrame, value_counts: Mapping[str, int] | None = None) -> DataFrame:
-    """Each column's type and kind, and how many of its values are null, NaN or infinite.
+class Profile(NamedTuple):
+    """The results of :func:`column_overview`, :func:`describe_numbers` and :func:`box_summary`."""
 
-    Columns whose ``value_counts`` are already known are not read again.
-    """
-    total = F.count("*")
+    overview: DataFrame
+    numbers: DataFrame
+    boxes: DataFrame
 
-    def line(field: StructField) -> tuple:
-        kind = cols.column_kind(field)
-        counted = F.count(finite(field.name) if kind == cols.NUMERIC else field.name)
-        missing = total - (value_counts or {}).get(field.name, counted)
-        described = (field.name, field.dataType.simpleString(), kind, cols.is_date_like(field))
-        return *described, total, missing, F.try_divide(100 * missing, total)
 
-    fields = (
-        "column_name string, data_type string, kind string, is_date_like boolean, "
-        "row_count bigint, missing_count bigint, missing_percent double"
+def profile(
+    rows: DataFrame, quartiles: Mapping[str, Distribution], known_counts: Mapping[str, int]
+) -> Profile:
+    """Three summaries from one pass, which skips the columns with ``known_counts`` of values."""
+    summaries = materialize(
+        cols.coerce_numeric(rows, quartiles).agg(
+            _overview_lines(rows.schema, known_counts).alias("overview"),
+            _number_lines(quartiles).alias("numbers"),
+            _box_lines(quartiles).alias("boxes"),
+        )
     )
-    overview = rows.select(inline_rows(map(line, rows.schema), fields))
-    return rank_report(overview, "missing_rank", F.desc("missing_count"), "column_name")
+    overview, numbers, boxes = (summaries.select(F.inline(name)) for name in Profile._fields)
+    return Profile(_by_missing(overview), numbers, boxes)
+
+
+def column_overview(rows: DataFrame) -> DataFrame:
+    """Each column's type and kind, and how many of its values are null, NaN or infinite."""
+    return _by_missing(rows.select(F.inline(_overview_lines(rows.schema, {}))))
 
 
 def quartiles_of(rows: DataFrame, columns: Sequence[str]) -> dict[str, Distribution]:
@@ -52,33 +59,19 @@ def quartiles_of(rows: DataFrame, columns: Sequence[str]) -> dict[str, Distribut
 
 def describe_numbers(rows: DataFrame, quartiles: Mapping[str, Distribution]) -> DataFrame:
     """Count, mean, sample standard deviation, range and quartiles of each measured column."""
+    return cols.coerce_numeric(rows, quartiles).select(F.inline(_number_lines(quartiles)))
 
-    def line(name: str, known: Distribution) -> tuple:
-        spread = (F.stddev_samp(name), F.min(name), *known.quantiles.values(), F.max(name))
-        return name, cols.NUMERIC, F.count(name), F.avg(name), *spread
 
-    fields = (
-        "column_name string, kind string, value_count bigint, mean_value double, std_value double, "
-        "min_value double, p25 double, p50 double, p75 double, max_value double"
-    )
-    lines = [line(name, known) for name, known in quartiles.items()]
-    return cols.coerce_numeric(rows, quartiles).select(inline_rows(lines, fields))
-
-
-def describe_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, exact distinct count and most frequent value of each text column."""
-    summary = (
-        cols.text_frequencies(rows, columns)
-        .groupBy("column_name")
-        .agg(
-            F.sum("row_count").alias("value_count"),
-            F.count("*").alias("distinct_count"),
-            cols.most_frequent().alias("top_value"),
-            F.max("row_count").alias("top_count"),
-        )
+def describe_text(frequencies: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count, exact distinct count and most frequent value, from the columns' text frequencies."""
+    summary = frequencies.groupBy("column_name").agg(
+        F.sum("row_count").alias("value_count"),
+        F.count("*").alias("distinct_count"),
+        cols.most_frequent().alias("top_value"),
+        F.max("row_count").alias("top_count"),
     )
     names = [(name, cols.TEXT) for name in columns]
-    every_column = small_table(rows.sparkSession, names, "column_name string, kind string")
+    every_column = small_table(frequencies.sparkSession, names, "column_name string, kind string")
     described = every_column.join(summary, "column_name", "left")
     return described.fillna(0, ["value_count", "distinct_count"])
 
@@ -86,14 +79,20 @@ def describe_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's ``value_count`` and a HyperLogLog ``distinct_estimate``, in one pass."""
 
-    def line(name: str) -> tuple:
+    def part(name: str) -> Column:
         # The sketch skips empty strings, but not their hashes.
-        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
-        return name, F.count(name), F.least(estimate, F.count(name))
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _SKETCH_BITS)
+        return F.struct(F.count(name).alias("count"), sketch.alias("sketch")).alias(name)
+
+    def line(name: str) -> tuple:
+        count, sketch = F.zeroifnull(F.sum(F.col(name)["count"])), F.col(name)["sketch"]
+        return name, count, F.least(F.hll_sketch_estimate(F.hll_union_agg(sketch)), count)
 
+    groups = rows.withColumn("_merge_group", merge_group()).groupBy("_merge_group")
     fields = "column_name string, value_count bigint, distinct_estimate bigint"
-    return rows.select(inline_rows(map(line, columns), fields))
+    return groups.agg(F.count("*"), *map(part, columns)).select(
+        inline_rows(map(line, columns), fields)
+    )
 
 
 def possible_categories(rows: DataFrame, limit: int = CATEGORY_LIMIT) -> list[str]:
@@ -112,12 +111,10 @@ def possible_categories(rows: DataFrame, limit: int = CATEGORY_LIMIT) -> list[st
     return [name for name, at_least in zip(texts, bounds) if at_least and at_least < limit]
 
 
-def category_counts(
-    rows: DataFrame, candidates: Sequence[str], limit: int = CATEGORY_LIMIT
-) -> DataFrame:
-    """Ranked value counts of those :func:`possible_categories` that do stay below ``limit``."""
+def category_counts(frequencies: DataFrame, limit: int = CATEGORY_LIMIT) -> DataFrame:
+    """Rank the text frequencies of those :func:`possible_categories` that stay below ``limit``."""
     column = Window.partitionBy("column_name")
-    ranked = cols.text_frequencies(rows, candidates).withColumns(
+    ranked = frequencies.withColumns(
         {
             "category_rank": F.row_number().over(column.orderBy(F.desc("row_count"), "category")),
             "_categories": F.count("*").over(column),
@@ -126,16 +123,25 @@ def category_counts(
     return ranked.where(F.col("_categories") < limit).drop("_categories")
 
 
+def value_counts(rows: DataFrame, column: str) -> DataFrame:
+    """The ``row_count`` of each non-null value of a column."""
+    return rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("row_count"))
+
+
 def class_distribution(rows: DataFrame, column: str) -> DataFrame:
     """``row_count`` and ``row_percent`` of each non-null value of a label, flag or cluster."""
-    counts = _value_counts(rows, column)
+    return with_percentages(value_counts(rows, column))
+
+
+def with_percentages(counts: DataFrame) -> DataFrame:
+    """Add each ``row_count``'s share of their sum as ``row_percent``."""
     total = counts.agg(F.sum("row_count")).scalar()
     return counts.withColumn("row_percent", 100 * F.col("row_count") / total)
 
 
-def most_common(rows: DataFrame, column: str, count: int, rank_name: str) -> DataFrame:
-    """The ``count`` most frequent non-null values, ranked, with their ``row_count``."""
-    return top_rows(_value_counts(rows, column), count, rank_name, F.desc("row_count"), column)
+def most_common(counts: DataFrame, column: str, count: int, rank_name: str) -> DataFrame:
+    """The ``count`` most frequent of a column's :func:`value_counts`, ranked."""
+    return top_rows(counts, count, rank_name, F.desc("row_count"), column)
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -187,23 +193,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def box_summary(rows: DataFrame, quartiles: Mapping[str, Distribution]) -> DataFrame:
     """Quartiles, fences, whiskers and outlier counts of each measured column that has values."""
-
-    def line(name: str, known: Distribution) -> tuple:
-        value, (lower, upper) = F.col(name), _fences(known)
-        p25, p50, p75 = (F.lit(known.quantiles[level]) for level in QUARTILES)
-        lower_whisker = F.least(F.min(F.when(value >= lower, value)), p25)
-        upper_whisker = F.greatest(F.max(F.when(value <= upper, value)), p75)
-        outliers = F.count_if(~value.between(lower, upper))
-        percent = 100 * outliers / F.count("*")
-        return name, p25, p50, p75, lower, upper, lower_whisker, upper_whisker, outliers, percent
-
-    fields = (
-        "column_name string, p25 double, p50 double, p75 double, lower_fence double, "
-        "upper_fence double, lower_whisker double, upper_whisker double, outlier_count bigint, "
-        "outlier_percent double"
-    )
-    lines = [line(name, known) for name, known in quartiles.items() if known.count]
-    return cols.coerce_numeric(rows, quartiles).select(inline_rows(lines, fields))
+    return cols.coerce_numeric(rows, quartiles).select(F.inline(_box_lines(quartiles)))
 
 
 def outlier_rows(
@@ -223,8 +213,56 @@ def outlier_rows(
     return rows.select(*keep, inline_rows(lines, fields)).where(F.isnotnull("side"))
 
 
-def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    return rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("row_count"))
+def _overview_lines(schema: StructType, known_counts: Mapping[str, int]) -> Column:
+    total = F.count("*")
+
+    def line(field: StructField) -> tuple:
+        kind = cols.column_kind(field)
+        counted = F.count(finite(field.name) if kind == cols.NUMERIC else field.name)
+        missing = total - known_counts.get(field.name, counted)
+        described = (field.name, field.dataType.simpleString(), kind, cols.is_date_like(field))
+        return *described, total, missing, F.try_divide(100 * missing, total)
+
+    fields = (
+        "column_name string, data_type string, kind string, is_date_like boolean, "
+        "row_count bigint, missing_count bigint, missing_percent double"
+    )
+    return row_array(map(line, schema), fields)
+
+
+def _by_missing(overview: DataFrame) -> DataFrame:
+    return rank_report(overview, "missing_rank", F.desc("missing_count"), "column_name")
+
+
+def _number_lines(quartiles: Mapping[str, Distribution]) -> Column:
+    def line(name: str, known: Distribution) -> tuple:
+        spread = (F.stddev_samp(name), F.min(name), *known.quantiles.values(), F.max(name))
+        return name, cols.NUMERIC, F.count(name), F.avg(name), *spread
+
+    fields = (
+        "column_name string, kind string, value_count bigint, mean_value double, std_value double, "
+        "min_value double, p25 double, p50 double, p75 double, max_value double"
+    )
+    return row_array([line(name, known) for name, known in quartiles.items()], fields)
+
+
+def _box_lines(quartiles: Mapping[str, Distribution]) -> Column:
+    def line(name: str, known: Distribution) -> tuple:
+        value, (lower, upper) = F.col(name), _fences(known)
+        p25, p50, p75 = (F.lit(known.quantiles[level]) for level in QUARTILES)
+        lower_whisker = F.least(F.min(F.when(value >= lower, value)), p25)
+        upper_whisker = F.greatest(F.max(F.when(value <= upper, value)), p75)
+        outliers = F.count_if(~value.between(lower, upper))
+        percent = 100 * outliers / F.count("*")
+        return name, p25, p50, p75, lower, upper, lower_whisker, upper_whisker, outliers, percent
+
+    fields = (
+        "column_name string, p25 double, p50 double, p75 double, lower_fence double, "
+        "upper_fence double, lower_whisker double, upper_whisker double, outlier_count bigint, "
+        "outlier_percent double"
+    )
+    lines = [line(name, known) for name, known in quartiles.items() if known.count]
+    return row_array(lines, fields)
 
 
 def _fences(known: Distribution) -> tuple[float, float]:

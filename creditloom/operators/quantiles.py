@@ -14,11 +14,13 @@ from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.execution import small_table
+from creditloom.execution import merge_group, small_table
+from creditloom.functions.expressions import constant
 from creditloom.functions.numbers import finite
 
 _CELLS_PER_LOG_UNIT = 256
@@ -89,23 +91,33 @@ def approximate_quantiles(
 ) -> dict[str, Distribution]:
     """One-pass estimates that are at most ``rank_error`` of the values away from the true rank.
 
-    Levels 0 and 1 are the exact minimum and maximum.
+    Each merge group is sketched on its own and stands in as evenly spaced quantiles, which are then
+    merged by weight. Levels 0 and 1 are the exact minimum and maximum.
     """
-    # Half of the allowance is kept in reserve for merging the sketches of many partitions.
-    accuracy = math.ceil(2 / rank_error)
-    sketches = [
-        F.struct(
-            F.count(name), F.min(name), F.max(name), F.percentile_approx(name, levels, accuracy)
-        )
-        for name in columns
-    ]
-    numbers = rows.select(*(finite(name).alias(name) for name in columns))
-    total, *summaries = numbers.agg(F.count("*"), *sketches).first()
-    distributions = {}
-    for name, (count, low, high, estimates) in zip(columns, summaries):
-        known = {**dict(zip(levels, estimates or ())), 0: low, 1: high}
-        distributions[name] = Distribution(count, total - count, {q: known.get(q) for q in levels})
-    return distributions
+    if not columns:
+        return {}
+    # A sketch gets half of the allowance, and the spacing of its stand-ins a quarter.
+    steps = math.ceil(2 / rank_error)
+    spaced = constant([(step + 0.5) / steps for step in range(steps)], "array<double>")
+    stacked = _stacked(rows, columns).withColumn("merge_group", merge_group())
+    parts = stacked.groupBy("column_no", "merge_group").agg(
+        *_cell_figures(), F.percentile_approx("value", spaced, steps).alias("stand_ins")
+    )
+    sketches = parts.toArrow().to_pandas()
+
+    def merged(own: pd.DataFrame) -> Distribution:
+        count, filled = int(own["present"].sum()), own[own["present"] > 0]
+        known = {}
+        if count:
+            values = np.concatenate([*filled["stand_ins"]])
+            weights = filled["present"].repeat(steps)
+            estimates = np.quantile(values, levels, weights=weights, method="inverted_cdf")
+            ends = {0: float(filled["low"].min()), 1: float(filled["high"].max())}
+            known = dict(zip(levels, estimates.tolist())) | ends
+        missing = int(own["rows"].sum()) - count
+        return Distribution(count, missing, {q: known.get(q) for q in levels})
+
+    return {name: merged(sketches[sketches["column_no"] == no]) for no, name in enumerate(columns)}
 
 
 def value_ranges(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
@@ -128,13 +140,17 @@ def _stacked(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _histogram(values: DataFrame, part: str, cell: Column) -> pd.DataFrame:
-    counts = values.groupBy(F.col(part).alias("part"), cell.alias("cell")).agg(
+    counts = values.groupBy(F.col(part).alias("part"), cell.alias("cell")).agg(*_cell_figures())
+    return counts.toArrow().to_pandas()
+
+
+def _cell_figures() -> list[Column]:
+    return [
         F.count("*").alias("rows"),
         F.count("value").alias("present"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
-    )
-    return counts.toArrow().to_pandas()
+    ]
 
 
 def _locate(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.execution import evaluate_once
@@ -96,6 +96,11 @@ def predict_records(
     )
 
 
+def unscored_body() -> Column:
+    """The ``body`` of a prediction if quarantine needs it, and else null."""
+    return F.when(F.col("status") != SCORED, F.col("body")).alias("body")
+
+
 def batch_totals(predictions: DataFrame) -> DataFrame:
     """Per ``batch_id``: how many records it held, how many were flagged and how many rejected."""
     return predictions.groupBy("batch_id").agg(

@@ -3,14 +3,15 @@
 Without loan outcomes, the least engaged segment stands in for the customers likely to default.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.execution import materialize
-from creditloom.functions.numbers import at_least, finite
+from creditloom.execution import materialize, run_together
+from creditloom.functions.numbers import at_least, money_sum
 from creditloom.operators.kmeans import assign_clusters, fit_kmeans
 from creditloom.operators.preprocessing import Imputer, Standardizer, cap_long_tails, min_max_scale
 from creditloom.operators.sampling import DEFAULT_SEED
@@ -18,8 +19,10 @@ from creditloom.operators.sampling import DEFAULT_SEED
 RFM_COLUMNS = ("recency", "frequency", "monetary")
 ENGAGEMENT_COLUMNS = ("recency", "frequency", "monetary_abs")
 AXES = ("recency_z", "frequency_z", "monetary_z")
+STANDARD_CLUSTERS = 3
 # Engaged, average and lapsed customers, in standard deviations along the axes.
 STANDARD_CENTRES = ((-1.0, 1.0, 1.0), (0.0, 0.0, 0.0), (1.0, -1.0, -1.0))
+_VERDICT = ("cluster_no", "risk_score", "is_high_risk")
 
 
 @dataclass(frozen=True)
@@ -30,14 +33,13 @@ class Segmentation:
     clusters: DataFrame
 
 
-def tame_rfm(rfm: DataFrame) -> DataFrame:
+def tame_rfm(rfm: DataFrame, may_have_gaps: bool = True) -> DataFrame:
     """Keep a few extreme customers from taking clusters for themselves.
 
     Gaps take the median, frequency is at least 1, spend loses its sign in ``monetary_abs``, and
     very long tails are capped. No customer is dropped.
     """
-    gaps = rfm.agg(*(F.count_if(finite(name).isNull()) for name in RFM_COLUMNS)).first()
-    medians = Imputer.fit_medians(rfm, [name for name, count in zip(RFM_COLUMNS, gaps) if count])
+    medians = Imputer.fit_medians(rfm, RFM_COLUMNS if may_have_gaps else ())
     recency, frequency, monetary = (F.col(name).cast("double") for name in RFM_COLUMNS)
     floored = medians.transform(rfm).withColumns(
         {
@@ -64,7 +66,7 @@ def rank_clusters(assigned: DataFrame) -> DataFrame:
     profiles = materialize(
         assigned.groupBy("cluster_no").agg(
             F.count("*").alias("customer_count"),
-            *(F.avg(name).alias(mean) for name, mean in zip(ENGAGEMENT_COLUMNS, means)),
+            *(_steady_mean(name).alias(mean) for name, mean in zip(ENGAGEMENT_COLUMNS, means)),
         )
     )
     scaled = min_max_scale(profiles.withColumns(dict(zip(norms, map(F.col, means)))), norms)
@@ -88,15 +90,53 @@ def segment_by_centres(points: DataFrame, centres: Sequence) -> Segmentation:
     """Label the customers of :func:`with_cluster_axes` under given centres."""
     assigned = assign_clusters(points, AXES, centres)
     clusters = rank_clusters(assigned)
-    # One row per centre, however many customers there are.
-    verdicts = F.broadcast(clusters.select("cluster_no", "risk_score", "is_high_risk"))
-    return Segmentation(assigned.join(verdicts, "cluster_no", "left"), clusters)
+    return Segmentation(_with_verdicts(assigned, clusters), clusters)
+
+
+def label_under_each(
+    points: DataFrame, cluster_counts: Iterable[int]
+) -> tuple[DataFrame, list[int]]:
+    """Segment :func:`cluster_points` for each k that their distinct points allow, and list those.
+
+    Each customer gets ``verdicts``, a map from k to their cluster_no, risk_score and is_high_risk.
+    """
+    fits = fit_kmeans(points, AXES, cluster_counts)
+    centres = {k: fit.centres for k, fit in fits.items() if len(fit.centres) == k}
+    rankings = [
+        partial(rank_clusters, assign_clusters(points, AXES, own)) for own in centres.values()
+    ]
+    verdict_type = "struct<cluster_no: int, risk_score: double, is_high_risk: int>"
+    labelled = points.withColumn("verdicts", F.create_map().cast(f"map<int, {verdict_type}>"))
+    for (k, own), clusters in zip(centres.items(), run_together(points.sparkSession, rankings)):
+        extended = F.map_concat("verdicts", F.create_map(F.lit(k), F.struct(*_VERDICT)))
+        judged = _with_verdicts(assign_clusters(labelled, AXES, own), clusters)
+        labelled = judged.select(*points.columns, extended.alias("verdicts"))
+    return labelled, list(centres)
+
+
+def cluster_points(rfm: DataFrame) -> DataFrame:
+    """The customers of an RFM table without gaps, tamed and materialized with their ``AXES``."""
+    return materialize(with_cluster_axes(tame_rfm(rfm, may_have_gaps=False)))
 
 
 def segment_customers(
-    rfm: DataFrame, clusters: int = 3, starts: int = 10, seed: int = DEFAULT_SEED
+    rfm: DataFrame, clusters: int = STANDARD_CLUSTERS, starts: int = 10, seed: int = DEFAULT_SEED
 ) -> Segmentation:
-    """Cluster an RFM table by k-means and label its customers."""
-    points = materialize(with_cluster_axes(tame_rfm(rfm)))
+    """Cluster an RFM table without gaps by k-means and label its customers."""
+    points = cluster_points(rfm)
     fitted = fit_kmeans(points, AXES, [clusters], starts, seed)
     return segment_by_centres(points, fitted[clusters].centres if fitted else ())
+
+
+def _with_verdicts(assigned: DataFrame, clusters: DataFrame) -> DataFrame:
+    # One row per centre, however many customers there are.
+    return assigned.join(F.broadcast(clusters.select(*_VERDICT)), "cluster_no", "left")
+
+
+def _steady_mean(name: str) -> Column:
+    """A mean that row order does not change, and that is exact where all values are equal.
+
+    Scaling the clusters' means to their range would blow any noise in them up to the full range.
+    """
+    mean = money_sum(name) / F.count(name)
+    return F.when(F.min(name) == F.max(name), F.min(name)).otherwise(mean)

@@ -10,10 +10,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creditloom.errors import ModelTooLargeError
 from creditloom.execution import materialize, run_together, small_table
 from creditloom.functions.expressions import number_for
 from creditloom.functions.features import MODEL_FEATURES
-from creditloom.models.learners import STANDARD_LEARNERS, Learner
+from creditloom.models.learners import Learner
 from creditloom.models.risk_model import RiskModel
 from creditloom.operators import evaluation
 from creditloom.operators.columns import available_columns, coerce_numeric
@@ -25,8 +26,8 @@ from creditloom.operators.scoring import score_with_each
 logger = logging.getLogger(__name__)
 
 LABEL = "is_high_risk"
-# Fits run hundreds of short jobs, so small tables get few tasks and large ones grow by the task.
-_SMALL_TASK_ROWS, _MOST_SMALL_TASKS, _FULL_TASK_ROWS = 2_000, 8, 500_000
+# A fit runs hundreds of short jobs, each with one task for this many training rows.
+ROWS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -115,15 +116,19 @@ def prepare_training_set(
 
 
 def as_examples(
-    rows: DataFrame, feature_names: Sequence[str], weight: Column, key: Sequence[str], size: int
+    rows: DataFrame,
+    feature_names: Sequence[str],
+    weight: Column,
+    key: Sequence[str],
+    size: int,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Materialize ``size`` labelled rows in the form that learners take.
 
     MLlib draws its samples by position. Laying the rows out by their unique ``key`` makes a fit
     independent of the input's order, of the cluster's size and of the loss of an executor.
     """
-    small_tasks = min(size // _SMALL_TASK_ROWS, _MOST_SMALL_TASKS)
-    tasks = max(small_tasks, math.ceil(size / _FULL_TASK_ROWS), 1)
+    tasks = max(math.ceil(size / rows_per_task), 1)
     ordered = rows.repartition(tasks, *key).sortWithinPartitions(*key)
     assembler = VectorAssembler(inputCols=list(feature_names), outputCol="features")
     examples = assembler.transform(ordered).select(
@@ -133,22 +138,26 @@ def as_examples(
 
 
 def train_models(
-    data: TrainingSet, learners: Sequence[Learner] = STANDARD_LEARNERS
+    data: TrainingSet, learners: Sequence[Learner], rows_per_task: int = ROWS_PER_TASK
 ) -> list[TrainedModel]:
     """Fit the learners side by side. Without both classes among the training rows, fit none.
 
-    A learner that fails is logged and left out. If all fail, the first error is raised.
+    A learner that fails is logged and left out. If all fail, the first error is raised, and so is
+    a refusal of a model's size, which the caller must answer with a lower depth.
     """
     if len(data.split.train_sizes) < 2:
         logger.warning("The training rows lack a class, so no model can be fitted.")
         return []
     size = sum(data.split.train_sizes.values())
     rows = data.scaled().where(F.col("data_split") == TRAIN)
-    examples = as_examples(rows, data.feature_names, F.col("class_weight"), ["customer_id"], size)
+    weight = F.col("class_weight")
+    examples = as_examples(rows, data.feature_names, weight, ["customer_id"], size, rows_per_task)
 
     def attempt(learner: Learner) -> TrainedModel | Exception:
         try:
             return _train(learner, examples, data)
+        except ModelTooLargeError:
+            raise
         except Exception as error:
             logger.exception("%s could not be fitted.", learner.name)
             return error
@@ -160,9 +169,11 @@ def train_models(
     return trained
 
 
-def select_model(data: TrainingSet, learners: Sequence[Learner] = STANDARD_LEARNERS) -> Selection:
+def select_model(
+    data: TrainingSet, learners: Sequence[Learner], rows_per_task: int = ROWS_PER_TASK
+) -> Selection:
     """Train the learners and rank them by ROC-AUC on the test customers."""
-    trained = train_models(data, learners)
+    trained = train_models(data, learners, rows_per_task)
     models = {each.model.name: each.model for each in trained}
     holdout = data.split.side(TEST)
     scores = materialize(score_with_each(holdout, list(models.values()), keep=[LABEL]))

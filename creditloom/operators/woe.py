@@ -18,7 +18,6 @@ from creditloom.operators.columns import available_columns
 from creditloom.operators.lookups import translate
 from creditloom.operators.ordering import rank_report
 from creditloom.operators.sampling import DEFAULT_SEED
-from creditloom.operators.transactions import with_transaction_features
 from creditloom.sources import storage
 from creditloom.sources.tables import write_parquet
 
@@ -186,17 +185,12 @@ class WoeEncoder:
         return cls(binning, spark.read.parquet(storage.child_path(folder, "table.parquet")))
 
 
-def fit_candidates(rows: DataFrame, categorical: Collection[str] = ()) -> WoeEncoder:
+def fit_candidates(
+    rows: DataFrame, categorical: Collection[str] = (), target: str = TARGET
+) -> WoeEncoder:
     """Fit quantile bins and WoE for those of the ``CANDIDATE_FEATURES`` that ``rows`` has."""
     features = available_columns(rows, CANDIDATE_FEATURES)
     if not features:
         raise MissingInputError(f"None of the features {', '.join(CANDIDATE_FEATURES)} is there.")
-    return WoeEncoder.fit(rows, Binning.by_quantiles(rows, features, categorical=categorical))
-
-
-def encode_if_labelled(transactions: DataFrame) -> DataFrame:
-    """Add derived and WoE features to transactions that carry a risk label; pass others through."""
-    if TARGET not in transactions.columns:
-        return transactions
-    rows = with_transaction_features(transactions)
-    return fit_candidates(rows).transform(rows)
+    binning = Binning.by_quantiles(rows, features, categorical=categorical)
+    return WoeEncoder.fit(rows, binning, target)

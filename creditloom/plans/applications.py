@@ -6,17 +6,18 @@ Scoring uses the data folder's model in service, or the champion saved in ``cham
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.execution import materialize
+from creditloom.execution import materialize, spread
 from creditloom.functions.features import DERIVED_FEATURES, MODEL_FEATURES
 from creditloom.models.store import load_model_in_service
 from creditloom.operators import profiles, scoring
 from creditloom.operators.customers import complete_features
 from creditloom.operators.lookups import lookup_join
-from creditloom.operators.scoring import PREDICTION_COLUMNS, REJECTED, SCORED
+from creditloom.operators.scoring import PREDICTION_COLUMNS, REJECTED
 from creditloom.plans.inputs import score_requests
 from creditloom.sources import requests
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.schemas import BATCH_REQUESTS, PROFILE_REQUESTS
+from creditloom.sources.storage import require_path
 from creditloom.sources.tables import read_table
 
 
@@ -99,6 +100,25 @@ def assess_profiles(
     )
 
 
+def assess_form_files(
+    spark: SparkSession,
+    data_dir: str,
+    forms_dir: str,
+    output_dir: str | None = None,
+    champion_dir: str | None = None,
+) -> DataFrame:
+    """Validate and price the short forms in a folder of JSON lines, and give each line's outcome.
+
+    Rejected and malformed lines are quarantined with their text and reasons.
+    """
+    model = load_model_in_service(spark, data_dir, champion_dir)
+    lines = spark.read.text(require_path(spark, forms_dir)).toDF("line")
+    outcomes = materialize(profiles.assess_lines(spread(lines), model))
+    output = OutputFolder.for_job(spark, "assess_form_files", output_dir)
+    output.with_quarantine("decisions", *profiles.split_outcomes(outcomes))
+    return outcomes.drop("line")
+
+
 def decision_report(
     spark: SparkSession,
     data_dir: str,
@@ -115,5 +135,4 @@ def decision_report(
 
 def _materialize_outcomes(scored: DataFrame, *keys: str) -> DataFrame:
     """Parse and score once for all outputs, keeping only the bodies that quarantine needs."""
-    body = F.when(F.col("status") != SCORED, F.col("body")).alias("body")
-    return materialize(scored.select(*keys, *PREDICTION_COLUMNS, "faults", body))
+    return materialize(scored.select(*keys, *PREDICTION_COLUMNS, "faults", scoring.unscored_body()))

@@ -10,24 +10,40 @@ from creditloom.functions import times
 from creditloom.functions.features import MODEL_FEATURES, band_names
 from creditloom.operators import customers
 from creditloom.operators.profiling import correlations
-from creditloom.plans.inputs import customer_activity, customer_features, loaded_from, rfm_of
+from creditloom.plans.inputs import (
+    SNAPSHOT_REPORT,
+    customer_activity,
+    customer_features,
+    loaded_from,
+    rfm_of,
+)
 from creditloom.sources import storage
 from creditloom.sources.outputs import OutputFolder
-from creditloom.sources.schemas import ACTIVITY, CORE_COLUMNS, RISK_LABELS
+from creditloom.sources.schemas import CORE_COLUMNS, MONTHLY_ACTIVITY, RISK_LABELS
 from creditloom.sources.summary_table import SummaryTable
 from creditloom.sources.tables import read_table, read_transactions, write_parquet
 
 # The stored summaries are rewritten twice a year; other loads only add their own customers.
 REWRITE_EVERY = 6
+# Counting from the year 1 keeps the numbers of merges positive.
+_MICROS_BEFORE_1970 = date(1970, 1, 1).toordinal() * 86_400_000_000
 
 
 def build_customer_aggregates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Summarize each customer's amounts and time span, and publish the table as CSV."""
-    aggregates = customers.customer_aggregates(customer_activity(spark, data_dir))
+    activity = customers.summarize_activity(read_transactions(spark, data_dir))
     output = OutputFolder.for_job(spark, "build_customer_aggregates", output_dir)
+    return publish_aggregates(activity, output)
+
+
+def publish_aggregates(activity: DataFrame, output: OutputFolder) -> DataFrame:
+    """The latest date goes with the aggregates, as it may come from a row without a customer."""
+    activity = materialize(activity)
+    aggregates = customers.customer_aggregates(activity)
     output.csv(customer_aggregates=aggregates)
+    output.report(SNAPSHOT_REPORT, latest_day=customers.latest_day(activity))
     return aggregates
 
 
@@ -36,26 +52,28 @@ def merge_customer_aggregates(
 ) -> DataFrame:
     """Bring the stored customer summaries up to date, one calendar month of loads at a time.
 
-    Only rows loaded after the last merged month are summarized, all in one scan, so a rerun resumes
-    where the last one stopped. A merged month is final: leave a month that is still loading for
-    later by passing its first day as ``until``.
+    A merge is numbered by the latest ``loaded_at`` in it. Only later rows are summarized, all in
+    one scan, so a rerun resumes where the last one stopped, even in the middle of a month. With
+    ``until``, that day's month and later ones are left for another run.
     """
     transactions = read_transactions(spark, data_dir, (*CORE_COLUMNS, "loaded_at"))
-    output = OutputFolder.for_job(spark, "merge_customer_aggregates", output_dir)
-    table = SummaryTable(spark, output.root, ACTIVITY, customers.combine_activity, REWRITE_EVERY)
+    folder = OutputFolder.for_job(spark, "merge_customer_aggregates", output_dir).root
+    table = SummaryTable(spark, folder, MONTHLY_ACTIVITY, customers.combine_months, REWRITE_EVERY)
 
+    loaded_at = F.col("loaded_at")
     if (last_merged := table.last_load()) is not None:
-        year, month = divmod(last_merged, 100)
-        transactions = transactions.where(loaded_from(date(year + month // 12, month % 12 + 1, 1)))
+        merged_until = F.timestamp_micros(F.lit(last_merged - _MICROS_BEFORE_1970))
+        transactions = transactions.where(loaded_at > merged_until)
     if until is not None:
         transactions = transactions.where(~loaded_from(until.replace(day=1)))
-    loaded_on = times.utc_date(F.col("loaded_at"))
-    pending = transactions.withColumn("load_no", F.year(loaded_on) * 100 + F.month(loaded_on))
-    summaries = customers.summarize_activity(pending, by=["load_no"])
-    with storage.scratch_folder(spark, "monthly_loads") as folder:
-        loads = write_parquet(summaries, storage.child_path(folder, "rows"), ["load_no"])
-        for (load_no,) in sorted(loads.select("load_no").distinct().collect()):
-            table.merge(load_no, loads.where(F.col("load_no") == load_no).drop("load_no"))
+    pending = transactions.withColumn("first_month", times.utc_month(loaded_at))
+    load_no = (F.unix_micros(F.max(loaded_at)) + _MICROS_BEFORE_1970).alias("load_no")
+    summaries = customers.summarize_activity(pending, ["first_month"], load_no)
+    with storage.scratch_folder(spark, "monthly_loads") as scratch:
+        loads = write_parquet(summaries, storage.child_path(scratch, "rows"), ["first_month"])
+        for month, number in sorted(loads.groupBy("first_month").max("load_no").collect()):
+            load = loads.where(F.col("first_month") == month).drop("load_no")
+            table.merge(number, load.withColumn("last_month", F.col("first_month")))
     return customers.customer_aggregates(table.read(), keep=["load_count"])
 
 

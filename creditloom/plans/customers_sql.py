@@ -6,6 +6,7 @@ from creditloom.plans.inputs_sql import (
     FEATURE_FORMULAS,
     FEATURE_NAMES,
     PAYMENTS,
+    PAYMENTS_BY_MONTH_END,
     whole_days,
 )
 
@@ -42,15 +43,7 @@ FROM ({BUILD_CUSTOMER_AGGREGATES}) AS aggregates LEFT JOIN risk_labels USING (cu
 CUSTOMER_RFM = f"WITH {RFM_TABLE} SELECT * EXCLUDE (last_transaction) FROM rfm"
 
 RFM_MONTHLY_SNAPSHOTS = f"""
-WITH {PAYMENTS},
-    months AS (
-        SELECT unnest(generate_series(date_trunc('month', min(started_at)), max(started_at),
-                                      INTERVAL 1 MONTH))::DATE AS month_start
-        FROM payments),
-    seen AS (
-        SELECT customer_id, month_start, amount, started_at,
-               max(started_at) OVER (PARTITION BY month_start) AS as_of
-        FROM payments JOIN months ON started_at < month_start + INTERVAL 1 MONTH)
+WITH {PAYMENTS_BY_MONTH_END}
 SELECT customer_id, month_start, {whole_days("max(started_at)", "max(as_of)")} AS recency,
        count(amount) AS frequency, {AMOUNT_SUM} AS monetary
 FROM seen WHERE customer_id IS NOT NULL GROUP BY customer_id, month_start

@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from creditloom.errors import MissingInputError
 from creditloom.execution import small_table
 from creditloom.functions.features import MODEL_FEATURES
-from creditloom.models.learners import STANDARD_LEARNERS, Learner
+from creditloom.models.learners import FOREST_DEPTH, Learner, standard_learners
 from creditloom.models.store import load_models
 from creditloom.operators import customers, scoring
-from creditloom.operators.training import prepare_training_set
+from creditloom.operators.segments import STANDARD_CLUSTERS
+from creditloom.operators.training import ROWS_PER_TASK, prepare_training_set
+from creditloom.plans.customers import publish_aggregates
 from creditloom.plans.segmentation import publish_proxy_labels
 from creditloom.plans.training import CHAMPION_FOLDER, publish_model_selection
 from creditloom.sources import storage
 from creditloom.sources.outputs import OutputFolder
-from creditloom.sources.schemas import ACTIVITY, RISK_LABELS, Table
-from creditloom.sources.tables import read_table, read_transactions
+from creditloom.sources.schemas import ACTIVITY, RISK_LABELS, TRANSACTIONS, Table
+from creditloom.sources.tables import read_table, read_transactions, table_version
 
 logger = logging.getLogger(__name__)
 
@@ -48,19 +50,24 @@ def transactions_to_decisions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    learners: Sequence[Learner] = STANDARD_LEARNERS,
+    learners: Sequence[Learner] | None = None,
+    clusters: int = STANDARD_CLUSTERS,
+    forest_depth: int = FOREST_DEPTH,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Go from raw transactions alone to a credit decision for every customer.
 
     Each stage writes a folder that later stages read, and only the first scans the transactions.
-    Running again with the same ``output_dir`` resumes after the last finished stage, so use a new
-    one for new data. There are no decisions if no model can be fitted.
+    Running again with the same ``output_dir`` reuses the finished stages whose input files and
+    settings are unchanged. There are no decisions if no model can be fitted.
     """
-    chain = _Chain(OutputFolder.for_job(spark, "transactions_to_decisions", output_dir), data_dir)
-    aggregates = chain.stage("aggregates", _aggregate, data_dir)
-    labels = chain.stage("labels", _label, aggregates)
+    learners = standard_learners(forest_depth) if learners is None else tuple(learners)
+    output = OutputFolder.for_job(spark, "transactions_to_decisions", output_dir)
+    chain = _Chain(output, table_version(spark, data_dir, TRANSACTIONS))
+    aggregates = chain.stage("aggregates", _aggregate, str(data_dir))
+    labels = chain.stage("labels", _label, aggregates, clusters)
     features = chain.stage("features", _build_features, aggregates)
-    training = chain.stage("training", _train, features, labels, learners)
+    training = chain.stage("training", _train, features, labels, learners, rows_per_task)
     decisions = chain.stage("decisions", _decide, features, labels, training)
     return read_table(spark, decisions, DECISIONS)
 
@@ -68,13 +75,14 @@ def transactions_to_decisions(
 class _Chain:
     """Runs stages in order, and skips those that an earlier run finished.
 
-    A stage's last act is to write a receipt that names the run of the stage before it. A stage
-    that stopped halfway has no such receipt, and neither has one whose input was rebuilt since.
+    A stage's last act is to write a receipt with its settings and the run of the stage before it,
+    or for the first stage the version of the source. A stage that stopped halfway has no such
+    receipt, and neither has one whose input or settings have changed since.
     """
 
-    def __init__(self, output: OutputFolder, source: str) -> None:
+    def __init__(self, output: OutputFolder, source_version: str) -> None:
         self._output = output
-        self._built_on = str(source)
+        self._built_on = source_version
 
     def stage(self, name: str, build: Callable[..., object], *inputs: object) -> str:
         """Call ``build`` with the stage's output folder unless it is finished; return its path."""
@@ -83,13 +91,14 @@ class _Chain:
             receipt = storage.read_json(spark, path)
         except (MissingInputError, json.JSONDecodeError):
             receipt = {}
-        if receipt.get("built_on") == self._built_on:
+        origin = {"built_on": self._built_on, "inputs": repr(inputs)}
+        if origin.items() <= receipt.items():
             logger.info("Stage %s is already finished.", name)
         else:
             if receipt:
                 storage.write_json(spark, path, {})
             build(OutputFolder(spark, self._output.path(name)), *inputs)
-            receipt = {"built_on": self._built_on, "run": uuid.uuid4().hex}
+            receipt = {**origin, "run": uuid.uuid4().hex}
             storage.write_json(spark, path, receipt)
         self._built_on = receipt["run"]
         return self._output.path(name)
@@ -98,11 +107,11 @@ class _Chain:
 def _aggregate(output: OutputFolder, data_dir: str) -> None:
     transactions = read_transactions(output.spark, data_dir)
     activity = output.parquet(ACTIVITY.name, customers.summarize_activity(transactions))
-    output.csv(customer_aggregates=customers.customer_aggregates(activity))
+    publish_aggregates(activity, output)
 
 
-def _label(output: OutputFolder, aggregates_dir: str) -> None:
-    publish_proxy_labels(read_table(output.spark, aggregates_dir, ACTIVITY), output)
+def _label(output: OutputFolder, aggregates_dir: str, clusters: int) -> None:
+    publish_proxy_labels(read_table(output.spark, aggregates_dir, ACTIVITY), output, clusters)
 
 
 def _build_features(output: OutputFolder, aggregates_dir: str) -> None:
@@ -111,11 +120,15 @@ def _build_features(output: OutputFolder, aggregates_dir: str) -> None:
 
 
 def _train(
-    output: OutputFolder, features_dir: str, labels_dir: str, learners: Sequence[Learner]
+    output: OutputFolder,
+    features_dir: str,
+    labels_dir: str,
+    learners: Sequence[Learner],
+    rows_per_task: int,
 ) -> None:
     features = read_table(output.spark, features_dir, FEATURES)
     labels = read_table(output.spark, labels_dir, RISK_LABELS)
-    publish_model_selection(prepare_training_set(features, labels), output, learners)
+    publish_model_selection(prepare_training_set(features, labels), output, learners, rows_per_task)
 
 
 def _decide(output: OutputFolder, features_dir: str, labels_dir: str, training_dir: str) -> None:

@@ -83,6 +83,12 @@ _CODES = f"""
         SELECT row_no, {_CODE_COLUMNS}
         FROM binned LEFT JOIN evidence USING (feature, bin) GROUP BY row_no)"""
 
+
+def woe_codes(source: str) -> str:
+    """The tables ``targeted``, with the rows of ``source``, and ``codes``, linked by row_no."""
+    return f"{_evidence(source)}, {_CODES}"
+
+
 WOE_TABLE = _table(_evidence(_AGAINST_FRAUD))
 
 WOE_EQUAL_WIDTH_TABLE = _table(_evidence(_AGAINST_FRAUD, _NUMERIC, edges=_EQUAL_WIDTH_EDGES))
@@ -105,7 +111,7 @@ FROM (SELECT feature, coalesce(sum(iv_component), 0) AS iv
 """
 
 BUILD_WOE_DATASET = f"""
-WITH {FEATURED_PAYMENTS}, {_evidence(_AGAINST_FRAUD)}, {_CODES}
+WITH {FEATURED_PAYMENTS}, {woe_codes(_AGAINST_FRAUD)}
 SELECT transaction_id, customer_id, target AS is_high_risk, codes.* EXCLUDE (row_no)
 FROM targeted JOIN codes USING (row_no)
 """

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from creditloom.errors import MissingInputError
 from creditloom.execution import materialize, small_table, spread
 from creditloom.functions.credit import STANDARD_POLICY
+from creditloom.models.learners import FOREST_DEPTH, standard_learners
 from creditloom.models.risk_model import BOOSTING, RiskModel
 from creditloom.models.store import load_model, load_model_in_service
 from creditloom.operators import explanations, training
 from creditloom.operators.explanations import SHAP_COLUMNS
 from creditloom.operators.sampling import TEST, sample_rows
 from creditloom.operators.scoring import with_probability
+from creditloom.operators.training import ROWS_PER_TASK
 from creditloom.plans.inputs import customer_features, request_features, training_set
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.schemas import RISK_LABELS
@@ -66,7 +68,7 @@ def shap_dependence(
 ) -> DataFrame:
     """Show how each feature's effect changes with its value, over the whole book."""
     model = load_model_in_service(spark, data_dir, champion_dir)
-    return explanations.dependence(_explained_book(spark, data_dir, model))
+    return explanations.dependence(spread(customer_features(spark, data_dir)), model)
 
 
 def shap_waterfall(
@@ -127,14 +129,18 @@ def explain_holdout_sample(
 
 
 def explain_trained_champion(
-    spark: SparkSession, data_dir: str, labels_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    labels_dir: str | None = None,
+    forest_depth: int = FOREST_DEPTH,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Train the three models and explain the winner's prediction for every holdout customer.
 
     ``shap_unit`` tells whether the values add up to the probability or to its log-odds.
     """
     data = training_set(spark, data_dir, labels_dir)
-    champion = training.select_model(data).champion
+    champion = training.select_model(data, standard_learners(forest_depth), rows_per_task).champion
     if champion is None:
         return small_table(spark, [], _CHAMPION_EXPLANATION)
     holdout = with_probability(spread(data.split.side(TEST)), champion)

@@ -1,11 +1,13 @@
 """The exploratory report on raw transactions, as a whole and table by table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.execution import materialize, small_table
+from creditloom.execution import materialize, run_together, small_table
 from creditloom.operators import charts, profiling
-from creditloom.operators.columns import TEXT, available_columns, columns_of_kind
+from creditloom.operators.columns import TEXT, available_columns, columns_of_kind, text_frequencies
 from creditloom.operators.quantiles import approximate_quantiles
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.schemas import MEASURES, MONEY_COLUMNS
@@ -26,35 +28,46 @@ TOP_CUSTOMERS = 10
 def explore_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the whole report as CSV tables, and return the summary statistics per column."""
+    """Publish the whole report as CSV tables, and return the summary statistics per column.
+
+    The wide text columns are read once. The measures take two passes for their exact quartiles, and
+    one each for the summaries, the histograms and the correlations.
+    """
     rows = read_transactions(spark, data_dir, required=())
-    measures = available_columns(rows, MEASURES)
-    quartiles = profiling.quartiles_of(rows, measures)
-    numbers = profiling.describe_numbers(rows, quartiles)
-    texts = profiling.describe_text(rows, columns_of_kind(rows, TEXT))
-    summary = materialize(numbers.unionByName(texts, allowMissingColumns=True))
-
-    # The other tables build on the summary, which saves them scans of the wide text columns.
-    lines = summary.collect()
-    counts = {line.column_name: line.value_count for line in lines}
-    ranges, categories = {}, []
-    for line in lines:
-        if line.min_value is not None:
-            ranges[line.column_name] = line.min_value, line.max_value
-        elif line.kind == TEXT and line.distinct_count < profiling.CATEGORY_LIMIT:
-            categories.append(line.column_name)
+    measures, texts = available_columns(rows, MEASURES), columns_of_kind(rows, TEXT)
+    counted = list(dict.fromkeys([*texts, *available_columns(rows, ["fraud_result"])]))
+
+    def count_texts() -> tuple[DataFrame, DataFrame]:
+        frequencies = materialize(text_frequencies(rows, counted))
+        return frequencies, materialize(profiling.describe_text(frequencies, texts))
+
+    quartiles, (frequencies, text_summary) = run_together(
+        spark, [partial(profiling.quartiles_of, rows, measures), count_texts]
+    )
+    lines = {line.column_name: line for line in text_summary.collect()}
+    profile = profiling.profile(rows, quartiles, {name: lines[name].value_count for name in texts})
+    ends = profile.numbers.select("column_name", "min_value", "max_value").dropna().collect()
+    categories = [name for name in texts if lines[name].distinct_count < profiling.CATEGORY_LIMIT]
+
+    def counts_of(*names: str) -> DataFrame:
+        return frequencies.where(F.col("column_name").isin(*names))
+
+    def values_of(name: str) -> DataFrame:
+        value = F.col("category").cast(rows.schema[name].dataType)
+        return counts_of(name).select(value.alias(name), "row_count")
+
     tables = {
-        "summary_statistics": summary,
-        "column_overview": profiling.column_overview(rows, counts),
-        "histograms": charts.histograms(rows, HISTOGRAMS, ranges),
-        "category_counts": profiling.category_counts(rows, categories),
+        "summary_statistics": profile.numbers.unionByName(text_summary, allowMissingColumns=True),
+        "column_overview": profile.overview,
+        "histograms": charts.histograms(rows, HISTOGRAMS, {name: span for name, *span in ends}),
+        "category_counts": profiling.category_counts(counts_of(*categories)),
         "correlation_matrix": profiling.correlation_matrix(rows, measures),
-        "box_and_outlier_summary": profiling.box_summary(rows, quartiles),
+        "box_and_outlier_summary": profile.boxes,
     }
-    if "fraud_result" in rows.columns:
-        tables["fraud_distribution"] = profiling.class_distribution(rows, "fraud_result")
-    if "customer_id" in rows.columns:
-        tables["top_customers"] = _busiest_customers(rows)
+    if "fraud_result" in counted:
+        tables["fraud_distribution"] = profiling.with_percentages(values_of("fraud_result"))
+    if "customer_id" in counted:
+        tables["top_customers"] = _busiest_customers(values_of("customer_id"))
     OutputFolder.for_job(spark, "explore_transactions", output_dir).csv(**tables)
     return tables["summary_statistics"]
 
@@ -77,7 +90,7 @@ def amount_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the values of the text columns that turn out to be categories."""
     rows = read_transactions(spark, data_dir, required=())
-    return profiling.category_counts(rows, profiling.possible_categories(rows))
+    return profiling.category_counts(text_frequencies(rows, profiling.possible_categories(rows)))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +133,8 @@ def fraud_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten busiest customers."""
-    return _busiest_customers(read_transactions(spark, data_dir, ["customer_id"]))
+    rows = read_transactions(spark, data_dir, ["customer_id"])
+    return _busiest_customers(profiling.value_counts(rows, "customer_id"))
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +160,6 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.withColumn("looks_categorical", few_values)
 
 
-def _busiest_customers(rows: DataFrame) -> DataFrame:
-    ranked = profiling.most_common(rows, "customer_id", TOP_CUSTOMERS, "customer_rank")
+def _busiest_customers(counts: DataFrame) -> DataFrame:
+    ranked = profiling.most_common(counts, "customer_id", TOP_CUSTOMERS, "customer_rank")
     return ranked.select("customer_id", "customer_rank", "row_count")

@@ -9,16 +9,13 @@ from creditloom.execution import materialize, spread
 from creditloom.operators import customers
 from creditloom.operators.training import TrainingSet, prepare_training_set
 from creditloom.operators.transactions import log_dropped_rows
+from creditloom.sources import storage
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.requests import valid_records
-from creditloom.sources.schemas import (
-    CUSTOMER_AGGREGATES,
-    RISK_LABELS,
-    SCORE_REQUESTS,
-    TRANSACTIONS,
-)
-from creditloom.sources.tables import find_table, read_table, read_transactions
+from creditloom.sources.schemas import CUSTOMER_AGGREGATES, RISK_LABELS, SCORE_REQUESTS
+from creditloom.sources.tables import read_table, read_transactions
 
+SNAPSHOT_REPORT = "snapshot"
 # Encoders are fitted on the transactions that were loaded before this day.
 HISTORY_END = date(2024, 10, 1)
 
@@ -37,20 +34,29 @@ def rfm_of(activity: DataFrame, output: OutputFolder | None = None) -> DataFrame
     return customers.rfm(activity, snapshot)
 
 
-def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's 15 model features, from transactions or else from stored aggregates."""
-    has_transactions = find_table(spark, data_dir, TRANSACTIONS) is not None
-    if not has_transactions and find_table(spark, data_dir, CUSTOMER_AGGREGATES):
-        summaries = materialize(read_table(spark, data_dir, CUSTOMER_AGGREGATES))
-    else:
-        summaries = customer_activity(spark, data_dir)
-    return customers.model_features(summaries)
+def customer_features(
+    spark: SparkSession, data_dir: str, aggregates_dir: str | None = None
+) -> DataFrame:
+    """Every customer's 15 model features, from the transactions.
 
+    With ``aggregates_dir``, the output of ``build_customer_aggregates`` stands in for those.
+    """
+    if aggregates_dir is None:
+        return customers.model_features(customer_activity(spark, data_dir))
+    aggregates = read_table(spark, aggregates_dir, CUSTOMER_AGGREGATES)
+    report = storage.read_json(spark, storage.child_path(aggregates_dir, f"{SNAPSHOT_REPORT}.json"))
+    return customers.model_features(aggregates, as_of_day=report["latest_day"])
 
-def training_set(spark: SparkSession, data_dir: str, labels_dir: str | None = None) -> TrainingSet:
+
+def training_set(
+    spark: SparkSession,
+    data_dir: str,
+    labels_dir: str | None = None,
+    aggregates_dir: str | None = None,
+) -> TrainingSet:
     """The labelled customers, split and ready for training."""
     labels = read_table(spark, labels_dir or data_dir, RISK_LABELS)
-    return prepare_training_set(customer_features(spark, data_dir), labels)
+    return prepare_training_set(customer_features(spark, data_dir, aggregates_dir), labels)
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

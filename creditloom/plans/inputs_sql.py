@@ -126,6 +126,17 @@ PAYMENTS = f"""
                {valid_time("start_time")} AS started_at
         FROM raw_transactions)"""
 
+# The table ``seen``: every payment under each month by whose end it was made.
+PAYMENTS_BY_MONTH_END = f"""{PAYMENTS},
+    months AS (
+        SELECT unnest(generate_series(date_trunc('month', min(started_at)), max(started_at),
+                                      INTERVAL 1 MONTH))::DATE AS month_start
+        FROM payments),
+    seen AS (
+        SELECT customer_id, month_start, amount, started_at,
+               max(started_at) OVER (PARTITION BY month_start) AS as_of
+        FROM payments JOIN months ON started_at < month_start + INTERVAL 1 MONTH)"""
+
 FEATURED_PAYMENTS = f"""{PAYMENTS},
     featured AS MATERIALIZED (
         SELECT *, hour(started_at)::INT AS transaction_hour,

@@ -56,7 +56,7 @@ FROM points
 """
 
 BEST_CUTOFFS = f"""
-SELECT model_name, threshold, tpr, fpr, tpr - fpr AS ks_statistic
+SELECT model_name, threshold, tpr, fpr, abs(tpr - fpr) AS ks_statistic, tpr < fpr AS is_inverted
 FROM ({ROC_CURVE}) WHERE point_no > 0 AND ks_statistic IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY model_name ORDER BY round(ks_statistic, 12) DESC, point_no) = 1

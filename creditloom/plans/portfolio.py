@@ -3,14 +3,16 @@
 Scoring uses the data folder's model in service, or the champion saved in ``champion_dir``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.credit import STANDARD_POLICY
 from creditloom.models import store
 from creditloom.operators import explanations, scoring
+from creditloom.operators.customers import monthly_features
 from creditloom.plans.inputs import customer_features
 from creditloom.sources.outputs import OutputFolder
+from creditloom.sources.tables import read_transactions
 
 
 def score_customer_book(
@@ -18,15 +20,42 @@ def score_customer_book(
     data_dir: str,
     output_dir: str | None = None,
     champion_dir: str | None = None,
+    aggregates_dir: str | None = None,
 ) -> DataFrame:
     """Publish a band, a limit, a rate and an expected loss for every existing customer."""
-    decisions = _decided_book(spark, data_dir, champion_dir).select(
+    decisions = _decided_book(spark, data_dir, champion_dir, aggregates_dir).select(
         "customer_id", "risk_probability", "is_high_risk", *scoring.OFFER_COLUMNS
     )
     output = OutputFolder.for_job(spark, "score_customer_book", output_dir)
     return output.parquet("decisions", decisions)
 
 
+def backfill_risk_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    champion_dir: str | None = None,
+) -> DataFrame:
+    """Score and price the book as it stood at each month's end, and count moves between bands."""
+    model = store.load_model_in_service(spark, data_dir, champion_dir)
+    decided = scoring.decide(monthly_features(read_transactions(spark, data_dir)), model)
+    own_months = Window.partitionBy("customer_id").orderBy("month_start")
+    history = decided.select(
+        "customer_id",
+        "month_start",
+        "risk_probability",
+        "category",
+        F.lag("category").over(own_months).alias("previous_category"),
+        "credit_limit",
+        "expected_loss",
+    )
+    output = OutputFolder.for_job(spark, "backfill_risk_history", output_dir)
+    stored = output.parquet("risk_history", history)
+    moves = stored.groupBy("month_start", "previous_category", "category")
+    output.csv(band_moves=moves.agg(F.count("*").alias("customer_count")))
+    return stored
+
+
 def portfolio_expected_loss(
     spark: SparkSession, data_dir: str, champion_dir: str | None = None
 ) -> DataFrame:
@@ -66,6 +95,8 @@ def rescore_with_saved_models(
     return banded.withColumnRenamed("score", "risk_probability")
 
 
-def _decided_book(spark: SparkSession, data_dir: str, champion_dir: str | None) -> DataFrame:
+def _decided_book(
+    spark: SparkSession, data_dir: str, champion_dir: str | None, aggregates_dir: str | None = None
+) -> DataFrame:
     model = store.load_model_in_service(spark, data_dir, champion_dir)
-    return scoring.decide(customer_features(spark, data_dir), model)
+    return scoring.decide(customer_features(spark, data_dir, aggregates_dir), model)

@@ -1,6 +1,15 @@
 """The scored customer book in DuckDB SQL."""
 
-from creditloom.plans.inputs_sql import CUSTOMER_FEATURES, OFFER, band, model_inputs, probabilities
+from creditloom.plans.inputs_sql import (
+    AMOUNT_SUM,
+    CUSTOMER_FEATURES,
+    DERIVED_FEATURES,
+    OFFER,
+    PAYMENTS_BY_MONTH_END,
+    band,
+    model_inputs,
+    probabilities,
+)
 
 _DECIDED_BOOK = f"""{CUSTOMER_FEATURES}, {probabilities("book", "customer_id")},
     decisions AS MATERIALIZED (
@@ -9,6 +18,21 @@ _DECIDED_BOOK = f"""{CUSTOMER_FEATURES}, {probabilities("book", "customer_id")},
 
 SCORE_CUSTOMER_BOOK = f"WITH RECURSIVE {_DECIDED_BOOK} SELECT * FROM decisions"
 
+BACKFILL_RISK_HISTORY = f"""
+WITH RECURSIVE {PAYMENTS_BY_MONTH_END},
+    month_ends AS MATERIALIZED (
+        SELECT row_number() OVER () AS row_no, customer_id, month_start, {DERIVED_FEATURES}
+        FROM (SELECT customer_id, month_start, {AMOUNT_SUM} AS total, count(amount) AS n,
+                     max(as_of)::DATE - max(started_at)::DATE AS last_age,
+                     max(as_of)::DATE - min(started_at)::DATE AS first_age
+              FROM seen WHERE customer_id IS NOT NULL GROUP BY customer_id, month_start)),
+    {probabilities("month_ends", "row_no")}
+SELECT customer_id, month_start, p AS risk_probability, category,
+       lag(category) OVER (PARTITION BY customer_id ORDER BY month_start) AS previous_category,
+       credit_limit, expected_loss
+FROM (SELECT *, {OFFER} FROM month_ends JOIN probabilities ON id = row_no)
+"""
+
 PORTFOLIO_EXPECTED_LOSS = f"""
 WITH RECURSIVE {_DECIDED_BOOK}
 SELECT coalesce(decisions.category, 'All') AS category, count(*) AS customer_count,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditloom.execution import materialize, small_table
 from creditloom.operators import charts, customers, kmeans, segments
-from creditloom.operators.segments import AXES, STANDARD_CENTRES
+from creditloom.operators.segments import AXES, STANDARD_CENTRES, STANDARD_CLUSTERS
 from creditloom.plans.inputs import customer_activity, rfm_of
 from creditloom.sources import storage
 from creditloom.sources.outputs import OutputFolder
@@ -21,7 +21,7 @@ _GRID_CELLS = {"recency_bin": "recency", "frequency_bin": "frequency"}
 
 def clean_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each customer's recency, frequency and spend with very long tails capped."""
-    return segments.tame_rfm(rfm_of(customer_activity(spark, data_dir)))
+    return segments.tame_rfm(rfm_of(customer_activity(spark, data_dir)), may_have_gaps=False)
 
 
 def rfm_cluster_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,17 +30,20 @@ def rfm_cluster_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_proxy_labels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clusters: int = STANDARD_CLUSTERS,
 ) -> DataFrame:
-    """Cluster the customers into three segments and label the least engaged one as high risk."""
+    """Cluster the customers into segments and label the least engaged one as high risk."""
     activity = customer_activity(spark, data_dir)
     output = OutputFolder.for_job(spark, "build_proxy_labels", output_dir)
-    return publish_proxy_labels(activity, output)
+    return publish_proxy_labels(activity, output, clusters)
 
 
-def publish_proxy_labels(activity: DataFrame, output: OutputFolder) -> DataFrame:
+def publish_proxy_labels(activity: DataFrame, output: OutputFolder, clusters: int) -> DataFrame:
     """Label the customers of a materialized activity table, and publish the results as CSV."""
-    found = segments.segment_customers(rfm_of(activity, output))
+    found = segments.segment_customers(rfm_of(activity, output), clusters)
     clustered = found.customers.select(*_TAMED_COLUMNS, "cluster_no", "risk_score", "is_high_risk")
     labels = clustered.select("customer_id", "is_high_risk")
     output.csv(
@@ -102,6 +105,42 @@ def segment_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def proxy_label_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cluster_counts: Sequence[int] = SWEPT_SEGMENT_COUNTS,
+) -> DataFrame:
+    """Label every customer under several numbers of segments, to see whose label depends on it.
+
+    Each number's labels are published in a folder of their own, which training takes as its
+    ``labels_dir``. A report gives the share flagged and the share that differs from three segments.
+    """
+    points = segments.cluster_points(rfm_of(customer_activity(spark, data_dir)))
+    with_standard = sorted({*cluster_counts, STANDARD_CLUSTERS})
+    labelled, fitted = segments.label_under_each(points, with_standard)
+    wanted = F.map_filter("verdicts", lambda k, _: k.isin(*cluster_counts))
+    flags = F.map_values(wanted)["is_high_risk"]
+    verdicts = materialize(
+        labelled.select(
+            "customer_id",
+            F.explode(wanted).alias("k", "verdict"),
+            F.size(F.array_remove(flags, 0)).alias("flagged_count"),
+            F.col("verdicts")[STANDARD_CLUSTERS]["is_high_risk"].alias("usual_label"),
+        ).select("k", "customer_id", "verdict.*", "flagged_count", "usual_label")
+    )
+    differs = (F.col("is_high_risk") != F.col("usual_label")).cast("int")
+    shares = F.avg("is_high_risk").alias("flagged_share"), F.avg(differs).alias("changed_share")
+    label_tables = {
+        f"clusters_{k}/risk_labels": verdicts.where(F.col("k") == k).select(*RISK_LABELS.columns)
+        for k in fitted
+        if k in cluster_counts
+    }
+    output = OutputFolder.for_job(spark, "proxy_label_sensitivity", output_dir)
+    output.csv(label_sensitivity=verdicts.groupBy("k").agg(*shares), **label_tables)
+    return verdicts.drop("usual_label")
+
+
 def rfm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the customers in 50 bins each of recency, frequency and log spend."""
     wanted = [(metric, 50) for metric in ("recency", "frequency", "log_monetary")]

@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.credit import STANDARD_POLICY
 from creditloom.models.learners import (
-    STANDARD_LEARNERS,
+    FOREST_DEPTH,
     BoostingLearner,
     ForestLearner,
     Learner,
     LogisticLearner,
+    standard_learners,
 )
 from creditloom.models.store import load_champion, save_models
 from creditloom.operators import evaluation, training
 from creditloom.operators.scoring import with_probability
-from creditloom.operators.training import LABEL, TrainingSet
+from creditloom.operators.training import LABEL, ROWS_PER_TASK, TrainingSet
 from creditloom.plans.inputs import training_set
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.schemas import RISK_LABELS
@@ -47,51 +48,78 @@ def prepare_training_data(
 
 
 def train_logistic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, labels_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    labels_dir: str | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Train and save a class-balanced logistic regression, and score all labelled customers."""
+    data = training_set(spark, data_dir, labels_dir)
     output = OutputFolder.for_job(spark, "train_logistic", output_dir)
-    return _train_and_score(training_set(spark, data_dir, labels_dir), LogisticLearner(), output)
+    return _train_and_score(data, LogisticLearner(), output, rows_per_task)
 
 
 def train_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, labels_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    labels_dir: str | None = None,
+    forest_depth: int = FOREST_DEPTH,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Train and save a forest of 100 trees of depth up to 8, and score all labelled customers."""
+    """Train and save a forest of 100 trees of limited depth, and score all labelled customers."""
+    data = training_set(spark, data_dir, labels_dir)
     output = OutputFolder.for_job(spark, "train_forest", output_dir)
-    return _train_and_score(training_set(spark, data_dir, labels_dir), ForestLearner(), output)
+    return _train_and_score(data, ForestLearner(max_depth=forest_depth), output, rows_per_task)
 
 
 def train_boosting(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, labels_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    labels_dir: str | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Train and save 100 boosted trees of depth 3, and score all labelled customers."""
+    data = training_set(spark, data_dir, labels_dir)
     output = OutputFolder.for_job(spark, "train_boosting", output_dir)
-    return _train_and_score(training_set(spark, data_dir, labels_dir), BoostingLearner(), output)
+    return _train_and_score(data, BoostingLearner(), output, rows_per_task)
 
 
 def trained_feature_importance(
-    spark: SparkSession, data_dir: str, labels_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    labels_dir: str | None = None,
+    forest_depth: int = FOREST_DEPTH,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Train both tree models and rank the features by importance, marking each one's top ten."""
     data = training_set(spark, data_dir, labels_dir)
-    trained = training.train_models(data, (ForestLearner(), BoostingLearner()))
-    return training.feature_importances(spark, trained)
+    learners = (ForestLearner(max_depth=forest_depth), BoostingLearner())
+    return training.feature_importances(spark, training.train_models(data, learners, rows_per_task))
 
 
 def train_and_select_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, labels_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    labels_dir: str | None = None,
+    aggregates_dir: str | None = None,
+    forest_depth: int = FOREST_DEPTH,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Train all three models, compare them on one holdout and save the best as the champion."""
+    data = training_set(spark, data_dir, labels_dir, aggregates_dir)
     output = OutputFolder.for_job(spark, "train_and_select_model", output_dir)
-    return publish_model_selection(training_set(spark, data_dir, labels_dir), output)
+    return publish_model_selection(data, output, standard_learners(forest_depth), rows_per_task)
 
 
 def publish_model_selection(
-    data: TrainingSet, output: OutputFolder, learners: Sequence[Learner] = STANDARD_LEARNERS
+    data: TrainingSet, output: OutputFolder, learners: Sequence[Learner], rows_per_task: int
 ) -> DataFrame:
     """Select a champion, publish it with the record of the run, and return the comparison."""
-    selection = training.select_model(data, learners)
+    selection = training.select_model(data, learners, rows_per_task)
     comparison = selection.leaderboard.select(
         "model_name",
         F.lit(len(data.feature_names)).alias("num_features"),
@@ -120,14 +148,16 @@ def _publish_preparation(data: TrainingSet, output: OutputFolder) -> None:
     output.name_list("model_features", data.feature_names)
 
 
-def _train_and_score(data: TrainingSet, learner: Learner, output: OutputFolder) -> DataFrame:
+def _train_and_score(
+    data: TrainingSet, learner: Learner, output: OutputFolder, rows_per_task: int
+) -> DataFrame:
     """Scores come from the model as read back from storage; they are null if none was fitted."""
     spark, folder = output.spark, output.path("model")
-    trained = training.train_models(data, [learner])
+    trained = training.train_models(data, [learner], rows_per_task)
+    save_models(spark, folder, [each.model for each in trained])
+    if not isinstance(learner, LogisticLearner):
+        output.csv(feature_importances=training.feature_importances(spark, trained))
     if trained:
-        save_models(spark, folder, [trained[0].model])
-        if trained[0].importances:
-            output.csv(feature_importances=training.feature_importances(spark, trained))
         scored = with_probability(data.split.rows, load_champion(spark, folder))
     else:
         scored = data.split.rows.withColumn("risk_probability", F.lit(None).cast("double"))

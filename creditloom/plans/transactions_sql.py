@@ -10,8 +10,8 @@ def _mode(name: str, source: str) -> str:
                 GROUP BY {name} ORDER BY count(*) DESC, {name} LIMIT 1)"""
 
 
-def _encoded(fitted: str, encoded: str) -> str:
-    """Encode the rows that meet one condition with the statistics of those that meet another."""
+def encoded_rows(key: str, source: str) -> str:
+    """Encode the rows of ``source`` with the statistics of a table ``history``."""
 
     def z_score(name: str) -> str:
         filled = f"coalesce({name}, (SELECT median({name}) FROM history))"
@@ -24,19 +24,25 @@ def _encoded(fitted: str, encoded: str) -> str:
         return f"coalesce(({listed}), [])"
 
     return f"""
-WITH {FEATURED_PAYMENTS}, history AS MATERIALIZED (SELECT * FROM featured WHERE {fitted})
-SELECT transaction_id, amount_z, value_z, hour_z,
+SELECT {key}, amount_z, value_z, hour_z,
        [(known = channel)::INT FOR known IN channels] AS channel_onehot,
        [(known = category)::INT FOR known IN categories] AS category_onehot
-FROM (SELECT transaction_id, {z_score("amount")} AS amount_z, {z_score("txn_value")} AS value_z,
+FROM (SELECT {key}, {z_score("amount")} AS amount_z, {z_score("txn_value")} AS value_z,
              {z_score("transaction_hour")} AS hour_z,
              coalesce(channel_id, {_mode("channel_id", "history")}) AS channel,
              coalesce(product_category, {_mode("product_category", "history")}) AS category,
              {categories("channel_id")} AS channels, {categories("product_category")} AS categories
-      FROM featured WHERE {encoded})
+      FROM {source})
 """
 
 
+def _encoded(fitted: str, encoded: str) -> str:
+    """Encode the rows that meet one condition with the statistics of those that meet another."""
+    return f"""
+WITH {FEATURED_PAYMENTS}, history AS MATERIALIZED (SELECT * FROM featured WHERE {fitted})
+{encoded_rows("transaction_id", f"featured WHERE {encoded}")}"""
+
+
 TIME_VALIDITY_REPORT = f"""
 WITH {PAYMENTS},
     judged AS (

@@ -107,6 +107,10 @@ ACTIVITY = Table(
         "last_transaction": "timestamp",
     },
 )
+# Activity that is merged by month, with the first and last month of loads that it covers.
+MONTHLY_ACTIVITY = Table(
+    "monthly_activity", {**ACTIVITY.columns, "first_month": "date", "last_month": "date"}
+)
 PAST_SCORES = Table(
     "past_scores",
     {

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from creditloom.sources import storage
 from creditloom.sources.schemas import Table
 from creditloom.sources.tables import write_parquet
 
-_VERSION_NAME = re.compile(r"(\d{12})-(state|changes)")
+_VERSION_NAME = re.compile(r"(\d+)-(state|changes)")
 
 
 class _Version(NamedTuple):
@@ -34,6 +34,8 @@ class SummaryTable:
     table: Table
     combine: Callable[[DataFrame], DataFrame]
     rewrite_every: int = 1
+    # What this writer last left in the folder, so that a merge need not list its whole history.
+    _written: list[_Version] = field(default_factory=list, init=False, compare=False, repr=False)
 
     @property
     def path(self) -> str:
@@ -53,13 +55,16 @@ class SummaryTable:
 
     def merge(self, load_no: int, summary: DataFrame) -> None:
         """Insert new keys and update known ones. Replaying a merged load changes nothing."""
-        versions = self._current_versions()
+        is_next = self._written and load_no > self._written[0].load_no
+        versions = self._written if is_next else self._current_versions()
         if versions and load_no <= versions[0].load_no:
             return
         kind = "changes" if 0 < len(versions) < self.rewrite_every else "state"
         if versions and kind == "state":
             summary = self.combine(self._scan(versions).unionByName(summary))
-        write_parquet(summary, storage.child_path(self.path, f"{load_no:012d}-{kind}"))
+        path = storage.child_path(self.path, f"{load_no:012d}-{kind}")
+        write_parquet(summary, path)
+        self._written[:] = [_Version(load_no, path), *(versions if kind == "changes" else ())]
 
     def superseded_folders(self) -> list[str]:
         """Folders from before the latest state, which a retention policy may expire."""
@@ -71,12 +76,9 @@ class SummaryTable:
         ]
 
     def _all_versions(self) -> list[_Version]:
-        matches = map(_VERSION_NAME.fullmatch, reversed(storage.list_names(self.spark, self.path)))
-        return [
-            _Version(int(match[1]), storage.child_path(self.path, match[0]))
-            for match in matches
-            if match
-        ]
+        matches = map(_VERSION_NAME.fullmatch, storage.list_names(self.spark, self.path))
+        found = (_Version(int(m[1]), storage.child_path(self.path, m[0])) for m in matches if m)
+        return sorted(found, reverse=True)
 
     def _current_versions(self) -> list[_Version]:
         """Finished folders from the newest back to the latest state."""

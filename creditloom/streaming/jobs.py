@@ -15,8 +15,16 @@ from creditloom.operators import customers, profiles, scoring
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.requests import parse_records
 from creditloom.sources.schemas import CORE_COLUMNS, PROFILE_REQUESTS, SCORE_REQUESTS, TRANSACTIONS
+from creditloom.sources.storage import require_path
 from creditloom.streaming import state
-from creditloom.streaming.runner import append_batch, read_appended, read_stream, run_stream
+from creditloom.streaming.runner import (
+    MAX_BATCH_BYTES,
+    append_batch,
+    paced_reader,
+    read_appended,
+    read_stream,
+    run_stream,
+)
 
 _REQUEST_KEYS = ("request_id", "received_at")
 
@@ -27,11 +35,11 @@ def stream_score_requests(
     output_dir: str | None = None,
     champion_dir: str | None = None,
     every: str | None = None,
-    max_files: int | None = None,
+    max_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Score JSON applications as they arrive, and quarantine the rejected ones with reasons."""
     model = load_model_in_service(spark, data_dir, champion_dir)
-    requests = read_stream(spark, data_dir, SCORE_REQUESTS, max_files=max_files)
+    requests = read_stream(spark, data_dir, SCORE_REQUESTS, max_bytes=max_bytes)
     output = OutputFolder.for_job(spark, "stream_score_requests", output_dir)
     columns = (*_REQUEST_KEYS, *scoring.PREDICTION_COLUMNS)
     outcomes = scoring.predict_records(parse_records(requests), model)
@@ -46,7 +54,7 @@ def stream_score_requests(
         finally:
             batch.unpersist()
 
-    run_stream(outcomes.select(*columns, "faults", "body"), sink, output, every)
+    run_stream(outcomes.select(*columns, "faults", scoring.unscored_body()), sink, output, every)
     return read_appended(output, "predictions", outcomes.select(*columns).schema)
 
 
@@ -56,11 +64,11 @@ def stream_assess_profiles(
     output_dir: str | None = None,
     champion_dir: str | None = None,
     every: str | None = None,
-    max_files: int | None = None,
+    max_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Price short forms as they arrive, and quarantine the invalid ones with reasons."""
     model = load_model_in_service(spark, data_dir, champion_dir)
-    forms = read_stream(spark, data_dir, PROFILE_REQUESTS, max_files=max_files)
+    forms = read_stream(spark, data_dir, PROFILE_REQUESTS, max_bytes=max_bytes)
     output = OutputFolder.for_job(spark, "stream_assess_profiles", output_dir)
 
     def sink(batch: DataFrame, batch_no: int) -> None:
@@ -71,17 +79,41 @@ def stream_assess_profiles(
     return read_appended(output, "decisions", profiles.assess(forms, model).schema)
 
 
+def stream_assess_form_files(
+    spark: SparkSession,
+    data_dir: str,
+    forms_dir: str,
+    output_dir: str | None = None,
+    champion_dir: str | None = None,
+    every: str | None = None,
+    max_bytes: int = MAX_BATCH_BYTES,
+) -> DataFrame:
+    """Validate and price short forms as files of JSON lines arrive; give each line's outcome."""
+    model = load_model_in_service(spark, data_dir, champion_dir)
+    lines = paced_reader(spark, max_bytes).text(require_path(spark, forms_dir)).toDF("line")
+    output = OutputFolder.for_job(spark, "stream_assess_form_files", output_dir)
+    outcomes = profiles.assess_lines(lines, model)
+
+    def sink(batch: DataFrame, batch_no: int) -> None:
+        stored = append_batch(batch, output, "outcomes", batch_no)
+        for name, rows in zip(("decisions", "quarantine"), profiles.split_outcomes(stored)):
+            append_batch(rows, output, name, batch_no)
+
+    run_stream(outcomes, sink, output, every)
+    return read_appended(output, "outcomes", outcomes.schema).drop("line")
+
+
 def stream_latest_decisions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     champion_dir: str | None = None,
     every: str | None = None,
-    max_files: int | None = None,
+    max_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep each named applicant's newest decision; a late, older form is only counted."""
     model = load_model_in_service(spark, data_dir, champion_dir)
-    forms = read_stream(spark, data_dir, PROFILE_REQUESTS, max_files=max_files)
+    forms = read_stream(spark, data_dir, PROFILE_REQUESTS, max_bytes=max_bytes)
     decisions = profiles.assess(forms.where(F.isnotnull("customer_id")), model, keep=_REQUEST_KEYS)
     counted = decisions.withColumn("request_count", F.lit(1))
     output = OutputFolder.for_job(spark, "stream_latest_decisions", output_dir)
@@ -100,11 +132,11 @@ def stream_daily_decisions(
     output_dir: str | None = None,
     champion_dir: str | None = None,
     every: str | None = None,
-    max_files: int | None = None,
+    max_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep totals of forms, offered credit and expected loss per day and band, or Rejected."""
     model = load_model_in_service(spark, data_dir, champion_dir)
-    forms = read_stream(spark, data_dir, PROFILE_REQUESTS, max_files=max_files)
+    forms = read_stream(spark, data_dir, PROFILE_REQUESTS, max_bytes=max_bytes)
     output = OutputFolder.for_job(spark, "stream_daily_decisions", output_dir)
     table = state.daily_totals_table(spark, output.root)
 
@@ -131,10 +163,10 @@ def stream_customer_rfm(
     data_dir: str,
     output_dir: str | None = None,
     every: str | None = None,
-    max_files: int | None = None,
+    max_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep every customer's recency, frequency and spend current as transactions arrive."""
-    transactions = read_stream(spark, data_dir, TRANSACTIONS, CORE_COLUMNS, max_files)
+    transactions = read_stream(spark, data_dir, TRANSACTIONS, CORE_COLUMNS, max_bytes)
     output = OutputFolder.for_job(spark, "stream_customer_rfm", output_dir)
     table = state.activity_table(spark, output.root)
 

@@ -7,6 +7,8 @@ here writes to a place that this number determines, so a replay cannot add anyth
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from creditloom.errors import MissingInputError
@@ -14,25 +16,43 @@ from creditloom.sources import storage, tables
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.schemas import Table
 
+# A backlog is worked off in micro-batches of this size, so that a stop loses little progress.
+MAX_BATCH_BYTES = 8 * 1024**3
+
 
 def read_stream(
     spark: SparkSession,
     data_dir: str,
     table: Table,
     columns: Iterable[str] | None = None,
-    max_files: int | None = None,
+    max_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Stream the Parquet files of a table as they arrive, at most ``max_files`` per micro-batch."""
-    path = tables.locate_table(spark, data_dir, table)
+    """Stream the Parquet files of a table as they arrive, in micro-batches of about ``max_bytes``.
+
+    Columns may come under their aliases. If the files that are there lack one, the job stops.
+    """
+    path, columns = tables.locate_table(spark, data_dir, table), list(columns or table.columns)
     if path.endswith(".csv"):
         raise MissingInputError(f"A stream needs {table.name} as Parquet, but found {path}.")
-    schema = ", ".join(f"{name} {table.columns[name]}" for name in columns or table.columns)
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    if any(not name.startswith(("_", ".")) for name in storage.list_names(spark, path)):
+        tables.read_table(spark, data_dir, table, columns)
+    spellings = {
+        name: [name, *(alias for alias, meant in table.aliases.items() if meant == name)]
+        for name in columns
+    }
+    # Unless told otherwise, Spark matches names in any case and refuses two that differ only so.
+    fold = str if spark.conf.get("spark.sql.caseSensitive") == "true" else str.lower
+    types = {fold(each): table.columns[name] for name, own in spellings.items() for each in own}
+    reader = paced_reader(spark, max_bytes).schema(Table(table.name, types).ddl)
     # A file source takes a folder or a pattern; as a pattern, the table may be a single file too.
     folder, name = path.rsplit("/", 1)
-    return reader.parquet(f"{folder}/{{{name}}}")
+    rows = reader.parquet(f"{folder}/{{{name}}}")
+    return rows.select(*(F.coalesce(*own).alias(name) for name, own in spellings.items()))
+
+
+def paced_reader(spark: SparkSession, max_bytes: int) -> DataStreamReader:
+    """A reader of files that ends a micro-batch at ``max_bytes``, but takes at least one file."""
+    return spark.readStream.option("maxBytesPerTrigger", max_bytes)
 
 
 def run_stream(
@@ -55,9 +75,9 @@ def run_stream(
         query.stop()
 
 
-def append_batch(rows: DataFrame, output: OutputFolder, name: str, batch_no: int) -> None:
-    """Add a micro-batch to the table ``name`` as a partition of its own."""
-    tables.write_parquet(rows, output.path(f"{name}.parquet", f"batch_no={batch_no}"))
+def append_batch(rows: DataFrame, output: OutputFolder, name: str, batch_no: int) -> DataFrame:
+    """Add a micro-batch to the table ``name`` as a partition of its own; return it as stored."""
+    return tables.write_parquet(rows, output.path(f"{name}.parquet", f"batch_no={batch_no}"))
 
 
 def read_appended(output: OutputFolder, name: str, schema: StructType) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.execution import materialize
 from creditloom.operators import customers
 from creditloom.operators.scoring import OFFER_COLUMNS
 from creditloom.sources.schemas import ACTIVITY, Table
@@ -80,5 +81,5 @@ def read_daily_decisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_current_rfm(spark: SparkSession, folder: str) -> DataFrame:
     """RFM so far. Recency is worked out here, so idle customers age without being rewritten."""
-    activity = activity_table(spark, folder).read()
+    activity = materialize(activity_table(spark, folder).read())
     return customers.rfm(activity, customers.take_snapshot(activity), keep=["last_transaction"])

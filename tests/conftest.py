@@ -31,12 +31,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _given_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -59,6 +59,12 @@ def empty_data(tmp_path_factory, small_data):
     return _made_up_folder(tmp_path_factory, small_data, odd_tables.write_empty_tables)
 
 
+def _given_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 def _made_up_folder(tmp_path_factory, models_from, write_tables):
     folder = tmp_path_factory.mktemp("data")
     odd_tables.copy_models(models_from, folder)

@@ -1,8 +1,11 @@
 """Classifier metrics by hand, and the approximate jobs against exact figures."""
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from creditloom.execution import small_table
 from creditloom.operators import evaluation
@@ -94,3 +97,20 @@ def test_screened_information_value_is_exact_for_its_cuts(spark, data_dir, trans
         classes = (bins[transactions["fraud_result"] == label] for label in (0, 1))
         good, bad = (np.bincount(own, minlength=6) / len(own) for own in classes)
         assert iv == pytest.approx((good - bad) @ np.log((good + 1e-10) / (bad + 1e-10)))
+
+
+def test_inverted_model_separates_the_classes_just_as_well(spark):
+    rows = scored(spark, [1, 1, 0, 0], [0.1, 0.2, 0.8, 0.9])
+    assert records(evaluation.best_cutoffs(rows)) == [("m", 0.8, 0, 1, 1, True)]
+
+
+def test_auc_estimate_weighs_uneven_partitions(spark):
+    random = np.random.default_rng(0)
+    labels = np.sort(random.random(5000) < 0.3).astype(int)
+    scores = np.sort(random.random(5000)) + random.normal(0, 0.4, 5000)
+    parts = [
+        scored(spark, labels[own], scores[own]) for own in np.split(np.arange(5000), [50, 4000])
+    ]
+    _, bad, good, estimate = evaluation.approximate_auc(reduce(DataFrame.union, parts)).first()
+    assert (bad, good) == (labels.sum(), 5000 - labels.sum())
+    assert estimate == pytest.approx(brute_force.roc_auc(labels, scores), abs=0.001)

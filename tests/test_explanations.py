@@ -4,6 +4,7 @@ import shutil
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from creditloom.errors import MissingInputError
@@ -14,6 +15,7 @@ from creditloom.models.store import load_model, save_models
 from creditloom.operators.explanations import explain, per_feature, waterfall
 from creditloom.plans import explanations as jobs
 from creditloom.plans.applications import complete_request_features, score_single_requests
+from creditloom.plans.inputs import customer_features
 from creditloom.plans.portfolio import rescore_with_saved_models
 from creditloom.plans.training import prepare_training_data
 from tests import brute_force
@@ -105,12 +107,16 @@ def test_summary_ranks_by_mean_absolute_value(spark, data_dir, forest_values):
     assert summary.to_numpy() == pytest.approx(np.column_stack(expected))
 
 
-def test_dependence_groups_by_half_deviations(spark, data_dir, forest_values):
-    level = (np.rint(2 * forest_values["input_value"]) / 2).clip(-3, 3)
-    grouped = forest_values.groupby(["feature", level])["shap_value"]
-    expected = grouped.agg(["size", "mean", "min", "max"]).reset_index().itertuples(index=False)
-    found = records(jobs.shap_dependence(spark, data_dir))
-    assert found == [pytest.approx(tuple(line)) for line in expected]
+def test_dependence_spreads_features_over_their_deciles(spark, data_dir, forest_values):
+    unscaled = frame(customer_features(spark, data_dir)).set_index("customer_id")
+    found = frame(jobs.shap_dependence(spark, data_dir)).sort_values("bin_no")
+    assert (found.groupby("feature")["row_count"].sum() == len(unscaled)).all()
+    for name in ("total_amount", "monetary_per_day"):
+        bins, edges = pd.qcut(unscaled[name], 10, labels=False, retbins=True, duplicates="drop")
+        groups = wide(forest_values)[name].groupby(bins).agg(["size", "mean", "min", "max"])
+        expected = [(no, *edges[no : no + 2], *line) for no, *line in groups.itertuples()]
+        own = found[found["feature"] == name].drop(columns="feature")
+        assert own.to_numpy() == pytest.approx(np.array(expected))
 
 
 def test_waterfall_pools_the_smallest_six(spark, data_dir, forest_values):

@@ -8,7 +8,8 @@ import pytest
 from creditloom.cli import available_jobs
 from tests.support import assert_same_table, run_sql, side_by_side
 
-JOBS = available_jobs()
+# The jobs on form files need a folder of those, and have tests of their own.
+JOBS = {name: job for name, job in available_jobs().items() if not name.endswith("_form_files")}
 DATA_SETS = ["small_data", "odd_data", "uniform_data", "blank_data", "empty_data"]
 FIXED_SIZES = {"approx_quantiles": 40, "approx_distinct_counts": 9, "approx_information_value": 9}
 ONE_CUSTOMER_SIZES = {
@@ -16,6 +17,7 @@ ONE_CUSTOMER_SIZES = {
     "train_logistic": 1,
     "train_forest": 1,
     "train_boosting": 1,
+    "retrain_and_promote": 1,
     "forest_shap_values": 15,
     "boosting_shap_values": 15,
     "logistic_shap_values": 15,

@@ -1,6 +1,7 @@
 """Clustering against a direct implementation, and the proxy label that follows from it."""
 
 import json
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -10,10 +11,10 @@ from creditloom.operators import segments
 from creditloom.operators.kmeans import assign_clusters, fit_kmeans, run_lloyd
 from creditloom.operators.segments import AXES, STANDARD_CENTRES
 from creditloom.plans import segmentation
-from creditloom.sources.schemas import RISK_LABELS
+from creditloom.sources.schemas import RISK_LABELS, TRANSACTIONS, Table
 from creditloom.sources.tables import read_table
 from tests import brute_force
-from tests.support import frame, records
+from tests.support import frame, records, write_rows
 
 XY = ("x", "y")
 
@@ -134,3 +135,60 @@ def test_frozen_segments_publish_every_customer_under_their_cluster(spark, odd_d
     counted = published.groupBy(published["cluster_no"].cast("int"), "is_high_risk").count()
     expected = clusters.select("cluster_no", "is_high_risk", "customer_count")
     assert records(counted) == records(expected)
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 7])
+@pytest.mark.parametrize("amount", [19.99, 1 / 3])
+def test_rounding_noise_in_equal_spend_does_not_rank_the_clusters(spark, partitions, amount):
+    rows = [
+        (no, 100 * no + 50, 1, amount)
+        for no, size in enumerate((211, 452, 237))
+        for _ in range(size)
+    ]
+    schema = "cluster_no int, recency double, frequency double, monetary_abs double"
+    ranked = segments.rank_clusters(small_table(spark, rows, schema).repartition(partitions))
+    verdicts = records(
+        ranked.select("cluster_no", "mean_monetary_abs", "monetary_norm", "is_high_risk")
+    )
+    assert verdicts == [(0, amount, 0, 0), (1, amount, 0, 0), (2, amount, 0, 1)]
+
+
+def test_among_equal_payers_the_lapsed_ones_are_flagged(spark, tmp_path):
+    days = [str(date(2024, 1, 1) + timedelta(no * 365 // 900)) for no in range(900)]
+    rows = [{"customer_id": str(no), "amount": 19.99, "start_time": d} for no, d in enumerate(days)]
+    write_rows(tmp_path, TRANSACTIONS, rows)
+    labelled = frame(segmentation.build_proxy_labels(spark, tmp_path))
+    recency = labelled.groupby("is_high_risk")["recency"]
+    assert recency.min()[1] > recency.max()[0]
+    frozen = frame(segmentation.rank_frozen_segments(spark, tmp_path)).sort_values("mean_recency")
+    assert frozen[["monetary_norm", "is_high_risk"]].values.tolist() == [[0, 0], [0, 0], [0, 1]]
+
+
+def test_one_remote_point_does_not_make_the_starts_alike(spark, points):
+    # As if one customer had last paid in 1900.
+    cloud = np.vstack([points * [0.2, 1, 1], [110, 0, 0]])
+    table = small_table(spark, cloud, ", ".join(f"{axis} double" for axis in AXES))
+    fits = fit_kmeans(table, AXES, [3, 6])
+    for k, fit in fits.items():
+        assert fit.squared_errors.sum() <= 1.02 * brute_force.best_kmeans_error(cloud, k)
+    single_start = fit_kmeans(table, AXES, [6], starts=1)[6]
+    assert fits[6].squared_errors.sum() < single_start.squared_errors.sum()
+
+
+def test_sensitivity_repeats_the_proxy_label_for_each_count(spark, small_data, tmp_path):
+    result = segmentation.proxy_label_sensitivity(spark, small_data, tmp_path, [2, 3, 4])
+    columns = ["customer_id", "cluster_no", "risk_score", "is_high_risk"]
+    for k in (3, 4):
+        alone = segmentation.build_proxy_labels(spark, small_data, clusters=k)
+        assert records(result.where(f"k = {k}").select(columns)) == records(alone.select(columns))
+    published = read_table(spark, tmp_path / "clusters_4", RISK_LABELS)
+    assert records(published) == records(alone.select(*RISK_LABELS.columns))
+
+    wide = frame(result).pivot(index="customer_id", columns="k")
+    flags = wide["is_high_risk"]
+    assert wide["flagged_count"].eq(flags.sum(axis=1), axis=0).all(axis=None)
+    shares = Table(
+        "label_sensitivity", dict.fromkeys(("k", "flagged_share", "changed_share"), "double")
+    )
+    expected = [(k, flags[k].mean(), (flags[k] != flags[3]).mean()) for k in (2, 3, 4)]
+    assert records(read_table(spark, tmp_path, shares)) == pytest.approx(np.array(expected))

@@ -17,7 +17,7 @@ from creditloom.sources import storage, tables
 from creditloom.sources.schemas import CUSTOMER_AGGREGATES, TRANSACTIONS, Table
 from creditloom.sources.summary_table import SummaryTable
 from tests.odd_tables import UPLOADS
-from tests.support import assert_same_table, frame, records, session_settings
+from tests.support import assert_same_table, frame, records
 
 COUNTS = Table("counts", {"key": "string", "total": "bigint"})
 
@@ -34,16 +34,6 @@ def test_csv_keeps_null_empty_text_and_line_endings_apart(spark, tmp_path):
     assert records(tables.read_table(spark, tmp_path, COUNTS)) == records(rows)
 
 
-@pytest.mark.parametrize("cell, is_split", [("one line", True), ("two\nlines", False)])
-def test_large_csv_is_split_unless_a_cell_spans_lines(spark, tmp_path, monkeypatch, cell, is_split):
-    monkeypatch.setattr(tables, "LARGE_CSV_BYTES", 1000)
-    (tmp_path / "counts.csv").write_text("key,total,extra\n" + f'"{cell}",1,2.5\n' * 500)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        rows = tables.read_csv(spark, f"{tmp_path}/counts.csv", COUNTS, infer_undeclared=True)
-        assert (rows.rdd.getNumPartitions() > 1) == is_split
-        assert records(rows) == [(cell, 1, 2.5)] * 500
-
-
 def test_transactions_give_the_same_result_as_csv(spark, odd_data, tmp_path):
     tables.write_csv(tables.read_transactions(spark, odd_data), f"{tmp_path}/raw_transactions.csv")
     assert_same_table(customer_rfm(spark, tmp_path), customer_rfm(spark, odd_data))
@@ -63,7 +53,8 @@ def test_platform_export_is_read_by_its_own_headers(spark, tmp_path):
 
 def test_stored_aggregates_stand_in_for_the_transactions(spark, small_data, tmp_path):
     build_customer_aggregates(spark, small_data, tmp_path)
-    assert_same_table(customer_features(spark, tmp_path), customer_features(spark, small_data))
+    stored = customer_features(spark, tmp_path, aggregates_dir=tmp_path)
+    assert_same_table(stored, customer_features(spark, small_data))
 
 
 def test_timestamps_without_a_zone_are_read_as_utc(spark, blank_data):
@@ -170,3 +161,11 @@ class TestSummaryTable:
         assert records(table.read())[0] == ("every", 1)
         table.merge(1, self.load(spark, 1))
         assert records(table.read())[0] == ("every", 2)
+
+    def test_a_writer_lists_the_history_only_once(self, spark, table, monkeypatch):
+        table.merge(0, self.load(spark, 0))
+        with monkeypatch.context() as patch:
+            patch.setattr(SummaryTable, "_all_versions", None)
+            for load_no in range(1, 5):
+                table.merge(load_no, self.load(spark, load_no))
+        assert records(table.read())[0] == ("every", 5)

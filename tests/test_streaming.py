@@ -4,12 +4,14 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from creditloom.errors import MissingInputError
 from creditloom.streaming import jobs, jobs_sql, state
 from tests.odd_tables import copy_models
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, records, run_sql
 
 SOURCES = {
     "stream_score_requests": "score_requests",
@@ -32,7 +34,7 @@ def test_late_files_and_a_replayed_batch_count_once(spark, odd_data, tmp_path, n
     def deliver_and_run(*part_numbers):
         for no in part_numbers:
             pq.write_table(rows.take(parts[no]), arrivals / f"{no}.parquet")
-        return getattr(jobs, name)(spark, str(data_dir), str(output_dir), max_files=1)
+        return getattr(jobs, name)(spark, str(data_dir), str(output_dir), max_bytes=1)
 
     assert deliver_and_run().isEmpty()
     deliver_and_run(0, 1)
@@ -62,3 +64,21 @@ def test_table_can_be_read_while_its_stream_keeps_running(spark, odd_data, tmp_p
                 query.stop()
         assert_same_table(job.result(), so_far)
     assert_same_table(so_far, run_sql(odd_data, jobs_sql.STREAM_CUSTOMER_RFM))
+
+
+def test_export_headers_are_understood(spark, tmp_path):
+    times = ["2024-01-01", "2024-01-03"]
+    export = pa.table(
+        {"CustomerId": ["a", "b"], "Amount": [5.0, 7.0], "TransactionStartTime": times}
+    )
+    pq.write_table(export, tmp_path / "raw_transactions.parquet")
+    current = jobs.stream_customer_rfm(spark, tmp_path).drop("last_transaction")
+    assert records(current) == [("a", 2, 1, 5), ("b", 0, 1, 7)]
+
+
+@pytest.mark.parametrize("name", SOURCES)
+def test_absent_column_stops_the_stream(spark, odd_data, tmp_path, name):
+    copy_models(odd_data, tmp_path)
+    pq.write_table(pa.table({"customer_id": ["a"]}), tmp_path / f"{SOURCES[name]}.parquet")
+    with pytest.raises(MissingInputError, match="lacks required columns"):
+        getattr(jobs, name)(spark, tmp_path)

@@ -1,6 +1,7 @@
 """Preparing data, fitting models, choosing a champion and running the whole chain."""
 
 import json
+import shutil
 from dataclasses import dataclass
 from datetime import date
 from typing import ClassVar
@@ -11,10 +12,14 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from creditloom.errors import ModelTooLargeError
 from creditloom.execution import small_table
 from creditloom.functions.features import MODEL_FEATURES
+from creditloom.models import store
 from creditloom.models.learners import BoostingLearner, ForestLearner, LogisticLearner
-from creditloom.models.store import load_champion, save_models
+from creditloom.models.registry import ModelRegistry, ModelVersion
+from creditloom.models.risk_model import LOGISTIC, RiskModel
+from creditloom.models.store import load_champion, load_models, save_models
 from creditloom.operators import training
 from creditloom.operators.scorecard import Scorecard
 from creditloom.operators.scoring import with_probability
@@ -25,6 +30,7 @@ from creditloom.plans.end_to_end import RECEIPT, transactions_to_decisions
 from creditloom.plans.explanations import explain_trained_champion
 from creditloom.plans.inputs import customer_features, training_set
 from creditloom.plans.portfolio import score_customer_book
+from creditloom.plans.promotion import retrain_and_promote
 from creditloom.sources.tables import read_transactions
 from tests import brute_force
 from tests.support import assert_same_table, frame, side_by_side
@@ -281,3 +287,57 @@ def test_chain_resumes_after_a_stop_and_redoes_what_is_stale(spark, odd_data, tm
     (tmp_path / "training" / f".{RECEIPT}.crc").unlink()
     assert_same_table(run(LogisticLearner()), decisions)
     assert {name for name, _ in receipts().items() - finished.items()} == {"training", "decisions"}
+
+
+def test_chain_is_rebuilt_for_new_settings_and_new_input(spark, odd_data, small_data, tmp_path):
+    def run(source, learner):
+        if source:
+            shutil.copyfile(
+                f"{source}/raw_transactions.parquet", tmp_path / "raw_transactions.parquet"
+            )
+        decisions = frame(transactions_to_decisions(spark, tmp_path, tmp_path / "run", [learner]))
+        return decisions, (tmp_path / "run" / "labels" / RECEIPT).read_text()
+
+    first, labels_receipt = run(odd_data, LogisticLearner())
+    timid, same_receipt = run(None, LogisticLearner(penalty=1e6))
+    assert same_receipt == labels_receipt
+    assert timid["risk_probability"].std() < first["risk_probability"].std() / 10
+    renewed, _ = run(small_data, LogisticLearner(penalty=1e6))
+    assert len(renewed) == customer_features(spark, small_data).count() != len(first)
+
+
+def test_forest_depth_is_an_option_and_a_rerun_without_a_fit_leaves_no_model(
+    spark, small_data, blank_data, tmp_path
+):
+    jobs.train_forest(spark, small_data, tmp_path, forest_depth=2, rows_per_task=30)
+    trees = load_champion(spark, tmp_path / "model").trees
+    assert (len(trees), max(len(list(tree.levels())) for tree in trees)) == (100, 2)
+    jobs.train_forest(spark, blank_data, tmp_path)
+    assert load_models(spark, tmp_path / "model") == []
+
+
+def test_forest_that_is_too_large_is_not_left_out_in_silence(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(store, "MAX_TREE_NODES", 1)
+    with pytest.raises(ModelTooLargeError):
+        training.train_models(training_set(spark, odd_data), [ForestLearner(2), LogisticLearner()])
+
+
+def test_challenger_is_promoted_only_if_it_is_strictly_better(spark, medium_data, tmp_path):
+    def challenge(incumbent_dir):
+        options = {"champion_dir": incumbent_dir, "learners": [LogisticLearner()]}
+        return frame(retrain_and_promote(spark, medium_data, tmp_path, **options))
+
+    save_models(spark, tmp_path / "coin", [RiskModel("coin", LOGISTIC, coefficients=(0.0,) * 15)])
+    won = challenge(tmp_path / "coin")
+    auc = holdout_auc(won.rename(columns={"challenger_probability": "risk_probability"}))
+    verdict = won[["incumbent_auc", "challenger_auc", "promoted"]].drop_duplicates().squeeze()
+    assert verdict.tolist() == [0.5, pytest.approx(auc), True]
+    assert won["served_probability"].equals(won["challenger_probability"])
+
+    registry = ModelRegistry(spark, f"{tmp_path}/registry")
+    tied = challenge(registry.path_of(ModelVersion(LogisticLearner.name, 1)))
+    assert tied["incumbent_auc"].equals(tied["challenger_auc"]) and not tied["promoted"].any()
+    assert tied["served_probability"].equals(tied["incumbent_probability"])
+    runs = sorted(tmp_path.glob("registry/models/logistic_regression/*/run.json"))
+    assert len(runs) == 3 and json.loads(runs[0].read_text())["parameters"]["penalty"] == 1
+    assert len(list(tmp_path.glob("registry/decisions/*.json"))) == 2
