@@ -31,9 +31,13 @@ class Words(NamedTuple):
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``max_bytes`` each, which bound a task's working memory."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    firsts = run_starts(to_offsets(sizes)[:-1] // max_bytes).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*firsts, len(texts)]))
+    return runs_of_size(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
+
+
+def runs_of_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of items whose ``sizes`` stay below ``limit``, but for the last of each run."""
+    firsts = run_starts(to_offsets(sizes)[:-1] // limit).tolist()
+    return (slice(start, stop) for start, stop in pairwise([*firsts, len(sizes)]))
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,18 +67,23 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def hash_words(words: Words) -> np.ndarray:
-    """A 64-bit hash of each whole word, which is read in lanes of eight bytes."""
-    padded = np.concatenate([words.data, np.zeros(8, np.uint8)])
-    lane_at = np.ndarray(len(words.data) + 1, "<u8", padded, strides=(1,))
-    lane_counts = (words.ends - words.starts + 7) >> 3
-    positions = ranges(words.starts, lane_counts, step=8)
-    remaining = np.repeat(words.ends, lane_counts) - positions
+    """A 64-bit hash of each word."""
+    return hash_spans(words.data, words.starts, words.ends)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of all bytes of each span, which is read in lanes of eight."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    lane_at = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    lane_counts = (ends - starts + 7) >> 3
+    positions = ranges(starts, lane_counts, step=8)
+    remaining = np.repeat(ends, lane_counts) - positions
     lanes = lane_at[positions] & _LOW_BYTES[np.minimum(remaining, 8)]
     return segment_sums(mix(mix(lanes) + remaining.view(np.uint64)), to_offsets(lane_counts))
 
 
 def hash_grams(hashes: np.ndarray, size: int) -> np.ndarray:
-    """A polynomial hash of each run of ``size`` consecutive hashes, in logarithmically few passes."""
+    """A polynomial hash of each run of ``size`` consecutive hashes, by repeated doubling."""
     if size == 1:
         return hashes
     if len(hashes) < size:

@@ -1,90 +1,148 @@
 """Words to piece ids as a relational lattice, with DataFrame functions only.
 
 Every substring of bounded length is exploded and joined to the piece table; the matches are the
-edges of the word's lattice. They are grouped by word, and a Viterbi fold finds the cheapest path.
+edges of the word's lattice. They are grouped by word, and a Viterbi fold lists the *leaders*: the
+edges that improve on the best path to their end. A second fold traces the last leaders back.
 
-The scores of a BPE model are merge ranks, and their sum does not pick the model's segmentation.
-The cost of a path is therefore its number of *clashes*: joints between neighbouring pieces across
-which BPE would have merged before both were built. Each prefix of a word has exactly one path
-without a clash, and it is the BPE encoding (Berglund and van der Merwe, 2023).
+Under a unigram model the best path has the highest sum of scores. The scores of a BPE model only
+order its merges, and their sum would pick other pieces than the model does. There an edge beats the
+incumbent if it is the merge that absorbs it, which makes the best path to each position the BPE
+encoding of that prefix.
+
+Spark interprets folds, and nested values are slow in them, so an edge is packed into one number.
+From the highest bits down it holds its end, its size, its piece's id and its piece's rank.
 """
 
-import pyarrow.compute as pc
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.expressions import constant
 from creditloom.llm.piece_model import PieceModel
 
-_PIECE_FIELDS = "piece string, id int, rank int, split int, left_until array<int>, right_until array<int>"
+_END_SHIFT, _SIZE_SHIFT, _ID_SHIFT = 52, 42, 21
+# All bits of an id or rank. As an id it marks an unknown character, and as a rank any character.
+_FULL = (1 << _ID_SHIFT) - 1
+_UNKNOWN_CHARACTER = 1 << _SIZE_SHIFT | _FULL << _ID_SHIFT | _FULL
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ids to distinct rows with a non-empty ``word``.
+    """Add ids to distinct rows with a ``word`` of 1 to 1,023 characters.
 
     The piece table, bounded by the model, is broadcast. If the rows are partitioned by word, then
     the edges are grouped where they are made, without a shuffle.
     """
-    pieces = F.broadcast(words.sparkSession.createDataFrame(model.table, _PIECE_FIELDS))
-    longest = pc.max(pc.utf8_length(model.table["piece"])).as_py()
-    start, size = F.col("start"), F.col("size")
+    pieces = F.broadcast(words.sparkSession.createDataFrame(_piece_table(model)))
+    end, size, longest = F.col("end"), F.col("size"), F.lit(max(map(len, model.ids)))
     substrings = (
-        words.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
-        .withColumn("rest", F.substring("word", start + 1, longest))
-        .withColumn("size", F.explode(F.sequence(F.lit(1), F.length("rest"))))
-        .withColumn("piece", F.left("rest", size))
+        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(end, longest))))
+        .withColumn("piece", F.substring("word", end - size + 1, size))
     )
-    edges = substrings.join(pieces, "piece", "left").where(F.isnotnull("id") | (size == 1))
+    matches = substrings.join(pieces, "piece", "left").where(F.isnotnull("code") | (size == 1))
+    at_end = F.shiftleft(end.cast("long"), _END_SHIFT)
+    code = (at_end + F.coalesce("code", F.lit(_UNKNOWN_CHARACTER))).alias("code")
 
-    end = (start + size).alias("end")
-    edge = F.struct(end, "start", "id", "left_until", "right_until")
-    merge = F.struct((start + F.col("split")).alias("joint"), "start", end, "rank")
-    lattices = edges.groupBy(words.columns).agg(
-        F.collect_list(edge).alias("edges"), F.collect_list(F.when(size > 1, merge)).alias("merges")
-    )
-    return lattices.select(*words.columns, _cheapest_path(model.byte_ids).alias("ids"))
+    def edges(**traits: Column) -> Column:
+        fields = (trait.alias(name) for name, trait in traits.items())
+        return F.sort_array(F.collect_list(F.struct(code, *fields)))
+
+    if model.parts is None:
+        leaders = _by_score(edges(score=F.coalesce("score", F.lit(model.unknown_score))))
+    else:
+        leaders = _by_merges(edges(left=at_end + F.col("left"), right=at_end + F.col("right")))
+    paths = matches.groupBy(words.columns).agg(_trace_back(leaders).alias("path"))
+    return paths.select(*words.columns, _ids(F.col("path"), model.byte_ids).alias("ids"))
+
+
+def _piece_table(model: PieceModel) -> pa.Table:
+    """Each piece as an edge that ends at 0, with its score or the edges that its merge joins."""
+    best_first = sorted(set(model.scores.values()), reverse=True)
+    ranks = {score: rank for rank, score in enumerate(best_first)}
+
+    def code(piece: str) -> int:
+        rank = ranks[model.scores[piece]] if len(piece) > 1 else _FULL
+        return len(piece) << _SIZE_SHIFT | model.ids.get(piece, _FULL) << _ID_SHIFT | rank
+
+    columns = {"piece": list(model.ids), "code": list(map(code, model.ids))}
+    if model.parts is None:
+        return pa.table(columns | {"score": [model.scores[piece] for piece in model.ids]})
+    merges = [model.parts.get(piece) for piece in model.ids]
+    lefts = [parts and code(parts[0]) - (len(parts[1]) << _END_SHIFT) for parts in merges]
+    rights = [parts and code(parts[1]) for parts in merges]
+    return pa.table(columns | {"left": lefts, "right": rights})
+
+
+def _by_merges(edges: Column) -> Column:
+    """The leaders under BPE.
+
+    A character always leads. A merge does if its right part is the incumbent, and its left part has
+    led and was not absorbed by a merge of the same or an earlier rank.
+    """
 
+    def relax(leaders: Column, edge: Column) -> Column:
+        # If the left part never led, this finds the opening entry, whose rank is the earliest.
+        after_left = leaders[F.array_position(leaders, edge["left"])]
+        left_stands = after_left.bitwiseAND(_FULL) > edge["code"].bitwiseAND(_FULL)
+        leads = F.isnull(edge["left"]) | (F.element_at(leaders, -1) == edge["right"]) & left_stands
+        return F.when(leads, _appended(leaders, edge["code"])).otherwise(leaders)
 
-def _cheapest_path(byte_ids: list[int]) -> Column:
-    """Fold the edges, ordered by their end, into the best path to each position of the word."""
+    return F.aggregate(edges, F.array(F.lit(0).cast("long")), relax)
+
+
+def _by_score(edges: Column) -> Column:
+    """An edge leads if its path scores no less than the incumbent's, so the longer wins a tie."""
+
+    def state(scores: Column, leaders: Column) -> Column:
+        return F.struct(scores.alias("scores"), leaders.alias("leaders"))
 
     def relax(best: Column, edge: Column) -> Column:
-        before, rival = best[edge["start"]], F.get(best, edge["end"])
-        cost = before["cost"] + _clashes(before["right_until"], edge).cast("int")
-        path = _path(cost, F.concat(before["ids"], _ids(edge, byte_ids)), edge["right_until"])
-        wins = (before["cost"] < rival["cost"]) & (cost < rival["cost"])
-        return (
-            F.when(F.isnull(rival), F.concat(best, F.array(path)))
-            .when(wins, F.concat(F.slice(best, 1, edge["end"]), F.array(path)))
-            .otherwise(best)
+        scores, end = best["scores"], _end(edge["code"]).cast("int")
+        score = scores[_start(edge["code"])] + edge["score"]
+        improved = state(
+            _appended(F.slice(scores, 1, end), score), _appended(best["leaders"], edge["code"])
         )
+        return F.when(score < F.get(scores, end), best).otherwise(improved)
 
-    nothing = F.array().cast("array<int>")
-    start = F.array(_path(F.lit(0), nothing, nothing))
-    return F.element_at(F.aggregate(F.sort_array("edges"), start, relax), -1)["ids"]
+    opening = state(F.array(F.lit(0.0)), F.array(F.lit(0).cast("long")))
+    return F.aggregate(edges, opening, relax)["leaders"]
 
 
-def _path(cost: Column, ids: Column, right_until: Column) -> Column:
-    return F.struct(cost.alias("cost"), ids.alias("ids"), right_until.alias("right_until"))
+def _trace_back(leaders: Column) -> Column:
+    """The last leader at the word's end, preceded by the last leader at its start, and so on."""
 
+    def step(path: Column, leader: Column) -> Column:
+        is_off_path = _end(leader) != _start(F.get(path, 0))
+        return F.when(is_off_path | (leader == 0), path).otherwise(F.concat(F.array(leader), path))
 
-def _clashes(right_until: Column, edge: Column) -> Column:
-    """Whether a merge across the edge's start finds both its parts standing; leftmost wins a tie."""
+    return F.aggregate(F.reverse(leaders), F.array().cast("array<long>"), step)
 
-    def comes_first(merge: Column) -> Column:
-        joint, rank = merge["joint"], merge["rank"]
-        left_stands = rank < F.get(right_until, joint - merge["start"] - 1)
-        right_stands = rank <= F.get(edge["left_until"], merge["end"] - joint - 1)
-        return (joint == edge["start"]) & left_stands & right_stands
 
-    return F.coalesce(F.exists("merges", comes_first), F.lit(False))
+def _ids(path: Column, byte_ids: list[int]) -> Column:
+    """A character that is no piece falls back to the ids of its UTF-8 bytes."""
 
+    def ids_of(edge: Column) -> Column:
+        encoded = F.substring("word", _end(edge).cast("int"), 1).cast("binary")
 
-def _ids(edge: Column, byte_ids: list[int]) -> Column:
-    """A character that is no piece falls back to the ids of its UTF-8 bytes."""
-    encoded = F.substring("word", edge["end"], 1).cast("binary")
+        def id_of_byte(place: Column) -> Column:
+            byte = F.conv(F.hex(F.substring(encoded, place, 1)), 16, 10).cast("int")
+            return constant(byte_ids, "array<int>")[byte]
+
+        own = F.shiftright(edge, _ID_SHIFT).bitwiseAND(_FULL)
+        fallback = F.transform(F.sequence(F.lit(1), F.length(encoded)), id_of_byte)
+        return F.when(own == _FULL, fallback).otherwise(F.array(own.cast("int")))
+
+    return F.flatten(F.transform(path, ids_of))
+
+
+def _appended(array: Column, value: Column) -> Column:
+    return F.concat(array, F.array(value))
+
+
+def _end(edge: Column) -> Column:
+    return F.shiftright(edge, _END_SHIFT)
 
-    def id_of_byte(place: Column) -> Column:
-        return F.lit(byte_ids)[F.conv(F.hex(F.substring(encoded, place, 1)), 16, 10).cast("int")]
 
-    fallback = F.transform(F.sequence(F.lit(1), F.length(encoded)), id_of_byte)
-    return F.when(F.isnull(edge["id"]), fallback).otherwise(F.array(edge["id"]))
+def _start(edge: Column) -> Column:
+    size = F.shiftright(edge, _SIZE_SHIFT).bitwiseAND((1 << _END_SHIFT - _SIZE_SHIFT) - 1)
+    return _end(edge) - size

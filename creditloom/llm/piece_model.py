@@ -1,5 +1,7 @@
-"""What a SentencePiece BPE model says about pieces, and where texts can be cut into words."""
+"""What a SentencePiece model says about pieces, and where texts can be cut into words."""
 
+import math
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
@@ -12,22 +14,24 @@ from sentencepiece import SentencePieceProcessor
 from creditloom.llm import arrays
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-_FOREVER = 2**31 - 1
-_NEVER = -1
-# Doubled spaces, a tab, a ligature and a combining accent: any normalizer would change this.
-_NORMALIZER_PROBE = "A  b\tﬁé "
+# How far below the least likely piece a unigram model scores an unknown character.
+_UNKNOWN_PENALTY = 10.0
+# Doubled spaces, a tab and a ligature: any normalizer would change this.
+_NORMALIZER_PROBE = "A  b\t\N{LATIN SMALL LIGATURE FI} "
 
 
 class PieceModel(NamedTuple):
     """A model, with the space mark written as a space throughout.
 
-    ``table`` has each piece that merging can produce: its id, the rank of the merge that makes it
-    and the length of that merge's left part. ``left_until[n - 1]`` is the rank up to which its first
-    n characters stand as one symbol while it is built (-1 if never), and ``right_until`` likewise.
-    ``joinable`` marks the pairs of bytes that meet between two characters of some piece.
+    ``ids`` has the pieces that encoding can give. ``parts`` has the two that each BPE merge joins,
+    and is None for a unigram model. ``surfaces`` has the bytes that each id decodes to, and
+    ``joinable`` marks the pairs of bytes that may meet within a piece.
     """
 
-    table: pa.Table
+    ids: dict[str, int]
+    scores: dict[str, float]
+    parts: dict[str, tuple[str, str]] | None
+    unknown_score: float
     surfaces: pa.Array
     byte_ids: list[int]
     joinable: np.ndarray
@@ -35,13 +39,13 @@ class PieceModel(NamedTuple):
 
 
 def load_piece_model(path: str) -> PieceModel:
-    """Read a BPE model with byte fallback that leaves text as it is, but for a leading space."""
+    """Read a BPE or unigram model with byte fallback that only adds a leading space to a text."""
     with open(path, "rb") as file:
         return _describe(file.read())
 
 
-def split_words(texts: pa.Array, joinable: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts and their offsets. No piece spans two words, so each encodes alone."""
+def split_words(texts: pa.Array, joinable: np.ndarray) -> arrays.Words:
+    """Cut texts, without gaps, into words that no piece spans, so that each encodes alone."""
     spaced = pc.replace_substring(texts, SPACE_MARK, " ")
     prefixed = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", spaced, " "))
     data, bounds = arrays.utf8(prefixed)
@@ -49,7 +53,9 @@ def split_words(texts: pa.Array, joinable: np.ndarray) -> tuple[pa.Array, np.nda
     is_bound[1:-1] = ~joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     is_bound[bounds] = True
     word_bounds = np.flatnonzero(is_bound)
-    return arrays.to_strings(data, word_bounds), np.searchsorted(word_bounds, bounds)
+    return arrays.Words(
+        data, word_bounds[:-1], word_bounds[1:], np.searchsorted(word_bounds, bounds)
+    )
 
 
 @lru_cache(maxsize=2)
@@ -63,57 +69,54 @@ def _describe(serialized: bytes) -> PieceModel:
         for number in every_id
         if not any(test(number) for test in is_special)
     }
-    scores = [model.get_score(number) for number in ids.values()]
-    if (
-        model.normalize(_NORMALIZER_PROBE) != f" {_NORMALIZER_PROBE}".replace(" ", SPACE_MARK)
-        or not all(map(model.is_byte, byte_ids))
-        or not all(score.is_integer() for score in scores)
-    ):
-        raise ValueError("The model must be of type BPE, with byte fallback and no normalizer.")
-
-    ranks = {piece: -int(score) for piece, score in zip(ids, scores)}
-    entries: dict[str, dict] = {}
-    for piece in sorted(ids, key=len):
-        if entry := _entry(piece, ranks, entries):
-            entries[piece] = {"piece": piece, "id": ids[piece], **entry}
-
-    surfaces = [model.decode([number]).encode() for number in every_id]
-    for surface, number in (*zip(map(str.encode, ids), ids.values()), *_byte_pieces(byte_ids)):
-        surfaces[number] = surface
-    table = pa.Table.from_pylist(list(entries.values()))
-    return PieceModel(table, pa.array(surfaces), byte_ids, _joinable(entries), serialized)
-
-
-def _byte_pieces(byte_ids: list[int]) -> list[tuple[bytes, int]]:
-    return [(bytes([byte]), number) for byte, number in enumerate(byte_ids)]
-
-
-def _entry(piece: str, ranks: dict[str, int], shorter: dict[str, dict]) -> dict | None:
-    """How merging builds ``piece`` from its characters; None if it arrives at other pieces."""
-    if len(piece) == 1:
-        return {"rank": None, "split": None, "left_until": [_FOREVER], "right_until": [_FOREVER]}
+    scores = {piece: model.get_score(number) for piece, number in ids.items()}
+    spaced = model.normalize(_NORMALIZER_PROBE).replace(SPACE_MARK, " ")
+    if spaced != f" {_NORMALIZER_PROBE}" or not all(map(model.is_byte, byte_ids)):
+        raise ValueError("The model must have byte fallback and no normalizer.")
+
+    surfaces = {number: model.decode([number]).encode() for number in every_id}
+    surfaces |= {number: piece.encode() for piece, number in ids.items()}
+    surfaces |= {number: bytes([byte]) for byte, number in enumerate(byte_ids)}
+    parts = None
+    if _is_bpe(model):
+        parts = {piece: found for piece in ids if (found := _last_merge(piece, scores))}
+        ids = {piece: number for piece, number in ids.items() if len(piece) == 1 or piece in parts}
+    return PieceModel(
+        ids=ids,
+        scores=scores,
+        parts=parts,
+        unknown_score=min(scores.values()) - _UNKNOWN_PENALTY,
+        surfaces=pa.array(surfaces.values(), pa.binary()),
+        byte_ids=byte_ids,
+        joinable=_joinable(ids),
+        serialized=serialized,
+    )
+
+
+def _is_bpe(model: SentencePieceProcessor) -> bool:
+    """The library does not tell a model's type, but only a unigram model has n-best lists."""
+    try:
+        model.nbest_encode("a", nbest_size=2)
+    except RuntimeError:
+        return True
+    return False
+
+
+def _last_merge(piece: str, scores: dict[str, float]) -> tuple[str, str] | None:
+    """The two parts from which merging builds ``piece``; None if it never does."""
     symbols = list(piece)
     while len(symbols) > 2:
-        rank, at = min((ranks.get(a + b, _FOREVER), at) for at, (a, b) in enumerate(pairwise(symbols)))
-        if rank == _FOREVER:
+        merges = [scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
+        at = merges.index(max(merges))
+        if merges[at] == -math.inf:
             return None
-        if rank > ranks[piece]:
+        if merges[at] < scores[piece]:
             raise ValueError(f"The piece {piece!r} ranks before one of its parts.")
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-    left, right = symbols
+    return (symbols[0], symbols[1]) if len(symbols) == 2 else None
 
-    def until(side: str, part: str, other: str) -> list[int]:
-        return [*shorter[part][side][:-1], ranks[piece], *[_NEVER] * (len(other) - 1), _FOREVER]
 
-    return {
-        "rank": ranks[piece],
-        "split": len(left),
-        "left_until": until("left_until", left, right),
-        "right_until": until("right_until", right, left),
-    }
-
-
-def _joinable(pieces: dict[str, dict]) -> np.ndarray:
+def _joinable(pieces: Iterable[str]) -> np.ndarray:
     joinable = np.zeros((256, 256), bool)
     joinable[:, 0x80:0xC0] = True
     for left, right in {pair for piece in pieces for pair in pairwise(piece)}:

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -19,15 +20,19 @@ from sentencepiece import SentencePieceProcessor
 
 from creditloom.llm import arrays
 from creditloom.llm.lattice import encode_words
-from creditloom.llm.piece_model import PieceModel, load_piece_model, split_words
+from creditloom.llm.piece_model import load_piece_model, split_words
 from creditloom.llm.staging import settle, settled_table
 
 BROADCAST_BYTES = 24 * 1024 * 1024
 LATTICE_WORD_BYTES = 128
 _WORDS_PER_TASK = 20_000
-_CHUNK_BYTES = 1 << 22
 _ROW_KEY = ["doc_key", "text_key"]
 _IDS = pa.list_(pa.int32())
+# This noncharacter keeps the library's leading space away from a word.
+_IN_NO_PIECE = "\U0010ffff"
+
+# The 64-bit hashes of the broadcast words, and their ids.
+_CommonWords = tuple[pd.Index, pa.Array]
 
 
 def encode_documents(
@@ -43,19 +48,21 @@ def encode_documents(
     model, context = load_piece_model(model_path), docs.sparkSession.sparkContext
     text = F.col("text").cast("string")
     keys = (F.xxhash64("doc_id").alias("doc_key"), F.xxhash64(text).alias("text_key"))
-    texts = docs.select(*keys, text.alias("text"))
-    with settled_table(_lexicon(texts, model)) as lexicon:
-        common = context.broadcast(_most_frequent(lexicon, broadcast_bytes))
-        rare = settle(_rare_word_ids(texts, lexicon, common, model.joinable))
-    joinable, serialized = model.joinable, context.broadcast(model.serialized)
+    texts, joinable = docs.select(*keys, text.alias("text")), model.joinable
+    with settled_table(_word_counts(texts, joinable)) as words:
+        tasks = max(words.count() // _WORDS_PER_TASK, context.defaultParallelism)
+        with settled_table(encode_words(words.repartition(tasks, "word"), model)) as lexicon:
+            common = context.broadcast(_most_frequent(lexicon, broadcast_bytes))
+            rare = settle(_rare_word_ids(texts, lexicon, common, joinable))
+    serialized = context.broadcast(model.serialized)
 
     @F.arrow_udf("array<int>")
     def assemble_ids(texts: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        parts = (
-            _assemble(texts[rows], rare_ids[rows], common.value, joinable, serialized.value)
-            for rows in arrays.chunks(texts, _CHUNK_BYTES)
-        )
-        return pa.chunked_array(list(parts), _IDS).combine_chunks()
+        parts = []
+        for rows in arrays.chunks(texts):
+            words = split_words(texts[rows], joinable)
+            parts.append(_assemble(words, rare_ids[rows], common.value, serialized.value))
+        return pa.chunked_array(parts, _IDS).combine_chunks()
 
     joined = docs.select(*keys, F.struct("*").alias("row")).join(rare, _ROW_KEY, "left")
     ids = assemble_ids(F.col("row.text").cast("string"), "rare_ids")
@@ -67,45 +74,48 @@ def decode(ids: Column, model_path: str) -> Column:
     """The text of an array of ids; null for null.
 
     Decoding undoes encoding, except that a space mark in the text comes back as a space. Control
-    ids and null ids give nothing, ids outside the model give its sign for the unknown, and bytes
+    ids give nothing, null ids and those outside the model give its sign for the unknown, and bytes
     that are no UTF-8 give the replacement character.
     """
     model = load_piece_model(model_path)
-    surfaces, space_byte = model.surfaces, model.byte_ids[ord(" ")]
     unknown = SentencePieceProcessor(model_proto=model.serialized).unk_id()
+    surfaces, keep_space = model.surfaces, (unknown, model.byte_ids[ord(" ")])
+
+    def decode_chunk(lists: pa.Array) -> Iterator[str]:
+        numbers = lists.flatten().fill_null(unknown).to_numpy()
+        numbers = np.where((numbers >= 0) & (numbers < len(surfaces)), numbers, unknown)
+        data, piece_bounds = arrays.utf8(surfaces.take(numbers))
+        bounds = piece_bounds[arrays.to_offsets(_list_sizes(lists))]
+        first_pieces = np.searchsorted(piece_bounds, bounds, side="right") - 1
+        for start, end, first in zip(bounds, bounds[1:], first_pieces):
+            text = data[start:end].tobytes().decode(errors="replace")
+            yield text.removeprefix(" ") if text and numbers[first] not in keep_space else text
 
     @F.arrow_udf("string")
     def decode_ids(lists: pa.Array) -> pa.Array:
-        def text_of(own: pa.Array) -> str:
-            numbers = own.drop_null().to_numpy()
-            numbers = np.where((numbers >= 0) & (numbers < len(surfaces)), numbers, unknown)
-            data, offsets = arrays.utf8(surfaces.take(numbers))
-            text = data.tobytes().decode(errors="replace")
-            first = numbers[np.searchsorted(offsets, 0, side="right") - 1] if text else unknown
-            return text if first in (unknown, space_byte) else text.removeprefix(" ")
-
-        return pa.array((text_of(own.values) if own.is_valid else None for own in lists), pa.string())
+        parts = arrays.runs_of_size(_list_sizes(lists), arrays.CHUNK_BYTES // 4)
+        texts = [text for rows in parts for text in decode_chunk(lists[rows])]
+        return pa.array(texts, pa.string(), mask=np.asarray(lists.is_null()))
 
     return decode_ids(ids)
 
 
-def _lexicon(texts: DataFrame, model: PieceModel) -> DataFrame:
-    """(word, count, ids) for every distinct word that the lattice takes."""
-    joinable = model.joinable
+def _word_counts(texts: DataFrame, joinable: np.ndarray) -> DataFrame:
+    """(word, count) for every distinct word that the lattice takes."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in arrays.chunks(batch["text"], 2 * _CHUNK_BYTES):
-                words, counts = pc.value_counts(split_words(batch["text"][rows], joinable)[0]).flatten()
-                yield pa.record_batch({"word": words, "count": counts}).filter(_fits_lattice(words))
+        for column in (batch["text"] for batch in batches):
+            split = (split_words(column[rows], joinable) for rows in arrays.chunks(column))
+            words = [arrays.to_strings(own.data, np.append(0, own.ends)) for own in split]
+            distinct, counts = pc.value_counts(pa.chunked_array(words, pa.string())).flatten()
+            fits = pc.less_equal(pc.binary_length(distinct), LATTICE_WORD_BYTES)
+            yield pa.record_batch({"word": distinct, "count": counts}).filter(fits)
 
     counted = texts.select("text").mapInArrow(count_words, "word string, count long")
-    words = settle(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    tasks = max(words.count() // _WORDS_PER_TASK, texts.sparkSession.sparkContext.defaultParallelism)
-    return encode_words(words.repartition(tasks, "word"), model)
+    return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _most_frequent(lexicon: DataFrame, max_bytes: int) -> pa.Table:
+def _most_frequent(lexicon: DataFrame, max_bytes: int) -> _CommonWords:
     """The words of the highest bands of frequency that are measured to fit in ``max_bytes``."""
     band = F.floor(4 * F.log2("count"))
     size = F.octet_length("word") + 4 * F.size("ids") + 8
@@ -113,7 +123,9 @@ def _most_frequent(lexicon: DataFrame, max_bytes: int) -> pa.Table:
     totals = accumulate(size for _, size in bands)
     fitting = [number for (number, _), total in zip(bands, totals) if total <= max_bytes]
     chosen = lexicon.where(band.isin(fitting)).select("word", "ids").toArrow()
-    return chosen.cast(pa.schema({"word": pa.string(), "ids": _IDS})).combine_chunks()
+    data, bounds = arrays.utf8(chosen["word"].combine_chunks())
+    hashes, rows = np.unique(arrays.hash_spans(data, bounds[:-1], bounds[1:]), return_index=True)
+    return pd.Index(hashes), chosen["ids"].cast(_IDS).combine_chunks().take(rows)
 
 
 def _rare_word_ids(
@@ -123,51 +135,59 @@ def _rare_word_ids(
 
     def list_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in arrays.chunks(batch["text"], _CHUNK_BYTES):
-                words, offsets = split_words(batch["text"][rows], joinable)
+            for rows in arrays.chunks(batch["text"]):
+                words = split_words(batch["text"][rows], joinable)
                 rare = np.flatnonzero((_places(words, common.value) < 0) & _fits_lattice(words))
-                owners = np.searchsorted(offsets, rare, side="right") - 1
-                found = {"position": (rare - offsets[owners]).astype(np.int32), "word": words.take(rare)}
-                yield pa.record_batch({key: batch[key][rows].take(owners) for key in _ROW_KEY} | found)
-
-    wanted = texts.mapInArrow(list_rare_words, "doc_key long, text_key long, position int, word string")
+                owners = np.searchsorted(words.offsets, rare, side="right") - 1
+                keys = {key: batch[key][rows].take(owners) for key in _ROW_KEY}
+                positions = (rare - words.offsets[owners]).astype(np.int32)
+                yield pa.record_batch(keys | {"position": positions, "word": _spelled(words, rare)})
+
+    wanted = texts.mapInArrow(
+        list_rare_words, "doc_key long, text_key long, position int, word string"
+    )
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
     return wanted.join(lexicon, "word").groupBy(_ROW_KEY).agg(in_order["ids"].alias("rare_ids"))
 
 
 def _assemble(
-    texts: pa.Array, rare_ids: pa.Array, common: pa.Table, joinable: np.ndarray, serialized: bytes
+    words: arrays.Words, rare_ids: pa.Array, common: _CommonWords, serialized: bytes
 ) -> pa.Array:
     """Look each word up among the common, the rare or the overlong ones, and chain their ids."""
-    words, offsets = split_words(texts, joinable)
     places, fits = _places(words, common), _fits_lattice(words)
-    rare, overlong = np.flatnonzero((places < 0) & fits), np.flatnonzero(~fits)
-    others = np.concatenate([rare, overlong])
-    places[others] = common.num_rows + np.arange(len(others))
-    own = [rare_ids.flatten().cast(_IDS), _encode_directly(words.take(overlong), serialized)]
-    encodings = pa.concat_arrays([*common["ids"].chunks, *own])
-    bounds = encodings.offsets.to_numpy()
-    counts = bounds[places + 1] - bounds[places]
-    ids = encodings.values.to_numpy()[arrays.ranges(bounds[places], counts)]
-    return pa.ListArray.from_arrays(arrays.to_offsets(counts)[offsets].astype(np.int32), ids)
+    known, rare, overlong = map(np.flatnonzero, (places >= 0, (places < 0) & fits, ~fits))
+    by_kind = pa.concat_arrays(
+        [
+            common[1].take(places[known]),
+            rare_ids.flatten().cast(_IDS),
+            _encode_directly(_spelled(words, overlong).to_pylist(), serialized),
+        ]
+    )
+    places[np.concatenate([known, rare, overlong])] = np.arange(len(places))
+    per_word = by_kind.take(places)
+    return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
 
 
-def _places(words: pa.Array, common: pa.Table) -> np.ndarray:
-    """Each word's row in ``common``, or -1. The smaller side, the batch's words, is hashed."""
-    coded = words.dictionary_encode()
-    codes = pc.index_in(common["word"], coded.dictionary)
-    places = np.full(len(coded.dictionary), -1)
-    places[codes.drop_null().to_numpy()] = np.flatnonzero(codes.is_valid())
-    return places[coded.indices.to_numpy()]
+def _places(words: arrays.Words, common: _CommonWords) -> np.ndarray:
+    """Each word's place among the common ones, or -1."""
+    return common[0].get_indexer(arrays.hash_words(words))
 
 
-def _fits_lattice(words: pa.Array) -> np.ndarray:
-    return pc.binary_length(words).to_numpy() <= LATTICE_WORD_BYTES
+def _fits_lattice(words: arrays.Words) -> np.ndarray:
+    return words.ends - words.starts <= LATTICE_WORD_BYTES
 
 
-def _encode_directly(words: pa.Array, serialized: bytes) -> pa.Array:
-    if not len(words):
+def _spelled(words: arrays.Words, chosen: np.ndarray) -> pa.Array:
+    return arrays.to_strings(words.data, np.append(0, words.ends)).take(chosen)
+
+
+def _encode_directly(words: list[str], serialized: bytes) -> pa.Array:
+    if not words:
         return pa.array([], _IDS)
     processor = SentencePieceProcessor(model_proto=serialized)
-    processor.override_normalizer_spec(add_dummy_prefix=False)
-    return pa.array(processor.encode(words.to_pylist(), num_threads=1), _IDS)
+    skipped = len(processor.encode(_IN_NO_PIECE))
+    return pa.array([processor.encode(_IN_NO_PIECE + word)[skipped:] for word in words], _IDS)
+
+
+def _list_sizes(lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
