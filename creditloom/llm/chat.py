@@ -55,7 +55,7 @@ def format_chats(
     )
     maximal = _maximal_parts(_prefix_hashes(logged.drop("role", "text").distinct()))
     parts = logged.groupBy(*_PART).agg(
-        F.sort_array(F.collect_set(F.struct("turn", F.hex("digest"), "role", "text"))).alias("turns")
+        F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns")
     )
     return parts.join(maximal, list(_PART)).select(
         *_PART,
