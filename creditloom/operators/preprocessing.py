@@ -64,12 +64,22 @@ class Standardizer:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Standardizer":
         """Measure all ``columns`` in one pass."""
+        measured = coerce_numeric(rows, columns).agg(*cls.moments(columns)).first()
+        return cls.from_moments(columns, measured)
+
+    @staticmethod
+    def moments(columns: Sequence[str]) -> list[Column]:
+        """The aggregates that a fit needs, for columns of doubles that are finite or null."""
         # Merging partial sums can leave a constant column with a tiny deviation, so compare ends.
-        moments = [
+        return [
             F.array(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
             for name in columns
         ]
-        measured = np.array(coerce_numeric(rows, columns).agg(*moments).first(), float)
+
+    @classmethod
+    def from_moments(cls, columns: Sequence[str], moments: Sequence) -> "Standardizer":
+        """The fit that the results of :meth:`moments` give."""
+        measured = np.array(moments, float)
         means, deviations = np.where(np.isfinite(measured), measured, 0.0).T.tolist()
         return cls(dict(zip(columns, means)), dict(zip(columns, deviations)))
 

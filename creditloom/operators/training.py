@@ -107,9 +107,14 @@ def prepare_training_set(
     """Split the labelled customers, then fit medians (if there are gaps) and a scaler."""
     split = split_customers(features, labels, test_share, seed)
     names = available_columns(split.rows, MODEL_FEATURES)
+    gaps = F.count_if(F.array_contains(F.array(*map(F.isnull, names)), True))
+    sides = split.rows.groupBy("data_split").agg(gaps, *Standardizer.moments(names)).collect()
+    moments = {side: own for side, _, *own in sides}
+    if TRAIN in moments and not any(count for _, count, *_ in sides):
+        scaler = Standardizer.from_moments(names, moments[TRAIN])
+        return TrainingSet(split, tuple(names), Imputer({}), scaler)
     train = split.side(TRAIN)
-    has_gaps = not split.rows.where(F.exists(F.array(*names), F.isnull)).isEmpty()
-    medians = Imputer.fit_medians(train, names if has_gaps else [])
+    medians = Imputer.fit_medians(train, names)
     imputer = Imputer({name: median or 0.0 for name, median in medians.fills.items()})
     scaler = Standardizer.fit(imputer.transform(train), names)
     return TrainingSet(split, tuple(names), imputer, scaler)
