@@ -42,6 +42,8 @@ _IMPLIED_ENDS = {
 }
 _BLOCK_TAGS = TEXT_BLOCK_TAGS | CONTAINER_TAGS
 _WHITE_SPACE = re.compile(r"[ \t-\r]{2,}|[\t-\r]")
+_TAG_OPENING = re.compile(r"<[a-zA-Z/!?]")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names like "has-sidebar" or "tag-social" describe an element's layout or topic, not what it is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|no|and|tag|category)[-_]\S+")
@@ -83,12 +85,24 @@ class Line:
 def read_lines(html: str) -> list[Line]:
     """The visible lines of a page in order, with references decoded and white space collapsed."""
     reader = _LineReader()
-    # Marked sections are comments to a browser, but some versions of the parser reject them.
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
+    reader.feed(_as_browsers_read(html))
     reader.close()
     return reader.lines
 
 
+def _as_browsers_read(html: str) -> str:
+    """Mend what the parser would reject or take for text.
+
+    A marked section is a comment, an endless number names no character, and a tag or comment that
+    the end of the page cuts off is dropped.
+    """
+    html = html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-[")
+    if cut_tag := _TAG_OPENING.search(html, html.rfind(">") + 1):
+        html = html[: cut_tag.start()]
+    # The empty comment ends any that is still open.
+    return _ENDLESS_REFERENCE.sub("&#0", html) + "<!---->"
+
+
 class _LineReader(HTMLParser):
     """Keeps only the stack of open elements, and tolerates missing and stray end tags."""
 

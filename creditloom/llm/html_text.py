@@ -114,25 +114,50 @@ def _region_around(core: Element, lines: list[Line]) -> slice:
         return slice(own[0], own[-1] + 1)
     first, last = core.first, core.stop - 1
     has_headline = any(line.block.tag == "h1" for line in lines[first : last + 1])
-
-    def is_alike(line: Line) -> bool:
-        other = _holder(line)
-        return (other.parent, other.tag, other.classes) == (core.parent, core.tag, core.classes)
-
     if core.tag == "section" or not has_headline:
-        first, last = _reach(lines, first, -1, is_alike), _reach(lines, last, 1, is_alike)
+        first, last = _with_like_siblings(core, lines)
     frame = core.parent.container
-    while frame.first >= first and frame.tag not in _PAGE_TAGS:
-        frame = frame.parent.container
-    if has_headline or (headline := _headline_above(lines, first, frame)) is None:
+    headline = next((no for no in range(first, core.first) if lines[no].block.tag == "h1"), None)
+    if headline is None:
+        while frame.first >= first and frame.tag not in _PAGE_TAGS:
+            frame = frame.parent.container
+        headline = _headline_above(lines, first, frame)
+    if has_headline or headline is None:
         return slice(first, last + 1)
     if frame.tag not in _PAGE_TAGS and core.tag != "article":
         # The element that holds both headline and core is the article, as far as it reads as text.
         end = _reach(lines[: frame.stop], last, 1, lambda line: _ratio(line) >= _MIN_TRAILING_RATIO)
-        last = end - (end > last and lines[end].block.tag in HEADING_TAGS)
+        last = _without_closing_heading(lines, last, end)
     return slice(headline, last + 1)
 
 
+def _with_like_siblings(core: Element, lines: list[Line]) -> tuple[int, int]:
+    """The first and last line of the containers of the core's kind around it.
+
+    Siblings of one class are alike whatever lies between them. Nameless ones must follow each
+    other, but for their parent's own text.
+    """
+
+    def is_alike(line: Line) -> bool:
+        other = _holder(line)
+        return (other.parent, other.tag, other.classes) == (core.parent, core.tag, core.classes)
+
+    is_loose = core.tag != "article" and core.parent.tag not in _PAGE_TAGS
+
+    def belongs(line: Line) -> bool:
+        return is_alike(line) or (is_loose and _holder(line) is core.parent)
+
+    alike = [number for number, line in enumerate(lines) if core.classes and is_alike(line)]
+    first, last = min([core.first, *alike]), max([core.stop - 1, *alike])
+    first, end = _reach(lines, first, -1, belongs), _reach(lines, last, 1, belongs)
+    return first, _without_closing_heading(lines, last, end)
+
+
+def _without_closing_heading(lines: list[Line], last: int, end: int) -> int:
+    """A heading at the very ``end`` of a region's extension belongs to whatever comes next."""
+    return end - (end > last and lines[end].block.tag in HEADING_TAGS)
+
+
 def _reach(lines: list[Line], start: int, step: int, belongs: Callable[[Line], bool]) -> int:
     """The furthest line from ``start`` that is reached over furniture and prose that belongs."""
     for number in range(start + step, len(lines) if step > 0 else -1, step):

@@ -41,6 +41,10 @@ LAYOUTS = {
     f"<div>{LAST}</div></div><div>Imprint</div>",
     "sections": f"{MENU}<div><section><h2>{TITLE}</h2><p>{LONG}</p></section><section>"
     f"<p>{SHORT}</p></section><section><p>{LAST}</p></section></div>",
+    "parts of one class": f"<div>{NOTICE}</div><div><div class=t>{TITLE}</div>{MENU}"
+    f"<div class=t>{LONG}</div><h2>{SHORT}</h2>{MENU}<div class=t>{LAST}</div></div>",
+    "long quotation": f"<div>{NOTICE}</div><div><p>{TITLE}<div>{LONG}</div><h2>{SHORT}</h2>"
+    f"<p>{LAST}<h3>See also</h3>{MENU}</div>",
     "line breaks": f"{MENU}<div><b>{TITLE}</b><br>{LONG}<br><br>{SHORT}<br/>{LAST}</div>",
     "nested": f"{MENU}<div><h1>{TITLE}</h1><div><blockquote>{LONG}</blockquote></div><p>{SHORT}</p>"
     f"<table><tr><td>{LAST}</table></div>",
@@ -64,6 +68,13 @@ def test_references_are_decoded_once_and_inline_markup_adds_no_space():
     assert main_text(page) == "Fish &amp; chips é\U0001f600 <p> here. Next"
 
 
+@pytest.mark.parametrize(
+    "ending", ['<a href="x', "<!-- <p>gone</p>", "</di", "<a " * 50_000], ids=len
+)
+def test_a_page_that_is_cut_off_leaves_no_markup(ending):
+    assert main_text(f"<p>1 < 2 &#{'9' * 5000};{ending}") == "1 < 2 \N{REPLACEMENT CHARACTER}"
+
+
 @given(st.lists(st.sampled_from(TAGS) | st.sampled_from(["x y", "<![", "<", "&#"])))
 def test_any_tag_soup_gives_trimmed_text(parts):
     text = main_text("".join(parts))
