@@ -20,68 +20,41 @@ from creditloom.llm.staging import settle
 # A piece is a stretch of a document, from its word ``start``. The variant tells apart different
 # texts under one doc_id.
 PIECE_KEY = ["doc_id", "variant", "start"]
-MAX_HOLDERS = 16
+ROLES = ("is_reference", "is_reader", "is_crowded")
 _PIECE_FIELDS = "doc_id long, variant int, start int"
 _HOME_WORDS = 1024
 
 
-def shared_passages(pieces: DataFrame, window: int, max_holders: int = MAX_HOLDERS) -> DataFrame:
-    """The passages of ``pieces`` with their home, marked as is_reference, is_reader or both.
+def shared_passages(
+    pieces: DataFrame, window: int, anchor_words: int, max_holders: int
+) -> DataFrame:
+    """The passages under shared anchors, with their home and the ``ROLES`` that they play there.
 
-    If a window occurs in an earlier document, then a reader with that window shares its home with
-    an earlier reference that has it too. The references of a home are bounded in size: an anchor
-    with more than ``max_holders`` is crowded, and its passages are routed again by finer anchors,
-    of which the first holder can stand for all the others.
+    A window that an earlier document has too lies in a reader, and in an earlier reference of the
+    same home, unless its anchor is *crowded* with more than ``max_holders``. Then only the first
+    holder is a reference, which bounds the references of any home, and what does not match that one
+    is still undecided.
     """
-    routed = settle(_route(pieces, window, max(2 * window // 5, 1), max_holders))
-    crowded = routed.where(F.isnull("home")).select(*PIECE_KEY, "text").distinct()
-    copies = settle(_route_copies(settle(crowded.withColumn("home", F.xxhash64("text")))))
-    originals = copies.where(~F.col("is_reader")).select(*PIECE_KEY, "text")
-    return (
-        routed.where(F.isnotnull("home"))
-        .unionByName(copies.where(F.col("is_reference") | F.col("is_reader")))
-        .unionByName(settle(_route(originals, window, window, max_holders)))
-    )
-
-
-def _route_copies(pieces: DataFrame) -> DataFrame:
-    """Equal pieces, which have one home, all read the first of them."""
-    holders = pieces.groupBy("home").agg(
-        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
-    )
-    return pieces.join(settle(holders), "home").select(
-        *pieces.columns,
-        ((F.col("doc_id") == F.col("first_doc")) & (F.col("doc_id") < F.col("last_doc"))).alias(
-            "is_reference"
-        ),
-        (F.col("doc_id") > F.col("first_doc")).alias("is_reader"),
-    )
-
-
-def _route(pieces: DataFrame, window: int, anchor_words: int, max_holders: int) -> DataFrame:
-    """Cut out the passages under shared anchors. Those under a crowded anchor get a null home."""
-    anchored = settle(_anchored_runs(pieces, window, anchor_words))
     doc_id = F.col("doc_id")
-    place = F.xxhash64(doc_id, "variant", F.floor((F.col("start") + F.col("first")) / _HOME_WORDS))
+    stretch = F.floor((F.col("start") + F.col("first")) / _HOME_WORDS)
+    place = F.xxhash64(doc_id, "variant", stretch)
+    anchored = settle(_anchored_runs(pieces, window, anchor_words))
     holders = anchored.groupBy("anchor").agg(
         F.min(doc_id).alias("first_doc"),
         F.max(doc_id).alias("last_doc"),
-        F.min_by(place, doc_id).alias("place"),
-        F.count("*").alias("holders"),
+        F.min_by(place, doc_id).alias("home"),
+        (F.count("*") > max_holders).alias("is_crowded"),
     )
     # Settled apart from its aggregation, so that Spark can split the join's hot partitions.
-    shared = settle(holders.where(F.col("first_doc") < F.col("last_doc")))
-    if anchor_words == window:
-        home, is_reference = F.col("place"), doc_id == F.col("first_doc")
-    else:
-        home = F.when(F.col("holders") <= max_holders, F.col("place"))
-        is_reference = doc_id < F.col("last_doc")
+    shared = settle(holders.where("first_doc < last_doc"))
+    is_crowded, is_first = F.col("is_crowded"), place == F.col("home")
     run = F.struct(
-        home.alias("home"),
+        "home",
         "first",
         "last",
-        is_reference.alias("is_reference"),
-        (doc_id > F.col("first_doc")).alias("is_reader"),
+        F.when(is_crowded, is_first).otherwise(doc_id < F.col("last_doc")).alias("is_reference"),
+        F.when(is_crowded, ~is_first).otherwise(doc_id > F.col("first_doc")).alias("is_reader"),
+        is_crowded,
     )
     runs = anchored.join(shared, "anchor").groupBy(PIECE_KEY)
     routes = settle(runs.agg(F.sort_array(F.collect_set(run)).alias("runs")))
@@ -91,9 +64,10 @@ def _route(pieces: DataFrame, window: int, anchor_words: int, max_holders: int)
             for rows in arrays.chunks(batch["text"]):
                 yield _cut(batch[rows], window)
 
-    return pieces.join(routes, PIECE_KEY).mapInArrow(
-        cut_passages,
-        f"{_PIECE_FIELDS}, text binary, home long, is_reference boolean, is_reader boolean",
+    routed = pieces.join(routes, PIECE_KEY).dropDuplicates(PIECE_KEY)
+    roles = ", ".join(f"{role} boolean" for role in ROLES)
+    return settle(
+        routed.mapInArrow(cut_passages, f"{_PIECE_FIELDS}, text binary, home long, {roles}")
     )
 
 
@@ -151,6 +125,6 @@ def _cut(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
         "text": [words.data[begin:end].tobytes() for begin, end in zip(begins, ends)],
         "home": runs.field("home").take(heads),
     }
-    for role in ("is_reference", "is_reader"):
+    for role in ROLES:
         passages[role] = np.logical_or.reduceat(np.asarray(runs.field(role)), heads)
     return pa.record_batch(passages)

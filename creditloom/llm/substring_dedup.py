@@ -19,16 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm import arrays, suffix_automaton
-from creditloom.llm.passages import MAX_HOLDERS, PIECE_KEY, shared_passages
+from creditloom.llm.passages import PIECE_KEY, shared_passages
 from creditloom.llm.staging import settle
 
 MIN_WORDS = 50
 SHARD_WORDS = 32_768
 BROADCAST_WORDS = 131_072
+MAX_HOLDERS = 16
 _READER_SHARDS_PER_TASK = 8
-_SPAN_FIELDS = "doc_id long, variant int, start int, end int"
+# A span is a repeat, unless it comes with its text: then it is undecided.
+_SPAN_FIELDS = "doc_id long, variant int, start int, end int, text binary"
 _SPAN_SCHEMA = pa.schema(
-    {"doc_id": pa.int64(), "variant": pa.int32(), "start": pa.int32(), "end": pa.int32()}
+    {"doc_id": "int64", "variant": "int32", "start": "int32", "end": "int32", "text": "binary"}
 )
 _SPAN_LIST = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
@@ -59,8 +61,19 @@ def remove_repeated_passages(
     pieces = docs.where(F.isnotnull("doc_id")).select(
         *keys, F.lit(0).alias("start"), text.cast("binary").alias("text")
     )
-    passages = shared_passages(pieces, min_words, max_holders)
-    matches = _match(passages, min_words, shard_words, broadcast_words).groupBy("doc_id", "variant")
+
+    def search(within: DataFrame, anchor_words: int, holders: int) -> DataFrame:
+        passages = shared_passages(within, min_words, anchor_words, holders)
+        return _match(passages, min_words, shard_words, broadcast_words)
+
+    found = settle(search(pieces, max(2 * min_words // 5, 1), max_holders))
+    undecided = found.where(F.isnotnull("text"))
+    if not undecided.isEmpty():
+        # Of pieces with one start, the longest has the others' windows. Once each whole window is
+        # its own anchor, the first holder decides for all.
+        longest = undecided.groupBy(PIECE_KEY).agg(F.max_by("text", "end").alias("text"))
+        found = found.union(search(settle(longest), min_words, holders=1))
+    matches = found.where(F.isnull("text")).groupBy("doc_id", "variant")
     spans = settle(matches.agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans")))
 
     cut = F.arrow_udf(
@@ -145,13 +158,14 @@ def _automata(references: pa.Table) -> dict[int, tuple]:
 def _stream(
     readers: pa.Table | pa.RecordBatch, automata: Mapping[int, tuple], min_words: int
 ) -> pa.Table:
-    spans = [
-        {**row, "start": row["start"] + start, "end": row["start"] + end}
-        for row in readers.to_pylist()
-        for start, end in suffix_automaton.repeated_spans(
-            automata[row["shard"]], row["doc_id"], row["text"].split(), min_words
-        )
-    ]
+    spans = []
+    for row in readers.to_pylist():
+        words, offset = row["text"].split(), row["start"]
+        runs = suffix_automaton.window_runs(automata[row["shard"]], row["doc_id"], words, min_words)
+        for matches, start, end in runs:
+            if matches or row["is_crowded"]:
+                text = None if matches else b" ".join(words[start:end])
+                spans.append(row | {"start": offset + start, "end": offset + end, "text": text})
     return pa.Table.from_pylist(spans, _SPAN_SCHEMA)
 
 

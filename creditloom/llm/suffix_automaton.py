@@ -1,6 +1,7 @@
 """The suffix automaton of one shard of reference passages, over whole words."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, islice
 from typing import NamedTuple
 
 # No word is empty, so no match runs from one passage into the next.
@@ -63,16 +64,13 @@ def matching_statistics(automaton: Automaton, doc_id: int, words: Iterable[bytes
         yield matched
 
 
-def repeated_spans(
-    automaton: Automaton, doc_id: int, words: Iterable[bytes], min_words: int
-) -> list[list[int]]:
-    """The maximal spans of words, as start and end, under matches of ``min_words`` or more."""
-    spans: list[list[int]] = []
-    for end, matched in enumerate(matching_statistics(automaton, doc_id, words), 1):
-        if matched < min_words:
-            continue
-        if spans and end - matched <= spans[-1][1]:
-            spans[-1][1] = end
-        else:
-            spans.append([end - matched, end])
-    return spans
+def window_runs(
+    automaton: Automaton, doc_id: int, words: Iterable[bytes], window: int
+) -> Iterator[tuple[bool, int, int]]:
+    """Each maximal run of windows that all match or all do not, with the words that it covers."""
+    at_window_ends = islice(matching_statistics(automaton, doc_id, words), window - 1, None)
+    start = 0
+    for matches, run in groupby(matched >= window for matched in at_window_ends):
+        windows = len(list(run))
+        yield matches, start, start + windows + window - 1
+        start += windows
