@@ -28,6 +28,7 @@ LATTICE_WORD_BYTES = 128
 _WORDS_PER_TASK = 20_000
 _ROW_KEY = ["doc_key", "text_key"]
 _IDS = pa.list_(pa.int32())
+_WORD_END = -1
 # This noncharacter keeps the library's leading space away from a word.
 _IN_NO_PIECE = "\U0010ffff"
 
@@ -131,7 +132,7 @@ def _most_frequent(lexicon: DataFrame, max_bytes: int) -> _CommonWords:
 def _rare_word_ids(
     texts: DataFrame, lexicon: DataFrame, common: Broadcast, joinable: np.ndarray
 ) -> DataFrame:
-    """For each text with words that are not ``common``, the ids of each of those in order."""
+    """For each text with words that are not ``common``, their ids in order, with word ends."""
 
     def list_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +148,8 @@ def _rare_word_ids(
         list_rare_words, "doc_key long, text_key long, position int, word string"
     )
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
-    return wanted.join(lexicon, "word").groupBy(_ROW_KEY).agg(in_order["ids"].alias("rare_ids"))
+    found = wanted.join(lexicon, "word").withColumn("ids", F.array_append("ids", _WORD_END))
+    return found.groupBy(_ROW_KEY).agg(F.flatten(in_order["ids"]).alias("rare_ids"))
 
 
 def _assemble(
@@ -155,17 +157,17 @@ def _assemble(
 ) -> pa.Array:
     """Look each word up among the common, the rare or the overlong ones, and chain their ids."""
     places, fits = _places(words, common), _fits_lattice(words)
-    known, rare, overlong = map(np.flatnonzero, (places >= 0, (places < 0) & fits, ~fits))
-    by_kind = pa.concat_arrays(
-        [
-            common[1].take(places[known]),
-            rare_ids.flatten().cast(_IDS),
-            _encode_directly(_spelled(words, overlong).to_pylist(), serialized),
-        ]
-    )
-    places[np.concatenate([known, rare, overlong])] = np.arange(len(places))
-    per_word = by_kind.take(places)
-    return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
+    rare, overlong = np.flatnonzero((places < 0) & fits), np.flatnonzero(~fits)
+    joined = rare_ids.flatten().to_numpy()
+    others = np.concatenate([joined, *_encode_directly(_spelled(words, overlong), serialized)])
+    ends = np.flatnonzero(others == _WORD_END)
+    bounds, known = common[1].offsets.to_numpy(), common[1].values.to_numpy()
+    starts, stops = bounds[places], bounds[places + 1]
+    unknown = np.concatenate([rare, overlong])
+    starts[unknown], stops[unknown] = len(known) + np.append(0, ends + 1)[:-1], len(known) + ends
+    ids = np.concatenate([known, others])[arrays.ranges(starts, stops - starts)]
+    offsets = arrays.to_offsets(stops - starts)[words.offsets]
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
 def _places(words: arrays.Words, common: _CommonWords) -> np.ndarray:
@@ -181,12 +183,12 @@ def _spelled(words: arrays.Words, chosen: np.ndarray) -> pa.Array:
     return arrays.to_strings(words.data, np.append(0, words.ends)).take(chosen)
 
 
-def _encode_directly(words: list[str], serialized: bytes) -> pa.Array:
-    if not words:
-        return pa.array([], _IDS)
-    processor = SentencePieceProcessor(model_proto=serialized)
-    skipped = len(processor.encode(_IN_NO_PIECE))
-    return pa.array([processor.encode(_IN_NO_PIECE + word)[skipped:] for word in words], _IDS)
+def _encode_directly(words: pa.Array, serialized: bytes) -> Iterator[np.ndarray]:
+    if len(words):
+        processor = SentencePieceProcessor(model_proto=serialized)
+        skipped = len(processor.encode(_IN_NO_PIECE))
+        for word in words.to_pylist():
+            yield np.array([*processor.encode(_IN_NO_PIECE + word)[skipped:], _WORD_END], np.int32)
 
 
 def _list_sizes(lists: pa.Array) -> np.ndarray:
