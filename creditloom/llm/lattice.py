@@ -85,7 +85,7 @@ def _by_merges(edges: Column) -> Column:
         after_left = leaders[F.array_position(leaders, edge["left"])]
         left_stands = after_left.bitwiseAND(_FULL) > edge["code"].bitwiseAND(_FULL)
         leads = F.isnull(edge["left"]) | (F.element_at(leaders, -1) == edge["right"]) & left_stands
-        return F.when(leads, _appended(leaders, edge["code"])).otherwise(leaders)
+        return F.when(leads, F.array_append(leaders, edge["code"])).otherwise(leaders)
 
     return F.aggregate(edges, F.array(F.lit(0).cast("long")), relax)
 
@@ -99,9 +99,8 @@ def _by_score(edges: Column) -> Column:
     def relax(best: Column, edge: Column) -> Column:
         scores, end = best["scores"], _end(edge["code"]).cast("int")
         score = scores[_start(edge["code"])] + edge["score"]
-        improved = state(
-            _appended(F.slice(scores, 1, end), score), _appended(best["leaders"], edge["code"])
-        )
+        leaders = F.array_append(best["leaders"], edge["code"])
+        improved = state(F.array_append(F.slice(scores, 1, end), score), leaders)
         return F.when(score < F.get(scores, end), best).otherwise(improved)
 
     opening = state(F.array(F.lit(0.0)), F.array(F.lit(0).cast("long")))
@@ -113,7 +112,7 @@ def _trace_back(leaders: Column) -> Column:
 
     def step(path: Column, leader: Column) -> Column:
         is_off_path = _end(leader) != _start(F.get(path, 0))
-        return F.when(is_off_path | (leader == 0), path).otherwise(F.concat(F.array(leader), path))
+        return F.when(is_off_path | (leader == 0), path).otherwise(F.array_prepend(path, leader))
 
     return F.aggregate(F.reverse(leaders), F.array().cast("array<long>"), step)
 
@@ -135,10 +134,6 @@ def _ids(path: Column, byte_ids: list[int]) -> Column:
     return F.flatten(F.transform(path, ids_of))
 
 
-def _appended(array: Column, value: Column) -> Column:
-    return F.concat(array, F.array(value))
-
-
 def _end(edge: Column) -> Column:
     return F.shiftright(edge, _END_SHIFT)
 
