@@ -1,10 +1,11 @@
 """An exact similarity self-join of documents by the Jaccard index of their word shingles.
 
-Documents are first dealt into blocks that lose no similar pair (:mod:`creditloom.llm.shingles`).
-Small blocks are packed into tiles of bounded size, and each tile is joined through an R-tree of
-count vectors (:mod:`creditloom.llm.count_tree`). A large block is sliced into tiles that all hold a
-few pivot documents, which connects a huge group of copies in linear time. Whoever is not connected
-to the block's main group by then is joined with every slice, so that no link is missed.
+Documents with equal sets are linked to the first of them, which stands for all. These are dealt
+into blocks that lose no similar pair (:mod:`creditloom.llm.shingles`). Small blocks are packed into
+tiles of bounded size, and each tile is joined through an R-tree of count vectors
+(:mod:`creditloom.llm.count_tree`). A large block is sliced into tiles that all hold a few pivot
+documents, which connects a huge group of near copies in linear time. Whoever is not connected to
+the block's main group by then is joined with every slice, so that no link is missed.
 
 Words are separated by ASCII white space, with A-Z lower-cased, and shingles are compared by 64-bit
 hashes. A text shorter than a shingle is one shingle; a null or blank text has none and links with
@@ -86,8 +87,20 @@ def _row_key() -> tuple[Column, Column]:
 def _join(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
     """Each row's number of shingles, and the links."""
     texts = docs.select(*_row_key(), F.col("text").cast("string").alias("text"))
-    sizes, frequent = take_census(texts, join.shingle_words)
-    members = settle(candidate_blocks(texts, sizes, frequent, join.shingle_words, join.ratio))
+    plain = texts.drop("variant")
+    sizes, frequent = take_census(plain, join.shingle_words)
+    sets = sizes.where("doc_id IS NOT NULL AND n_shingles > 0")
+    equal_sets = sets.groupBy("digest", "n_shingles")
+    originals = settle(
+        equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    )
+    copied = originals.where("copies > 1").withColumnRenamed("doc_id", "other_id")
+    copies = sets.join(copied, ["digest", "n_shingles"]).select("doc_id", "other_id", F.lit(1.0))
+    members = settle(candidate_blocks(plain, originals, frequent, join.shingle_words, join.ratio))
+    return sizes, _link_blocks(texts, members, join).union(copies)
+
+
+def _link_blocks(texts: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFrame:
     blocks = settle(_slice_counts(members, join).where(F.col("members") > 1))
     is_large = F.col("slices") > 1
     packed_load, large_blocks = blocks.agg(
@@ -114,7 +127,7 @@ def _join(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
     links = _link_tiles(tiles.withColumn("block", F.when(is_large, F.col("block"))), join)
     if large_blocks:
         links = links.unionByName(_link_stragglers(placed.where(is_large), links, join))
-    return sizes, links.select("doc_id", "other_id", "similarity")
+    return links.select("doc_id", "other_id", "similarity")
 
 
 def _link_stragglers(placed: DataFrame, links: DataFrame, join: JaccardJoin) -> DataFrame:

@@ -54,51 +54,52 @@ def shingle_sets(texts: pa.Array, size: int) -> ShingleSets:
 
 
 def take_census(texts: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    """One pass over (doc_id, variant, text) for each row's n_shingles and the frequent shingles.
+    """One pass over (doc_id, text) for each row's n_shingles and digest, and frequent shingles.
 
     The second table has (shingle, holders, block) for at most ``FREQUENT_SHINGLES`` of those that
     recur within chunks of the input. It saves shuffling them, and has no effect on the links.
     """
 
     def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "variant", "shingle", "count"]
         for rows, sets in _chunked_sets(batches, size):
-            unset = pa.nulls(len(rows), pa.int64())
-            sizes = np.diff(sets.offsets)
-            yield pa.record_batch([rows["doc_id"], rows["variant"], unset, sizes], names)
-            shingles, counts, holders = _recurring(sets)
-            unset = pa.nulls(len(shingles), pa.int64())
-            yield pa.record_batch([rows["doc_id"].take(holders), unset, shingles, counts], names)
-
-    fields = "doc_id long, variant long, shingle long, count long"
+            digests = arrays.segment_sums(arrays.mix(sets.hashes), sets.offsets).view(np.int64)
+            whole_sets = digests, np.diff(sets.offsets), np.arange(len(rows))
+            for is_set, (hashes, counts, holders) in (
+                (True, whole_sets), (False, _recurring(sets))
+            ):
+                kinds = np.full(len(hashes), is_set)
+                columns = [kinds, rows["doc_id"].take(holders), hashes, counts]
+                yield pa.record_batch(columns, ["is_set", "doc_id", "hash", "count"])
+
+    fields = "is_set boolean, doc_id long, hash long, count long"
     census = settle(texts.mapInArrow(count_shingles, fields))
-    sizes = census.where(F.isnull("shingle")).select("doc_id", "variant", "count")
-    recurring = census.dropna(subset=["shingle", "doc_id"]).groupBy("shingle")
-    counted = recurring.agg(F.sum("count").alias("holders"), F.min("doc_id").alias("block"))
-    frequent = counted.orderBy(F.desc("holders"), "shingle").limit(FREQUENT_SHINGLES)
-    return sizes.withColumnRenamed("count", "n_shingles"), frequent
+    sizes = census.where("is_set").drop("is_set").toDF("doc_id", "digest", "n_shingles")
+    recurring = census.where("NOT is_set AND doc_id IS NOT NULL")
+    counted = recurring.groupBy(F.col("hash").alias("shingle")).agg(
+        F.sum("count").alias("holders"), F.min("doc_id").alias("block")
+    )
+    return sizes, counted.orderBy(F.desc("holders"), "shingle").limit(FREQUENT_SHINGLES)
 
 
 def candidate_blocks(
-    texts: DataFrame, sizes: DataFrame, frequent: DataFrame, size: int, threshold: Fraction
+    texts: DataFrame, originals: DataFrame, frequent: DataFrame, size: int, threshold: Fraction
 ) -> DataFrame:
     """(doc_id, block, n_shingles, n_shared); n_shared bounds the overlap with any other document.
 
+    ``originals`` has the doc_id and n_shingles of each distinct set, and its number of ``copies``.
     Rows under one doc_id pool their shingles and count as the smallest, which only adds blocks.
     """
-    postings = sizes.agg(F.sum("n_shingles")).first()[0] or 0
+    postings = originals.agg(F.sum(F.col("n_shingles") * F.col("copies"))).first()[0] or 0
     buckets = max(math.ceil(postings / BUCKET_POSTINGS), _MIN_BUCKETS)
     shared = _shared_shingles(texts.where(F.isnotnull("doc_id")), frequent, size, buckets)
-    classes = shared.groupBy("doc_id", "holders", "block").agg(F.sum("count").alias("count"))
+    smallest = originals.groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"))
+    classes = shared.join(smallest, "doc_id").groupBy("doc_id", "n_shingles", "holders", "block")
+    counted = classes.agg(F.sum("count").alias("count"))
     own = Window.partitionBy("doc_id")
     to_go = F.sum("count").over(own.orderBy(F.desc("holders"), F.desc("block")))
-    ranked = classes.select(
-        "doc_id", "block", to_go.alias("to_go"), F.sum("count").over(own).alias("n_shared")
-    )
-    worded = sizes.where(F.col("n_shingles") > 0)
-    smallest = worded.groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"))
+    ranked = counted.withColumns({"to_go": to_go, "n_shared": F.sum("count").over(own)})
     in_prefix = F.col("to_go") * threshold.denominator >= F.col("n_shingles") * threshold.numerator
-    return ranked.join(smallest, "doc_id").where(in_prefix).drop("to_go").distinct()
+    return ranked.where(in_prefix).select("doc_id", "block", "n_shingles", "n_shared").distinct()
 
 
 def _shared_shingles(texts: DataFrame, frequent: DataFrame, size: int, buckets: int) -> DataFrame:
