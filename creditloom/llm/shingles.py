@@ -26,7 +26,6 @@ FREQUENT_SHINGLES = 100_000
 BUCKET_POSTINGS = 1_500_000
 _CHUNK_BYTES = 1 << 22
 _FREQUENT_IN_CHUNK = 4
-_MIN_BUCKETS = 128
 _CLASS_COLUMNS = ["doc_id", "holders", "block", "count"]
 
 
@@ -90,7 +89,8 @@ def candidate_blocks(
     Rows under one doc_id pool their shingles and count as the smallest, which only adds blocks.
     """
     postings = originals.agg(F.sum(F.col("n_shingles") * F.col("copies"))).first()[0] or 0
-    buckets = max(math.ceil(postings / BUCKET_POSTINGS), _MIN_BUCKETS)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    buckets = max(math.ceil(postings / BUCKET_POSTINGS), cores)
     shared = _shared_shingles(texts.where(F.isnotnull("doc_id")), frequent, size, buckets)
     smallest = originals.groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"))
     classes = shared.join(smallest, "doc_id").groupBy("doc_id", "n_shingles", "holders", "block")
@@ -132,10 +132,11 @@ def _shared_shingles(texts: DataFrame, frequent: DataFrame, size: int, buckets:
         return pa.table(list(np.vstack([counted, carried]).T), _CLASS_COLUMNS)
 
     packs = texts.mapInArrow(
-        post_shingles, "bucket long, keys binary, doc_ids binary, classes binary"
+        post_shingles, "bucket int, keys binary, doc_ids binary, classes binary"
     )
     fields = ", ".join(f"{name} long" for name in _CLASS_COLUMNS)
-    return packs.groupBy("bucket").applyInArrow(count_holders, fields)
+    by_bucket = packs.repartitionById(buckets, "bucket").groupBy("bucket")
+    return by_bucket.applyInArrow(count_holders, fields)
 
 
 def _chunked_sets(
@@ -179,7 +180,7 @@ def _packs(
 
     return pa.record_batch(
         {
-            "bucket": used,
+            "bucket": used.astype(np.int32),
             "keys": deal(hashes.astype(np.uint32)[order], buckets[order]),
             "doc_ids": deal(doc_ids[order], buckets[order]),
             "classes": deal(riders, riders[:, 0] % count),
