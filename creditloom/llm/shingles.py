@@ -23,8 +23,8 @@ from creditloom.llm import arrays
 from creditloom.llm.staging import settle
 
 FREQUENT_SHINGLES = 100_000
-BUCKET_POSTINGS = 1_500_000
-_CHUNK_BYTES = 1 << 22
+BUCKET_POSTINGS = 1_000_000
+_CHUNK_BYTES = 1 << 21
 _FREQUENT_IN_CHUNK = 4
 _CLASS_COLUMNS = ["doc_id", "holders", "block", "count"]
 
