@@ -114,3 +114,9 @@ def test_auc_estimate_weighs_uneven_partitions(spark):
     _, bad, good, estimate = evaluation.approximate_auc(reduce(DataFrame.union, parts)).first()
     assert (bad, good) == (labels.sum(), 5000 - labels.sum())
     assert estimate == pytest.approx(brute_force.roc_auc(labels, scores), abs=0.001)
+
+
+def test_calibration_compares_scores_and_outcomes_per_tenth(spark):
+    rows = scored(spark, [0, 0, 1, 1, 0, 1], [0.0, 0.05, 0.1, 0.9, 0.95, 1.0])
+    expected = [("m", 0, 2, 0.025, 0), ("m", 1, 1, 0.1, 1), ("m", 9, 3, 0.95, 2 / 3)]
+    assert records(evaluation.calibration(rows)) == [pytest.approx(line) for line in expected]
