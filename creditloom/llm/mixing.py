@@ -137,8 +137,8 @@ def _share_out(children: DataFrame) -> DataFrame:
 def _with_last_lots(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     """Each leaf's whole epochs, and the lot of the last document read in the epoch after them.
 
-    The lots of a leaf of n rows are counted in about sqrt(n) ranges, and only the range in which the
-    budget runs out is looked into.
+    The lots of a leaf of n rows are counted in about sqrt(n) ranges, and only the range in which
+    the budget runs out is looked into.
     """
     plan = settle(
         budgets.select(

@@ -46,7 +46,9 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for texts in batches:
             yield pa.array([count(text.as_py() or "") for text in texts], pa.int64())
 
-    return docs.withColumn("n_tokens", count_tokens(F.make_valid_utf8(F.col("text").cast("string"))))
+    return docs.withColumn(
+        "n_tokens", count_tokens(F.make_valid_utf8(F.col("text").cast("string")))
+    )
 
 
 def load_merges(tokenizer_path: str) -> tuple[MergeRanks, list[str]]:
