@@ -13,15 +13,16 @@ padded with zeros.
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from creditloom.execution import materialize
 from creditloom.llm import mtree
 from creditloom.llm.arrays import to_offsets
+from creditloom.llm.staging import settle
 
 SHARD_ROWS = 16_384
 PAGE_ENTRIES = 64
@@ -43,8 +44,9 @@ def build_index(
     shards = max(math.ceil(vectors.count() / shard_rows), 1)
 
     def load_shard(rows: pa.Table) -> pa.Table:
-        matrix = _matrix(rows["embedding"])
-        pages, sphere = mtree.bulk_load(rows["vec_id"].to_numpy(), matrix, page_entries)
+        ids, matrix = rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
+        distinct = ~pd.DataFrame(matrix).assign(vec_id=ids).duplicated().to_numpy()
+        pages, sphere = mtree.bulk_load(ids[distinct], matrix[distinct], page_entries)
         columns = {
             "shard": pa.repeat(rows["shard"][0], len(pages)),
             "sphere": pa.repeat(sphere, len(pages)),
@@ -74,7 +76,7 @@ def search_index(
     number = _number_type(index, "vectors")
     if k < 1 or (number, _number_type(queries, "embedding")) == ("bigint", "double"):
         raise ValueError("k must be positive, and a whole-number index needs whole-number queries.")
-    pages, asked = materialize(index), materialize(_usable(queries, number))
+    pages, asked = settle(index), settle(_usable(queries, number).distinct())
     shards = (pages.agg(F.max("shard")).first()[0] or 0) + 1
     blocks = max(math.ceil(asked.count() / block_queries), 1)
     score_type = pa.int64() if number == "bigint" else pa.float64()
@@ -122,9 +124,7 @@ def _usable(vectors: DataFrame, number: str) -> DataFrame:
     components = F.col("embedding").cast("array<double>")
     squared_norm = F.aggregate(components, F.lit(0.0), lambda total, x: total + x * x)
     usable = vectors.where(F.isnotnull("vec_id") & (squared_norm < _MAX_SQUARED_NORM[number]))
-    return usable.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>")
-    ).distinct()
+    return usable.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"))
 
 
 def _lot(count: int) -> Column:
