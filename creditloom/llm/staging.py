@@ -40,4 +40,6 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        # If it was on already, perhaps for another thread's block, then that one turns it off.
+        if before != "true":
+            spark.conf.set(_RELEASE_SHUFFLES, before)
